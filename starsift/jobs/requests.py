@@ -11,7 +11,7 @@ from starsift.sources.reports import read_report, write_report
 
 def serve_recommend_requests(reviews: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
     """Save ``recommendations.csv`` and ``unknown_users.csv`` in ``folder``; return the former."""
-    matrix = RatingMatrix.build(reviews)
+    matrix = RatingMatrix(reviews)
     write_report(unanswerable_requests(matrix, requests), f"{folder}/unknown_users.csv", files=None)
     return _publish(recommend_for_users(matrix, requests), f"{folder}/recommendations.csv")
 

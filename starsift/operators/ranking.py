@@ -42,7 +42,8 @@ def with_product_place(scores: DataFrame, name: str = "place") -> DataFrame:
 
 def rank_products(reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT, limit: int = 20) -> DataFrame:
     """``product_id`` and ``score`` of the best products, best first."""
-    scores = with_bayesian_score(product_totals(reviews), prior_weight)
+    # The totals are read twice, and the reviews may still have to be parsed.
+    scores = with_bayesian_score(materialize(product_totals(reviews)), prior_weight)
     return top_n(scores.select("product_id", "score"), "score", "product_id", limit)
 
 

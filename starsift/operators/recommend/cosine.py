@@ -12,7 +12,6 @@ LIST_LENGTH = 20
 
 CELL = ["n", "total", "squares"]
 OWN_CELL = [f"own_{name}" for name in CELL]
-PAIR = ["requester_id", "user_id"]
 
 # What a product that both users rated adds to each sum.
 PAIR_TERMS = {
@@ -45,7 +44,7 @@ def as_requester(cells: DataFrame) -> DataFrame:
 def pair_sums(co_ratings: DataFrame) -> DataFrame:
     """Sum rows that hold a requester's cell and another user's cell for one product, per pair."""
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in PAIR_TERMS.items()]
-    return co_ratings.where("user_id != requester_id").groupBy(*PAIR).agg(*sums)
+    return co_ratings.where("user_id != requester_id").groupBy("requester_id", "user_id").agg(*sums)
 
 
 def user_similarity(sums: DataFrame, min_common: int = 1) -> DataFrame:

@@ -86,6 +86,10 @@ def materialize_sized(df: DataFrame) -> SizedTable:
     strings = [f"nvl(octet_length({name}), 0)" for name, kind in df.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{16 * len(df.columns)}L", *strings])
     rows, measured = materialize_measured(df, size=F.count("*"), bytes=F.expr(f"sum({row_bytes})"))
-    allowed = not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    fits = allowed and (measured["bytes"] or 0) <= MAX_BROADCAST_BYTES
+    fits = broadcasts_enabled(df.sparkSession) and (measured["bytes"] or 0) <= MAX_BROADCAST_BYTES
     return SizedTable(rows, measured["size"], fits)
+
+
+def broadcasts_enabled(spark: SparkSession) -> bool:
+    """False if the session turns broadcast joins off. All jobs then take their large-data paths."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

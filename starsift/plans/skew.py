@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.plans.scratch import SizedTable
+from starsift.plans.scratch import SizedTable, broadcasts_enabled
 
 Keys = str | Sequence[str]
 
@@ -23,6 +23,9 @@ SAMPLE_FRACTION = 0.01
 MIN_PIECE_ROWS = 1000
 ROWS_PER_TASK = 2_000_000
 
+# A table of this many bytes is no burden even if it all lands in one task.
+HARMLESS_BYTES = 16 * 2**20
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -34,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+def tasks_for(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks a step needs that will produce ``rows`` rows.
 
     Spark sizes tasks by the bytes they read, which starves steps that multiply their input.
@@ -42,6 +45,11 @@ def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
+def _is_harmless(df: DataFrame) -> bool:
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return broadcasts_enabled(df.sparkSession) and estimated_bytes <= HARMLESS_BYTES
+
+
 def _key_hash(keys: Keys) -> str:
     return f"xxhash64({', '.join(key_list(keys))})"
 
@@ -74,6 +82,8 @@ class HotKeys:
 
         The pass reads a sample of ``df``, unless each of its rows stands for ``weight`` rows.
         """
+        if not weight and _is_harmless(df):
+            return cls({})
         slots = shuffle_partitions(df.sparkSession) * PIECES_PER_PARTITION * len(key_sets)
         rows = df if weight else df.sample(SAMPLE_FRACTION, seed=0)
         hashes = f"explode(array({', '.join(map(_key_hash, key_sets))})) AS key"

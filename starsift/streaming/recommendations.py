@@ -17,7 +17,7 @@ class RecommendationDesk(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.matrix = RatingMatrix.build(reviews)
+        self.matrix = RatingMatrix(reviews)
         self.answers = self._table(
             "answers",
             "request_id BIGINT, requester_id STRING, product_id STRING, prediction DOUBLE, place INT",
