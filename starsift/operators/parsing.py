@@ -25,6 +25,18 @@ DUMP_KEYS = {
 # Why a record is rejected, in order of precedence.
 MISSING_KEY, BAD_SCORE, BAD_TIME = REASONS = ("missing_key", "bad_score", "bad_time")
 
+# The eight lines of a record in standard layout, with values that need no cleaning.
+_STANDARD_RECORD = (
+    r"\A\n?product/productId: ([^\x00-\x20:]*+)\n"
+    r"review/userId: ([^\x00-\x20:]*+)\n"
+    r"review/profileName:[^\n]*+\n"
+    r"review/helpfulness: ([0-9]{1,9})/([0-9]{1,9})\n"
+    r"review/score: ([0-9.]++)\n"
+    r"review/time: ([0-9]++)\n"
+    r"review/summary:[^\n]*+\n"
+    r"review/text:[^\n]*+\z"
+)
+
 # A line with one of the keys, captured from the key on. Only a line feed ends a line.
 _KEYED_LINE = rf"(?dm)^[^\n:/]*+/((?:{'|'.join(DUMP_KEYS.values())})(?:[/:].*+)?)$"
 
@@ -53,24 +65,33 @@ def parse_review_fields(records: DataFrame) -> DataFrame:
     """Add the five fields of each ``record``, null where their key has no usable line.
 
     ``helpfulness`` is a percent already, because that decides whether its line is usable. The
-    others are still text.
+    others are still text. Nearly all records have the standard layout and are read by one match,
+    which is twice as fast as going through their lines.
     """
-
-    def values(field: str) -> Column:
-        lines = F.expr(f"filter(_lines, line -> startswith(line, '{DUMP_KEYS[field]}'))")
-        return F.transform(lines, lambda line: F.regexp_replace(line, _NOT_VALUE, ""))
-
-    def vote_counts(votes: Column) -> Column:
-        return F.transform(F.split(votes, "/", 3), lambda count: to_integer(count))
-
-    percents = F.transform(
-        F.transform(values("helpfulness"), vote_counts),
-        lambda counts: helpfulness_percent(F.get(counts, 0), F.get(counts, 1)),
-    )
-    usable = {field: values(field) for field in DUMP_KEYS} | {"helpfulness": F.array_compact(percents)}
-    keyed = records.withColumn("_lines", F.regexp_extract_all("record", F.lit(_KEYED_LINE)))
-    last = {field: F.try_element_at(found, F.lit(-1)) for field, found in usable.items()}
-    return _with_columns_once(keyed, last).drop("_lines")
+    groups = F.split(F.regexp_replace("record", rf"{_STANDARD_RECORD}|\A(?s:.*+)", "$1:$2:$3:$4:$5:$6"), ":")
+    product, user, helpful, total, score, time = (F.expr(f"_groups[{index}]") for index in range(6))
+    percent = helpfulness_percent(helpful.try_cast("int"), total.try_cast("int"))
+    standard = dict(zip(REVIEW_FIELDS, (user, product, score, time, percent), strict=True))
+    is_odd = time == ""
+
+    matched = _with_columns_once(records, {"_groups": groups})
+    lines = F.regexp_extract_all(F.when(is_odd, F.col("record")), F.lit(_KEYED_LINE))
+    fields = {field: F.when(is_odd, _last_usable(field)).otherwise(standard[field]) for field in REVIEW_FIELDS}
+    return _with_columns_once(matched.withColumn("_lines", lines), fields).drop("_groups", "_lines")
+
+
+def _last_usable(field: str) -> Column:
+    """The value of the last usable one of a field's ``_lines``."""
+
+    def percent(votes: Column) -> Column:
+        helpful, total = (to_integer(F.split_part(votes, F.lit("/"), F.lit(part))) for part in (1, 2))
+        return helpfulness_percent(helpful, total)
+
+    lines = F.expr(f"filter(_lines, line -> startswith(line, '{DUMP_KEYS[field]}'))")
+    values = F.transform(lines, lambda line: F.regexp_replace(line, _NOT_VALUE, ""))
+    if field == "helpfulness":
+        values = F.array_compact(F.transform(values, percent))
+    return F.try_element_at(values, F.lit(-1))
 
 
 def check_records(records: DataFrame) -> DataFrame:

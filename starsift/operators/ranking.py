@@ -24,6 +24,12 @@ def product_totals(reviews: DataFrame, *period: str) -> DataFrame:
     )
 
 
+def with_mean_score(totals: DataFrame) -> DataFrame:
+    """Replace the ``score_sum`` of product totals by the plain ``avg_score``."""
+    mean = F.expr("score_sum / review_count")
+    return totals.withColumn("score_sum", mean).withColumnRenamed("score_sum", "avg_score")
+
+
 def global_mean_score(totals: DataFrame) -> DataFrame:
     """One row with the ``global_mean`` over reviews, not over products."""
     return totals.selectExpr("sum(score_sum) / sum(review_count) AS global_mean")
@@ -49,10 +55,8 @@ def rank_products(reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT, limit:
 
 def bayesian_scores(reviews: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Review count, plain mean, Bayesian score and overall place of every product."""
-    scores = with_bayesian_score(product_totals(reviews), prior_weight).selectExpr(
-        "product_id", "review_count", "score_sum / review_count AS avg_score", "score"
-    )
-    return with_product_place(scores)
+    scores = with_bayesian_score(product_totals(reviews), prior_weight)
+    return with_product_place(with_mean_score(scores))
 
 
 def score_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:

@@ -21,10 +21,7 @@ from starsift.plans.skew import lookup_join
 
 def user_history(reviews: DataFrame, user: str) -> SizedTable:
     """The requester's cells, one per product that they reviewed."""
-    history = materialize_sized(as_requester(rating_cells(reviews.where(F.col("user_id") == user))))
-    if not history.size:
-        raise UnknownId("user_id", [user])
-    return history
+    return materialize_sized(as_requester(rating_cells(reviews.where(F.col("user_id") == user))))
 
 
 def co_reviews(reviews: DataFrame, history: SizedTable) -> DataFrame:
@@ -39,28 +36,44 @@ def similar_users(reviews: DataFrame, history: SizedTable, min_common: int = 1)
     return user_similarity(pair_sums(co_reviews(reviews, history).selectExpr("*", *as_cell)), min_common)
 
 
+def neighbors_of(
+    reviews: DataFrame, history: SizedTable, k: int = NEIGHBORS, min_common: int = 1
+) -> SizedTable:
+    """``user_id`` and ``similarity`` of the requester's ``k`` neighbours."""
+    ranked = similar_users(reviews, history, min_common).orderBy(*closest_first())
+    return materialize_sized(ranked.limit(k).select("user_id", "similarity"))
+
+
+def neighbor_reviews(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
+    """Every review that a neighbour wrote."""
+    return lookup_join(reviews, neighbors, "user_id", "semi")
+
+
 def weighted_deviations(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
     """Per neighbour and product, the ``contribution``: similarity times distance from their mean."""
-    cells = rating_cells(lookup_join(reviews, neighbors, "user_id", "semi"))
-    weights = materialize_sized(user_mean_scores(cells).join(neighbors.rows, "user_id"))
-    return lookup_join(cells, weights, "user_id").selectExpr(
+    cells = rating_cells(neighbor_reviews(reviews, neighbors))
+    with_means = neighbors._replace(rows=neighbors.rows.join(user_mean_scores(cells), "user_id"))
+    return lookup_join(cells, with_means, "user_id").selectExpr(
         "user_id", "product_id", "similarity * (total - n * mean_score) AS contribution"
     )
 
 
+def unseen_candidates(candidates: DataFrame, history: SizedTable) -> DataFrame:
+    """The rows whose product the requester has not reviewed."""
+    return lookup_join(candidates, history, "product_id", "anti")
+
+
 def predict_ratings(
-    reviews: DataFrame, user: str, neighbors: int = NEIGHBORS, min_common: int = 1
+    reviews: DataFrame, history: SizedTable, neighbors: int = NEIGHBORS, min_common: int = 1
 ) -> DataFrame:
-    """A ``prediction`` for every product that a neighbour reviewed and ``user`` did not."""
-    history = user_history(reviews, user)
-    ranked = similar_users(reviews, history, min_common).orderBy(*closest_first())
-    nearest = materialize_sized(ranked.limit(neighbors).select("user_id", "similarity"))
-
+    """A ``prediction`` for every product that a neighbour reviewed and the requester did not."""
+    nearest = neighbors_of(reviews, history, neighbors, min_common)
     own_mean = history.rows.selectExpr("sum(own_total) / sum(own_n)").scalar()
     total_similarity = nearest.rows.selectExpr("sum(similarity)").scalar()
-    pulls = weighted_deviations(reviews, nearest).groupBy("product_id").agg(F.expr("sum(contribution) AS pull"))
     return (
-        pulls.join(history.rows, "product_id", "anti")
+        unseen_candidates(weighted_deviations(reviews, nearest), history)
+        .groupBy("product_id")
+        .agg(F.expr("sum(contribution) AS pull"))
         .select("product_id", (own_mean + F.try_divide("pull", total_similarity)).alias("prediction"))
         .where("prediction IS NOT NULL")
     )
@@ -78,4 +91,7 @@ def recommend_products(
     Raises:
         UnknownId: if the user has no review.
     """
-    return top_n(predict_ratings(reviews, user, neighbors, min_common), "prediction", "product_id", limit)
+    history = user_history(reviews, user)
+    if not history.size:
+        raise UnknownId("user_id", [user])
+    return top_n(predict_ratings(reviews, history, neighbors, min_common), "prediction", "product_id", limit)

@@ -3,3 +3,36 @@
 Each wires operators and jobs together with standard parameters, and so doubles as an example.
 Their tables and reports go to a scratch folder that lasts as long as the application.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "reports",
+    "loading",
+    "products",
+    "users",
+    "trends",
+    "recommendations",
+    "streams",
+    "graph",
+    "estimates",
+    "models",
+    "steps",
+)
+
+
+def catalogue() -> dict[str, Query]:
+    """All ready-made jobs by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
