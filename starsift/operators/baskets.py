@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.overlaps import overlapping_pairs
-from starsift.plans.scratch import materialize, materialize_measured
-from starsift.plans.skew import skew_join, tiled_join
+from starsift.plans.scratch import SizedTable, materialize, materialize_sized
+from starsift.plans.skew import expanding_join, lookup_join
+
+# A set is its ``last`` product and the ``head`` before it, which is a comma-separated list of ids in
+# hex because flat keys join much faster than arrays. ``last_users`` counts the users of the last
+# product, and ``head_users`` is how many would have the whole head if its products were unrelated.
+_SET = ["head", "head_users", "last", "last_users"]
 
 
 def frequent_product_sets(reviews: DataFrame, min_users: int = 10) -> DataFrame:
@@ -20,50 +25,56 @@ def frequent_product_sets(reviews: DataFrame, min_users: int = 10) -> DataFrame:
     Returns:
         Sorted ``product_ids``, ``set_size``, ``user_count`` and the ``lift`` over independence.
     """
-    baskets = materialize(reviews.selectExpr("product_id AS owner", "user_id AS item").distinct())
-    user_count = baskets.select("item").distinct().count()
+    baskets = materialize_sized(reviews.selectExpr("product_id AS owner", "user_id AS item").distinct())
+    all_users = baskets.rows.select("item").distinct().count()
+    expected_users = f"(head_users * last_users / {all_users})"
 
     found = []
     occurrences = _frequent_pair_occurrences(baskets, min_users)
     while True:
         occurrences = materialize(occurrences)
-        counts = occurrences.groupBy("head", "last").agg(F.expr("count(*) AS user_count"))
-        frequent, measured = materialize_measured(
-            counts.where(f"user_count >= {min_users:d}"), sets=F.count("*")
-        )
-        found.append(frequent)
-        if measured["sets"] < 2:
+        counts = occurrences.groupBy(*_SET).agg(F.expr("count(*) AS user_count"))
+        frequent = materialize_sized(counts.where(f"user_count >= {min_users:d}"))
+        found.append(frequent.rows)
+        if frequent.size < 2:
             break
-        occurrences = _extend(skew_join(occurrences, frequent, ["head", "last"], "semi"))
+        occurrences = _extend(lookup_join(occurrences, frequent, ["head", "last"], "semi"), expected_users)
 
-    sets = reduce(DataFrame.union, found).selectExpr("array_append(head, last) AS members", "user_count")
-    share = f"user_count / {user_count}D"
-    return sets.selectExpr(
-        "sort_array(members.product_id) AS product_ids",
-        "array_size(members) AS set_size",
+    members = "array_append(transform(split(head, ','), id -> string(unhex(id))), last)"
+    return reduce(DataFrame.union, found).selectExpr(
+        f"sort_array({members}) AS product_ids",
+        f"array_size({members}) AS set_size",
         "user_count",
-        f"aggregate(members, {share}, (lift, member) -> lift / (member.users / {user_count}D)) AS lift",
+        f"user_count / {expected_users} AS lift",
     )
 
 
-def _frequent_pair_occurrences(baskets: DataFrame, min_users: int) -> DataFrame:
-    """One row per frequent pair and user who has it; a set is an array ``head`` plus its ``last``.
+def _frequent_pair_occurrences(baskets: SizedTable, min_users: int) -> DataFrame:
+    """One row per frequent pair and user who has it.
 
-    Members are ordered rarest first, which keeps the families of sets with one head small.
+    Products are ordered rarest first, which keeps the families of sets with one head small.
     """
     # Setting fewer users aside than allowed lets the search itself rule out most pairs.
-    pairs = materialize(overlapping_pairs(baskets, min_users, set_aside=(min_users - 1) // 2))
-    users_of_rarer = tiled_join(pairs, baskets.withColumnRenamed("owner", "owner_a"), "owner_a")
-    both = users_of_rarer.join(baskets.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"], "semi")
-    return both.selectExpr(
-        "array(struct(size_a AS users, owner_a AS product_id)) AS head",
-        "struct(size_b AS users, owner_b AS product_id) AS last",
-        "item AS user_id",
+    pairs = materialize(overlapping_pairs(baskets.rows, min_users, set_aside=(min_users - 1) // 2))
+    of_a, of_b = (baskets.view(baskets.rows.toDF(owner, "user_id")) for owner in ("owner_a", "owner_b"))
+    users_of_a = expanding_join(pairs, of_a, "owner_a", then_by="owner_a")
+    return users_of_a.join(of_b.hinted(), ["owner_b", "user_id"], "semi").selectExpr(
+        "hex(owner_a) AS head",
+        "double(size_a) AS head_users",
+        "owner_b AS last",
+        "size_b AS last_users",
+        "user_id",
     )
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
+def _extend(occurrences: DataFrame, expected_users: str) -> DataFrame:
     """The occurrences of sets that have one product more."""
-    siblings = occurrences.withColumnRenamed("last", "next")
-    united = occurrences.join(siblings, ["head", "user_id"]).where("last < next")
-    return united.selectExpr("array_append(head, last) AS head", "next AS last", "user_id")
+    siblings = occurrences.withColumnsRenamed({"last": "next", "last_users": "next_users"})
+    united = occurrences.join(siblings.hint("merge"), ["head", "head_users", "user_id"])
+    return united.where("last_users < next_users OR last_users = next_users AND last < next").selectExpr(
+        "concat(head, ',', hex(last)) AS head",
+        f"{expected_users} AS head_users",
+        "next AS last",
+        "next_users AS last_users",
+        "user_id",
+    )

@@ -42,18 +42,16 @@ def fit_biases(
             F.expr("sum(n) AS review_count"), F.expr(f"sum({rest}) / (sum(n) + {user_penalty}D) AS offset")
         )
 
-    coupled = materialize(hot.join(cells, user_offsets(cells, "excess"), "user_id"))
+    coupled = hot.join(cells, user_offsets(cells, "excess"), "user_id")
     solved = solve_over_links(
-        coupled.selectExpr("user_id", "product_id", f"n / sqrt(review_count + {user_penalty}D) AS weight"),
-        coupled.groupBy("product_id").agg(
-            F.expr("sum(n) AS review_count"),
-            F.expr(f"sum(n) + {product_penalty}D AS diagonal"),
-            F.expr("sum(excess - n * offset) AS target"),
-        ),
-        tolerance,
+        coupled.selectExpr("*", f"n / sqrt(review_count + {user_penalty}D) AS weight"),
+        diagonal=f"sum(n) + {product_penalty}D",
+        target="sum(excess - n * offset)",
+        tolerance=tolerance,
     )
     explained = hot.join(cells, solved.select("product_id", "solution"), "product_id")
-    products = solved.selectExpr("product_id", "review_count", "solution AS offset")
+    review_count = f"bigint(rint(diagonal - {product_penalty}D)) AS review_count"
+    products = solved.selectExpr("product_id", review_count, "solution AS offset")
     return Biases(measured["mean"], user_offsets(explained, "excess - n * solution"), products)
 
 

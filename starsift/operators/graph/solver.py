@@ -10,23 +10,25 @@ TOLERANCE = 1e-10
 
 
 def solve_over_links(
-    links: DataFrame, products: DataFrame, tolerance: float = TOLERANCE, max_steps: int = 1000
+    links: DataFrame, diagonal: str, target: str, tolerance: float = TOLERANCE, max_steps: int = 1000
 ) -> DataFrame:
-    """Add the ``solution`` x of ``diagonal * x - W'W x = target`` to the products.
+    """Per product, its ``diagonal`` and the ``solution`` x of ``diagonal * x - W'W x = target``.
 
-    ``links`` holds the user-by-product matrix W as ``weight``, and ``products`` has a ``diagonal``
-    and a ``target`` for each of its columns. The system must be positive definite.
+    ``links`` holds the user-by-product matrix W as ``weight``. ``diagonal`` and ``target`` are SQL
+    aggregates over a product's links. The system must be positive definite.
 
-    This is the conjugate gradient method with the diagonal as preconditioner, which needs a fraction
-    of the passes of plain iteration. In the form of Chronopoulos and Gear (1989) both inner
+    This is the conjugate gradient method preconditioned by ``diagonal``, which needs a fraction of
+    the passes of plain iteration. In the form of Chronopoulos and Gear (1989) both inner
     products of a step are known when its table is written, so a step is a single Spark action.
     """
-    links, products = materialize_sized(links), materialize_sized(products)
+    links = materialize_sized(links)
+    equations = F.expr(f"{diagonal} AS diagonal"), F.expr(f"{target} AS target")
+    products = materialize_sized(links.rows.groupBy("product_id").agg(*equations))
     kept = products.rows.columns
     state = products.rows.selectExpr(
         "*", "0D AS solution", "target AS residual", "0D AS direction", "0D AS direction_effect"
     )
-    with laid_out(links, products) as layout:
+    with laid_out(links.view(links.rows.select("user_id", "product_id", "weight")), products) as layout:
         first_error = last_error = step = None
         for _ in range(max_steps):
             state = state.selectExpr("*", "residual / diagonal AS guess")

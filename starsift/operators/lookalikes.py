@@ -56,7 +56,7 @@ def product_variant_groups(reviews: DataFrame, min_entries: int = 3, min_share:
     An entry is a review without its product. Two products are linked if they share ``min_entries``
     entries and these are ``min_share`` of the smaller one; groups are the chains of such links.
     """
-    entry = "struct(user_id, review_time, score + 0D AS score, helpfulness)"
+    entry = "concat_ws(' ', string(review_time), string(score + 0D), string(helpfulness), user_id)"
     entries = materialize(reviews.selectExpr("product_id AS owner", f"{entry} AS item").distinct())
     links = overlapping_pairs(
         entries,

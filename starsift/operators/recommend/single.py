@@ -52,7 +52,7 @@ def neighbor_reviews(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
 def weighted_deviations(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
     """Per neighbour and product, the ``contribution``: similarity times distance from their mean."""
     cells = rating_cells(neighbor_reviews(reviews, neighbors))
-    with_means = neighbors._replace(rows=neighbors.rows.join(user_mean_scores(cells), "user_id"))
+    with_means = neighbors.view(neighbors.rows.join(user_mean_scores(cells), "user_id"))
     return lookup_join(cells, with_means, "user_id").selectExpr(
         "user_id", "product_id", "similarity * (total - n * mean_score) AS contribution"
     )

@@ -80,6 +80,14 @@ class SizedTable(NamedTuple):
     size: int
     fits_broadcast: bool
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+    def view(self, rows: DataFrame) -> "SizedTable":
+        """Carry the measurement over to ``rows`` that derive from this table and are no more."""
+        return self._replace(rows=rows)
+
 
 def materialize_sized(df: DataFrame) -> SizedTable:
     """Like :func:`materialize`, and measure the uncompressed size of a table of flat rows."""

@@ -149,6 +149,18 @@ def lookup_join(facts: DataFrame, table: SizedTable, on: Keys, how: str = "inner
     return skew_join(facts, table.rows, on, how)
 
 
+def expanding_join(left: DataFrame, table: SizedTable, on: Keys, then_by: str) -> DataFrame:
+    """Inner join to a measured table with many rows per key.
+
+    A small table is broadcast, and the result is then already partitioned for an aggregation by
+    ``then_by``. A large one goes through :func:`tiled_join`.
+    """
+    if table.fits_broadcast:
+        tasks = max(shuffle_partitions(left.sparkSession), tasks_for(left.sparkSession, table.size))
+        return left.repartition(tasks, then_by).join(F.broadcast(table.rows), key_list(on))
+    return tiled_join(left, table.rows, on)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """Inner join of two cheap-to-scan tables that may both have many rows per key.
 
