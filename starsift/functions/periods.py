@@ -18,6 +18,12 @@ def year_start(year: int) -> int:
     return (date(max(year, FIRST_YEAR), 1, 1) - date(1970, 1, 1)).days * DAY
 
 
+def on_calendar(seconds: str, slack: int = 0) -> Column:
+    """Whether epoch seconds lie within the UTC years 1-9999, give or take ``slack`` seconds."""
+    first, after = year_start(FIRST_YEAR) - slack, year_start(LAST_YEAR + 1) + slack
+    return F.expr(f"{seconds} >= {first} AND {seconds} < {after}")
+
+
 def floor_div(column: str, divisor: int) -> Column:
     """Integer division toward minus infinity, exact over the whole 64-bit range."""
     return F.expr(f"{column} div {divisor} - int({column} % {divisor} < 0)")
@@ -25,11 +31,10 @@ def floor_div(column: str, divisor: int) -> Column:
 
 def local_date(seconds: str, zone: str = UTC) -> Column:
     """The date in ``zone`` at the given epoch seconds; null when they are far off the calendar."""
-    on_calendar = f"{seconds} BETWEEN {year_start(FIRST_YEAR) - DAY} AND {year_start(LAST_YEAR + 1) + DAY}"
     local = F.col(seconds)
     if zone != UTC:
         local = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
-    return F.when(F.expr(on_calendar), F.date_from_unix_date(F.floor(local / DAY).cast("int")))
+    return F.when(on_calendar(seconds, slack=DAY), F.date_from_unix_date(F.floor(local / DAY).cast("int")))
 
 
 def epoch_seconds(timestamp: str) -> Column:

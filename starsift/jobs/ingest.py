@@ -9,16 +9,19 @@ from starsift.operators.changes import current_deliveries, new_reviews
 from starsift.operators.parsing import check_records, parse_reviews, rejected_records, split_blocks
 from starsift.plans.scratch import materialize_sized
 from starsift.plans.skew import lookup_join
-from starsift.schemas import REVIEW
+from starsift.schemas import REVIEW, REVIEW_IDENTITY
 from starsift.sources.dumps import read_compressed_records, read_records
-from starsift.sources.filesystem import is_finished
 from starsift.sources.staging import delivery_path
-from starsift.sources.tables import replace_table
-from starsift.sources.versioned import VersionedTable
+from starsift.sources.versioned import VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
 
+def review_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored review table at ``path``. Reviews can be replaced and removed by their identity."""
+    return VersionedTable(spark, path, REVIEW, REVIEW_IDENTITY)
+
+
 def read_dump(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """The reviews in the text dumps under ``path``, or in the shipped dump if it ends in ``.gz``."""
     records = read_compressed_records(spark, [path]) if path.endswith(".gz") else read_records(spark, path)
@@ -27,15 +30,19 @@ def read_dump(spark: SparkSession, path: str, strict: bool = False) -> DataFrame
 
 def load_dump(spark: SparkSession, dump_path: str, table_path: str, strict: bool = False) -> DataFrame:
     """Replace the review table by the reviews in a dump, and return it."""
-    return replace_table(read_dump(spark, dump_path, strict), table_path)
+    table = review_table(spark, table_path)
+    table.replace(read_dump(spark, dump_path, strict))
+    return table.read()
 
 
 def ingest_compressed_dumps(spark: SparkSession, dump_folder: str, table_path: str) -> DataFrame:
     """Load a folder of ``.gz`` dumps unless a finished table is there already; return the table."""
-    if is_finished(spark, table_path):
+    table = review_table(spark, table_path)
+    if table.version >= 0:
         log.info("Reusing the review table at %s", table_path)
-        return spark.read.schema(REVIEW).parquet(table_path)
-    return replace_table(parse_reviews(read_compressed_records(spark, [dump_folder])), table_path)
+    else:
+        table.replace(parse_reviews(read_compressed_records(spark, [dump_folder])))
+    return table.read()
 
 
 def quarantine_records(blocks: DataFrame, path: str) -> DataFrame:

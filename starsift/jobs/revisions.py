@@ -6,14 +6,8 @@ from starsift.operators.changes import invalid_changes, latest_changes
 from starsift.operators.ranking import product_totals
 from starsift.plans.scratch import materialize, materialize_sized
 from starsift.plans.skew import lookup_join
-from starsift.schemas import PRODUCT_TOTALS, REVIEW, REVIEW_IDENTITY
-from starsift.sources.tables import replace_table
-from starsift.sources.versioned import VersionedTable
-
-
-def revisable_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A review table in which reviews can be replaced and removed by their identity."""
-    return VersionedTable(spark, path, REVIEW, REVIEW_IDENTITY)
+from starsift.schemas import PRODUCT_TOTALS
+from starsift.sources.versioned import VersionedTable, replace_table
 
 
 def totals_table(spark: SparkSession, path: str) -> VersionedTable:

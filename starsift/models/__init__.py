@@ -1 +1 @@
-"""Models that learn from earlier reviews. Training saves a model to a folder; scoring loads it."""
+"""Models that learn from earlier reviews. Training saves a model to a new folder; scoring loads it."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.periods import DAY
 from starsift.operators.ranking import global_mean_score
+from starsift.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +45,8 @@ def _backtest(training: DataFrame, as_of: int) -> tuple[int, int]:
     """The half-life and prior weight with the least squared error, all tried in one pass."""
     settings = [(half_life, weight) for half_life in HALF_LIVES for weight in PRIOR_WEIGHTS]
     outcomes = with_actual_ratings(_faded_sums(training, as_of, HALF_LIVES), training, as_of)
-    errors = outcomes.selectExpr(
-        *[f"nvl(sum(actual_count * power({_forecast(*setting)} - actual_score, 2)), 0)" for setting in settings]
-    ).first()
+    misses = (f"{_forecast(*setting)} - actual_score" for setting in settings)
+    errors = outcomes.selectExpr([f"nvl(sum(actual_count * power({miss}, 2)), 0)" for miss in misses]).first()
     return settings[errors.index(min(errors))]
 
 
@@ -55,7 +55,8 @@ def _faded_sums(reviews: DataFrame, as_of: int, half_lives: Sequence[int]) -> Da
     for half_life in half_lives:
         weight = f"power(0.5D, ({as_of:d}D - review_time) / {half_life})"
         sums += [f"sum({weight}) AS weight_{half_life}", f"sum({weight} * score) AS sum_{half_life}"]
-    totals = reviews.where(f"review_time < {as_of:d}").groupBy("product_id").agg(*map(F.expr, sums))
+    earlier = reviews.where(f"review_time < {as_of:d}")
+    totals = materialize(earlier.groupBy("product_id").agg(*map(F.expr, sums)))
     return totals.withColumn("prior", global_mean_score(totals).scalar())
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import HotKeys
-from starsift.sources.tables import replace_table
 
 IS_HELPFUL = "helpfulness >= 50"
 
@@ -25,7 +24,7 @@ def train_helpful_model(training: DataFrame, folder: str, penalty: float = 1e-3)
             F.expr(f"count(*) AS {kind}_reviews"),
             F.expr(f"sum(label) - count(*) * {base_rate!r}D AS {kind}_surprise"),
         )
-        replace_table(record, f"{folder}/{kind}s")
+        record.write.parquet(f"{folder}/{kind}s")
 
     # A training review is taken out of its own records, as a new review is not in them either.
     others = _with_records(labelled, folder).withColumns(
@@ -39,7 +38,7 @@ def train_helpful_model(training: DataFrame, folder: str, penalty: float = 1e-3)
     )
     examples = materialize(examples.union(blanks)).withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-5).fit(examples)
-    model.write().overwrite().save(f"{folder}/regression")
+    model.save(f"{folder}/regression")
 
 
 def predict_helpful(reviews: DataFrame, folder: str) -> DataFrame:

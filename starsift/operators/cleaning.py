@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.periods import FIRST_YEAR, LAST_YEAR, year_start
+from starsift.functions.periods import on_calendar
 from starsift.functions.scores import is_finite
 from starsift.schemas import REVIEW_FIELDS
 
@@ -17,9 +17,8 @@ def usable_reviews(rows: DataFrame, *keep: str) -> DataFrame:
 
 def defect() -> Column:
     """Why a row cannot be filed under a UTC calendar year; null if it can."""
-    dated = f"review_time >= {year_start(FIRST_YEAR)} AND review_time < {year_start(LAST_YEAR + 1)}"
     return (
         F.when(~F.expr(_COMPLETE), "null_field")
         .when(~is_finite("score"), "bad_score")
-        .when(~F.expr(dated), "bad_time")
+        .when(~on_calendar("review_time"), "bad_time")
     )

@@ -2,7 +2,7 @@
 
 Modularity (Barber, 2007) is the share of links that stay inside a community, less the share that
 would by chance. Because chance is subtracted, a bestseller that everybody reviews does not draw
-everybody into one community.
+everybody into one community. A community's volume is the number of links of its members.
 """
 
 import logging
@@ -10,9 +10,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.graph.links import LinkLayout, as_nodes, distinct_links, laid_out
+from starsift.operators.graph.links import as_nodes, distinct_links, laid_out
 from starsift.plans.ordering import top_per_group
-from starsift.plans.scratch import materialize, materialize_measured, materialize_sized
+from starsift.plans.scratch import SizedTable, materialize, materialize_measured, materialize_sized
 from starsift.plans.skew import HotKeys, skew_join
 
 log = logging.getLogger(__name__)
@@ -29,71 +29,91 @@ def taste_communities(reviews: DataFrame, min_gain: float = 0.01, max_sweeps: in
         ``node_kind, node_id``; the ``community_id``, which is the community's most reviewed product;
         the node's ``loyalty``, or share of links inside it; and its ``user_count, product_count``.
     """
-    links = materialize_sized(distinct_links(reviews))
-    degrees = links.rows.groupBy("product_id").agg(F.expr("count(*) AS degree"))
-    alone = materialize_sized(degrees.selectExpr("*", "xxhash64(product_id) AS community"))
-    hot = HotKeys.of(links.rows, "user_id", "product_id")
-    users = materialize(links.rows.groupBy("user_id").agg(F.expr("count(*) AS degree")))
+    links = _links_with_degrees(reviews)
+    alone = links.rows.selectExpr(
+        "product_id", "product_degree AS degree", "xxhash64(product_id) AS community"
+    )
+    alone = materialize_sized(alone.distinct())
     products, modularity = alone.rows, -1.0
+    hot_products = HotKeys.of(links.rows, "product_id")
 
     with laid_out(links, alone) as layout:
+
+        def product_ties(users: DataFrame) -> DataFrame:
+            return _ties(layout.with_users(users.select("user_id", "community")), "product")
+
         for sweep in range(max_sweeps + 1):
-            labelled = layout.with_products(products.select("product_id", "community"))
-            users, reached = _move(users, "user_id", labelled, products, links.size, hot)
+            user_ties = _ties(layout.with_products(products.select("product_id", "community")), "user")
+            users, reached = _move(user_ties, "user_id", products, links)
             log.info("Modularity after %d sweeps: %.3f", sweep, reached)
             if sweep == max_sweeps or reached < modularity + min_gain:
                 break
             modularity = reached
-            users = _merge(layout, users, products, links.size)
-            labelled = layout.with_users(users.select("user_id", "community"))
-            products, _ = _move(products, "product_id", labelled, users, links.size, hot)
-        inside = layout.with_users(users.select("user_id", "community"))
-        inside = inside.groupBy("product_id", "community").agg(F.expr("count(*) AS links"))
+            homes = products.selectExpr("product_id", "community AS other")
+            users = _merge(
+                hot_products.join(product_ties(users), homes, "product_id"), users, products, links
+            )
+            products, _ = _move(product_ties(users), "product_id", users, links)
+        inside = product_ties(users).drop("degree")
         products = materialize(products.drop("links").join(inside, ["product_id", "community"], "left"))
     return _describe(as_nodes(users, products, "community", "degree", "nvl(links, 0) / degree AS loyalty"))
 
 
-def _volumes(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("community").agg(F.expr("double(sum(degree)) AS volume"))
+def _links_with_degrees(reviews: DataFrame) -> SizedTable:
+    links = labelled = materialize(distinct_links(reviews))
+    hot = HotKeys.of(links, "user_id", "product_id")
+    for kind in ("product", "user"):
+        degrees = links.groupBy(f"{kind}_id").agg(F.expr(f"double(count(*)) AS {kind}_degree"))
+        labelled = hot.join(labelled, degrees, f"{kind}_id")
+    return materialize_sized(labelled)
+
+
+def _ties(labelled_links: DataFrame, kind: str) -> DataFrame:
+    """How many ``links`` each user or product has into each community."""
+    ties = labelled_links.groupBy(f"{kind}_id", F.col(f"{kind}_degree").alias("degree"), "community")
+    return ties.agg(F.expr("count(*) AS links"))
 
 
-def _move(
-    nodes: DataFrame, key: str, labelled: DataFrame, others: DataFrame, total: int, hot: HotKeys
-) -> tuple[DataFrame, float]:
+def _hot_communities(members: DataFrame, links: SizedTable) -> HotKeys:
+    return HotKeys({}) if links.fits_broadcast else HotKeys.of(members, "community", weight="degree")
+
+
+def _move(ties: DataFrame, key: str, others: DataFrame, links: SizedTable) -> tuple[DataFrame, float]:
     """Put each node of one kind where it gains most; also return the modularity then.
 
-    ``labelled`` has the community of each link's other end. Nodes of one kind do not affect each
-    other's gain, so all can move at once.
+    Nodes of one kind do not affect each other's gain, so all can move at once.
     """
-    ties = labelled.groupBy(key, "community").agg(F.expr("count(*) AS links"))
-    ties = hot.join(ties, nodes.select(key, "degree"), key)
-    options = HotKeys.of(others, "community", weight="degree").join(ties, _volumes(others), "community")
-    gains = options.selectExpr(key, "degree", "community", "links", f"links - degree * volume / {total} AS gain")
+    volumes = others.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    options = _hot_communities(others, links).join(ties, volumes, "community")
+    gains = options.selectExpr("* EXCEPT (volume)", f"links - degree * volume / {links.size} AS gain")
     best = top_per_group(gains, key, [F.desc("gain"), "community"], 1).drop("place")
-    moved, measured = materialize_measured(best, gain=F.expr("coalesce(sum(gain), 0)"))
-    return moved.drop("gain"), measured["gain"] / max(total, 1)
+    moved, measured = materialize_measured(best, modularity=F.expr(f"nvl(sum(gain / {links.size}), 0)"))
+    return moved.drop("gain"), measured["modularity"]
 
 
-def _merge(layout: LinkLayout, users: DataFrame, products: DataFrame, total: int) -> DataFrame:
-    """Relabel the users of each community that gains most by joining a larger one."""
-    ties = layout.with_users(users.selectExpr("user_id", "community AS other")).groupBy("product_id", "other")
-    ties = HotKeys.of(products, "product_id", weight="degree").join(ties.count(), products, "product_id")
+def _merge(ties: DataFrame, users: DataFrame, products: DataFrame, links: SizedTable) -> DataFrame:
+    """Relabel the users of each community that gains most by joining a larger one.
+
+    ``ties`` counts the ``links`` from the users of a ``community`` to the products of an ``other``.
+    """
     between = (
         ties.where("community != other")
-        .selectExpr("stack(2, community, other, other, community) AS (community, other)", "count")
+        .selectExpr("stack(2, community, other, other, community) AS (community, other)", "links")
         .groupBy("community", "other")
-        .agg(F.expr("sum(count) AS links"))
+        .agg(F.expr("sum(links) AS links"))
     )
-    sides = users.selectExpr("community", "degree AS u", "0 AS p").union(
-        products.selectExpr("community", "0", "degree")
+    members = as_nodes(users, products, "community", "degree")
+    hot = _hot_communities(members, links)
+    volumes = members.groupBy("community").pivot("node_kind", ["user", "product"]).sum("degree").fillna(0)
+    options = hot.join(between, volumes.toDF("community", "users", "products"), "community")
+    options = hot.join(options, volumes.toDF("other", "other_users", "other_products"), "other").selectExpr(
+        "community",
+        "other",
+        f"links - (users * other_products + other_users * products) / {links.size} AS gain",
+        "other_users + other_products - users - products AS step_up",
     )
-    volumes = materialize(sides.groupBy("community").agg(F.expr("double(sum(u)) AS u"), F.expr("double(sum(p)) AS p")))
-    hot = HotKeys.of(volumes, "community", weight="u + p")
-    options = hot.join(hot.join(between, volumes, "community"), volumes.toDF("other", "other_u", "other_p"), "other")
-    gains = options.selectExpr("*", f"links - (u * other_p + other_u * p) / {total} AS gain").where("gain > 0")
-    best = top_per_group(gains, "community", [F.desc("gain"), "other"], 1)
-    joining = best.where("u + p < other_u + other_p OR u + p = other_u + other_p AND community < other")
-    joining = joining.select("community", "other")
+    best = top_per_group(options.where("gain > 0"), "community", [F.desc("gain"), "other"], 1)
+    joining = materialize(best.where("step_up > 0 OR step_up = 0 AND community < other"))
     # Joining a community that itself moves on would not give the computed gain.
     merges = hot.join(joining, joining.selectExpr("community AS other"), "other", "anti")
     merged = hot.join(users, merges, "community", "left")

@@ -1,11 +1,9 @@
 """Which parts of a graph hang together, and which part of the review graph is dense."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.graph.links import as_nodes
+from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.recommend.items import mean_ratings
 from starsift.plans.scratch import SizedTable, materialize, materialize_sized
 from starsift.plans.skew import lookup_join, skew_join
@@ -67,14 +65,22 @@ def review_graph_components(reviews: DataFrame) -> DataFrame:
 def dense_rating_core(reviews: DataFrame, min_products: int = 5, min_users: int = 5) -> DataFrame:
     """The largest set of ratings in which every user and every product has enough of them.
 
-    Users and products that fall short are peeled off in turn until a turn finds none.
+    Users and products that fall short are dropped in turn until none does. The ratings stay where
+    they are meanwhile; only the ids of the survivors move.
     """
-    core = materialize(mean_ratings(reviews))
-    sides = cycle([("user_id", min_products), ("product_id", min_users)])
-    for turn, (side, minimum) in enumerate(sides):
-        sparse = materialize_sized(core.groupBy(side).count().where(f"count < {minimum:d}").select(side))
-        if sparse.size:
-            core = materialize(lookup_join(core, sparse, side, "anti"))
-        elif turn > 0:
-            break
-    return core.select("user_id", "product_id", "rating")
+
+    def with_enough(links: DataFrame, side: str, minimum: int) -> DataFrame:
+        return links.groupBy(side).count().where(f"count >= {minimum:d}").select(side)
+
+    ratings = materialize_sized(mean_ratings(reviews))
+    products = materialize_sized(with_enough(ratings.rows, "product_id", min_users))
+    with laid_out(ratings, products) as layout:
+        while True:
+            before = products.size
+            users = with_enough(layout.with_products(products.rows), "user_id", min_products)
+            products = materialize_sized(with_enough(layout.with_users(users), "product_id", min_users))
+            if products.size == before:
+                break
+        users = materialize_sized(users)
+    core = lookup_join(lookup_join(ratings.rows, products, "product_id"), users, "user_id")
+    return core.select(*ratings.rows.columns)

@@ -83,4 +83,5 @@ def reputation(reviews: DataFrame, iterations: int = 10) -> DataFrame:
         for _ in range(iterations - 1):
             products = materialize(qualities(layout.with_users(trusts(layout.with_products(products)))))
         users = materialize(trusts(layout.with_products(products)))
-    return as_nodes(users.toDF("user_id", "node_value"), products.toDF("product_id", "node_value"), "node_value")
+    value = "node_value"
+    return as_nodes(users.toDF("user_id", value), products.toDF("product_id", value), value)

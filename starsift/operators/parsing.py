@@ -76,7 +76,9 @@ def parse_review_fields(records: DataFrame) -> DataFrame:
 
     matched = _with_columns_once(records, {"_groups": groups})
     lines = F.regexp_extract_all(F.when(is_odd, F.col("record")), F.lit(_KEYED_LINE))
-    fields = {field: F.when(is_odd, _last_usable(field)).otherwise(standard[field]) for field in REVIEW_FIELDS}
+    fields = {
+        field: F.when(is_odd, _last_usable(field)).otherwise(standard[field]) for field in REVIEW_FIELDS
+    }
     return _with_columns_once(matched.withColumn("_lines", lines), fields).drop("_groups", "_lines")
 
 

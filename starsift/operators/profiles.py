@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.ordering import with_earlier_totals
-from starsift.plans.skew import HotKeys, skew_join
+from starsift.plans.skew import skew_join
 
 STARS = range(1, 6)
 
@@ -36,33 +36,28 @@ def user_rating_profiles(reviews: DataFrame) -> DataFrame:
     )
 
 
-def median_scores(reviews: DataFrame) -> DataFrame:
-    """The exact ``median_score`` of each product, read off its cumulative score histogram."""
-    histogram = reviews.groupBy("product_id", "score").agg(F.expr("count(*) AS n"))
-    cumulative = with_earlier_totals(histogram, "product_id", "score", {"below": "n"})
-    sizes = reviews.groupBy("product_id").agg(F.expr("count(*) AS total"))
-    return (
-        HotKeys.of(reviews, "product_id")
-        .join(cumulative, sizes, "product_id")
-        .where("total BETWEEN 2 * below AND 2 * (below + n)")
-        .groupBy("product_id")
-        .agg(F.expr("avg(score) AS median_score"))
-    )
-
-
 def product_scorecards(reviews: DataFrame) -> DataFrame:
-    """Each product's star distribution, median score, number of authors and helpfulness."""
+    """Each product's star distribution, median score, number of authors and helpfulness.
+
+    The exact median is read off the product's cumulative histogram, so its scores never meet.
+    """
+    histogram = reviews.groupBy("product_id", "score").agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(helpfulness) AS helpfulness_sum"),
+        F.expr("max(review_time) AS latest"),
+    )
+    histogram = with_earlier_totals(histogram, "product_id", "score", ["n"])
     counts = {
-        "review_count": "count(*)",
-        "user_count": "count(DISTINCT user_id)",
-        **{f"stars_{stars}": f"count_if(score = {stars})" for stars in STARS},
-        "other_scores": f"count_if(score NOT IN {tuple(STARS)})",
+        **{f"stars_{stars}": f"score = {stars}" for stars in STARS},
+        "other_scores": f"score NOT IN {tuple(STARS)}",
     }
-    cards = reviews.groupBy("product_id").agg(
-        *[F.expr(f"{count} AS {name}") for name, count in counts.items()],
-        F.expr("avg(helpfulness) AS mean_helpfulness"),
-        F.expr("max(review_time) AS last_time"),
+    cards = histogram.groupBy("product_id").agg(
+        *[F.expr(f"sum(if({condition}, n, 0)) AS {name}") for name, condition in counts.items()],
+        F.expr("avg(score) FILTER (WHERE all_n / 2 BETWEEN earlier_n AND earlier_n + n) AS median_score"),
+        F.expr("sum(helpfulness_sum) / sum(n) AS mean_helpfulness"),
+        F.expr("max(latest) AS last_time"),
     )
-    return cards.join(median_scores(reviews), "product_id").select(
-        "product_id", *counts, "median_score", "mean_helpfulness", "last_time"
+    sizes = reviews.groupBy("product_id").agg(
+        F.expr("count(*) AS review_count"), F.expr("count(DISTINCT user_id) AS user_count")
     )
+    return sizes.join(cards, "product_id")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.periods import local_date, on_calendar
 from starsift.operators.cleaning import usable_reviews
 from starsift.operators.parsing import REASONS, check_records, split_blocks
-from starsift.operators.trends import with_review_period
 from starsift.schemas import REVIEW_FIELDS
 
 
@@ -38,12 +38,14 @@ def table_summary(rows: DataFrame) -> DataFrame:
 
     Only ``row_count`` includes the unusable rows.
     """
-    reviews = usable_reviews(rows)
-    kinds = reviews.groupBy(*REVIEW_FIELDS).agg(F.count("*").alias("copies"))
+    kinds = usable_reviews(rows).groupBy(*REVIEW_FIELDS).agg(F.count("*").alias("copies"))
+    year = F.when(on_calendar("review_time"), F.year(local_date("review_time")))
     pairs = kinds.groupBy("user_id", "product_id").agg(
         F.expr("sum(copies) AS reviews"),
         F.expr("sum(copies - 1) AS repeats"),
         F.expr("sum(score * copies) AS score_sum"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
     )
     totals = pairs.selectExpr(
         "coalesce(sum(reviews), 0) AS review_count",
@@ -52,10 +54,7 @@ def table_summary(rows: DataFrame) -> DataFrame:
         "count(*) AS pair_count",
         "coalesce(sum(repeats), 0) AS repeated",
         "sum(score_sum) / sum(reviews) AS global_mean",
+        "min(first_year) AS first_year",
+        "max(last_year) AS last_year",
     )
-    row_count = rows.selectExpr("count(*)").scalar()
-    years = with_review_period(reviews).selectExpr(
-        "struct(min(review_year) AS first_year, max(review_year) AS last_year)"
-    )
-    summary = totals.select(row_count.alias("row_count"), "*", years.scalar().alias("years"))
-    return summary.select("*", "years.*").drop("years")
+    return totals.select(rows.selectExpr("count(*)").scalar().alias("row_count"), "*")

@@ -7,6 +7,7 @@ from starsift.functions.scores import bayesian_mean
 from starsift.operators.ranking import product_totals
 from starsift.operators.trends import with_review_period
 from starsift.plans.ordering import best_first, top_per_group, with_earlier_totals, with_group_place
+from starsift.plans.scratch import materialize
 from starsift.plans.skew import HotKeys
 
 
@@ -31,7 +32,7 @@ def yearly_leaderboards(reviews: DataFrame, limit: int = 20) -> DataFrame:
 
 def year_end_rank_moves(reviews: DataFrame) -> DataFrame:
     """The all-time ranking at the end of every year that has reviews, with the place before."""
-    yearly = product_totals(with_review_period(reviews), "review_year")
+    yearly = materialize(product_totals(with_review_period(reviews), "review_year"))
     years = yearly.selectExpr("collect_set(review_year)").scalar()
     history = "OVER (PARTITION BY product_id ORDER BY review_year)"
     so_far = yearly.selectExpr(
@@ -53,22 +54,22 @@ def score_before_review(reviews: DataFrame) -> DataFrame:
 
     Reviews of the same second do not see each other.
     """
-    moment = ["product_id", "review_time"]
+    moment, sums = ["product_id", "review_time"], ["review_count", "score_sum"]
     per_product = with_earlier_totals(
-        product_totals(reviews, "review_time"),
-        "product_id",
-        "review_time",
-        {"earlier_count": "review_count", "earlier_sum": "score_sum"},
+        product_totals(reviews, "review_time"), "product_id", "review_time", sums
+    )
+    per_second = reviews.groupBy("review_time").agg(
+        F.expr("count(*) AS review_count"), F.expr("sum(score) AS score_sum")
     )
-    per_second = per_product.groupBy("review_time").agg(
-        F.expr("sum(review_count) AS review_count"), F.expr("sum(score_sum) AS score_sum")
+    priors = with_earlier_totals(per_second, [], "review_time", sums).selectExpr(
+        "review_time", "try_divide(earlier_score_sum, earlier_review_count) AS prior"
     )
-    priors = with_earlier_totals(
-        per_second, [], "review_time", {"all_count": "review_count", "all_sum": "score_sum"}
-    ).selectExpr("review_time", "try_divide(all_sum, all_count) AS prior")
 
     hot = HotKeys.of(reviews, "review_time", moment)
-    score = bayesian_mean("earlier_sum", "earlier_count", F.col("prior")).alias("score_before")
-    scores = hot.join(per_product, priors, "review_time").select(*moment, "earlier_count", score)
+    scores = hot.join(per_product, priors, "review_time").select(
+        *moment,
+        F.col("earlier_review_count").alias("earlier_count"),
+        bayesian_mean("earlier_score_sum", "earlier_review_count", F.col("prior")).alias("score_before"),
+    )
     fields = ["user_id", *moment, "score"]
     return hot.join(reviews.select(*fields), scores, moment).select(*fields, "earlier_count", "score_before")

@@ -135,7 +135,8 @@ def rating_trend_slopes(reviews: DataFrame, min_months: int = 3) -> DataFrame:
     # Measuring from the product's mean month keeps the sums of squares free of cancellation.
     product = "OVER (PARTITION BY product_id)"
     centred = monthly_totals(reviews).selectExpr(
-        "*", f"(month_no - sum(month_no * review_count) {product} / sum(review_count) {product}) / 12 AS x",
+        "*",
+        f"(month_no - sum(month_no * review_count) {product} / sum(review_count) {product}) / 12 AS x",
         f"score_sum - review_count * sum(score_sum) {product} / sum(review_count) {product} AS y",
     )
     slope = "try_divide(sum(x * y), sum(x * x * review_count))"

@@ -1,6 +1,6 @@
 """Leaderboards, places and running totals that never sort a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,21 +64,16 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     return materialize(df.orderBy(*order).selectExpr("*", *numbering))
 
 
-def _slice_lookup(values: Mapping[int, str]) -> str:
-    """SQL that gives each row the literal listed for its slice."""
-    literals = (values.get(number, "NULL") for number in range(max(values, default=0) + 1))
-    return f"array({', '.join(literals)})[_slice]"
-
-
 def with_place(df: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in ``order``. Only one count per slice leaves the executors."""
     rows = _sorted_slices(df, order)
     slices = rows.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
     offsets, place = {}, 1
     for number, first_row, size in sorted(slices):
-        offsets[number] = f"{place - first_row}L"
+        offsets[number] = place - first_row
         place += size
-    return rows.selectExpr(*df.columns, f"_row + {_slice_lookup(offsets)} AS {name}")
+    by_slice = ", ".join(f"{offsets.get(number, 0)}L" for number in range(max(offsets, default=0) + 1))
+    return rows.selectExpr(*df.columns, f"_row + array({by_slice})[_slice] AS {name}")
 
 
 def with_group_place(df: DataFrame, group: Keys, order: Order) -> DataFrame:
@@ -102,25 +97,31 @@ def with_group_place(df: DataFrame, group: Keys, order: Order) -> DataFrame:
     return placed.selectExpr(*df.columns, "_row + _offset AS place", "group_size")
 
 
-def with_earlier_totals(df: DataFrame, group: Keys, order: str, totals: Mapping[str, str]) -> DataFrame:
-    """Add sums over the earlier rows of each group; ``totals`` maps new names to summed columns.
+def with_earlier_totals(df: DataFrame, group: Keys, order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``earlier_<column>`` and ``all_<column>``: sums over the group's earlier rows and all.
 
     ``order`` must be unique within a group. Without group columns the table is one group. Each
     slice runs its own sums and adds the totals of the slices before it.
     """
-    keys = key_list(group)
-    rows = _sorted_slices(df, [*keys, order])
+    keys = key_list(group) or ["_table"]
+    rows = _sorted_slices(df.selectExpr("*", "true AS _table"), [*key_list(group), order])
 
-    def earlier(column: str, partition: list[str], by: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(by)
-        before = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(before, F.lit(0))
+    def earlier(column: str, partition: list[str], by: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"nvl(sum({column}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {by} {frame}), 0)"
 
     part = [*keys, "_slice"]
-    slices = rows.groupBy(*part).agg(*[F.sum(column).alias(name) for name, column in totals.items()])
-    carried = slices.select(*part, *[earlier(name, keys, "_slice").alias(name) for name in totals])
-    sums = [(earlier(column, part, order) + F.col(name)).alias(name) for name, column in totals.items()]
-    return rows.join(carried, part).select(*df.columns, *sums)
+    slices = rows.groupBy(*part).agg(*[F.sum(name).alias(name) for name in columns])
+    carried = slices.selectExpr(
+        *part,
+        *[f"{earlier(name, keys, '_slice')} AS carried_{name}" for name in columns],
+        *[f"sum({name}) OVER (PARTITION BY {', '.join(keys)}) AS all_{name}" for name in columns],
+    )
+    return rows.join(carried, part).selectExpr(
+        *df.columns,
+        *[f"carried_{name} + {earlier(name, part, order)} AS earlier_{name}" for name in columns],
+        *[f"all_{name}" for name in columns],
+    )
 
 
 def join_first_places(

@@ -18,10 +18,16 @@ from starsift.plans.scratch import SizedTable, broadcasts_enabled
 
 Keys = str | Sequence[str]
 
+# Hot keys are cut so that this many pieces fill a partition, but no piece has fewer rows than this.
 PIECES_PER_PARTITION = 4
-SAMPLE_FRACTION = 0.01
 MIN_PIECE_ROWS = 1000
+
+# The share of the rows in which hot keys are looked for.
+SAMPLE_FRACTION = 0.01
+
+# How many rows a task should produce or hold, and how many tasks a stage may have at most.
 ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 200_000
 
 # A table of this many bytes is no burden even if it all lands in one task.
 HARMLESS_BYTES = 16 * 2**20
@@ -37,12 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
+def tasks_for(spark: SparkSession, rows: float) -> int:
     """How many tasks a step needs that will produce ``rows`` rows.
 
     Spark sizes tasks by the bytes they read, which starves steps that multiply their input.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    return min(max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)), MAX_TASKS)
 
 
 def _is_harmless(df: DataFrame) -> bool:
@@ -59,10 +65,10 @@ def _power_of_two(at_least: float) -> int:
 
 
 def _heaviest(loads: DataFrame, limit: int) -> tuple[int, list[Row]]:
-    """Sum the columns of ``loads`` per ``key``; return the total ``load`` and the heaviest keys."""
-    sums = [F.sum(name).alias(name) for name in loads.columns if name != "key"]
-    ranked = loads.rollup("key").agg(*sums).orderBy(F.desc("load"), F.asc_nulls_first("key"))
-    rows = ranked.take(limit + 1)
+    """The total ``load``, and the heaviest values of ``key`` with their load and other columns."""
+    others = [F.max(name).alias(name) for name in loads.columns if name not in ("key", "load")]
+    sums = loads.rollup("key").agg(F.sum("load").alias("load"), *others)
+    rows = sums.orderBy(F.isnull("key").desc(), F.desc("load")).take(limit + 1)
     return (rows[0]["load"], rows[1:]) if rows else (0, [])
 
 
@@ -71,10 +77,11 @@ class HotKeys:
     """Into how many pieces each hot key is cut, by the hash of its values.
 
     Keys are recognised by value, so one measurement of the reviews serves every table derived from
-    them, under any column name.
+    them, under any column name. Joins on the ``even`` key sets, which have no hot value, stay plain.
     """
 
     pieces: Mapping[int, int]
+    even: Sequence[list[str]] = ()
 
     @classmethod
     def of(cls, df: DataFrame, *key_sets: Keys, weight: str | None = None) -> Self:
@@ -86,10 +93,14 @@ class HotKeys:
             return cls({})
         slots = shuffle_partitions(df.sparkSession) * PIECES_PER_PARTITION * len(key_sets)
         rows = df if weight else df.sample(SAMPLE_FRACTION, seed=0)
-        hashes = f"explode(array({', '.join(map(_key_hash, key_sets))})) AS key"
-        total, heaviest = _heaviest(rows.selectExpr(hashes, f"{weight or 1} AS load"), slots)
+        hashes = f"posexplode(array({', '.join(map(_key_hash, key_sets))})) AS (key_set, key)"
+        loads = rows.selectExpr(hashes, f"{weight or 1} AS load")
+        total, heaviest = _heaviest(loads, slots)
         fair = max(total / slots, MIN_PIECE_ROWS * (1 if weight else SAMPLE_FRACTION))
-        return cls({row.key: _power_of_two(row.load / fair) for row in heaviest if row.load > fair})
+        hot = [row for row in heaviest if row.load > fair]
+        skewed = {row.key_set for row in hot}
+        even = [key_list(keys) for number, keys in enumerate(key_sets) if number not in skewed]
+        return cls({row.key: _power_of_two(row.load / fair) for row in hot}, even)
 
     def join(self, facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Join skewed ``facts`` to a ``table`` with few rows per key (inner, left, semi or anti)."""
@@ -105,7 +116,7 @@ class HotKeys:
 
     def salted(self, on: Keys, piece: str = "_piece") -> list[str]:
         """The columns on which split and replicated rows meet."""
-        return [*key_list(on), piece] if self.pieces else key_list(on)
+        return [*key_list(on), piece] if self._applies_to(on) else key_list(on)
 
     def split(self, df: DataFrame, on: Keys, piece: str = "_piece") -> DataFrame:
         """Assign each row to one piece of its key.
@@ -114,7 +125,7 @@ class HotKeys:
         from its strings and integers. A retried task thus sends each row where it went before;
         doubles are left out because a recomputed sum may differ in its last bits.
         """
-        if not self.pieces:
+        if not self._applies_to(on):
             return df
         exact = [name for name, kind in df.dtypes if kind in ("string", "int", "bigint")]
         row_hash = f"xxhash64({', '.join(['spark_partition_id()', *exact])})"
@@ -122,10 +133,13 @@ class HotKeys:
 
     def replicate(self, df: DataFrame, on: Keys, piece: str = "_piece") -> DataFrame:
         """Repeat each row for every piece of its key."""
-        if not self.pieces:
+        if not self._applies_to(on):
             return df
         return df.selectExpr("*", f"explode(sequence(0, {self._piece_count(on)} - 1)) AS {piece}")
 
+    def _applies_to(self, on: Keys) -> bool:
+        return bool(self.pieces) and key_list(on) not in self.even
+
     def _piece_count(self, on: Keys) -> str:
         hashes_by_count = defaultdict(list)
         for key, count in self.pieces.items():

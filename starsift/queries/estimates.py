@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import sampling, sketches
 from starsift.plans.scratch import scratch_folder
 from starsift.queries.inputs import archived_reviews
-from starsift.sources.tables import replace_table
+from starsift.sources.versioned import replace_table
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

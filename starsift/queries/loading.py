@@ -54,7 +54,7 @@ def reload_redelivered_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the revisions, new reviews and withdrawals of the change feed to the archive."""
     folder = scratch_folder(spark, "merge")
-    table = revisions.revisable_table(spark, f"{folder}/reviews")
+    table = ingest.review_table(spark, f"{folder}/reviews")
     table.replace(archived_reviews(spark, data_dir))
     revisions.merge_changes(table, read_table(spark, data_dir, "review_changes"), f"{folder}/quarantine")
     return table.read()
@@ -63,7 +63,7 @@ def merge_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's score before and after the change feed, recounting changed products only."""
     folder = scratch_folder(spark, "refresh")
-    reviews = revisions.revisable_table(spark, f"{folder}/reviews")
+    reviews = ingest.review_table(spark, f"{folder}/reviews")
     totals = revisions.totals_table(spark, f"{folder}/totals")
     reviews.replace(archived_reviews(spark, data_dir))
     totals.replace(ranking.product_totals(reviews.read()))

@@ -12,7 +12,9 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 def statement_names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(
+        file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")
+    )
 
 
 def statement(name: str) -> str:

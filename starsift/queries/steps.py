@@ -29,8 +29,12 @@ def parse_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def helpfulness_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote counts of every change, and the whole percent that they make."""
-    changes = read_table(spark, data_dir, "review_changes").select("change_id", "helpful_votes", "total_votes")
-    return changes.withColumn("helpfulness", scores.helpfulness_percent(F.col("helpful_votes"), F.col("total_votes")))
+    changes = read_table(spark, data_dir, "review_changes").select(
+        "change_id", "helpful_votes", "total_votes"
+    )
+    return changes.withColumn(
+        "helpfulness", scores.helpfulness_percent(F.col("helpful_votes"), F.col("total_votes"))
+    )
 
 
 def product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

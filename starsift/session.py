@@ -10,6 +10,13 @@ RECOMMENDED_SETTINGS = {
     # skew only if map tasks report their oversized blocks exactly.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state grows with the number of reviews, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,9 +3,6 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Writer options under which a folder gets its completion marker, whatever the cluster's default.
-MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path`` and the fully qualified path."""

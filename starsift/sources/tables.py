@@ -1,9 +1,8 @@
-"""Plain Parquet tables."""
+"""The Parquet input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.schemas import INPUT_TABLES
-from starsift.sources.filesystem import MARK_WHEN_FINISHED
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,12 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of the table at ``path``, and return the stored table."""
-    rows.write.options(**MARK_WHEN_FINISHED).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

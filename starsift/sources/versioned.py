@@ -1,7 +1,8 @@
 """Parquet tables that can be changed safely by a job that may stop at any moment."""
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.plans.skew import skew_join
-from starsift.sources.filesystem import MARK_WHEN_FINISHED, is_finished, list_names
+from starsift.sources.filesystem import is_finished, list_names
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{APPEND}|{UPSERT})-\w+")
+
+# Writer options under which a folder gets its completion marker, whatever the cluster's default.
+_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class _Commit(NamedTuple):
     version: int
@@ -26,7 +32,7 @@ class VersionedTable:
     Readers ignore folders without a completion marker, so a stopped write leaves the earlier table
     readable. A write to a ``version`` that already exists is skipped, so a stream may replay its
     last batch. An upsert stores only the keys it changes; after ``compact_after`` of them the next
-    one stores a fresh snapshot. There must be a single writer at a time.
+    one stores a fresh snapshot. Nothing is ever deleted. There must be one writer at a time.
     """
 
     def __init__(
@@ -47,11 +53,11 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The newest finished version; -1 if nothing was written yet."""
-        return max((commit.version for commit in self._live_commits()), default=-1)
+        return next((commit.version for commit in self._live_commits()), -1)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        commits = self._live_commits()
+        commits = list(self._live_commits())
         rows = self._scan(commits)
         upserts = [commit for commit in commits if commit.kind == UPSERT]
         if upserts:
@@ -86,8 +92,7 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once nobody reads them."""
-        live = self._live_commits()
-        newest = max((commit.version for commit in live), default=-1)
+        live, newest = set(self._live_commits()), self.version
         return [c.folder for c in self._all_commits() if c not in live and c.version <= newest]
 
     def _kept(self, rows: DataFrame) -> DataFrame:
@@ -99,22 +104,27 @@ class VersionedTable:
         if version > newest:
             folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
             stamped = rows.selectExpr("*", f"{version}L AS _version")
-            stamped.write.options(**MARK_WHEN_FINISHED).parquet(folder)
+            stamped.write.options(**_MARK_WHEN_FINISHED).parquet(folder)
 
     def _all_commits(self) -> list[_Commit]:
-        parts = ((name, name.split("-")) for name in list_names(self.spark, self.path))
-        return [_Commit(int(part[0]), part[1], f"{self.path}/{name}") for name, part in parts]
+        names = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
+        return [_Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
-    def _live_commits(self) -> list[_Commit]:
-        """The finished writes back to the newest snapshot."""
-        live = []
+    def _live_commits(self) -> Iterator[_Commit]:
+        """The finished writes, from the newest back to the newest snapshot."""
         for commit in reversed(self._all_commits()):
             if is_finished(self.spark, commit.folder):
-                live.append(commit)
+                yield commit
                 if commit.kind == SNAPSHOT:
-                    break
-        return live
+                    return
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
         return reader.parquet(*(commit.folder for commit in commits))
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in place of the table at ``path``, and return the stored table."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema.toDDL())
+    table.replace(rows)
+    return table.read()

@@ -63,7 +63,9 @@ class TrendingProducts(SiftingStreamJob):
     the watermark, which only serves to release the state of closed windows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_reviews: int = 10, max_delay: int = WEEK) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, min_reviews: int = 10, max_delay: int = WEEK
+    ) -> None:
         super().__init__(spark, folder, f"{INPUT_TABLES['reviews']}, reason STRING")
         self.min_reviews = min_reviews
         self.max_delay = max_delay

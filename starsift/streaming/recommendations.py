@@ -22,7 +22,9 @@ class RecommendationDesk(StreamJob):
             "answers",
             "request_id BIGINT, requester_id STRING, product_id STRING, prediction DOUBLE, place INT",
         )
-        self.unanswerable = self._table("unanswerable", f"{INPUT_TABLES['recommend_requests']}, reason STRING")
+        self.unanswerable = self._table(
+            "unanswerable", f"{INPUT_TABLES['recommend_requests']}, reason STRING"
+        )
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -30,4 +32,5 @@ class RecommendationDesk(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.unanswerable.append(unanswerable_requests(self.matrix, batch), version)
         requests = batch.withColumnRenamed("user_id", "requester_id")
-        self.answers.append(skew_join(requests, recommend_for_users(self.matrix, batch), "requester_id"), version)
+        lists = recommend_for_users(self.matrix, batch)
+        self.answers.append(skew_join(requests, lists, "requester_id"), version)

@@ -45,7 +45,8 @@ class HelpfulUsers(StreamJob):
         history = self.history.read()
         in_touched_groups = lookup_join(history.select("user_id", *PEER_GROUP), added, PEER_GROUP, "semi")
         affected = materialize_sized(in_touched_groups.select("user_id").distinct())
-        peer_means = self.peer_sums.read().groupBy(*PEER_GROUP).agg(F.expr("sum(total) / sum(n) AS peer_mean"))
+        peer_groups = self.peer_sums.read().groupBy(*PEER_GROUP)
+        peer_means = peer_groups.agg(F.expr("sum(total) / sum(n) AS peer_mean"))
         scores = user_helpfulness(lookup_join(history, affected, "user_id", "semi"), peer_means=peer_means)
         self.users.upsert(users_above_threshold(scores, self.threshold), affected.rows, version)
 

@@ -136,7 +136,9 @@ class DenseGraph:
 
     def walk_shares(self, jump: float) -> np.ndarray:
         step = (1 - jump) * self.moves @ self.moves
-        return np.linalg.solve(np.eye(len(self.nodes)) - step.T, jump * self.is_product / self.is_product.sum())
+        return np.linalg.solve(
+            np.eye(len(self.nodes)) - step.T, jump * self.is_product / self.is_product.sum()
+        )
 
     def proximities(self, stop: float) -> np.ndarray:
         """Row ``i`` is where a walk from node ``i`` stops."""

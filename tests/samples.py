@@ -114,10 +114,14 @@ def odd_reviews() -> list[Review]:
     """Random reviews plus odd ids and times, a ring of accounts, product variants and islands."""
     rng = random.Random(1)
     reviews = random_reviews(1, 900, 60, 25)
-    reviews += [Review(rng.choice(ODD_IDS), rng.choice([*ODD_IDS, "p0"]), 4.0, 1_250_000_000, 70) for _ in range(90)]
+    reviews += [
+        Review(rng.choice(ODD_IDS), rng.choice([*ODD_IDS, "p0"]), 4.0, 1_250_000_000, 70) for _ in range(90)
+    ]
     reviews += [Review("u1", f"timeless{i}", 3.0, time, 10) for i, time in enumerate(ODD_TIMES)]
     reviews += [Review(f"ring{u}", f"p{p}", 5.0, -1 - u - p, 90) for u in range(4) for p in range(5)]
-    reviews += [Review(f"u{u}", f"pack{p}", 2.0, 1_100_000_000, 50) for p in range(4) for u in range(3 * p, 3 * p + 6)]
+    reviews += [
+        Review(f"u{u}", f"pack{p}", 2.0, 1_100_000_000, 50) for p in range(4) for u in range(3 * p, 3 * p + 6)
+    ]
     reviews += [Review(f"u{u}", "p0", 1.0, 1_340_000_000, 0) for u in range(8)]
     reviews += [Review("zero", "p0", 0.0), Review("zero", "p0", -0.0), Review("loner", "rare", 10.0)]
     reviews += [Review("torn", "split", 3.0), Review("pro", "split", 3.0), Review("con", "split", -3.0)]
@@ -127,21 +131,73 @@ def odd_reviews() -> list[Review]:
 
 def damaged_records() -> list[str]:
     """Records that each break the standard layout in one way."""
-    votes = ["0/0", "x/0", "5/2", "-1/3", "1/-3", "1/2/9", "+1/+2", "3", "3/", "/0", "x/2", "1 / 2", "1:0/2:0"]
+    votes = [
+        "0/0",
+        "x/0",
+        "5/2",
+        "-1/3",
+        "1/-3",
+        "1/2/9",
+        "+1/+2",
+        "3",
+        "3/",
+        "/0",
+        "x/2",
+        "1 / 2",
+        "1:0/2:0",
+    ]
     votes += ["30000000/40000000", "2147483648/5", "-2147483648/1", "2147483647/1", "١/٢", "1/2\u0085"]
-    scores = ["4", "4.", ".5", "-0.0", "4e0", "1e999", "NaN", "Infinity", "4,5", "4f", "0x10", "", "4.0.0", "4:5"]
-    times = ["-5", "+5", "0" * 30 + "7", "9223372036854775807", "9223372036854775808", "1.0", "1 2", "", "5\u0085"]
+    scores = [
+        "4",
+        "4.",
+        ".5",
+        "-0.0",
+        "4e0",
+        "1e999",
+        "NaN",
+        "Infinity",
+        "4,5",
+        "4f",
+        "0x10",
+        "",
+        "4.0.0",
+        "4:5",
+    ]
+    times = [
+        "-5",
+        "+5",
+        "0" * 30 + "7",
+        "9223372036854775807",
+        "9223372036854775808",
+        "1.0",
+        "1 2",
+        "",
+        "5\u0085",
+    ]
     sound = record()
-    relabelled = ["other/score:", "review/score/x:", "score:", "review/Score:", "review/score :", "a/b/score:"]
+    relabelled = [
+        "other/score:",
+        "review/score/x:",
+        "score:",
+        "review/Score:",
+        "review/score :",
+        "a/b/score:",
+    ]
     return [
         *(record(votes=value) for value in votes),
         *(record(score=value) for value in scores),
         *(record(time=value) for value in times),
         *(record(user=value) for value in ["a : b", "", "\t pad \r", "a b", ": :a::", "\u00a0x\u2028"]),
         *(sound.replace("review/score:", label) for label in relabelled),
-        *(f"{sound}\n{line}" for line in ["x/helpfulness: junk", "x/score: 2.0", "/time: soon", "x/userId", "prose"]),
+        *(
+            f"{sound}\n{line}"
+            for line in ["x/helpfulness: junk", "x/score: 2.0", "/time: soon", "x/userId", "prose"]
+        ),
         *("\n".join(line for line in sound.split("\n") if key not in line) for key in ("time", "Id")),
-        *(sound + gap + record("bob") for gap in ("\n", "\n\n", "\n\n\n", "\n\n\n\n\n", "\n \n", "\n\n \n\n")),
+        *(
+            sound + gap + record("bob")
+            for gap in ("\n", "\n\n", "\n\n\n", "\n\n\n\n\n", "\n \n", "\n\n \n\n")
+        ),
         *(sound.replace("\n", "\r\n"), f"\n{sound}\n", f"\ufeff{sound}", "junk", " \t", ""),
     ]
 
@@ -159,7 +215,11 @@ def odd_tables() -> dict[str, list[tuple]]:
     archive += [(*archive[i][:i], None, *archive[i][i + 1 :]) for i in range(5)]
     archive += [("ghost", "phantom", score, 0, 0, EPOCH) for score in (math.nan, math.inf, -math.inf)]
 
-    texts = [None, *damaged_records(), *(dump([review]) for review in reviews[::2] + random_reviews(3, 200, 70, 30))]
+    texts = [
+        None,
+        *damaged_records(),
+        *(dump([review]) for review in reviews[::2] + random_reviews(3, 200, 70, 30)),
+    ]
     names = ["a.txt", "", "b c+%20é=/:.txt", "_hidden"]
     blocks = [(i, rng.choice(names), text) for i, text in enumerate(texts)] + [(-1, "vacant", None)]
 
@@ -186,13 +246,44 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     users = [None, "nobody", "U1", "u0", "u0", "zero", "loner", "torn", "ghost", *ODD_IDS]
     users += [f"u{user}" for user in range(1, 60, 2)]
-    lists = [None, [], ["p0"], ["p0", "p1", "p0"], ["p1", None], ["P0"], ["phantom"], ["timeless7"], ["timeless3", "é"]]
+    lists = [
+        None,
+        [],
+        ["p0"],
+        ["p0", "p1", "p0"],
+        ["p1", None],
+        ["P0"],
+        ["phantom"],
+        ["timeless7"],
+        ["timeless3", "é"],
+    ]
     bounds = [(None, None), (2009, None), (None, 2010), (2009, 2011), (2011, 2009), (0, 2**31 - 1), (1, 1)]
-    asked = [(grain, *span, ids) for grain in ("year", "month", "Year", None) for span in bounds for ids in lists]
+    asked = [
+        (grain, *span, ids) for grain in ("year", "month", "Year", None) for span in bounds for ids in lists
+    ]
 
-    lines = ["rank", "rank now", "recommend", "recommend u0 please", "recommend U0", None, "", " \x0b\t", "Rank"]
-    lines += ["evolutionY - - p0 p1 p0", "evolutionY\n2009\r\n99999999999999999999 p0", "evolutionY 2011 2009 p0"]
-    lines += ["evolutionY 1 p0", "evolutionY +2010 - p0 lost gone", "evolutionM 02009 p0 é", "evolutionM 0 p0"]
+    lines = [
+        "rank",
+        "rank now",
+        "recommend",
+        "recommend u0 please",
+        "recommend U0",
+        None,
+        "",
+        " \x0b\t",
+        "Rank",
+    ]
+    lines += [
+        "evolutionY - - p0 p1 p0",
+        "evolutionY\n2009\r\n99999999999999999999 p0",
+        "evolutionY 2011 2009 p0",
+    ]
+    lines += [
+        "evolutionY 1 p0",
+        "evolutionY +2010 - p0 lost gone",
+        "evolutionM 02009 p0 é",
+        "evolutionM 0 p0",
+    ]
     lines += ["evolutionM 2009", "evolutionM - p0", "helpfulness -5 2147483647", "helpfulness +60 0 x"]
     lines += ["helpfulness 1.5", "helpfulness 1 -1", "helpfulness 2147483648", "\ufeffrank", "rank\u00a0"]
     return {
@@ -202,5 +293,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "review_changes": changes + changes[:20],
         "recommend_requests": list(enumerate(users)),
         "trend_requests": [(i, *request) for i, request in enumerate(asked)],
-        "script_lines": [(3 * i - 9, names[i % 3] if i != 23 else "bom", line) for i, line in enumerate(lines)],
+        "script_lines": [
+            (3 * i - 9, names[i % 3] if i != 23 else "bom", line) for i, line in enumerate(lines)
+        ],
     }

@@ -28,8 +28,11 @@ def exact(data_dir, name, select, rest=""):
 
 def test_distinct_user_estimates(spark, data_dir):
     grain = "['product_year', 'product', 'year', 'all'][grouping(product_id, review_year) + 1]"
-    figures = f"{grain}, coalesce(product_id, ''), coalesce(review_year, 0), count(*), count(DISTINCT user_id)"
-    true = {row[:4]: row[4] for row in exact(data_dir, "dated_reviews", figures, "GROUP BY CUBE (product_id, review_year)")}
+    figures = f"{grain}, ifnull(product_id, ''), ifnull(review_year, 0), count(*), count(DISTINCT user_id)"
+    true = {
+        row[:4]: row[4]
+        for row in exact(data_dir, "dated_reviews", figures, "GROUP BY CUBE (product_id, review_year)")
+    }
     estimated = {row[:4]: row[4] for row in rows_of(estimates.approx_distinct_reviewers(spark, data_dir))}
     assert estimated == pytest.approx(true, rel=0.03)
 
@@ -39,7 +42,9 @@ def test_helpfulness_percentiles(spark, data_dir):
     rows = sorted(rows_of(estimates.approx_helpfulness_quantiles(spark, data_dir)))
     assert [(point, users) for point, _, users in rows] == [(point, len(values)) for point in range(1, 100)]
     for point, threshold, users in rows:
-        below, at_or_below = bisect_left(values, round(threshold, 9)), bisect_right(values, round(threshold, 9))
+        below, at_or_below = bisect_left(values, round(threshold, 9)), bisect_right(
+            values, round(threshold, 9)
+        )
         assert below < at_or_below
         assert below - 1 <= (point / 100 + 0.001) * users and at_or_below + 1 >= (point / 100 - 0.001) * users
 
@@ -57,8 +62,8 @@ def test_dominant_products(spark, data_dir):
 
 
 def test_dominant_products_among_more_than_the_sketch_holds(spark):
-    product = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 401 = 0 THEN 'minor' ELSE string(id) END AS product_id"
-    reviews = spark.range(200_000, numPartitions=7).selectExpr(product, "0L AS review_time")
+    product = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 401 = 0 THEN 'minor' ELSE string(id) END"
+    reviews = spark.range(0, 200_000, 1, 7).selectExpr(f"{product} AS product_id", "0L AS review_time")
     [(year, product, estimate, total)] = rows_of(sketches.dominant_products(reviews))
     assert (year, product, total) == (1970, "", 200_000)
     assert abs(estimate - 1000) <= 250

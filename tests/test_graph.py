@@ -66,14 +66,22 @@ def check_planted_communities(session):
     assert len(nodes) == len({node[:2] for node in nodes}) == 4 * (60 + 15) + 3
     sizes = Counter((node.community_id, node.node_kind) for node in nodes)
     for node in nodes:
-        assert (node.user_count, node.product_count) == (sizes[node.community_id, "user"], sizes[node.community_id, "product"])
+        assert (node.user_count, node.product_count) == (
+            sizes[node.community_id, "user"],
+            sizes[node.community_id, "product"],
+        )
     assert ("user", "loner", "rare", 1.0, 1, 1) in nodes
-    homes = [Counter(node.community_id for node in nodes if node.node_id[0] == taste).most_common(1)[0] for taste in "abcd"]
+    homes = [
+        Counter(node.community_id for node in nodes if node.node_id[0] == taste).most_common(1)[0]
+        for taste in "abcd"
+    ]
     assert len({home for home, _ in homes}) == 4
     assert all(members >= 0.95 * 75 for _, members in homes)
 
 
-def check_walk_recommendations(session, reviews=REVIEWS, requesters=("u0", "u7", "", "loner", "con", "link0", "link11")):
+def check_walk_recommendations(
+    session, reviews=REVIEWS, requesters=("u0", "u7", "", "loner", "con", "link0", "link11")
+):
     graph = naive.DenseGraph(reviews)
     requests = frame(session, zip([*requesters, requesters[0], None, "nobody"]), "user_id STRING")
     rows = walks.walk_recommendations(frame(session, reviews), requests).orderBy("place").collect()

@@ -24,7 +24,9 @@ def test_staged_dumps_survive_being_split_anywhere(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "257")
     texts = damaged_records()
-    write_text_dumps(frame(spark, [("d", text) for text in texts], "dump_name STRING, block_text STRING"), f"{tmp_path}/d")
+    write_text_dumps(
+        frame(spark, [("d", text) for text in texts], "dump_name STRING, block_text STRING"), f"{tmp_path}/d"
+    )
     expected = [review for text in texts for review in naive.parse_dump(text)]
     assert_same_rows(ingest.read_dump(session, f"{tmp_path}/d"), expected)
 
@@ -42,8 +44,10 @@ def test_compressed_records_may_span_batches_but_not_files(spark, tmp_path, line
 
 def test_a_finished_table_is_reused_and_an_unfinished_one_is_not(spark, tmp_path):
     dumps, table = tmp_path / "dumps", tmp_path / "table"
-    table.mkdir()
-    (table / "part-00000.parquet").write_bytes(b"half written")
+    half_written = frame(spark, HANDFUL[:1]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
+    half_written.parquet(f"{table}/0000000000-snapshot-stopped")
     ship(dumps / "a.gz", dump(HANDFUL))
     assert_same_rows(ingest.ingest_compressed_dumps(spark, str(dumps), str(table)), HANDFUL)
     ship(dumps / "b.gz", dump(HANDFUL))
@@ -57,7 +61,7 @@ def test_a_file_that_cannot_be_unpacked_fails_the_job(spark, tmp_path, kept):
     (tmp_path / "a.gz").write_bytes(gzip.compress(dump(HANDFUL).encode())[kept])
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         ingest.ingest_compressed_dumps(session, str(tmp_path), f"{tmp_path}/table")
-    assert not (tmp_path / "table" / "_SUCCESS").exists()
+    assert ingest.review_table(spark, f"{tmp_path}/table").version == -1
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
@@ -68,7 +72,9 @@ def test_deliveries_load_like_their_unpacked_text(spark, request, data):
     assert_same_rows(loading.ingest_compressed_dump(spark, data_dir), everything)
 
     current = {name: (file_id, naive.parse_delivery(content)) for file_id, name, _, content in deliveries}
-    expected = [(name, file_id, *review) for name, (file_id, reviews) in current.items() for review in reviews]
+    expected = [
+        (name, file_id, *review) for name, (file_id, reviews) in current.items() for review in reviews
+    ]
     assert_same_rows(loading.reload_redelivered_dumps(spark, data_dir), expected)
 
 

@@ -42,12 +42,16 @@ def check_recommendations(result, training, held_out):
         assert len({row.product_id for row in rows} - seen[user]) == len(rows) == 20
         assert rows == sorted(rows, key=lambda row: -row.affinity)
         hits += sum((user, row.product_id) in later for row in rows)
-        baseline += sum((user, product) in later for product in [p for p in popular if p not in seen[user]][:20])
+        baseline += sum(
+            (user, product) in later for product in [p for p in popular if p not in seen[user]][:20]
+        )
     assert hits >= 0.5 * baseline > 0
 
 
 def check_classifier(result, training, held_out):
-    assert_same_rows(result.iloc[:, :5].itertuples(index=False), [(*r[:4], r.helpfulness >= 50) for r in held_out])
+    assert_same_rows(
+        result.iloc[:, :5].itertuples(index=False), [(*r[:4], r.helpfulness >= 50) for r in held_out]
+    )
     assert result.probability.between(0, 1).all()
     ranks = result.probability.rank()[result.is_helpful]
     area_under_curve = (ranks.mean() - (len(ranks) + 1) / 2) / (len(result) - len(ranks))
@@ -55,7 +59,9 @@ def check_classifier(result, training, held_out):
 
 
 def check_segments(result, training, held_out):
-    assert dict(zip(result.user_id, result.review_count, strict=True)) == Counter(r.user for r in training + held_out)
+    assert dict(zip(result.user_id, result.review_count, strict=True)) == Counter(
+        r.user for r in training + held_out
+    )
     points = np.column_stack([np.log(result.review_count), result.mean_score, result.mean_helpfulness])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[result.segment == segment].mean(axis=0) for segment in range(5)])
@@ -86,7 +92,9 @@ def check_forecast(result, training, held_out):
 )
 def test_quality(query, check, request, side_by_side, spark, medium_data):
     def run(query, check):
-        halves = ([Review(*row) for row in rows_of(half)] for half in training_and_held_out(spark, medium_data))
+        halves = (
+            [Review(*row) for row in rows_of(half)] for half in training_and_held_out(spark, medium_data)
+        )
         check(query(spark, medium_data).toArrow().to_pandas(), *halves)
 
     side_by_side(request, run)
@@ -113,7 +121,9 @@ def altered_data(tmp_path_factory):
         (models.product_rating_forecast, ["product_id", "forecast_score"]),
     ],
 )
-def test_held_out_reviews_change_no_prediction(query, compared, request, side_by_side, spread_spark, odd_data, altered_data):
+def test_held_out_reviews_change_no_prediction(
+    query, compared, request, side_by_side, spread_spark, odd_data, altered_data
+):
     def run(query, compared):
         usual, altered = (
             {row[:-1]: row[-1] for row in rows_of(query(spread_spark, data_dir).select(compared))}
@@ -134,7 +144,9 @@ def test_shelves_give_the_same_lists_as_scoring_everything(spark, tmp_path, firs
     seen = rng.random((30, 100)) < np.linspace(0, 1, 30)[:, None]
 
     def table(key, vectors):
-        return spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(vectors)], f"{key} STRING, factors ARRAY<FLOAT>")
+        return spark.createDataFrame(
+            [(str(i), v.tolist()) for i, v in enumerate(vectors)], f"{key} STRING, factors ARRAY<FLOAT>"
+        )
 
     Factors(table("user_id", users), table("product_id", products)).save(str(tmp_path))
     reviews = frame(spark, [Review(str(user), str(product), 5.0) for user, product in np.argwhere(seen)])
@@ -148,7 +160,9 @@ def test_shelves_give_the_same_lists_as_scoring_everything(spark, tmp_path, firs
 
 def test_stand_ins_learn_what_the_whole_product_would(spark):
     ratings = spark.range(1200).selectExpr(
-        "string(id div 4) AS user_id", "string(id % 4) AS product_id", "double((1 + id div 4 % 3) * (1 + id % 4)) AS rating"
+        "string(id div 4) AS user_id",
+        "string(id % 4) AS product_id",
+        "double((1 + id div 4 % 3) * (1 + id % 4)) AS rating",
     )
     users, products = factorize(ratings, rank=1, max_ratings=100, regParam=0.001, nonnegative=True, maxIter=4)
     assert products.count() == 4

@@ -63,7 +63,9 @@ def mangled_records(draw):
     text = draw(st.sampled_from(damaged_records()) | st.just(record()))
     for _ in range(draw(st.integers(0, 3))):
         at = draw(st.integers(0, len(text)))
-        text = text[:at] + draw(st.text("\n\r\t\x00 :/+-.e07x\u0085", max_size=2)) + text[at + draw(st.integers(0, 2)) :]
+        text = text[:at] + draw(st.text("\n\r\t\x00 :/+-.e07x\u0085", max_size=2)) + text[
+            at + draw(st.integers(0, 2)) :
+        ]
     return text
 
 

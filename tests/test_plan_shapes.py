@@ -69,22 +69,30 @@ def test_places_match_a_window(facts):
     overall = rows.selectExpr("*", "row_number() OVER (ORDER BY key DESC, id)")
     assert_same_rows(ordering.with_place(rows, [F.desc("key"), "id"]), overall)
     grouped = rows.selectExpr(
-        "*", "row_number() OVER (PARTITION BY key ORDER BY id DESC) AS place", "count(*) OVER (PARTITION BY key) AS n"
+        "*",
+        "row_number() OVER (PARTITION BY key ORDER BY id DESC) AS place",
+        "count(*) OVER (PARTITION BY key) AS n",
     )
     assert_same_rows(ordering.with_group_place(rows, "key", [F.desc("id")]), grouped)
     for k in (3, 1500):
-        assert_same_rows(ordering.top_per_group(rows, "key", [F.desc("id")], k), grouped.where(f"place <= {k}").drop("n"))
+        assert_same_rows(
+            ordering.top_per_group(rows, "key", [F.desc("id")], k), grouped.where(f"place <= {k}").drop("n")
+        )
 
 
 def test_running_totals_match_a_window(facts):
     rows = facts.dropna()
     for group, partition in [("key", "PARTITION BY key"), ([], "")]:
-        expected = rows.selectExpr("*", f"sum(id) OVER ({partition} ORDER BY id) - id")
-        assert_same_rows(ordering.with_earlier_totals(rows, group, "id", {"earlier": "id"}), expected)
+        expected = rows.selectExpr(
+            "*", f"sum(id) OVER ({partition} ORDER BY id) - id", f"sum(id) OVER ({partition})"
+        )
+        assert_same_rows(ordering.with_earlier_totals(rows, group, "id", ["id"]), expected)
 
 
 def test_leaderboards_ignore_float_noise_and_may_be_long(spark):
-    rows = frame(spark, [("b", 0.1 + 0.2), ("a", 0.3), ("c", 1e300), ("d", 2e300)], "key STRING, value DOUBLE")
+    rows = frame(
+        spark, [("b", 0.1 + 0.2), ("a", 0.3), ("c", 1e300), ("d", 2e300)], "key STRING, value DOUBLE"
+    )
     for n in (4, 2**31 - 1):
         assert [row.key for row in ordering.top_n(rows, "value", "key", n).collect()] == ["d", "c", "a", "b"]
 

@@ -15,7 +15,9 @@ from tests.samples import HANDFUL, Review, frame, random_reviews
     ("user", "settings", "expected"),
     [
         pytest.param("ann", {"neighbors": 1}, [("P3", 5.0)], id="ties go to the higher id"),
-        pytest.param("ann", {"min_common": 2}, [("P3", 5.333333)], id="repeats overlap and nothing is clamped"),
+        pytest.param(
+            "ann", {"min_common": 2}, [("P3", 5.333333)], id="repeats overlap and nothing is clamped"
+        ),
         pytest.param("dan", {}, [("P4", 3.168507), ("P2", 2.994218)], id="own repeats multiply"),
     ],
 )
@@ -30,12 +32,16 @@ def test_small_tasks_force_every_shortcut_and_change_nothing(
 ):
     def check(broadcasts, k, min_common, cells_per_task):
         # Rating the bestseller twice and differently leaves a user without perfect matches on it.
-        torn = [Review(f"u{user}", "p0", score) for user in range(0, 600, 3) for score in (2.0, 3.0 + user % 2)]
+        torn = [
+            Review(f"u{user}", "p0", score) for user in range(0, 600, 3) for score in (2.0, 3.0 + user % 2)
+        ]
         reviews = random_reviews(k, 800, 300, 150) + torn
         matrix = RatingMatrix(frame(spark if broadcasts else spread_spark, reviews), cells_per_task)
         neighbors = nearest_neighbors(matrix, matrix.users, k, min_common)
         assert_same_rows(neighbors.flat(), naive.neighbors(reviews, k, min_common), tolerance=0)
-        assert_same_rows(top_predictions(matrix, neighbors, 4), naive.recommendations(reviews, k, min_common, 4))
+        assert_same_rows(
+            top_predictions(matrix, neighbors, 4), naive.recommendations(reviews, k, min_common, 4)
+        )
 
     side_by_side(request, check)
 

@@ -83,7 +83,9 @@ def test_the_random_user_gets_their_usual_list(spark, small_data):
     rows = report_queries.recommend_for_random_user(spark, small_data).collect()
     reviews = [Review(*row) for row in rows_of(dump_reviews(spark, small_data))]
     expected = [row for row in naive.recommendations(reviews, 1000) if row[0] == rows[0].requester_id]
-    assert_same_rows([(row.requester_id, row.product_id, row.prediction, row.place) for row in rows], expected)
+    assert_same_rows(
+        [(row.requester_id, row.product_id, row.prediction, row.place) for row in rows], expected
+    )
 
 
 def test_a_script_goes_on_after_refusals_and_a_rerun_overwrites(spark, tmp_path, caplog):
@@ -126,7 +128,14 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path
 
 
 def test_reports_tell_null_from_empty(spark, tmp_path):
-    rows, schema = [("", None), (None, 1), ('""', 2), ("\\N", 3), ("\x00", 4), ("\r", 5)], "text STRING, n INT"
+    rows, schema = [
+        ("", None),
+        (None, 1),
+        ('""', 2),
+        ("\\N", 3),
+        ("\x00", 4),
+        ("\r", 5),
+    ], "text STRING, n INT"
     write_report(frame(spark, rows, schema), str(tmp_path))
     assert_same_rows(read_report(spark, str(tmp_path), schema), rows)
 

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from starsift.jobs import revisions
 from starsift.jobs.archive import YearlyArchive
+from starsift.jobs.ingest import review_table
 from starsift.operators.ranking import product_totals
 from starsift.queries.inputs import archived_reviews
 from starsift.sources.tables import read_table
@@ -53,19 +54,25 @@ def test_a_version_is_written_once(table):
 def test_a_stopped_write_leaves_the_earlier_table(table):
     table.replace(pairs(table, ("a", 1)))
     with pytest.raises(PySparkException, match="stopped"):
-        table.replace(table.spark.range(4).selectExpr("'a' AS key", "int(if(id < 3, id, raise_error('stopped'))) AS value"))
+        table.replace(
+            table.spark.range(4).selectExpr(
+                "'a' AS key", "int(if(id < 3, id, raise_error('stopped'))) AS value"
+            )
+        )
     assert rows_of(table.read()) == [("a", 1)]
     table.append(pairs(table, ("b", 2)))
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
 def test_merging_and_refreshing_again_alter_nothing(spark, odd_data, tmp_path):
-    reviews, totals = revisions.revisable_table(spark, f"{tmp_path}/r"), revisions.totals_table(spark, f"{tmp_path}/t")
+    reviews, totals = review_table(spark, f"{tmp_path}/r"), revisions.totals_table(spark, f"{tmp_path}/t")
     reviews.replace(archived_reviews(spark, odd_data))
     totals.replace(product_totals(reviews.read()))
     states = []
     for _ in range(2):
-        changed = revisions.merge_changes(reviews, read_table(spark, odd_data, "review_changes"), f"{tmp_path}/q")
+        changed = revisions.merge_changes(
+            reviews, read_table(spark, odd_data, "review_changes"), f"{tmp_path}/q"
+        )
         revisions.refresh_totals(totals, reviews.read(), changed)
         assert_same_rows(totals.read(), product_totals(reviews.read()))
         states.append(reviews.read())
@@ -79,7 +86,10 @@ def test_merging_and_refreshing_again_alter_nothing(spark, odd_data, tmp_path):
 
 def test_a_backfill_touches_only_its_years_and_can_be_repeated(spark, tmp_path):
     def files_of(year):
-        return {(file, file.stat().st_mtime_ns) for file in (tmp_path / "reviews" / f"review_year={year}").rglob("*")}
+        return {
+            (file, file.stat().st_mtime_ns)
+            for file in (tmp_path / "reviews" / f"review_year={year}").rglob("*")
+        }
 
     archive = YearlyArchive(spark, str(tmp_path))
     archive.store(frame(spark, HANDFUL), "initial")
@@ -90,4 +100,6 @@ def test_a_backfill_touches_only_its_years_and_can_be_repeated(spark, tmp_path):
 
     assert before and files_of(2009) == before
     assert_same_rows(archive.read().drop("review_year"), [*HANDFUL, late])
-    assert_same_rows(spark.read.parquet(archive.quarantine_path).select("reason"), [["null_field"], ["bad_time"]])
+    assert_same_rows(
+        spark.read.parquet(archive.quarantine_path).select("reason"), [["null_field"], ["bad_time"]]
+    )

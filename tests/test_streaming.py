@@ -139,7 +139,10 @@ def in_turn(spark, *reviews):
 
 def test_a_stranger_can_push_a_user_off_the_helpful_list(spark, tmp_path):
     """With ``star`` as only peer, ``modest`` is lifted to 70; ``dull`` takes the lift away."""
-    reviews = [Review(user, "p", 5.0, helpfulness=votes) for user, votes in [("modest", 60), ("star", 100), ("dull", 0)]]
+    reviews = [
+        Review(user, "p", 5.0, helpfulness=votes)
+        for user, votes in [("modest", 60), ("star", 100), ("dull", 0)]
+    ]
     job = HelpfulUsers(spark, str(tmp_path), threshold=65)
     replay_table(job, in_turn(spark, *reviews), F.col("turn"))
     assert (job.users.version, rows_of(job.users.read())) == (3, [("star", 1, 100.0)])
@@ -161,4 +164,6 @@ def test_a_running_stream_names_plain_dump_files(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert job.reviews.version == 2
-    assert_same_rows(job.reviews.read().groupBy("dump_name").count(), [("first dump+1.txt", 2), ("second.txt", 2)])
+    assert_same_rows(
+        job.reviews.read().groupBy("dump_name").count(), [("first dump+1.txt", 2), ("second.txt", 2)]
+    )

@@ -27,6 +27,8 @@ def test_floor_division_is_exact_at_the_limits(spark):
 
 
 def test_epoch_seconds_ignore_the_clock_change_of_the_session_zone(spark):
-    skipped_in_session_zone, before_epoch = datetime(2013, 9, 29, 3, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5)
+    skipped_in_session_zone, before_epoch = datetime(2013, 9, 29, 3, 0, 1), datetime(
+        1969, 12, 31, 23, 59, 59, 5
+    )
     moments = frame(spark, [[skipped_in_session_zone], [before_epoch]], "at TIMESTAMP_NTZ")
     assert rows_of(moments.select(epoch_seconds("at"))) == [(1380423601,), (-1,)]
