@@ -10,6 +10,11 @@ PRIOR_WEIGHT = 150
 DECIMALS = 9
 
 
+def sql_double(value: float) -> str:
+    """``value`` as SQL, exact to the last bit and valid even if it is infinite or NaN."""
+    return f"double('{float(value)!r}')"
+
+
 def is_finite(column: str) -> Column:
     """True for a real number, false for NaN and the infinities, null for null."""
     return F.expr(f"abs({column}) < double('Infinity')")

@@ -10,6 +10,11 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def has_content(text: Column) -> Column:
+    """Whether there is anything besides spaces and control characters."""
+    return text.rlike(r"[^\x00-\x20]")
+
+
 def strip_blanks(text: Column | str) -> Column:
     """Remove spaces and control characters from both ends."""
     return F.btrim(text, F.lit(BLANKS))

@@ -15,7 +15,7 @@ from starsift.jobs.ingest import read_dump
 from starsift.jobs.reports import Report, Reports
 from starsift.operators.commands import check_commands
 from starsift.operators.sampling import resize_reviews
-from starsift.plans.scratch import materialize_sized
+from starsift.plans.scratch import materialize
 from starsift.sources.scripts import read_scripts
 from starsift.sources.tables import empty_table
 
@@ -35,11 +35,10 @@ class Outcome(NamedTuple):
     refusal: str | None
 
 
-def resized(reviews: DataFrame, factor: float, seed: int = 0) -> DataFrame:
-    """The reviews, sampled or replicated by ``factor`` and computed once. Logs their new number."""
-    table = materialize_sized(resize_reviews(reviews, factor, seed))
-    log.info("At size factor %s the table has %d reviews", factor, table.size)
-    return table.rows
+def with_size_logged(reviews: DataFrame) -> DataFrame:
+    """Log the number of reviews, as after a change of size, and return them."""
+    log.info("The table now has %d reviews", reviews.count())
+    return reviews
 
 
 def run_scripts(
@@ -55,7 +54,7 @@ def run_scripts(
     A refused command is logged and does not stop the others. Commands run side by side, because
     each one alone leaves the cluster idle between its stages.
     """
-    reviews = resized(read_dump(spark, dump_path), size_factor, seed)
+    reviews = with_size_logged(materialize(resize_reviews(read_dump(spark, dump_path), size_factor, seed)))
     commands = check_commands(reviews, read_scripts(spark, script_path)).where("status != 'blank'")
     reports = Reports(reviews, report_folder)
 

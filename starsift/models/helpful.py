@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.scores import sql_double
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import HotKeys
 
@@ -18,11 +19,11 @@ def train_helpful_model(training: DataFrame, folder: str, penalty: float = 1e-3)
     """Save the track records of users and products, and a logistic regression on them, in ``folder``."""
     labelled = training.selectExpr("user_id", "product_id", "score", f"double({IS_HELPFUL}) AS label")
     base_rate = labelled.selectExpr("coalesce(avg(label), 0)").first()[0]
-    surprise = f"(label - {base_rate!r}D)"
+    surprise = f"(label - {sql_double(base_rate)})"
     for kind in SMOOTHING:
         record = labelled.groupBy(f"{kind}_id").agg(
             F.expr(f"count(*) AS {kind}_reviews"),
-            F.expr(f"sum(label) - count(*) * {base_rate!r}D AS {kind}_surprise"),
+            F.expr(f"sum(label) - count(*) * {sql_double(base_rate)} AS {kind}_surprise"),
         )
         record.write.parquet(f"{folder}/{kind}s")
 

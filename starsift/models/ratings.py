@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.scores import sql_double
 from starsift.models.factors import Factors, factorize
 from starsift.operators.graph.consensus import fit_biases
 from starsift.operators.recommend.items import mean_ratings
@@ -25,7 +26,7 @@ def train_rating_model(
     """Fit the biases, factorise what they leave unexplained, and save the model in ``folder``."""
     biases = fit_biases(training, bias_penalty, bias_penalty, BIAS_TOLERANCE)
     users = materialize(biases.users.selectExpr("user_id", "offset AS leniency"))
-    products = biases.products.selectExpr("product_id", f"{biases.mean!r}D + offset AS quality")
+    products = biases.products.selectExpr("product_id", f"{sql_double(biases.mean)} + offset AS quality")
 
     hot = HotKeys.of(training, "user_id", "product_id")
     explained = hot.join(hot.join(mean_ratings(training), users, "user_id"), products, "product_id")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.scores import sql_double
 from starsift.operators.profiles import user_activity
 from starsift.plans.scratch import materialize_measured
 
@@ -25,10 +26,10 @@ def user_segments(reviews: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     if not measured["users"]:
         return users.selectExpr("*", "0 AS segment")
 
-    scaled = (
-        f"nvl(try_divide({value} - {measured[f'mean_{name}']!r}D, {measured[f'spread_{name}']!r}D), 0)"
-        for name, value in _COORDINATES.items()
-    )
+    scaled = []
+    for name, value in _COORDINATES.items():
+        mean, spread = sql_double(measured[f"mean_{name}"]), sql_double(measured[f"spread_{name}"])
+        scaled.append(f"nvl(try_divide({value} - {mean}, {spread}), 0)")
     points = users.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.scores import sql_double
 from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.graph.solver import TOLERANCE, solve_over_links
 from starsift.operators.recommend.cosine import rating_cells
@@ -34,7 +35,9 @@ def fit_biases(
     cells, measured = materialize_measured(
         rating_cells(reviews).drop("squares"), mean=F.expr("coalesce(sum(total) / sum(n), 0)")
     )
-    cells = cells.selectExpr("user_id", "product_id", "n", f"total - n * {measured['mean']!r}D AS excess")
+    cells = cells.selectExpr(
+        "user_id", "product_id", "n", f"total - n * {sql_double(measured['mean'])} AS excess"
+    )
     hot = HotKeys.of(cells, "user_id", "product_id")
 
     def user_offsets(explained: DataFrame, rest: str) -> DataFrame:
@@ -58,7 +61,7 @@ def fit_biases(
 def rating_biases(reviews: DataFrame, user_penalty: float = 10, product_penalty: float = 150) -> DataFrame:
     """The ``adjusted_mean`` of every user and product, free of whom or what they happened to meet."""
     mean, users, products = fit_biases(reviews, user_penalty, product_penalty)
-    return as_nodes(users, products, "review_count", f"{mean!r}D + offset AS adjusted_mean")
+    return as_nodes(users, products, "review_count", f"{sql_double(mean)} + offset AS adjusted_mean")
 
 
 def reputation(reviews: DataFrame, iterations: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.scores import sql_double
 from starsift.operators.graph.links import laid_out
 from starsift.plans.scratch import materialize_measured, materialize_sized
 
@@ -48,12 +49,12 @@ def solve_over_links(
             momentum = error / last_error if step else 0.0
             step = error / (sums["curvature"] - (momentum * error / step if step else 0.0))
             last_error = error
-            direction = f"(guess + {momentum!r}D * direction)"
-            effect = f"(effect + {momentum!r}D * direction_effect)"
+            direction = f"(guess + {sql_double(momentum)} * direction)"
+            effect = f"(effect + {sql_double(momentum)} * direction_effect)"
             state = state.selectExpr(
                 *kept,
-                f"solution + {step!r}D * {direction} AS solution",
-                f"residual - {step!r}D * {effect} AS residual",
+                f"solution + {sql_double(step)} * {direction} AS solution",
+                f"residual - {sql_double(step)} * {effect} AS residual",
                 f"{direction} AS direction",
                 f"{effect} AS direction_effect",
             )

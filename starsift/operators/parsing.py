@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import helpfulness_percent, is_finite
-from starsift.functions.text import strip_blanks, to_decimal, to_integer
+from starsift.functions.text import has_content, strip_blanks, to_decimal, to_integer
 from starsift.schemas import REVIEW_FIELDS
 from starsift.sources.dumps import RECORD_END
 
@@ -46,7 +46,7 @@ _NOT_VALUE = r"\A[^:]*+[:\x00-\x20]*+|(?<![\x00-\x20])[\x00-\x20]*+(?::[:\x00-\x
 
 def split_blocks(blocks: DataFrame) -> DataFrame:
     """Replace ``block_text`` by one row per non-blank ``record``, with a ``record_no`` from 1."""
-    records = F.filter(F.split("block_text", RECORD_END), lambda text: text.rlike(r"[^\x00-\x20]"))
+    records = F.filter(F.split("block_text", RECORD_END), has_content)
     others = blocks.drop("block_text").columns
     numbered = blocks.select(*others, F.posexplode(records))
     return numbered.selectExpr(*others, "pos + 1 AS record_no", "col AS record")
@@ -122,10 +122,8 @@ def accepted_reviews(checked: DataFrame, *keep: str) -> DataFrame:
 
 def rejected_records(checked: DataFrame, *keep: str) -> DataFrame:
     """The other non-blank records, with what is needed to repair them."""
-    rejected = checked.where("reason IS NOT NULL").select(
-        *keep, "reason", "missing_keys", strip_blanks("record").alias("record_text")
-    )
-    return rejected.where("record_text != ''")
+    rejected = checked.where("reason IS NOT NULL").where(has_content(F.col("record")))
+    return rejected.select(*keep, "reason", "missing_keys", strip_blanks("record").alias("record_text"))
 
 
 def parse_reviews(records: DataFrame, *keep: str, strict: bool = False) -> DataFrame:

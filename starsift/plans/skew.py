@@ -108,9 +108,7 @@ class HotKeys:
             raise ValueError(f"a salted join cannot keep unmatched table rows: {how!r}")
         return self.join_split(self.split(facts, on), table, on, how)
 
-    def join_split(
-        self, facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner"
-    ) -> DataFrame:
+    def join_split(self, facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Like :meth:`join`, for facts that went through :meth:`split` earlier."""
         return facts.join(self.replicate(table, on), self.salted(on), how).drop("_piece")
 
@@ -170,7 +168,7 @@ def expanding_join(left: DataFrame, table: SizedTable, on: Keys, then_by: str) -
     ``then_by``. A large one goes through :func:`tiled_join`.
     """
     if table.fits_broadcast:
-        tasks = max(shuffle_partitions(left.sparkSession), tasks_for(left.sparkSession, table.size))
+        tasks = tasks_for(left.sparkSession, table.size)
         return left.repartition(tasks, then_by).join(F.broadcast(table.rows), key_list(on))
     return tiled_join(left, table.rows, on)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import archive, ingest, revisions
-from starsift.jobs.scripts import resized
-from starsift.operators import lookup, quality, ranking
+from starsift.jobs.scripts import with_size_logged
+from starsift.operators import lookup, quality, ranking, sampling
 from starsift.plans.scratch import scratch_folder
 from starsift.queries.inputs import archived_reviews, compressed_dumps, text_dumps
 from starsift.sources.tables import read_table
@@ -92,12 +92,12 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive at size factor 2.5, which is two whole copies, for load tests."""
-    return resized(archived_reviews(spark, data_dir), 2.5)
+    return with_size_logged(sampling.replicate_reviews(archived_reviews(spark, data_dir), 2.5))
 
 
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random tenth of the archive, for trial runs."""
-    return resized(archived_reviews(spark, data_dir), 0.1)
+    return with_size_logged(sampling.sample_reviews(archived_reviews(spark, data_dir), 0.1))
 
 
 def check_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import scores
-from starsift.functions.text import strip_blanks
+from starsift.functions.text import has_content, strip_blanks
 from starsift.operators import helpfulness, parsing, ranking, sampling, trends
 from starsift.operators.lookup import most_reviewed
 from starsift.operators.recommend import cosine, single
@@ -18,7 +18,7 @@ from starsift.sources.tables import read_table
 def read_review_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank multi-line records of the text dumps, without outer blanks."""
     records = read_records(spark, text_dumps(spark, data_dir))
-    return records.select(strip_blanks("record").alias("record")).where("record != ''")
+    return records.where(has_content(F.col("record"))).withColumn("record", strip_blanks("record"))
 
 
 def parse_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:

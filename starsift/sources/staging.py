@@ -8,15 +8,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import has_content
 from starsift.sources.dumps import RECORD_END
 from starsift.sources.filesystem import make_folder, to_uri
 
 
 def dump_text(blocks: DataFrame) -> DataFrame:
     """``dump_name, value`` for the text writer, with exactly one empty line between records."""
-    text = F.btrim("block_text", F.lit("\n"))
-    tidy = F.when(text.contains("\n\n\n"), F.regexp_replace(text, "\n{3,}", RECORD_END))
-    return blocks.where(text != "").select("dump_name", tidy.otherwise(text).alias("value"))
+    text = F.col("block_text")
+    has_surplus = text.startswith("\n") | text.endswith("\n") | text.contains("\n\n\n")
+    tidy = F.when(has_surplus, F.btrim(F.regexp_replace(text, "\n{3,}", RECORD_END), F.lit("\n")))
+    return blocks.where(has_content(text)).select("dump_name", tidy.otherwise(text).alias("value"))
 
 
 def write_text_dumps(blocks: DataFrame, folder: str) -> None:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,20 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def _all_commits(spark: SparkSession, path: str) -> list[_Commit]:
+    names = map(_FOLDER_NAME.fullmatch, list_names(spark, path))
+    return [_Commit(int(name[1]), name[2], f"{path}/{name[0]}") for name in names if name]
+
+
+def _live_commits(spark: SparkSession, path: str) -> Iterator[_Commit]:
+    """The finished writes, from the newest back to the newest snapshot."""
+    for commit in reversed(_all_commits(spark, path)):
+        if is_finished(spark, commit.folder):
+            yield commit
+            if commit.kind == SNAPSHOT:
+                return
+
+
 class VersionedTable:
     """A table whose every change is one Spark write into a numbered folder of its own.
 
@@ -50,14 +64,24 @@ class VersionedTable:
         self.compact_after = compact_after
         self.columns = StructType.fromDDL(schema).names
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The existing table at ``path``, with the schema and key of its newest write."""
+        newest = next(_live_commits(spark, path), None)
+        if newest is None:
+            raise FileNotFoundError(f"there is no finished table at {path}")
+        stored = spark.read.parquet(newest.folder)
+        schema = stored.drop("_removed", "_version").schema.toDDL()
+        return cls(spark, path, schema, stored.schema["_version"].metadata["key"])
+
     @property
     def version(self) -> int:
         """The newest finished version; -1 if nothing was written yet."""
-        return next((commit.version for commit in self._live_commits()), -1)
+        return next((commit.version for commit in _live_commits(self.spark, self.path)), -1)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        commits = list(self._live_commits())
+        commits = list(_live_commits(self.spark, self.path))
         rows = self._scan(commits)
         upserts = [commit for commit in commits if commit.kind == UPSERT]
         if upserts:
@@ -84,7 +108,8 @@ class VersionedTable:
         if cleared is not None:
             tombstones = cleared.selectExpr(*self.key, "true AS _removed")
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        if sum(commit.kind == UPSERT for commit in self._live_commits()) < self.compact_after:
+        upserts = sum(commit.kind == UPSERT for commit in _live_commits(self.spark, self.path))
+        if upserts < self.compact_after:
             self._write(UPSERT, change, version)
         else:
             untouched = skew_join(self.read(), change.select(*self.key).distinct(), self.key, "anti")
@@ -92,8 +117,9 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once nobody reads them."""
-        live, newest = set(self._live_commits()), self.version
-        return [c.folder for c in self._all_commits() if c not in live and c.version <= newest]
+        live, newest = set(_live_commits(self.spark, self.path)), self.version
+        commits = _all_commits(self.spark, self.path)
+        return [commit.folder for commit in commits if commit not in live and commit.version <= newest]
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns, "false AS _removed")
@@ -103,21 +129,9 @@ class VersionedTable:
         version = newest + 1 if version is None else version
         if version > newest:
             folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-            stamped = rows.selectExpr("*", f"{version}L AS _version")
+            stamped = rows.selectExpr("*", f"{version}L AS _version").withMetadata("_version", {"key": self.key})
             stamped.write.options(**_MARK_WHEN_FINISHED).parquet(folder)
 
-    def _all_commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
-        return [_Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
-
-    def _live_commits(self) -> Iterator[_Commit]:
-        """The finished writes, from the newest back to the newest snapshot."""
-        for commit in reversed(self._all_commits()):
-            if is_finished(self.spark, commit.folder):
-                yield commit
-                if commit.kind == SNAPSHOT:
-                    return
-
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
         return reader.parquet(*(commit.folder for commit in commits))

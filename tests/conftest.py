@@ -13,13 +13,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its time zone is far from UTC, because no result may depend on it."""
+    """A local session that refuses cross joins. No result may depend on its unusual time zone."""
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }

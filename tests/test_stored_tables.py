@@ -37,6 +37,7 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table):
     table.upsert(pairs(table, ("b", 7)))
     kept = [("a", 5), ("a", 6), ("b", 7), ("d", 4), ("d", 4)]
     assert_same_rows(table.read(), [*kept, ("c", 3)])
+    assert_same_rows(VersionedTable.open(table.spark, table.path).read(), table.read())
     assert table.obsolete_folders() == []
 
     table.upsert(pairs(table, ("e", 8)), cleared=pairs(table, ("c", 0)))
@@ -80,7 +81,7 @@ def test_merging_and_refreshing_again_alter_nothing(spark, odd_data, tmp_path):
 
     rewritten = spark.read.parquet(str(max(Path(totals.path).iterdir()))).select("product_id")
     assert_same_rows(rewritten.distinct(), changed.select("product_id").distinct())
-    reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/q").collect()}
+    reasons = {row.reason for row in VersionedTable.open(spark, f"{tmp_path}/q").read().collect()}
     assert reasons == {"null_identity", "bad_change_type", "bad_score", "bad_votes"}
 
 

@@ -1,7 +1,13 @@
+import re
 from datetime import datetime
 
 from starsift.functions.periods import epoch_seconds, floor_div
+from starsift.jobs.requests import serve_trend_requests
 from starsift.operators import trends
+from starsift.operators.lookup import most_reviewed
+from starsift.queries.inputs import archived_reviews
+from starsift.schemas import INPUT_TABLES
+from starsift.sources.reports import read_report
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HANDFUL, ODD_TIMES, Review, frame
 
@@ -32,3 +38,28 @@ def test_epoch_seconds_ignore_the_clock_change_of_the_session_zone(spark):
     )
     moments = frame(spark, [[skipped_in_session_zone], [before_epoch]], "at TIMESTAMP_NTZ")
     assert rows_of(moments.select(epoch_seconds("at"))) == [(1380423601,), (-1,)]
+
+
+def test_products_and_years_are_filtered_in_the_scan(spark, small_data, capsys):
+    reviews = archived_reviews(spark, small_data)
+    trends.yearly_rating_trend(reviews, most_reviewed(reviews, "product_id", 2), 2009).explain("formatted")
+    [pushed] = re.findall("PushedFilters.*", capsys.readouterr().out)
+    assert "In(product_id" in pushed and "GreaterThanOrEqual(review_time,1230768000)" in pushed
+
+
+def test_invalid_requests_are_listed_with_their_reason(spark, tmp_path):
+    asked = {
+        None: ("year", 2012, None, ["P1", "P1"]),
+        "bad_grain": ("week", 2012, None, ["P1"]),
+        "missing_year": ("month", None, 2012, ["P1"]),
+        "no_products": ("year", None, None, []),
+        "null_product": ("year", None, None, ["P1", None]),
+        "unknown_product": ("year", None, None, ["P1", "p1"]),
+    }
+    requests = frame(
+        spark, [(i, *row) for i, row in enumerate(asked.values())], INPUT_TABLES["trend_requests"]
+    )
+    answers = serve_trend_requests(frame(spark, HANDFUL), requests, str(tmp_path))
+    assert rows_of(answers) == [(0, "P1", 2012, 0, 4.0)]
+    invalid = read_report(spark, f"{tmp_path}/invalid_requests.csv", "request_id BIGINT, reason STRING")
+    assert_same_rows(invalid, list(enumerate(asked))[1:])
