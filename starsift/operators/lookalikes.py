@@ -8,6 +8,10 @@ from starsift.operators.graph.components import connected_components
 from starsift.plans.overlaps import overlapping_pairs
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import skew_join
+from starsift.schemas import REVIEW_FIELDS
+
+# A review without its product, as one flat key. Adding zero turns a score of -0.0 into 0.0.
+_ENTRY = "concat_ws(' ', string(review_time), string(score + 0D), string(helpfulness), user_id)"
 
 _USERS_IN_ORDER = ["least(owner_a, owner_b) AS user_a", "greatest(owner_a, owner_b) AS user_b"]
 
@@ -28,6 +32,17 @@ def lockstep_users(reviews: DataFrame, min_products: int = 3) -> DataFrame:
     )
 
 
+def lockstep_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
+    """Every account that is in lockstep with another, with its ring: all that such pairs connect.
+
+    ``ring_id`` is the ring's lowest user id and ``ring_size`` its number of accounts.
+    """
+    pairs = lockstep_users(reviews, min_products).select("user_a", "user_b")
+    members = materialize(connected_components(pairs).toDF("user_id", "ring_id"))
+    sizes = members.groupBy("ring_id").agg(F.expr("count(*) AS ring_size"))
+    return skew_join(members, sizes, "ring_id").select("user_id", "ring_id", "ring_size")
+
+
 def similar_user_pairs(reviews: DataFrame, min_jaccard: float = 0.5, min_products: int = 5) -> DataFrame:
     """All pairs of users with ``min_products`` or more whose product sets are ``min_jaccard`` alike.
 
@@ -50,14 +65,13 @@ def similar_user_pairs(reviews: DataFrame, min_jaccard: float = 0.5, min_product
     ).where(F.col("jaccard") >= min_jaccard)
 
 
-def product_variant_groups(reviews: DataFrame, min_entries: int = 3, min_share: float = 0.25) -> DataFrame:
-    """Group product ids that show the same reviews, such as pack sizes of one article.
+def variant_group_ids(reviews: DataFrame, min_entries: int = 3, min_share: float = 0.25) -> DataFrame:
+    """Each product's ``group_id``: the lowest of the ids that show the same reviews as it does.
 
     An entry is a review without its product. Two products are linked if they share ``min_entries``
     entries and these are ``min_share`` of the smaller one; groups are the chains of such links.
     """
-    entry = "concat_ws(' ', string(review_time), string(score + 0D), string(helpfulness), user_id)"
-    entries = materialize(reviews.selectExpr("product_id AS owner", f"{entry} AS item").distinct())
+    entries = materialize(reviews.selectExpr("product_id AS owner", f"{_ENTRY} AS item").distinct())
     links = overlapping_pairs(
         entries,
         min_shared=f"greatest({min_entries:d}, size_a * {min_share}D)",
@@ -65,14 +79,22 @@ def product_variant_groups(reviews: DataFrame, min_entries: int = 3, min_share:
     )
     chains = connected_components(links.select("owner_a", "owner_b")).toDF("owner", "group_id")
     products = entries.select("owner").distinct().join(chains, "owner", "left")
-    products = materialize(products.selectExpr("owner", "coalesce(group_id, owner) AS group_id"))
+    return materialize(products.selectExpr("owner AS product_id", "coalesce(group_id, owner) AS group_id"))
+
+
+def article_reviews(reviews: DataFrame, group_ids: DataFrame) -> DataFrame:
+    """The distinct reviews of each group of variants, with its ``group_id`` as their product."""
+    grouped = skew_join(reviews, group_ids, "product_id").withColumn("product_id", F.col("group_id"))
+    return grouped.select(*REVIEW_FIELDS).distinct()
 
-    sizes = products.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
-    contents = (
-        skew_join(entries, products, "owner")
-        .groupBy("group_id")
-        .agg(F.expr("count(DISTINCT item) AS group_entries"))
+
+def product_variant_groups(reviews: DataFrame, min_entries: int = 3, min_share: float = 0.25) -> DataFrame:
+    """Every product with its group of variants, such as pack sizes, and the group's size and entries."""
+    group_ids = variant_group_ids(reviews, min_entries, min_share)
+    sizes = group_ids.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
+    entries = article_reviews(reviews, group_ids).groupBy("product_id").count().toDF(
+        "group_id", "group_entries"
     )
-    return skew_join(products, sizes.join(contents, "group_id"), "group_id").selectExpr(
-        "owner AS product_id", "group_id", "group_size", "group_entries"
+    return skew_join(group_ids, sizes.join(entries, "group_id"), "group_id").select(
+        "product_id", "group_id", "group_size", "group_entries"
     )

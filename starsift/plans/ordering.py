@@ -1,4 +1,7 @@
-"""Leaderboards, places and running totals that never sort a whole group in one task."""
+"""Leaderboards, places and running totals that never sort a whole group in one task.
+
+Group columns must not be null.
+"""
 
 from collections.abc import Sequence
 

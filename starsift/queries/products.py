@@ -65,3 +65,10 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of product ids that show the same reviews and would crowd a ranking."""
     return lookalikes.product_variant_groups(archived_reviews(spark, data_dir))
+
+
+def article_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bayesian ranking with one place per group of variants, and each of its reviews once."""
+    reviews = archived_reviews(spark, data_dir)
+    merged = lookalikes.article_reviews(reviews, lookalikes.variant_group_ids(reviews))
+    return ranking.bayesian_scores(merged).withColumnRenamed("product_id", "group_id")

@@ -36,6 +36,11 @@ def lockstep_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.lockstep_users(archived_reviews(spark, data_dir))
 
 
+def lockstep_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole rings of accounts in lockstep, so that moderators can deal with each ring at once."""
+    return lookalikes.lockstep_rings(archived_reviews(spark, data_dir))
+
+
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of regular users who reviewed largely the same products."""
     return lookalikes.similar_user_pairs(archived_reviews(spark, data_dir))

@@ -129,7 +129,9 @@ class VersionedTable:
         version = newest + 1 if version is None else version
         if version > newest:
             folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-            stamped = rows.selectExpr("*", f"{version}L AS _version").withMetadata("_version", {"key": self.key})
+            stamped = rows.selectExpr("*", f"{version}L AS _version").withMetadata(
+                "_version", {"key": self.key}
+            )
             stamped.write.options(**_MARK_WHEN_FINISHED).parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

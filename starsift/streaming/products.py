@@ -13,6 +13,9 @@ from starsift.streaming.base import SiftingStreamJob, StreamJob
 
 WEEK = 7 * DAY
 
+# Spark's watermark starts at 1970 and would drop earlier reviews, so event times are moved past it.
+_EVENT_TIME_SHIFT = 2000 * 52 * WEEK
+
 _MEANS = "review_count BIGINT, avg_score DOUBLE"
 
 
@@ -76,12 +79,13 @@ class TrendingProducts(SiftingStreamJob):
         return (
             usable_reviews(stream, "loaded_at")
             .where(self._untimeliness().isNull())
-            .selectExpr("product_id", "score", "timestamp_seconds(review_time) AS written_at")
+            .selectExpr("*", f"timestamp_seconds(review_time + {_EVENT_TIME_SHIFT}) AS written_at")
             .withWatermark("written_at", f"{self.max_delay} seconds")
             .groupBy(F.window("written_at", "4 weeks", "1 week"), "product_id")
             .agg(F.expr("count(*) AS review_count"), F.expr("avg(score) AS avg_score"))
             .where(f"review_count >= {self.min_reviews:d}")
-            .selectExpr("unix_seconds(window.start) AS window_start", "* EXCEPT (window)")
+            .selectExpr("*", f"unix_seconds(window.start) - {_EVENT_TIME_SHIFT} AS window_start")
+            .drop("window")
         )
 
     def rejects(self, stream: DataFrame) -> DataFrame:

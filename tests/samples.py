@@ -213,6 +213,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     archive = [(*review, loaded(review)) for review in reviews]
     archive += [(*archive[i][:i], None, *archive[i][i + 1 :]) for i in range(5)]
+    archive += [("early", "p1", 2.0, -(10**8), 0, EPOCH - timedelta(seconds=10**8))] * 10
     archive += [("ghost", "phantom", score, 0, 0, EPOCH) for score in (math.nan, math.inf, -math.inf)]
 
     texts = [
