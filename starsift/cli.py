@@ -26,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True)
 
     script = subcommands.add_parser("script", help="run command scripts over a dump and save reports")
-    script.add_argument("dump", help="a text dump, a folder of them, or a .gz dump")
+    script.add_argument("dump", help="a text or .gz dump, or a folder of them")
     script.add_argument("script", help="a command script or a folder of them")
     script.add_argument("reports", help="the folder for the CSV reports")
     script.add_argument("--size", type=float, default=1.0, help="below 1 samples, above 1 replicates")
@@ -34,11 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     script.set_defaults(run=_run_scripts)
 
     load = subcommands.add_parser("load", help="parse dumps into a Parquet review table")
-    load.add_argument("dump", help="a dump or a folder of dumps")
+    load.add_argument("dump", help="a text or .gz dump, or a folder of them")
     load.add_argument("table", help="the folder for the table")
     kind = load.add_mutually_exclusive_group()
     kind.add_argument("--strict", action="store_true", help="fail on an unreadable score or time")
-    kind.add_argument("--compressed", action="store_true", help="load .gz dumps, unless done before")
+    kind.add_argument("--once", action="store_true", help="load the .gz dumps only if there is no table yet")
+    load.add_argument("--crlf", action="store_true", help="the lines of text dumps end in CRLF")
     load.set_defaults(run=_load)
 
     query = subcommands.add_parser("query", help="run a ready-made job over a folder of tables")
@@ -62,10 +63,11 @@ def _run_scripts(arguments: argparse.Namespace) -> int:
 
 
 def _load(arguments: argparse.Namespace) -> int:
-    if arguments.compressed:
+    if arguments.once:
         table = ingest_compressed_dumps(build_session(), arguments.dump, arguments.table)
     else:
-        table = load_dump(build_session(), arguments.dump, arguments.table, arguments.strict)
+        line_end = "\r\n" if arguments.crlf else "\n"
+        table = load_dump(build_session(), arguments.dump, arguments.table, arguments.strict, line_end)
     print(f"{arguments.table} holds {table.count()} reviews")
     return 0
 

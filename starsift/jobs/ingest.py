@@ -22,16 +22,17 @@ def review_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, REVIEW, REVIEW_IDENTITY)
 
 
-def read_dump(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """The reviews in the text dumps under ``path``, or in the shipped dump if it ends in ``.gz``."""
-    records = read_compressed_records(spark, [path]) if path.endswith(".gz") else read_records(spark, path)
-    return parse_reviews(records, strict=strict)
+def read_dump(spark: SparkSession, path: str, strict: bool = False, line_end: str = "\n") -> DataFrame:
+    """The reviews in the dump at ``path``, or in all dumps under it."""
+    return parse_reviews(read_records(spark, path, line_end), strict=strict)
 
 
-def load_dump(spark: SparkSession, dump_path: str, table_path: str, strict: bool = False) -> DataFrame:
+def load_dump(
+    spark: SparkSession, dump_path: str, table_path: str, strict: bool = False, line_end: str = "\n"
+) -> DataFrame:
     """Replace the review table by the reviews in a dump, and return it."""
     table = review_table(spark, table_path)
-    table.replace(read_dump(spark, dump_path, strict))
+    table.replace(read_dump(spark, dump_path, strict, line_end))
     return table.read()
 
 

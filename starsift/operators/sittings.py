@@ -4,27 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.periods import floor_div
-from starsift.plans.skew import skew_join
+from starsift.plans.scratch import materialize_sized
+from starsift.plans.skew import lookup_join
 
 
-def review_sittings(reviews: DataFrame, max_gap: int = 1800) -> DataFrame:
-    """One row per sitting; a gap of more than ``max_gap`` seconds starts a new one.
+def review_sprees(reviews: DataFrame, min_products: int = 3, max_gap: int = 1800) -> DataFrame:
+    """The sittings with ``min_products`` or more; a gap of over ``max_gap`` seconds starts a new one.
 
     Time is cut into slots of ``max_gap``, inside which no sitting can end. Only a user's occupied
-    slots are put in order, so a bot's million reviews never meet in one window.
+    slots are put in order, so a bot's million reviews never meet in one window. Products are
+    counted only in the few sittings that have enough reviews.
     """
     slot = ["user_id", "slot"]
     slotted = reviews.withColumn("slot", floor_div("review_time", max_gap))
     in_order = "OVER (PARTITION BY user_id ORDER BY slot)"
     continues = f"try_subtract(opened, lag(closed) {in_order}) <= {max_gap:d}"
-    sittings = (
+    long_sittings = (
         slotted.groupBy(*slot)
-        .agg(F.expr("min(review_time) AS opened"), F.expr("max(review_time) AS closed"))
-        .selectExpr(*slot, f"if({continues}, NULL, opened) AS new_start")
-        .selectExpr(*slot, f"max(new_start) {in_order} AS first_time")
+        .agg(
+            F.expr("min(review_time) AS opened"),
+            F.expr("max(review_time) AS closed"),
+            F.expr("count(*) AS n"),
+        )
+        .selectExpr(*slot, "n", f"if({continues}, NULL, opened) AS new_start")
+        .selectExpr(*slot, "n", f"max(new_start) {in_order} AS first_time")
+        .selectExpr(*slot, "first_time", "sum(n) OVER (PARTITION BY user_id, first_time) AS length")
+        .where(f"length >= {min_products:d}")
     )
     return (
-        skew_join(slotted, sittings, slot)
+        lookup_join(slotted, materialize_sized(long_sittings), slot)
         .groupBy("user_id", "first_time")
         .agg(
             F.expr("max(review_time) AS last_time"),
@@ -32,4 +40,5 @@ def review_sittings(reviews: DataFrame, max_gap: int = 1800) -> DataFrame:
             F.expr("count(DISTINCT product_id) AS product_count"),
             F.expr("avg(score) AS avg_score"),
         )
+        .where(f"product_count >= {min_products:d}")
     )

@@ -19,14 +19,19 @@ _READ_OPTIONS = {
 }
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One ``record`` per row from the UTF-8 dumps under ``path``, whose lines end in line feeds.
+def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """One ``record`` per row from the dump at ``path``, or from all dumps under it.
 
-    Large files are split over many tasks. Hadoop's reader can deliver a record twice if a split
-    happens to begin inside a run of several empty lines, so records should be separated by exactly
-    one. :func:`read_compressed_records` has no such condition.
+    Files ending in ``.gz`` go through :func:`read_compressed_records`. The others are UTF-8 with
+    lines that end in ``line_end``, and are split over many tasks. Their records should be separated
+    by exactly one empty line: Hadoop's reader can deliver a record twice if a split happens to begin
+    inside a longer run of them.
     """
-    return spark.read.options(**_READ_OPTIONS).text(path, lineSep=RECORD_END).toDF("record")
+    plain = spark.read.options(**_READ_OPTIONS).text(path, lineSep=2 * line_end)
+    if not any(file.endswith(".gz") for file in plain.inputFiles()):
+        return plain.toDF("record")
+    compressed = read_compressed_records(spark, [path]).select("record")
+    return compressed.union(plain.where("NOT endswith(_metadata.file_name, '.gz')"))
 
 
 def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

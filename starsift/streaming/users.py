@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import usable_reviews
 from starsift.operators.helpfulness import PEER_GROUP, user_helpfulness, users_above_threshold
-from starsift.operators.sittings import review_sittings
+from starsift.operators.sittings import review_sprees
 from starsift.plans.scratch import materialize_sized
 from starsift.plans.skew import lookup_join
 from starsift.schemas import REVIEW
@@ -70,6 +70,6 @@ class ReviewSprees(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.history.append(batch, version)
         authors = materialize_sized(batch.select("user_id").distinct())
-        sittings = review_sittings(lookup_join(self.history.read(), authors, "user_id", "semi"))
+        theirs = lookup_join(self.history.read(), authors, "user_id", "semi")
         # Sittings only grow, so a user with a stored spree always has one to replace it with.
-        self.sprees.upsert(sittings.where(f"product_count >= {self.min_products:d}"), version=version)
+        self.sprees.upsert(review_sprees(theirs, self.min_products), version=version)

@@ -42,6 +42,13 @@ def test_compressed_records_may_span_batches_but_not_files(spark, tmp_path, line
     assert_same_rows(ingest.ingest_compressed_dumps(session, str(tmp_path), f"{tmp_path}/table"), reviews * 2)
 
 
+def test_a_folder_may_mix_text_and_compressed_dumps(spark, tmp_path):
+    reviews = [*HANDFUL, Review("zoé", "ÿ", 1.0)]
+    ship(tmp_path / "a.gz", dump(reviews))
+    (tmp_path / "b.txt").write_text(dump(reviews), encoding="utf-8", newline="\r\n")
+    assert_same_rows(ingest.read_dump(spark, str(tmp_path), line_end="\r\n"), reviews * 2)
+
+
 def test_a_finished_table_is_reused_and_an_unfinished_one_is_not(spark, tmp_path):
     dumps, table = tmp_path / "dumps", tmp_path / "table"
     half_written = frame(spark, HANDFUL[:1]).write.option(
