@@ -35,9 +35,8 @@ def fit_biases(
     cells, measured = materialize_measured(
         rating_cells(reviews).drop("squares"), mean=F.expr("coalesce(sum(total) / sum(n), 0)")
     )
-    cells = cells.selectExpr(
-        "user_id", "product_id", "n", f"total - n * {sql_double(measured['mean'])} AS excess"
-    )
+    mean = measured["mean"]
+    cells = cells.selectExpr("user_id", "product_id", "n", f"total - n * {sql_double(mean)} AS excess")
     hot = HotKeys.of(cells, "user_id", "product_id")
 
     def user_offsets(explained: DataFrame, rest: str) -> DataFrame:
@@ -55,7 +54,7 @@ def fit_biases(
     explained = hot.join(cells, solved.select("product_id", "solution"), "product_id")
     review_count = f"bigint(rint(diagonal - {product_penalty}D)) AS review_count"
     products = solved.selectExpr("product_id", review_count, "solution AS offset")
-    return Biases(measured["mean"], user_offsets(explained, "excess - n * solution"), products)
+    return Biases(mean, user_offsets(explained, "excess - n * solution"), products)
 
 
 def rating_biases(reviews: DataFrame, user_penalty: float = 10, product_penalty: float = 150) -> DataFrame:

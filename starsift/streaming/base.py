@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.plans.scratch import materialize_sized, scratch_scope
+from starsift.plans.scratch import scratch_folder, scratch_scope
 from starsift.sources.versioned import VersionedTable
 
 # The version of a table's starting rows. Batches write the versions after it.
@@ -55,11 +55,12 @@ class StreamJob(ABC):
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             # Writing the batch out runs it exactly once, which commits its state even on a replay.
             with scratch_scope(self.spark):
-                written = materialize_sized(batch)
-                if written.size:
-                    # The stream's own session has adaptive execution turned off.
-                    reread = self.spark.read.schema(batch.schema).parquet(*written.rows.inputFiles())
-                    store(reread, START_VERSION + 1 + batch_id)
+                path = scratch_folder(self.spark, "batch")
+                batch.write.mode("append").parquet(path)
+                # Unlike the stream's own session, the job's may execute adaptively.
+                written = self.spark.read.schema(batch.schema).parquet(path)
+                if not written.isEmpty():
+                    store(written, START_VERSION + 1 + batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.crossJoin.enabled": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("starsift-tests", settings)

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,7 +122,7 @@ def test_the_crowd_on_two_hot_items_is_not_paired_up(spark):
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
-        file = Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+        file = Path(unquote(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert lasting.count() == 3

@@ -5,6 +5,7 @@ from starsift.operators.recommend import single
 from starsift.operators.recommend.matrix import RatingMatrix
 from starsift.operators.recommend.neighbors import nearest_neighbors
 from starsift.operators.recommend.predictions import top_predictions
+from starsift.plans.scratch import scratch_scope
 from starsift.sources.reports import read_report
 from tests import naive
 from tests.compare import assert_same_rows
@@ -46,6 +47,21 @@ def test_small_tasks_force_every_shortcut_and_change_nothing(
     side_by_side(request, check)
 
 
+def test_a_prolific_neighbour_is_read_in_part_and_changes_nothing(spark):
+    reviews = random_reviews(5, 300, 150, 120)
+    reviews += [Review("z", f"p{product % 500}", 1.0 + product % 7 / 2) for product in range(700)]
+    matrix = RatingMatrix(frame(spark, reviews))
+    lists = top_predictions(matrix, nearest_neighbors(matrix, matrix.users, 4), 5)
+    assert_same_rows(lists, naive.recommendations(reviews, 4, limit=5))
+
+
+def test_a_matrix_outlives_the_scratch_scopes_that_use_it(spark):
+    matrix = RatingMatrix(frame(spark, HANDFUL))
+    for _ in range(2):
+        with scratch_scope(spark):
+            assert matrix.placed_cells.rows.where("place = 1").count() == 5
+
+
 def test_the_crowd_of_a_bestseller_is_not_paired_up(spark):
     """Comparing everybody would take ten billion pairs, and a fifth of that for the torn users."""
     reviews = spark.range(100_000).selectExpr(
