@@ -31,5 +31,6 @@ def user_segments(reviews: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         mean, spread = sql_double(measured[f"mean_{name}"]), sql_double(measured[f"spread_{name}"])
         scaled.append(f"nvl(try_divide({value} - {mean}, {spread}), 0)")
     points = users.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.periods import LAST_YEAR
 from starsift.functions.text import to_integer
 
+# The words that a command line can start with.
 COMMANDS = ("rank", "recommend", "evolutionY", "evolutionM", "helpfulness")
 
 _SYNTAX_STATUS = f"""CASE

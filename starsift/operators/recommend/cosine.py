@@ -7,6 +7,7 @@ The sums over all pairs of scores of two cells are products of those figures.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many neighbours a requester has, and how many products their list, unless stated otherwise.
 NEIGHBORS = 1000
 LIST_LENGTH = 20
 

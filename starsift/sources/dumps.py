@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = "\n\n"
@@ -41,20 +41,10 @@ def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 1000
     """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
     records = reader.text(folder, lineSep=RECORD_END)
-    return records.select(_dump_name().alias("dump_name"), F.col("value").alias("record"))
-
-
-def _dump_name() -> Column:
-    def unescape(text: Column | str) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder = F.regexp_extract("_metadata.file_path", "/dump_name=([^/]+)/[^/]+$", 1)
-    # Folder names are escaped twice: by the writer that made them, and as part of a URI.
-    return (
-        F.when(folder == "", unescape("_metadata.file_name"))
-        .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(unescape(unescape(folder)))
-    )
+    parent = "nullif(regexp_extract(_metadata.file_path, '/dump_name=([^/]+)/[^/]+$'), '')"
+    # Paths come as URIs, in which a plus sign stands for itself and not for a space.
+    name = f"url_decode(replace(coalesce({parent}, _metadata.file_name), '+', '%2B'))"
+    return records.selectExpr(f"{name} AS dump_name", "value AS record")
 
 
 def read_compressed_records(

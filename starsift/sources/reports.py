@@ -54,4 +54,4 @@ def report_path(folder: str, kind: str, *arguments: object) -> str:
     name = "+".join([kind, *(quote(str(argument), safe="") for argument in arguments)])
     if len(name) > MAX_NAME_LENGTH:
         name = f"{name[:MAX_NAME_LENGTH]}+{hashlib.sha256(name.encode()).hexdigest()[:32]}"
-    return f"{folder}/{name}.csv"
+    return f"{folder.rstrip('/')}/{name}.csv"

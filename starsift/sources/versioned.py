@@ -45,8 +45,8 @@ class VersionedTable:
 
     Readers ignore folders without a completion marker, so a stopped write leaves the earlier table
     readable. A write to a ``version`` that already exists is skipped, so a stream may replay its
-    last batch. An upsert stores only the keys it changes; after ``compact_after`` of them the next
-    one stores a fresh snapshot. Nothing is ever deleted. There must be one writer at a time.
+    last batch. Appends and upserts store only what they change; after ``compact_after`` of a kind the
+    next one stores a fresh snapshot. Nothing is ever deleted. There must be one writer at a time.
     """
 
     def __init__(
@@ -55,7 +55,7 @@ class VersionedTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        compact_after: int = 16,
+        compact_after: int | None = 16,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -96,7 +96,10 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(APPEND, self._kept(rows), version)
+        if self._snapshot_is_due(APPEND):
+            self.replace(self.read().unionByName(rows.select(*self.columns)), version)
+        else:
+            self._write(APPEND, self._kept(rows), version)
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -108,12 +111,11 @@ class VersionedTable:
         if cleared is not None:
             tombstones = cleared.selectExpr(*self.key, "true AS _removed")
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        upserts = sum(commit.kind == UPSERT for commit in _live_commits(self.spark, self.path))
-        if upserts < self.compact_after:
-            self._write(UPSERT, change, version)
-        else:
+        if self._snapshot_is_due(UPSERT):
             untouched = skew_join(self.read(), change.select(*self.key).distinct(), self.key, "anti")
             self.replace(untouched.unionByName(rows.select(*self.columns)), version)
+        else:
+            self._write(UPSERT, change, version)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once nobody reads them."""
@@ -121,6 +123,10 @@ class VersionedTable:
         commits = _all_commits(self.spark, self.path)
         return [commit.folder for commit in commits if commit not in live and commit.version <= newest]
 
+    def _snapshot_is_due(self, kind: str) -> bool:
+        changes = (commit.kind == kind for commit in _live_commits(self.spark, self.path))
+        return self.compact_after is not None and sum(changes) >= self.compact_after
+
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns, "false AS _removed")
 

@@ -49,6 +49,10 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def _sink(self, name: str, schema: str) -> VersionedTable:
+        """A table that the job only appends to and never reads, so rewriting it would gain nothing."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, compact_after=None)
+
     def _start_query(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], interval: str | None
     ) -> StreamingQuery:
@@ -77,7 +81,7 @@ class SiftingStreamJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rejects_schema: str) -> None:
         super().__init__(spark, folder)
-        self.set_aside = self._table("set_aside", rejects_schema)
+        self.set_aside = self._sink("set_aside", rejects_schema)
 
     @abstractmethod
     def rejects(self, stream: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ class DumpIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.reviews = self._table("reviews", f"dump_name STRING, {REVIEW}")
-        self.quarantine = self._table(
+        self.reviews = self._sink("reviews", f"dump_name STRING, {REVIEW}")
+        self.quarantine = self._sink(
             "quarantine", "dump_name STRING, reason STRING, missing_keys STRING, record_text STRING"
         )
 
@@ -38,7 +38,7 @@ class DistinctReviews(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.reviews = self._table("reviews", REVIEW)
+        self.reviews = self._sink("reviews", REVIEW)
 
     def updates(self, stream: DataFrame) -> DataFrame:
         # In a stream the current timestamp is the batch's, and a replayed batch keeps it.

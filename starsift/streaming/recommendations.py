@@ -18,11 +18,11 @@ class RecommendationDesk(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame) -> None:
         super().__init__(spark, folder)
         self.matrix = RatingMatrix(reviews)
-        self.answers = self._table(
+        self.answers = self._sink(
             "answers",
             "request_id BIGINT, requester_id STRING, product_id STRING, prediction DOUBLE, place INT",
         )
-        self.unanswerable = self._table(
+        self.unanswerable = self._sink(
             "unanswerable", f"{INPUT_TABLES['recommend_requests']}, reason STRING"
         )
 

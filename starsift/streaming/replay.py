@@ -7,7 +7,7 @@ stopped after each and resumed from its checkpoint, just as a scheduled run woul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans.scratch import scratch_folder
+from starsift.plans.scratch import materialize, scratch_folder
 from starsift.sources.dumps import RECORD_END, stream_records
 from starsift.sources.filesystem import list_names, locate, make_folder
 from starsift.sources.staging import dump_text
@@ -15,6 +15,8 @@ from starsift.streaming.base import StreamJob
 
 DELIVERIES = 3
 
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,199}\z"
+
 
 def replay_table(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> None:
     """Feed ``rows`` to ``job`` in the order of the integer ``arrival``."""
@@ -27,13 +29,27 @@ def replay_table(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: i
 
 
 def replay_dumps(job: StreamJob, blocks: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Feed ``blocks`` to ``job`` as one text file per dump; only an oversized dump comes in parts."""
+    """Feed ``blocks`` to ``job`` as one text file per dump; only an oversized dump comes in parts.
+
+    A name that a file system might not take travels as a hash and is restored on the way in.
+    """
     folder = scratch_folder(job.spark, "replay")
-    delivery = _delivery_number(blocks.select("dump_name").distinct(), F.hash("dump_name"), deliveries)
-    dumps = dump_text(blocks).withColumn("delivery", delivery).hint("rebalance", "dump_name")
-    dumps.write.partitionBy("delivery", "dump_name").text(f"{folder}/pending", lineSep=RECORD_END)
+    file_name = F.when(F.col("dump_name").rlike(_PLAIN_NAME), F.col("dump_name")).otherwise(
+        F.expr("concat('_', sha2(dump_name, 256))")
+    )
+    names = materialize(blocks.select("dump_name").distinct())
+    delivery = _delivery_number(names, F.hash("dump_name"), deliveries)
+    dumps = dump_text(blocks).select(delivery.alias("delivery"), file_name.alias("dump_name"), "value")
+    writer = dumps.hint("rebalance", "dump_name").write.partitionBy("delivery", "dump_name")
+    writer.text(f"{folder}/pending", lineSep=RECORD_END)
+
     make_folder(job.spark, f"{folder}/landed")
-    _deliver(job, stream_records(job.spark, f"{folder}/landed"), folder)
+    stream = stream_records(job.spark, f"{folder}/landed")
+    hashed = names.select("dump_name", file_name).toDF("original", "dump_name").where("original != dump_name")
+    if not hashed.isEmpty():
+        restored = "coalesce(original, dump_name) AS dump_name"
+        stream = stream.join(hashed, "dump_name", "left").selectExpr(restored, "record")
+    _deliver(job, stream, folder)
 
 
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.plans import skew
 from starsift.session import build_session
 from tests import samples
 
@@ -29,14 +30,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def spread_spark(spark: SparkSession) -> SparkSession:
-    """A session in which small tables take the paths of large ones: no broadcasts, many partitions."""
+@pytest.fixture(scope="module")
+def spread_spark(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session in which small tables take the paths of large ones: salted joins and no broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+        patch.setattr(skew, "MIN_PIECE_ROWS", 4)
+        patch.setattr(skew, "PIECES_PER_PARTITION", 16)
+        yield session
 
 
 @pytest.fixture(scope="session")

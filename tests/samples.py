@@ -221,7 +221,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         *damaged_records(),
         *(dump([review]) for review in reviews[::2] + random_reviews(3, 200, 70, 30)),
     ]
-    names = ["a.txt", "", "b c+%20é=/:.txt", "_hidden"]
+    names = ["a.txt", "", "b c+%20é=/:.txt", "_hidden", "long" * 90]
     blocks = [(i, rng.choice(names), text) for i, text in enumerate(texts)] + [(-1, "vacant", None)]
 
     def delivery(file_id: int, name: str, day: int, text: str) -> tuple:

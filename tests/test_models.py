@@ -170,6 +170,7 @@ def test_stand_ins_learn_what_the_whole_product_would(spark):
     assert fitted.where("abs(tastes[0] * factors[0] / rating - 1) > 0.05").isEmpty()
 
 
-def test_identical_users_share_one_segment(spark):
-    result = segments.user_segments(frame(spark, [Review(user, "p", 0.1) for user in "abc"]))
-    assert [row.segment for row in result.collect()] == [0, 0, 0]
+@pytest.mark.parametrize("users", ["a", "abc"])
+def test_identical_users_share_one_segment(spark, users):
+    result = segments.user_segments(frame(spark, [Review(user, "p", 0.1) for user in users]))
+    assert [row.segment for row in result.collect()] == [0] * len(users)

@@ -1,7 +1,9 @@
 import pytest
 
 from starsift.jobs.requests import serve_recommend_requests
+from starsift.operators.ranking import bayesian_scores
 from starsift.operators.recommend import single
+from starsift.operators.recommend.lists import recommend_with_fallback
 from starsift.operators.recommend.matrix import RatingMatrix
 from starsift.operators.recommend.neighbors import nearest_neighbors
 from starsift.operators.recommend.predictions import top_predictions
@@ -74,6 +76,13 @@ def test_the_crowd_of_a_bestseller_is_not_paired_up(spark):
     assert_same_rows(chosen, [("u099999", 99_999), ("u099998", 99_999), ("u099997", 2)])
 
 
+def test_only_strangers_get_the_plain_ranking(spark):
+    reviews = frame(spark, [Review("ann", "P1", 5.0)])
+    requests = frame(spark, [(1, "ann"), (2, "bob")], "request_id BIGINT, user_id STRING")
+    lists = recommend_with_fallback(RatingMatrix(reviews), bayesian_scores(reviews), requests)
+    assert_same_rows(lists, [(2, 1, "P1", "ranking", 5.0)])
+
+
 def test_unknown_requesters_are_listed_and_do_not_stop_the_rest(spark, tmp_path):
     schema = "request_id BIGINT, user_id STRING"
     requests = frame(spark, enumerate(["ann", None, "Ann", "ann", "#oc-eve"]), schema)

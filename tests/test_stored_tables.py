@@ -46,6 +46,13 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table):
     assert first_read.count() == 6
 
 
+def test_many_appends_are_compacted(table):
+    for value in range(4):
+        table.append(pairs(table, ("a", value)))
+    assert_same_rows(table.read(), [("a", value) for value in range(4)])
+    assert len(table.obsolete_folders()) == 2
+
+
 def test_a_version_is_written_once(table):
     table.append(pairs(table, ("a", 1)), version=3)
     table.append(pairs(table, ("a", 2)), version=3)
