@@ -101,9 +101,7 @@ class VersionedTable:
         else:
             self._write(APPEND, self._kept(rows), version)
 
-    def upsert(
-        self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None) -> None:
         """Drop all stored rows of the keys in ``rows`` or ``cleared``, and add ``rows``."""
         if not self.key:
             raise ValueError(f"table {self.path} has no key to upsert by")
@@ -135,10 +133,8 @@ class VersionedTable:
         version = newest + 1 if version is None else version
         if version > newest:
             folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-            stamped = rows.selectExpr("*", f"{version}L AS _version").withMetadata(
-                "_version", {"key": self.key}
-            )
-            stamped.write.options(**_MARK_WHEN_FINISHED).parquet(folder)
+            stamp = F.expr(f"{version}L").alias("_version", metadata={"key": self.key})
+            rows.select("*", stamp).write.options(**_MARK_WHEN_FINISHED).parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
