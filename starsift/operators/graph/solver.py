@@ -7,6 +7,7 @@ from starsift.functions.scores import sql_double
 from starsift.operators.graph.links import laid_out
 from starsift.plans.scratch import materialize_measured, materialize_sized
 
+# The share of its starting size to which the residual must shrink.
 TOLERANCE = 1e-10
 
 

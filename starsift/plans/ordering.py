@@ -14,6 +14,7 @@ from starsift.plans.skew import HotKeys, Keys, key_list
 
 Order = Sequence[Column | str]
 
+# How many places of a list are joined under one key.
 PAGE_SIZE = 256
 
 # The longest leaderboard that one task merges; longer ones come from a distributed sort.

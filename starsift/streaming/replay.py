@@ -15,6 +15,7 @@ from starsift.streaming.base import StreamJob
 
 DELIVERIES = 3
 
+# Names that every file system takes as they are.
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,199}\z"
 
 
