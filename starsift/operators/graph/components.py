@@ -1,37 +1,45 @@
 """Which parts of a graph hang together, and which part of the review graph is dense."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.recommend.items import mean_ratings
-from starsift.plans.scratch import SizedTable, materialize, materialize_sized
+from starsift.plans.scratch import SizedTable, materialize, materialize_sized, release
 from starsift.plans.skew import lookup_join, skew_join
 
+# Contracting a graph of this many edges any further takes longer than finishing it in one task.
+FINISHING_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for both ends of two-column ``edges``, named after the lowest node.
 
     Every node joins whichever of itself and its neighbours hashes lowest, and the graph is
-    contracted accordingly until no edge is left (Bögeholz, Brand and Todor, ICDE 2020). Fresh
-    hashes shrink even a long chain by a constant factor per step.
+    contracted accordingly (Bögeholz, Brand and Todor, ICDE 2020). Fresh hashes shrink even a long
+    chain by a constant factor per step. One task joins up the last ``FINISHING_EDGES`` edges.
     """
     merges: list[SizedTable] = []
     remaining = materialize_sized(edges.toDF("a", "b"))
-    while remaining.size or not merges:
+    while remaining.size > FINISHING_EDGES or not merges:
         ends = remaining.rows.selectExpr(
             "explode(array(a, b)) AS node",
             f"if(xxhash64({len(merges)}, a) < xxhash64({len(merges)}, b), a, b) AS choice",
         )
         leader = F.expr(f"min(struct(xxhash64({len(merges)}, choice), choice)).choice AS leader")
         merges.append(materialize_sized(ends.groupBy("node").agg(leader)))
-        remaining = materialize_sized(_contract(remaining.rows, merges[-1]))
+        contracted, remaining = remaining, materialize_sized(_contract(remaining.rows, merges[-1]))
+        release(contracted.rows)
 
-    roots = merges.pop().rows
+    roots = remaining.rows.coalesce(1).mapInArrow(_join_up, remaining.rows.schema)
     for merge in reversed(merges):
         followed = skew_join(merge.rows, roots.toDF("leader", "root"), "leader", "left")
         roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
     roots = materialize(roots)
+    release(remaining.rows, *(merge.rows for merge in merges))
     names = roots.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_join(roots, names, "leader").select("node", "component")
 
@@ -43,6 +51,23 @@ def _contract(edges: DataFrame, leaders: SizedTable) -> DataFrame:
     return whole.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b").distinct()
 
 
+def _join_up(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a small graph with one node that stands for its whole component (union-find)."""
+    parents = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in edges:
+        for a, b in zip(*batch.to_pydict().values(), strict=True):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+
+
 def review_graph_components(reviews: DataFrame) -> DataFrame:
     """The island of every user and product, named by its lowest product, with the island's size.
 

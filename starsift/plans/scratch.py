@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starsift.sources.filesystem import locate
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,9 +55,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, folder = locate(spark, path)
-        system.delete(folder, True)
-        system.cancelDeleteOnExit(folder)
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    system, folder = locate(spark, scratch_path)
+    system.delete(folder, True)
+    system.cancelDeleteOnExit(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -63,7 +69,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _table_folders.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -3,6 +3,19 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes, and PyArrow's names for the same stores.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path`` and the fully qualified path."""
@@ -11,9 +24,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(location)
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, for clients other than Spark."""
-    return locate(spark, path)[1].toUri().toASCIIString()
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI that PyArrow can open inside a task."""
+    return with_arrow_scheme(locate(spark, path)[1].toUri().toASCIIString())
+
+
+def with_arrow_scheme(uri: str) -> str:
+    """Translate the scheme of a Hadoop URI, and refuse a store that PyArrow cannot reach."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot write plain files to {uri}; use one of {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import has_content
 from starsift.sources.dumps import RECORD_END
-from starsift.sources.filesystem import make_folder, to_uri
+from starsift.sources.filesystem import arrow_uri, make_folder
 
 
 def dump_text(blocks: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def write_compressed_dumps(deliveries: DataFrame, folder: str) -> None:
     once it is complete, which makes retried and speculative tasks harmless.
     """
     make_folder(deliveries.sparkSession, folder)
-    uri = to_uri(deliveries.sparkSession, folder)
+    uri = arrow_uri(deliveries.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
