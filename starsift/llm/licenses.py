@@ -6,7 +6,7 @@ bound rules out most templates for a document, and limits the passages that are
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -67,12 +67,11 @@ class TemplateIndex:
         results = []
         for first, stop in pairwise(words.offsets):
             places = known[np.searchsorted(known, first) : np.searchsorted(known, stop - 1)]
-            passages = [
-                passage
-                for template in self._candidates(bigrams[places])
-                for passage in self._passages(template, places.tolist(), bigrams[places].tolist())
-            ]
-            results.append([notice(passage) for passage in sorted(_without_overlaps(passages))])
+            hits, passages = list(zip(places.tolist(), bigrams[places].tolist(), strict=True)), []
+            for template in self._candidates(bigrams[places]):
+                passages += _without_overlaps(self._passages(template, hits), lambda passage: passage.dice)
+            winners = _without_overlaps(passages, lambda passage: passage.shared * passage.dice)
+            results.append([notice(passage) for passage in sorted(winners)])
         return results
 
     def _candidates(self, bigrams: np.ndarray) -> list[int]:
@@ -85,11 +84,11 @@ class TemplateIndex:
         shared = np.bincount(self.holders[entries], common, len(self.sizes))
         return np.flatnonzero((shared > 0) & (shared * (200 - self.percent) >= self.sizes * self.percent)).tolist()
 
-    def _passages(self, template: int, places: list[int], bigrams: list[int]) -> Iterator[Passage]:
+    def _passages(self, template: int, known: list[tuple[int, int]]) -> Iterator[Passage]:
         """From each place where a run of the template's bigrams begins, the closest passage if it is close."""
         bag, size = self.bags[template], int(self.sizes[template])
         longest = size * (200 - self.percent) // self.percent
-        hits = [(place, bigram) for place, bigram in zip(places, bigrams, strict=True) if bigram in bag]
+        hits = [(place, bigram) for place, bigram in known if bigram in bag]
         for number, (first, _) in enumerate(hits):
             if number and hits[number - 1][0] == first - 1:
                 continue
@@ -105,9 +104,9 @@ class TemplateIndex:
                 yield best
 
 
-def _without_overlaps(passages: list[Passage]) -> Iterator[Passage]:
+def _without_overlaps(passages: Iterable[Passage], merit: Callable[[Passage], float]) -> Iterator[Passage]:
     taken = set()
-    for passage in sorted(passages, key=lambda p: (-p.shared * p.dice, p.template, p.first)):
+    for passage in sorted(passages, key=lambda passage: (-merit(passage), passage.template, passage.first)):
         places = range(passage.first, passage.last + 1)
         if taken.isdisjoint(places):
             taken.update(places)
@@ -120,8 +119,8 @@ def scan_licenses(
     """``doc_id, notices`` of every row, without a shuffle; a null or empty text has an empty list.
 
     A notice may stand anywhere and span lines; case, punctuation and comment marks do not matter. It
-    is a ``start, end, license, dice``, in code points and in the order of the text. Where passages
-    overlap, the one with the most shared bigrams times coefficient wins, ties to the earlier template.
+    is a ``start, end, license, dice``, in code points and in the order of the text. Where matches
+    overlap, the template with the most shared bigrams times coefficient wins, ties to the earlier one.
 
     Args:
         templates: ``license, text`` pairs, by default :func:`common_templates`. One of under two words
