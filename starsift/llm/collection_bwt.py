@@ -51,7 +51,9 @@ class Collection:
         is_extended = np.zeros(self.size, bool)
         is_extended[rows] = True
         ranks = np.flatnonzero(is_extended.take(by_symbol))
-        self.rows[strings[np.argsort(symbols * np.int64(self.size) + rows)]] = self.count + ranks
+        extended_to = np.empty(self.size, np.int32)
+        extended_to[by_symbol[ranks]] = self.count + ranks
+        self.rows[strings] = extended_to[rows]
 
         self.size += len(strings)
         grown, is_old = np.full(self.size, NONE, CELL), np.ones(self.size, bool)
