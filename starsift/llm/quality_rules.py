@@ -166,7 +166,8 @@ def fit_likelihood_ratio(
 
     model = LikelihoodRatio(tuple(weights))
     if threshold is None:
-        threshold = _cheapest_threshold(_judged(labelled.where(~in_target), model, "trusted"), loss_cost)
+        held_out = labelled.where(F.isnotnull("trusted") & ~in_target)
+        threshold = _cheapest_threshold(_judged(held_out, model, "trusted"), loss_cost)
     return replace(model, threshold=threshold)
 
 
