@@ -117,8 +117,9 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = 500, generated:
     """Labelled ``value, is_random`` samples for a corpus that comes without any.
 
     Real keys should not be kept as training data, and need not be: they are uniform draws from a few
-    alphabets. The ordinary samples are the words of up to ``max_documents`` documents, and compounds
-    of common code words in the usual spellings. Keys and compounds each number ``generated``.
+    alphabets. The ordinary samples are the words of up to ``max_documents`` documents, compounds of
+    common code words in the usual spellings, and placeholders such as ``xxxx``. The keys number
+    ``generated``, and so do the compounds and placeholders together.
     """
 
     def pick(options: list[Column]) -> Column:
@@ -142,7 +143,9 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = 500, generated:
         "replace(initcap(name), ' ')",
         "left(name, 1) || substr(replace(initcap(name), ' '), 2)",
         "replace(initcap(name), ' ') || id % 100",
+        "replace(initcap(name), ' ', id % 65)",
         "replace(name, ' ', '_') || '_' || id % 2100",
+        "repeat(substr(alphabet, id % length(alphabet) + 1, 1), 16)",
         "concat_ws('/', id % 2100, id % 13, replace(name, ' ', '-'))",
     ]
     texts = bounded_sample(documents.select(whole_text().alias("text")), max_documents)
