@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
+    "BOOLEAN": pa.bool_(),
     "BINARY": pa.binary(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "ARRAY<STRING>": pa.list_(pa.string()),
