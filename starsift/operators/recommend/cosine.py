@@ -14,12 +14,12 @@ LIST_LENGTH = 20
 CELL = ["n", "total", "squares"]
 OWN_CELL = [f"own_{name}" for name in CELL]
 
-# What a product that both users rated adds to each sum.
+# A product that both users rated adds an own figure times one of the other user to each of these sums.
 PAIR_TERMS = {
-    "common_reviews": "n",
-    "dot": "own_total * total",
-    "own_norm": "own_squares * n",
-    "norm": "squares * own_n",
+    "pairs": ("own_n", "n"),
+    "dot": ("own_total", "total"),
+    "own_norm": ("own_squares", "n"),
+    "norm": ("own_n", "squares"),
 }
 
 
@@ -44,17 +44,20 @@ def as_requester(cells: DataFrame) -> DataFrame:
 
 def pair_sums(co_ratings: DataFrame) -> DataFrame:
     """Sum rows that hold a requester's cell and another user's cell for one product, per pair."""
-    sums = [F.expr(f"sum({term}) AS {name}") for name, term in PAIR_TERMS.items()]
-    return co_ratings.where("user_id != requester_id").groupBy("requester_id", "user_id").agg(*sums)
+    sums = [F.expr(f"sum({own} * {other}) AS {name}") for name, (own, other) in PAIR_TERMS.items()]
+    pairs = co_ratings.where("user_id != requester_id").groupBy("requester_id", "user_id")
+    return pairs.agg(F.expr("sum(n) AS common_reviews"), *sums)
 
 
 def user_similarity(sums: DataFrame, min_common: int = 1) -> DataFrame:
     """Turn pair sums into a ``similarity``; drop pairs with too little overlap or only zeros.
 
-    A single square root keeps proportional scores at exactly 1, so that they tie.
+    A single square root keeps proportional scores at exactly 1, so that they tie. Scores such as 4.6
+    are not exact in binary, so a single pair is given its 1 or -1 outright, and no similarity goes beyond.
     """
     defined = sums.where(f"common_reviews >= {min_common:d} AND own_norm * norm > 0")
-    return defined.selectExpr("* EXCEPT (dot, own_norm, norm)", "dot / sqrt(own_norm * norm) AS similarity")
+    cosine = "if(pairs = 1, signum(dot), greatest(least(dot / sqrt(own_norm * norm), 1), -1))"
+    return defined.selectExpr(f"* EXCEPT ({', '.join(PAIR_TERMS)})", f"{cosine} AS similarity")
 
 
 def closest_first() -> list[Column]:

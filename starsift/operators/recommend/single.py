@@ -1,4 +1,4 @@
-"""Recommendations for one user: a few scans of the reviews, with no index to build first."""
+"""Recommendations for one user or a few: some scans of the reviews, with no index to build first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,34 +14,33 @@ from starsift.operators.recommend.cosine import (
     user_mean_scores,
     user_similarity,
 )
-from starsift.plans.ordering import top_n
+from starsift.plans.ordering import top_n, top_per_group
 from starsift.plans.scratch import SizedTable, materialize_sized
 from starsift.plans.skew import lookup_join
 
 
-def user_history(reviews: DataFrame, user: str) -> SizedTable:
-    """The requester's cells, one per product that they reviewed."""
-    return materialize_sized(as_requester(rating_cells(reviews.where(F.col("user_id") == user))))
+def user_history(reviews: DataFrame, *users: str) -> SizedTable:
+    """The requesters' cells, one per product that each of them reviewed."""
+    return materialize_sized(as_requester(rating_cells(reviews.where(F.col("user_id").isin(list(users))))))
 
 
 def co_reviews(reviews: DataFrame, history: SizedTable) -> DataFrame:
-    """Other users' reviews of the requester's products, each next to the requester's cell."""
+    """Other users' reviews of a requester's products, each next to the requester's cell."""
     ratings = reviews.select("user_id", "product_id", "score")
     return lookup_join(ratings, history, "product_id").where("user_id != requester_id")
 
 
 def similar_users(reviews: DataFrame, history: SizedTable, min_common: int = 1) -> DataFrame:
-    """``common_reviews`` and ``similarity`` of everybody who overlaps with the requester."""
+    """``common_reviews`` and ``similarity`` of everybody who overlaps with a requester."""
     as_cell = ["1 AS n", "score AS total", "score * score AS squares"]
     return user_similarity(pair_sums(co_reviews(reviews, history).selectExpr("*", *as_cell)), min_common)
 
 
-def neighbors_of(
-    reviews: DataFrame, history: SizedTable, k: int = NEIGHBORS, min_common: int = 1
-) -> SizedTable:
-    """``user_id`` and ``similarity`` of the requester's ``k`` neighbours."""
-    ranked = similar_users(reviews, history, min_common).orderBy(*closest_first())
-    return materialize_sized(ranked.limit(k).select("user_id", "similarity"))
+def neighbors_of(reviews: DataFrame, history: SizedTable, k: int = NEIGHBORS, min_common: int = 1) -> SizedTable:
+    """``requester_id, user_id, similarity`` of each requester's ``k`` neighbours, and their ``total_similarity``."""
+    nearest = top_per_group(similar_users(reviews, history, min_common), "requester_id", closest_first(), k)
+    total = "sum(similarity) OVER (PARTITION BY requester_id) AS total_similarity"
+    return materialize_sized(nearest.selectExpr("requester_id", "user_id", "similarity", total))
 
 
 def neighbor_reviews(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
@@ -53,30 +52,38 @@ def weighted_deviations(reviews: DataFrame, neighbors: SizedTable) -> DataFrame:
     """Per neighbour and product, the ``contribution``: similarity times distance from their mean."""
     cells = rating_cells(neighbor_reviews(reviews, neighbors))
     with_means = neighbors.view(neighbors.rows.join(user_mean_scores(cells), "user_id"))
+    contribution = "similarity * (total - n * mean_score) AS contribution"
     return lookup_join(cells, with_means, "user_id").selectExpr(
-        "user_id", "product_id", "similarity * (total - n * mean_score) AS contribution"
+        "requester_id", "total_similarity", "user_id", "product_id", contribution
     )
 
 
 def unseen_candidates(candidates: DataFrame, history: SizedTable) -> DataFrame:
-    """The rows whose product the requester has not reviewed."""
-    return lookup_join(candidates, history, "product_id", "anti")
+    """The rows whose product their requester has not reviewed."""
+    return lookup_join(candidates, history, ["requester_id", "product_id"], "anti")
 
 
 def predict_ratings(
     reviews: DataFrame, history: SizedTable, neighbors: int = NEIGHBORS, min_common: int = 1
 ) -> DataFrame:
-    """A ``prediction`` for every product that a neighbour reviewed and the requester did not."""
+    """``requester_id, product_id, prediction`` for all that a neighbour reviewed and the requester did not."""
     nearest = neighbors_of(reviews, history, neighbors, min_common)
-    own_mean = history.rows.selectExpr("sum(own_total) / sum(own_n)").scalar()
-    total_similarity = nearest.rows.selectExpr("sum(similarity)").scalar()
-    return (
+    own_means = history.rows.groupBy("requester_id").agg(F.expr("sum(own_total) / sum(own_n) AS own_mean"))
+    pulls = (
         unseen_candidates(weighted_deviations(reviews, nearest), history)
-        .groupBy("product_id")
-        .agg(F.expr("sum(contribution) AS pull"))
-        .select("product_id", (own_mean + F.try_divide("pull", total_similarity)).alias("prediction"))
-        .where("prediction IS NOT NULL")
+        .groupBy("requester_id", "product_id")
+        .agg(F.expr("try_divide(sum(contribution), max(total_similarity)) AS pull"))
+        .where("pull IS NOT NULL")
     )
+    return lookup_join(pulls, history.view(own_means), "requester_id").selectExpr(
+        "requester_id", "product_id", "own_mean + pull AS prediction"
+    )
+
+
+def best_predicted(predictions: DataFrame, user: str, limit: int = LIST_LENGTH) -> DataFrame:
+    """``product_id, prediction`` of one requester's highest predictions, best first."""
+    own = predictions.where(F.col("requester_id") == user).drop("requester_id")
+    return top_n(own, "prediction", "product_id", limit)
 
 
 def recommend_products(
@@ -94,4 +101,4 @@ def recommend_products(
     history = user_history(reviews, user)
     if not history.size:
         raise UnknownId("user_id", [user])
-    return top_n(predict_ratings(reviews, history, neighbors, min_common), "prediction", "product_id", limit)
+    return best_predicted(predict_ratings(reviews, history, neighbors, min_common), user, limit)

@@ -1,7 +1,8 @@
 -- Top lists from the dump, for its busiest user and for the users that scripts name.
 WITH neighbors AS (
     SELECT a.user_id AS requester_id, b.user_id,
-           sum(a.score * b.score) / sqrt(sum(a.score * a.score) * sum(b.score * b.score)) AS similarity
+           if(count(*) = 1, sign(sum(a.score * b.score)), greatest(-1, least(1,
+              sum(a.score * b.score) / sqrt(sum(a.score * a.score) * sum(b.score * b.score))))) AS similarity
     FROM load_review_dump a
     JOIN load_review_dump b ON a.product_id = b.product_id AND a.user_id <> b.user_id
     WHERE a.user_id IN (SELECT user_id FROM busiest_dump_user UNION SELECT words[2] FROM script_words)

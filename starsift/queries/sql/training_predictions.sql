@@ -2,7 +2,8 @@
 WITH similarities AS (
     SELECT a.user_id AS requester_id, b.user_id, any_value(a.mean_score) AS own_mean,
            count(*) FILTER (a.copy_no = 1) AS common_reviews,
-           sum(a.score * b.score) / sqrt(sum(a.score * a.score) * sum(b.score * b.score)) AS similarity
+           if(count(*) = 1, sign(sum(a.score * b.score)), greatest(-1, least(1,
+              sum(a.score * b.score) / sqrt(sum(a.score * a.score) * sum(b.score * b.score))))) AS similarity
     FROM training_reviews a
     JOIN training_reviews b ON a.product_id = b.product_id AND a.user_id <> b.user_id
     WHERE a.user_id IN (SELECT user_id FROM testable_reviews)

@@ -69,7 +69,9 @@ def neighbors(reviews: Sequence[Review], k: int, min_common: int = 1) -> list[tu
             pairs = [(a.score, b.score) for b in common for a in own if a.product == b.product]
             norms = sum(a * a for a, _ in pairs) * sum(b * b for _, b in pairs)
             if user != requester and norms and len(common) >= min_common:
-                found.append((sum(a * b for a, b in pairs) / math.sqrt(norms), user, len(common)))
+                cosine = sum(a * b for a, b in pairs) / math.sqrt(norms)
+                is_exact = len(pairs) == 1 or abs(cosine) > 1
+                found.append((math.copysign(1, cosine) if is_exact else cosine, user, len(common)))
         for place, (similarity, user, common) in enumerate(sorted(found, reverse=True)[:k], 1):
             rows.append((requester, user, common, similarity, place))
     return rows

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from starsift.jobs.requests import serve_recommend_requests
@@ -6,7 +8,7 @@ from starsift.operators.recommend import single
 from starsift.operators.recommend.lists import recommend_with_fallback
 from starsift.operators.recommend.matrix import RatingMatrix
 from starsift.operators.recommend.neighbors import nearest_neighbors
-from starsift.operators.recommend.predictions import top_predictions
+from starsift.operators.recommend.predictions import shipped_histories, top_predictions
 from starsift.plans.scratch import scratch_scope
 from starsift.sources.reports import read_report
 from tests import naive
@@ -90,3 +92,58 @@ def test_unknown_requesters_are_listed_and_do_not_stop_the_rest(spark, tmp_path)
     assert_same_rows(answers, [("ann", "P3", 4.910937, 1), ("ann", "P4", 3.493124, 2)], 1e-6)
     unknown = read_report(spark, f"{tmp_path}/unknown_users.csv", f"{schema}, reason STRING")
     assert_same_rows(unknown, [(1, None, "null_user"), (2, "Ann", "unknown_user")])
+
+
+def test_a_single_pair_of_decimal_scores_is_exactly_alike(spark):
+    reviews = frame(spark, [Review("me", "p", 5.0), Review("a", "p", 4.6), Review("z", "p", 5.0)])
+    similar = single.similar_users(reviews, single.user_history(reviews, "me"))
+    assert_same_rows(similar, [("me", "a", 1, 1.0), ("me", "z", 1, 1.0)], tolerance=0)
+
+
+def decimal_reviews():
+    rng = random.Random(0)
+    reviews = [Review(f"u{user}", "p", rng.randint(10, 50) / 10) for user in range(600)]
+    return reviews + [Review(f"u{user}", f"q{user % 40}", rng.randint(10, 50) / 10) for user in range(0, 600, 2)]
+
+
+def two_bestsellers():
+    rng = random.Random(0)
+    torn = [Review(f"u{user}", product, score) for user in range(150) for product in "xy" for score in (1.0, 4.0)]
+    others = [Review(f"v{user}", product, rng.choice([2.0, 5.0])) for user in range(400) for product in "xy"]
+    return torn + rng.sample(others, 600) + random_reviews(1, 200, 150, 90)
+
+
+@pytest.mark.parametrize(
+    ("sample", "cells_per_task"), [(decimal_reviews, 2000), (decimal_reviews, 10**6), (two_bestsellers, 500)]
+)
+def test_every_path_finds_the_same_neighbours(sample, cells_per_task, request, side_by_side, spark):
+    def check(sample, cells_per_task):
+        matrix = RatingMatrix(frame(spark, sample()), cells_per_task)
+        assert_same_rows(nearest_neighbors(matrix, matrix.users, 5).flat(), naive.neighbors(sample(), 5), tolerance=0)
+
+    side_by_side(request, check)
+
+
+def test_overlapping_long_histories_change_nothing(spark):
+    reviews = random_reviews(6, 300, 150, 120)
+    for user, first in [("z", 0), ("y", 300), ("x", 420)]:
+        reviews += [Review(user, f"p{(first + n) % 700}", 1.0 + n * n % 5) for n in range(450)]
+    matrix = RatingMatrix(frame(spark, reviews), cells_per_task=50_000)
+    lists = top_predictions(matrix, nearest_neighbors(matrix, matrix.users, 4), 5)
+    assert matrix.has_long_histories
+    assert_same_rows(lists, naive.recommendations(reviews, 4, limit=5))
+
+
+def test_what_is_shipped_of_a_prolific_neighbour_follows_the_requesters_and_not_the_history(spark):
+    reviews = spark.range(200_400).selectExpr(
+        "if(id < 200000, 'prolific', string(id - 200000)) AS user_id",
+        "string(id * 7 % 200000) AS product_id",
+        "double(1 + id % 5) AS score",
+    )
+    matrix = RatingMatrix(reviews)
+    for requesters in (100, 400):
+        members = spark.range(requesters).selectExpr(
+            "int(id div 10) AS block", "explode(array(string(id), 'prolific')) AS user_id"
+        )
+        cells, loads = shipped_histories(matrix, members, requesters // 10, limit=20)
+        assert 10 * requesters < cells.count() == loads.groupBy().sum("load").first()[0] < 18 * requesters
