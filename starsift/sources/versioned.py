@@ -1,8 +1,10 @@
 """Parquet tables that can be changed safely by a job that may stop at any moment."""
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +16,41 @@ from starsift.sources.filesystem import is_finished, list_names
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
-_FOLDER_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{APPEND}|{UPSERT})-\w+")
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{APPEND}|{UPSERT})-(?:(\d+)-since-(\d+)-)?\w+")
 
 # Writer options under which a folder gets its completion marker, whatever the cluster's default.
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The rows of a clustered table are stored in groups of this many, each of which a reader can skip.
+_CLUSTERED = {"parquet.block.row.count.limit": "16384"}
+
 
 class _Commit(NamedTuple):
+    """A folder that stands for so many ``writes``, with the versions from ``since`` to ``version``."""
+
     version: int
     kind: str
+    writes: int
+    since: int
     folder: str
 
 
 def _all_commits(spark: SparkSession, path: str) -> list[_Commit]:
     names = map(_FOLDER_NAME.fullmatch, list_names(spark, path))
-    return [_Commit(int(name[1]), name[2], f"{path}/{name[0]}") for name in names if name]
+    return [
+        _Commit(int(name[1]), name[2], int(name[3] or 1), int(name[4] or name[1]), f"{path}/{name[0]}")
+        for name in names
+        if name
+    ]
 
 
 def _live_commits(spark: SparkSession, path: str) -> Iterator[_Commit]:
-    """The finished writes, from the newest back to the newest snapshot."""
+    """The finished writes, from the newest back to the newest snapshot, without those merged since."""
+    covered_from = math.inf
     for commit in reversed(_all_commits(spark, path)):
-        if is_finished(spark, commit.folder):
+        if commit.version < covered_from and is_finished(spark, commit.folder):
             yield commit
+            covered_from = commit.since
             if commit.kind == SNAPSHOT:
                 return
 
@@ -45,8 +60,13 @@ class VersionedTable:
 
     Readers ignore folders without a completion marker, so a stopped write leaves the earlier table
     readable. A write to a ``version`` that already exists is skipped, so a stream may replay its
-    last batch. Appends and upserts store only what they change; after ``compact_after`` of a kind the
-    next one stores a fresh snapshot. Nothing is ever deleted. There must be one writer at a time.
+    last batch. Appends and upserts store only what they change. Nothing is ever deleted. There must be
+    one writer at a time.
+
+    A change that follows ``compact_after`` others is stored merged with them, and such merges are merged
+    in turn, like the digits of a counter. The folders to read and the times that a row is rewritten thus
+    grow with the logarithm of the writes. Rows are stored in the order of ``cluster_by``, so that a
+    filter on that column reads little else.
     """
 
     def __init__(
@@ -56,12 +76,14 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         compact_after: int | None = 16,
+        cluster_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.compact_after = compact_after
+        self.cluster_by = cluster_by
         self.columns = StructType.fromDDL(schema).names
 
     @classmethod
@@ -71,7 +93,7 @@ class VersionedTable:
         if newest is None:
             raise FileNotFoundError(f"there is no finished table at {path}")
         stored = spark.read.parquet(newest.folder)
-        schema = stored.drop("_removed", "_version").schema.toDDL()
+        schema = stored.drop("_removed", "_replaces", "_version").schema.toDDL()
         return cls(spark, path, schema, stored.schema["_version"].metadata["key"])
 
     @property
@@ -81,14 +103,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        commits = list(_live_commits(self.spark, self.path))
-        rows = self._scan(commits)
-        upserts = [commit for commit in commits if commit.kind == UPSERT]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self.key, "left")
-            rows = rows.where("NOT _removed AND _version >= coalesce(_newest, 0)")
-        return rows.select(*self.columns)
+        return self._current(list(_live_commits(self.spark, self.path))).where("NOT _removed").select(*self.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -96,10 +111,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        if self._snapshot_is_due(APPEND):
-            self.replace(self.read().unionByName(rows.select(*self.columns)), version)
-        else:
-            self._write(APPEND, self._kept(rows), version)
+        self._write(APPEND, self._kept(rows), version)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None) -> None:
         """Drop all stored rows of the keys in ``rows`` or ``cleared``, and add ``rows``."""
@@ -109,11 +121,7 @@ class VersionedTable:
         if cleared is not None:
             tombstones = cleared.selectExpr(*self.key, "true AS _removed")
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        if self._snapshot_is_due(UPSERT):
-            untouched = skew_join(self.read(), change.select(*self.key).distinct(), self.key, "anti")
-            self.replace(untouched.unionByName(rows.select(*self.columns)), version)
-        else:
-            self._write(UPSERT, change, version)
+        self._write(UPSERT, change, version)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once nobody reads them."""
@@ -121,9 +129,24 @@ class VersionedTable:
         commits = _all_commits(self.spark, self.path)
         return [commit.folder for commit in commits if commit not in live and commit.version <= newest]
 
-    def _snapshot_is_due(self, kind: str) -> bool:
-        changes = (commit.kind == kind for commit in _live_commits(self.spark, self.path))
-        return self.compact_after is not None and sum(changes) >= self.compact_after
+    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
+        upserts = [commit for commit in commits if commit.kind == UPSERT]
+        return self._without_replaced(self._scan(commits), self._scan(upserts)) if upserts else self._scan(commits)
+
+    def _without_replaced(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
+        newest = upserts.where("_replaces").groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        return skew_join(rows, newest, self.key, "left").where("_version >= coalesce(_newest, 0)").drop("_newest")
+
+    def _due_for_merging(self) -> list[_Commit]:
+        """The newest changes, for as long as each ``compact_after`` of them are as large as all newer ones."""
+        changes = (commit for commit in _live_commits(self.spark, self.path) if commit.kind != SNAPSHOT)
+        due, writes = [], 1
+        while self.compact_after:
+            tier = list(islice(changes, self.compact_after))
+            if [commit.writes for commit in tier] != [writes] * self.compact_after:
+                break
+            due, writes = due + tier, writes * (self.compact_after + 1)
+        return due
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns, "false AS _removed")
@@ -131,13 +154,22 @@ class VersionedTable:
     def _write(self, kind: str, rows: DataFrame, version: int | None) -> None:
         newest = self.version
         version = newest + 1 if version is None else version
-        if version > newest:
-            folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-            stamp = F.expr(f"{version}L").alias("_version", metadata={"key": self.key})
-            rows.select("*", stamp).write.options(**_MARK_WHEN_FINISHED).parquet(folder)
+        if version <= newest:
+            return
+        rows, name = rows.selectExpr("*", f"{kind == UPSERT} AS _replaces", f"{version}L AS _version"), kind
+        if kind != SNAPSHOT and (merged := self._due_for_merging()):
+            rows = rows.unionByName(self._scan(merged))
+            if UPSERT in (kind, *(commit.kind for commit in merged)):
+                rows, kind = self._without_replaced(rows, rows).select(*rows.columns), UPSERT
+            name = f"{kind}-{1 + sum(commit.writes for commit in merged)}-since-{merged[-1].since}"
+        options = _MARK_WHEN_FINISHED
+        if self.cluster_by:
+            rows, options = rows.sortWithinPartitions(self.cluster_by), options | _CLUSTERED
+        writer = rows.withMetadata("_version", {"key": self.key}).write.options(**options)
+        writer.parquet(f"{self.path}/{version:010d}-{name}-{uuid.uuid4().hex}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
+        reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _replaces BOOLEAN, _version BIGINT")
         return reader.parquet(*(commit.folder for commit in commits))
 
 

@@ -1,5 +1,7 @@
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -38,11 +40,11 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table):
     kept = [("a", 5), ("a", 6), ("b", 7), ("d", 4), ("d", 4)]
     assert_same_rows(table.read(), [*kept, ("c", 3)])
     assert_same_rows(VersionedTable.open(table.spark, table.path).read(), table.read())
-    assert table.obsolete_folders() == []
+    assert len(table.obsolete_folders()) == 2
 
     table.upsert(pairs(table, ("e", 8)), cleared=pairs(table, ("c", 0)))
     assert_same_rows(table.read(), [*kept, ("e", 8)])
-    assert len(table.obsolete_folders()) == 4
+    assert not any("snapshot" in folder for folder in table.obsolete_folders())
     assert first_read.count() == 6
 
 
@@ -53,6 +55,31 @@ def test_many_appends_are_compacted(table):
     assert len(table.obsolete_folders()) == 2
 
 
+def test_merges_keep_up_with_mixed_changes_and_rewrite_each_row_rarely(table):
+    rng, expected = random.Random(0), [("a", -1), ("b", -1), ("c", -1)]
+    table.replace(pairs(table, *expected))
+    for value in range(11):
+        key, cleared = rng.choice("abcd"), rng.choice("abcde")
+        if value % 3 == 1:
+            table.upsert(pairs(table, (key, value)), cleared=pairs(table, (cleared, 0)))
+            expected = [row for row in expected if row[0] not in (key, cleared)]
+        else:
+            table.append(pairs(table, (key, value)))
+        expected.append((key, value))
+    assert_same_rows(table.read(), expected)
+    assert len(list(Path(table.path).iterdir())) - len(table.obsolete_folders()) == 4
+
+
+def test_storage_grows_in_step_with_the_appends(spark, tmp_path):
+    table, stored = VersionedTable(spark, f"{tmp_path}/table", "id BIGINT"), []
+    for _ in range(2):
+        for _ in range(20):
+            table.append(spark.range(10, numPartitions=1))
+        stored.append(sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")))
+    assert stored == [360, 720]
+    assert table.read().count() == 400
+
+
 def test_a_version_is_written_once(table):
     table.append(pairs(table, ("a", 1)), version=3)
     table.append(pairs(table, ("a", 2)), version=3)
