@@ -5,12 +5,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from starsift.jobs.ingest import ingest_compressed_dumps, load_dump
+from starsift.jobs.ingest import load_dump
 from starsift.jobs.scripts import run_scripts
 from starsift.queries import catalogue
+from starsift.queries.inputs import OUTPUT_SETTING
 from starsift.session import build_session
+from starsift.sources.dumps import DumpFormat
 
 SHOWN_ROWS = 20
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -31,30 +34,42 @@ def _parser() -> argparse.ArgumentParser:
     script.add_argument("reports", help="the folder for the CSV reports")
     script.add_argument("--size", type=float, default=1.0, help="below 1 samples, above 1 replicates")
     script.add_argument("--seed", type=int, default=0, help="for the sample and the random user")
+    script.add_argument("--table", help="a review table to use; it is loaded from the dump if it is missing")
+    _add_format_options(script)
     script.set_defaults(run=_run_scripts)
 
     load = subcommands.add_parser("load", help="parse dumps into a Parquet review table")
     load.add_argument("dump", help="a text or .gz dump, or a folder of them")
     load.add_argument("table", help="the folder for the table")
-    kind = load.add_mutually_exclusive_group()
-    kind.add_argument("--strict", action="store_true", help="fail on an unreadable score or time")
-    kind.add_argument("--once", action="store_true", help="load the .gz dumps only if there is no table yet")
-    load.add_argument("--crlf", action="store_true", help="the lines of text dumps end in CRLF")
+    load.add_argument("--strict", action="store_true", help="fail on an unreadable score or time")
+    load.add_argument("--once", action="store_true", help="load the dumps only if there is no table yet")
+    _add_format_options(load)
     load.set_defaults(run=_load)
 
     query = subcommands.add_parser("query", help="run a ready-made job over a folder of tables")
     query.add_argument("name", choices=catalogue(), metavar="name", help="see the list subcommand")
     query.add_argument("data", help="the folder of input tables")
     query.add_argument("--output", help="a new folder to store the result in, instead of showing it")
+    query.add_argument("--keep", help="a folder in which the job's reports and tables outlast the run")
     query.set_defaults(run=_run_query)
 
     subcommands.add_parser("list", help="describe the ready-made jobs").set_defaults(run=_list_queries)
     return parser
 
 
+def _add_format_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--line-end", choices=LINE_ENDS, help="what alone ends a line of a text dump (default: any)")
+    parser.add_argument("--encoding", help="of all dumps (default: UTF-8 where valid, else and in .gz ISO-8859-1)")
+
+
+def _dump_format(arguments: argparse.Namespace) -> DumpFormat:
+    return DumpFormat(LINE_ENDS.get(arguments.line_end), arguments.encoding)
+
+
 def _run_scripts(arguments: argparse.Namespace) -> int:
     paths = arguments.dump, arguments.script, arguments.reports
-    outcomes = run_scripts(build_session(), *paths, arguments.size, arguments.seed)
+    options = arguments.size, arguments.seed, arguments.table, _dump_format(arguments)
+    outcomes = run_scripts(build_session(), *paths, *options)
     for outcome in outcomes:
         if outcome.report:
             print(outcome.report.path)
@@ -63,17 +78,17 @@ def _run_scripts(arguments: argparse.Namespace) -> int:
 
 
 def _load(arguments: argparse.Namespace) -> int:
-    if arguments.once:
-        table = ingest_compressed_dumps(build_session(), arguments.dump, arguments.table)
-    else:
-        line_end = "\r\n" if arguments.crlf else "\n"
-        table = load_dump(build_session(), arguments.dump, arguments.table, arguments.strict, line_end)
+    options = arguments.strict, _dump_format(arguments), arguments.once
+    table = load_dump(build_session(), arguments.dump, arguments.table, *options)
     print(f"{arguments.table} holds {table.count()} reviews")
     return 0
 
 
 def _run_query(arguments: argparse.Namespace) -> int:
-    result = catalogue()[arguments.name](build_session(), arguments.data)
+    spark = build_session().newSession()
+    if arguments.keep:
+        spark.conf.set(OUTPUT_SETTING, arguments.keep)
+    result = catalogue()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

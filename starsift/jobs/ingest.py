@@ -10,40 +10,51 @@ from starsift.operators.parsing import check_records, parse_reviews, rejected_re
 from starsift.plans.scratch import materialize_sized
 from starsift.plans.skew import lookup_join
 from starsift.schemas import REVIEW, REVIEW_IDENTITY
-from starsift.sources.dumps import read_compressed_records, read_records
+from starsift.sources.dumps import DumpFormat, read_compressed_records, read_records
 from starsift.sources.staging import delivery_path
 from starsift.sources.versioned import VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
+# How many deliveries one write unpacks at most, since their paths are listed in the application.
+DELIVERIES_PER_WRITE = 10_000
+
 
 def review_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored review table at ``path``. Reviews can be replaced and removed by their identity."""
     return VersionedTable(spark, path, REVIEW, REVIEW_IDENTITY)
 
 
-def read_dump(spark: SparkSession, path: str, strict: bool = False, line_end: str = "\n") -> DataFrame:
+def read_dump(
+    spark: SparkSession, path: str, strict: bool = False, dump_format: DumpFormat = DumpFormat()
+) -> DataFrame:
     """The reviews in the dump at ``path``, or in all dumps under it."""
-    return parse_reviews(read_records(spark, path, line_end), strict=strict)
+    return parse_reviews(read_records(spark, path, dump_format), strict=strict)
 
 
 def load_dump(
-    spark: SparkSession, dump_path: str, table_path: str, strict: bool = False, line_end: str = "\n"
+    spark: SparkSession,
+    dump_path: str,
+    table_path: str,
+    strict: bool = False,
+    dump_format: DumpFormat = DumpFormat(),
+    once: bool = False,
 ) -> DataFrame:
-    """Replace the review table by the reviews in a dump, and return it."""
+    """Replace the review table by the reviews in a dump, and return it.
+
+    With ``once``, a finished table is returned as it is and the dump is not opened.
+    """
     table = review_table(spark, table_path)
-    table.replace(read_dump(spark, dump_path, strict, line_end))
+    if once and table.version >= 0:
+        log.info("Reusing the review table at %s", table_path)
+    else:
+        table.replace(read_dump(spark, dump_path, strict, dump_format))
     return table.read()
 
 
 def ingest_compressed_dumps(spark: SparkSession, dump_folder: str, table_path: str) -> DataFrame:
     """Load a folder of ``.gz`` dumps unless a finished table is there already; return the table."""
-    table = review_table(spark, table_path)
-    if table.version >= 0:
-        log.info("Reusing the review table at %s", table_path)
-    else:
-        table.replace(parse_reviews(read_compressed_records(spark, [dump_folder])))
-    return table.read()
+    return load_dump(spark, dump_folder, table_path, once=True)
 
 
 def quarantine_records(blocks: DataFrame, path: str) -> DataFrame:
@@ -57,9 +68,11 @@ def growing_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{REVIEW}, origin STRING")
 
 
-def append_dump(table: VersionedTable, dump_path: str, origin: str = "dump") -> None:
+def append_dump(
+    table: VersionedTable, dump_path: str, origin: str = "dump", dump_format: DumpFormat = DumpFormat()
+) -> None:
     """Add the reviews of a dump that the table lacks. Running it again adds nothing."""
-    additions = new_reviews(read_dump(table.spark, dump_path), table.read())
+    additions = new_reviews(read_dump(table.spark, dump_path, dump_format=dump_format), table.read())
     table.append(additions.withColumn("origin", F.lit(origin)))
 
 
@@ -91,10 +104,14 @@ class DeliveryLoader:
             return
         current = current_deliveries(known.unionByName(fresh.rows))
         due = materialize_sized(current.join(fresh.rows, "file_id", "semi"))
-        if due.size:
-            paths = [delivery_path(self.dump_folder, row.file_id) for row in due.rows.toLocalIterator()]
+        waiting = due.rows
+        for _ in range(0, due.size, DELIVERIES_PER_WRITE):
+            ids = [row.file_id for row in waiting.select("file_id").orderBy("file_id").take(DELIVERIES_PER_WRITE)]
+            paths = [delivery_path(self.dump_folder, file_id) for file_id in ids]
             reviews = parse_reviews(read_compressed_records(self.spark, paths), "source_file")
             reviews = reviews.selectExpr("*", "bigint(substring_index(source_file, '.', 1)) AS file_id")
-            self.reviews.upsert(lookup_join(reviews, due, "file_id"), cleared=due.rows)
+            loaded = waiting.where(F.col("file_id") <= ids[-1])
+            self.reviews.upsert(lookup_join(reviews, due.view(loaded), "file_id"), cleared=loaded)
+            waiting = due.rows.where(F.col("file_id") > ids[-1])
         self.ledger.append(fresh.rows)
         log.info("Loaded %d of %d new deliveries; the rest were superseded", due.size, fresh.size)

@@ -2,20 +2,22 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.errors import InvalidRequest
-from starsift.operators.helpfulness import top_helpful_users
+from starsift.functions.periods import FIRST_YEAR, LAST_YEAR
+from starsift.operators.helpfulness import best_of_users, user_helpfulness
 from starsift.operators.ranking import rank_products
-from starsift.operators.recommend.single import recommend_products
+from starsift.operators.recommend.single import best_predicted, predict_ratings, recommend_products, user_history
 from starsift.operators.sampling import pick_random_user
-from starsift.operators.trends import monthly_rating_trend, observed_year_span, yearly_rating_trend
+from starsift.operators.trends import monthly_rating_trend, monthly_totals, observed_year_span, yearly_rating_trend
 from starsift.plans.ordering import best_first
 from starsift.plans.scratch import materialize
 from starsift.sources.reports import read_report, report_path, write_report
@@ -51,7 +53,7 @@ class Reports:
     def rank(self) -> Report:
         """The 20 best products by Bayesian mean."""
         order = best_first("score", "product_id")
-        return self._save(rank_products(self.reviews), ["rank"], ["productId", "score"], order)
+        return self._save(self._ranking(), ["rank"], ["productId", "score"], order)
 
     def recommend(self, user: str | None = None, seed: int = 0) -> Report:
         """The 20 best unseen products for ``user``, by default the author of a random review."""
@@ -61,7 +63,7 @@ class Reports:
                 raise InvalidRequest("there is no review to draw a user from")
             user = drawn.user_id
             log.info("Recommending for the randomly drawn user %r", user)
-        rows = recommend_products(self.reviews, user)
+        rows = self._recommendations(user)
         header, order = ["productId", "productPrediction"], best_first("prediction", "product_id")
         return self._save(rows, ["recommend", user], header, order, user=user)
 
@@ -69,10 +71,9 @@ class Reports:
         self, products: Sequence[str], year_from: int | None = None, year_to: int | None = None
     ) -> Report:
         """Mean score per product and year. An open bound becomes the first or last year found."""
-        rows = yearly_rating_trend(self.reviews, products, year_from, year_to)
+        rows = self._yearly_means(products, year_from, year_to)
         if year_from is None or year_to is None:
-            rows = materialize(rows)
-            span = observed_year_span(rows).first()
+            span = observed_year_span(rows.coalesce(1)).first()
             year_from = span.first_year if year_from is None else year_from
             year_to = span.last_year if year_to is None else year_to
             log.info("The yearly trend runs from %s to %s", year_from, year_to)
@@ -82,16 +83,32 @@ class Reports:
 
     def monthly_trend(self, products: Sequence[str], year: int) -> Report:
         """Mean score per product and month of ``year``."""
-        rows = monthly_rating_trend(self.reviews, products, year)
+        rows = self._monthly_means(products, year)
         name = ["monthly", year, *sorted(set(products))]
         return self._save(rows, name, ["productId", "month", "avgScore"], ["review_month", "product_id"])
 
     def helpful_users(self, threshold: int = 0, limit: int = 20) -> Report:
         """The ``limit`` most helpful users above ``threshold``."""
-        rows = top_helpful_users(self.reviews, threshold, limit)
+        rows = best_of_users(self._user_helpfulness(), threshold, limit)
         header, order = ["userId", "userHelpfulness"], best_first("user_helpfulness", "user_id")
         return self._save(rows, ["helpfulness", threshold, limit], header, order)
 
+    def _ranking(self) -> DataFrame:
+        return rank_products(self.reviews)
+
+    def _recommendations(self, user: str) -> DataFrame:
+        return recommend_products(self.reviews, user)
+
+    def _yearly_means(self, products: Sequence[str], year_from: int | None, year_to: int | None) -> DataFrame:
+        rows = yearly_rating_trend(self.reviews, products, year_from, year_to)
+        return materialize(rows) if None in (year_from, year_to) else rows
+
+    def _monthly_means(self, products: Sequence[str], year: int) -> DataFrame:
+        return monthly_rating_trend(self.reviews, products, year)
+
+    def _user_helpfulness(self) -> DataFrame:
+        return user_helpfulness(self.reviews)
+
     def _save(
         self,
         rows: DataFrame,
@@ -102,6 +119,52 @@ class Reports:
     ) -> Report:
         path = report_path(self.folder, *name)
         with self._writing[path]:
-            write_report(rows, path, order=order, header=header)
+            write_report(rows.coalesce(1), path, files=None, order=order, header=header)
         log.info("Saved %s", path)
         return Report(rows.sparkSession, path, rows.schema, resolved)
+
+
+class SharedReports(Reports):
+    """Reports whose known ``users`` and ``products`` are named beforehand, so that they can share their work.
+
+    Each kind of report goes through the reviews once, when the first one is asked for. Every report
+    is then a filter on that result.
+    """
+
+    def __init__(self, reviews: DataFrame, folder: str, users: Collection[str], products: Collection[str]) -> None:
+        super().__init__(reviews, folder)
+        self._users, self._products = sorted(users), sorted(products)
+        self._results: dict[str, DataFrame] = {}
+        self._computing: dict[str, Lock] = defaultdict(Lock)
+
+    def _once(self, kind: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        with self._computing[kind]:
+            if kind not in self._results:
+                self._results[kind] = materialize(compute())
+        return self._results[kind]
+
+    def _ranking(self) -> DataFrame:
+        return self._once("ranking", super()._ranking)
+
+    def _recommendations(self, user: str) -> DataFrame:
+        def predict() -> DataFrame:
+            return predict_ratings(self.reviews, user_history(self.reviews, *self._users))
+
+        return best_predicted(self._once("predictions", predict), user)
+
+    def _yearly_means(self, products: Sequence[str], year_from: int | None, year_to: int | None) -> DataFrame:
+        first, last = FIRST_YEAR if year_from is None else year_from, LAST_YEAR if year_to is None else year_to
+        return self._period_means(products, first, last, "review_year")
+
+    def _monthly_means(self, products: Sequence[str], year: int) -> DataFrame:
+        return self._period_means(products, year, year, "review_month")
+
+    def _period_means(self, products: Sequence[str], first_year: int, last_year: int, period: str) -> DataFrame:
+        named = self.reviews.where(F.col("product_id").isin(self._products))
+        months = self._once("months", lambda: monthly_totals(named))
+        wanted = F.col("product_id").isin(list(products)) & F.col("review_year").between(first_year, last_year)
+        by_period = months.where(wanted).coalesce(1).groupBy("product_id", period)
+        return by_period.agg(F.expr("sum(score_sum) / sum(review_count) AS avg_score"))
+
+    def _user_helpfulness(self) -> DataFrame:
+        return self._once("helpfulness", super()._user_helpfulness)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InvalidRequest
-from starsift.jobs.ingest import read_dump
-from starsift.jobs.reports import Report, Reports
+from starsift.jobs.ingest import load_dump, read_dump
+from starsift.jobs.reports import Report, Reports, SharedReports
 from starsift.operators.commands import check_commands
-from starsift.operators.sampling import resize_reviews
-from starsift.plans.scratch import materialize
+from starsift.operators.sampling import pick_random_user, resize_reviews
+from starsift.plans.scratch import materialize_measured
+from starsift.sources.dumps import DumpFormat
 from starsift.sources.scripts import read_scripts
 from starsift.sources.tables import empty_table
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 CONCURRENT_COMMANDS = 8
 
+_SIZE_MESSAGE = "The table now has %d reviews"
 _RESULTS = "script_path STRING, line_no INT, subject_id STRING, period_no INT, result_value DOUBLE"
 
 
@@ -37,7 +39,7 @@ class Outcome(NamedTuple):
 
 def with_size_logged(reviews: DataFrame) -> DataFrame:
     """Log the number of reviews, as after a change of size, and return them."""
-    log.info("The table now has %d reviews", reviews.count())
+    log.info(_SIZE_MESSAGE, reviews.count())
     return reviews
 
 
@@ -48,35 +50,50 @@ def run_scripts(
     report_folder: str,
     size_factor: float = 1.0,
     seed: int = 0,
+    table_path: str | None = None,
+    dump_format: DumpFormat = DumpFormat(),
 ) -> list[Outcome]:
     """Read the dump once, and save one report for each command of the scripts at ``script_path``.
 
-    A refused command is logged and does not stop the others. Commands run side by side, because
-    each one alone leaves the cluster idle between its stages.
+    With a ``table_path`` the reviews are kept there, and the dump is not opened once that table exists.
+    A refused command is logged and does not stop the others. Commands of a kind share one pass over the
+    reviews. They run side by side, because each one alone leaves the cluster idle between its stages.
     """
-    reviews = with_size_logged(materialize(resize_reviews(read_dump(spark, dump_path), size_factor, seed)))
+    if table_path:
+        reviews = load_dump(spark, dump_path, table_path, dump_format=dump_format, once=True)
+    else:
+        reviews = read_dump(spark, dump_path, dump_format=dump_format)
+    if size_factor != 1 or not table_path:
+        reviews, measured = materialize_measured(resize_reviews(reviews, size_factor, seed), size=F.count("*"))
+        log.info(_SIZE_MESSAGE, measured["size"])
+
     commands = check_commands(reviews, read_scripts(spark, script_path)).where("status != 'blank'")
-    reports = Reports(reviews, report_folder)
+    lines = sorted(commands.collect(), key=lambda line: line.line_id)
+    sound = [line for line in lines if line.status == "ok"]
+    users = {line.user_id for line in sound if line.command == "recommend"}
+    drawn = pick_random_user(reviews, seed).first() if None in users else None
+    random_user = drawn.user_id if drawn else None
+    products = {product for line in sound for product in line.product_ids or ()}
+    reports = SharedReports(reviews, report_folder, (users | {random_user}) - {None}, products)
 
     def run(line: Row) -> Outcome:
         try:
-            return Outcome(*line.line_id, _run_command(reports, line, seed), None)
+            return Outcome(*line.line_id, _run_command(reports, line, random_user), None)
         except InvalidRequest as refusal:
             log.warning("%s:%d: refused %r: %s", *line.line_id, line.line_text, refusal)
             return Outcome(*line.line_id, None, str(refusal))
 
-    lines = sorted(commands.collect(), key=lambda line: line.line_id)
     with ThreadPoolExecutor(CONCURRENT_COMMANDS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(run), line) for line in lines]
     return [finished.result() for finished in runs]
 
 
-def _run_command(reports: Reports, line: Row, seed: int) -> Report:
+def _run_command(reports: Reports, line: Row, random_user: str | None) -> Report:
     match line.status, line.command:
         case "ok", "rank":
             return reports.rank()
         case "ok", "recommend":
-            return reports.recommend(line.user_id, seed)
+            return reports.recommend(line.user_id or random_user)
         case "ok", "evolutionY":
             return reports.yearly_trend(line.product_ids, line.year_from, line.year_to)
         case "ok", "evolutionM":

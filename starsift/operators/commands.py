@@ -73,7 +73,7 @@ def check_commands(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     )
     key = ["is_user", "id"]
     reviewed = reviews.selectExpr("stack(2, true, user_id, false, product_id) AS (is_user, id)")
-    found = reviewed.join(named, key, "semi").distinct()
+    found = reviewed.distinct().join(named, key, "semi")
     first_id = F.expr("min_by(id, position) AS unknown_id")
     unknown = named.join(found, key, "anti").groupBy("line_id").agg(first_id)
     status = F.expr("if(unknown_id IS NULL, status, 'unknown_id')")

@@ -71,10 +71,15 @@ def users_above_threshold(users: DataFrame, threshold: float = 0) -> DataFrame:
     return users.where(comparable("user_helpfulness") > threshold)
 
 
+def best_of_users(users: DataFrame, threshold: float = 0, limit: int = 20) -> DataFrame:
+    """The ``limit`` best rows of :func:`user_helpfulness` above ``threshold``, best first."""
+    above = users_above_threshold(users, threshold).select("user_id", "user_helpfulness")
+    return top_n(above, "user_helpfulness", "user_id", limit)
+
+
 def top_helpful_users(reviews: DataFrame, threshold: float = 0, limit: int = 20) -> DataFrame:
     """The ``limit`` most helpful users above ``threshold``, best first."""
-    users = users_above_threshold(user_helpfulness(reviews), threshold)
-    return top_n(users.select("user_id", "user_helpfulness"), "user_helpfulness", "user_id", limit)
+    return best_of_users(user_helpfulness(reviews), threshold, limit)
 
 
 def placed_helpful_users(reviews: DataFrame, threshold: float = 0) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made jobs: functions of ``(spark, data_dir)`` that run over a folder of input tables.
 
 Each wires operators and jobs together with standard parameters, and so doubles as an example.
-Their tables and reports go to a scratch folder that lasts as long as the application.
+Their tables and reports go to the folder in the setting ``spark.starsift.output.dir``. Without it, and for
+the replayed streams, they go to a scratch folder that lasts as long as the application.
 """
 
 import inspect

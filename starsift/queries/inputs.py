@@ -1,4 +1,4 @@
-"""The inputs of the ready-made jobs."""
+"""The inputs of the ready-made jobs, and the folders for their outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +7,23 @@ from starsift.jobs.ingest import read_dump
 from starsift.operators.cleaning import usable_reviews
 from starsift.operators.holdout import split_by_time
 from starsift.plans.scratch import scratch_folder
-from starsift.sources.staging import write_compressed_dumps, write_text_dumps
+from starsift.sources.staging import STAGED, write_compressed_dumps, write_text_dumps
 from starsift.sources.tables import read_table
 
 # Models train on the reviews before this moment and are tested on the rest.
 HOLDOUT_START = year_start(2013)
 
+# Their settings are chosen on the last year of the training reviews, which starts here.
+TUNING_START = year_start(2012)
+
+OUTPUT_SETTING = "spark.starsift.output.dir"
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job stores its reports or tables: under ``OUTPUT_SETTING``, or else in a scratch folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_folder(spark, name)
+
 
 def archived_reviews(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The usable rows of the ``reviews`` table."""
@@ -33,7 +44,7 @@ def text_dumps(spark: SparkSession, data_dir: str) -> str:
 
 def dump_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that are parsed from those text dump files."""
-    return read_dump(spark, text_dumps(spark, data_dir))
+    return read_dump(spark, text_dumps(spark, data_dir), dump_format=STAGED)
 
 
 def compressed_dumps(spark: SparkSession, data_dir: str) -> str:

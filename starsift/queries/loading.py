@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 from starsift.jobs import archive, ingest, revisions
 from starsift.jobs.scripts import with_size_logged
 from starsift.operators import lookup, quality, ranking, sampling
-from starsift.plans.scratch import scratch_folder
-from starsift.queries.inputs import archived_reviews, compressed_dumps, text_dumps
+from starsift.queries.inputs import archived_reviews, compressed_dumps, output_folder, text_dumps
+from starsift.sources.staging import STAGED
 from starsift.sources.tables import read_table
 
 
 def load_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the text dumps into a stored, typed review table."""
-    return ingest.load_dump(spark, text_dumps(spark, data_dir), scratch_folder(spark, "reviews"))
+    table = output_folder(spark, "load_review_dump")
+    return ingest.load_dump(spark, text_dumps(spark, data_dir), table, dump_format=STAGED)
 
 
 def ingest_compressed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every gzipped Latin-1 delivery into rows of a stored review table."""
     dumps = compressed_dumps(spark, data_dir)
-    return ingest.ingest_compressed_dumps(spark, dumps, scratch_folder(spark, "reviews"))
+    return ingest.ingest_compressed_dumps(spark, dumps, output_folder(spark, "ingest_compressed_dump"))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump records that a load rejects, with their reasons, for repair."""
     blocks = read_table(spark, data_dir, "review_blocks")
-    return ingest.quarantine_records(blocks, scratch_folder(spark, "quarantine"))
+    return ingest.quarantine_records(blocks, output_folder(spark, "quarantine_bad_records"))
 
 
 def dump_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,17 @@ def dump_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the archive those reviews of the text dumps that it does not have yet."""
-    table = ingest.growing_table(spark, scratch_folder(spark, "reviews"))
+    table = ingest.growing_table(spark, output_folder(spark, "append_new_reviews"))
     table.replace(archived_reviews(spark, data_dir).withColumn("origin", F.lit("stored")))
-    ingest.append_dump(table, text_dumps(spark, data_dir))
+    ingest.append_dump(table, text_dumps(spark, data_dir), dump_format=STAGED)
     return table.read()
 
 
 def reload_redelivered_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries in two runs, the earlier half and then all, keeping each name's latest."""
     deliveries = read_table(spark, data_dir, "dump_files").drop("file_bytes")
-    loader = ingest.DeliveryLoader(spark, compressed_dumps(spark, data_dir), scratch_folder(spark, "reviews"))
+    tables = output_folder(spark, "reload_redelivered_dumps")
+    loader = ingest.DeliveryLoader(spark, compressed_dumps(spark, data_dir), tables)
     halfway = deliveries.selectExpr("percentile_approx(delivered_at, 0.5)").scalar()
     loader.load(deliveries.where(F.col("delivered_at") <= halfway))
     loader.load(deliveries)
@@ -53,7 +55,7 @@ def reload_redelivered_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the revisions, new reviews and withdrawals of the change feed to the archive."""
-    folder = scratch_folder(spark, "merge")
+    folder = output_folder(spark, "merge_review_changes")
     table = ingest.review_table(spark, f"{folder}/reviews")
     table.replace(archived_reviews(spark, data_dir))
     revisions.merge_changes(table, read_table(spark, data_dir, "review_changes"), f"{folder}/quarantine")
@@ -62,7 +64,7 @@ def merge_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's score before and after the change feed, recounting changed products only."""
-    folder = scratch_folder(spark, "refresh")
+    folder = output_folder(spark, "incremental_rank_refresh")
     reviews = ingest.review_table(spark, f"{folder}/reviews")
     totals = revisions.totals_table(spark, f"{folder}/totals")
     reviews.replace(archived_reviews(spark, data_dir))
@@ -79,7 +81,7 @@ def partition_reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive by year, backfill what was loaded from July 2013, and summarise each year."""
     rows = read_table(spark, data_dir, "reviews")
     loaded_first = F.expr("loaded_at < TIMESTAMP_NTZ '2013-07-01 00:00:00'")
-    by_year = archive.YearlyArchive(spark, scratch_folder(spark, "archive"))
+    by_year = archive.YearlyArchive(spark, output_folder(spark, "partition_reviews_by_year"))
     by_year.store(rows.where(loaded_first), load="initial")
     by_year.store(rows.where(~loaded_first), load="backfill")
     return by_year.summary()
@@ -87,7 +89,8 @@ def partition_reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as four CSV files and read them back."""
-    return archive.export_reviews(archived_reviews(spark, data_dir), scratch_folder(spark, "export"), files=4)
+    folder = output_folder(spark, "export_reviews_csv")
+    return archive.export_reviews(archived_reviews(spark, data_dir), folder, files=4)
 
 
 def replicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

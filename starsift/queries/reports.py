@@ -10,18 +10,18 @@ from starsift.operators.lookup import most_reviewed
 from starsift.operators.parsing import parse_reviews, split_blocks
 from starsift.plans.ordering import placed_top_n
 from starsift.plans.scratch import materialize, scratch_folder
-from starsift.queries.inputs import dump_reviews, text_dumps
-from starsift.sources.staging import write_scripts
+from starsift.queries.inputs import dump_reviews, output_folder, text_dumps
+from starsift.sources.staging import STAGED, write_scripts
 from starsift.sources.tables import empty_table, read_table
 
 
 def _reports(spark: SparkSession, data_dir: str) -> Reports:
-    return Reports(materialize(dump_reviews(spark, data_dir)), scratch_folder(spark, "reports"))
+    return Reports(materialize(dump_reviews(spark, data_dir)), output_folder(spark, "reports"))
 
 
 def rank_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best products by Bayesian mean rating, in a single pass over the dumps."""
-    return Reports(dump_reviews(spark, data_dir), scratch_folder(spark, "reports")).rank().read()
+    return Reports(dump_reviews(spark, data_dir), output_folder(spark, "reports")).rank().read()
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def run_command_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "scripts")
     lines = read_table(spark, data_dir, "script_lines")
     positions = write_scripts(lines, f"{folder}/scripts")
-    outcomes = run_scripts(spark, text_dumps(spark, data_dir), f"{folder}/scripts", f"{folder}/reports")
+    paths = text_dumps(spark, data_dir), f"{folder}/scripts", output_folder(spark, "reports")
+    outcomes = run_scripts(spark, *paths, dump_format=STAGED)
 
     script = "bigint(regexp_extract(script_path, 'script=(-?[0-9]+)/[^/]+$')) AS script"
     for_random_user = parse_commands(lines).where("command = 'recommend' AND user_id IS NULL")

@@ -12,12 +12,13 @@ from starsift.plans.scratch import SizedTable
 from starsift.plans.skew import skew_join
 from starsift.queries.inputs import archived_reviews, text_dumps
 from starsift.sources.dumps import read_records
+from starsift.sources.staging import STAGED
 from starsift.sources.tables import read_table
 
 
 def read_review_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank multi-line records of the text dumps, without outer blanks."""
-    records = read_records(spark, text_dumps(spark, data_dir))
+    records = read_records(spark, text_dumps(spark, data_dir), STAGED)
     return records.where(has_content(F.col("record"))).withColumn("record", strip_blanks("record"))
 
 
@@ -117,9 +118,9 @@ def weighted_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each neighbour adds to the prediction of each product that the busiest user lacks."""
     reviews, history = _busiest_user(spark, data_dir)
     contributions = single.weighted_deviations(reviews, single.neighbors_of(reviews, history))
-    return single.unseen_candidates(contributions, history)
+    return single.unseen_candidates(contributions, history).select("product_id", "user_id", "contribution")
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All predictions for the busiest user, before the cut to the best twenty."""
-    return single.predict_ratings(*_busiest_user(spark, data_dir))
+    return single.predict_ratings(*_busiest_user(spark, data_dir)).drop("requester_id")

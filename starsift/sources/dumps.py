@@ -1,6 +1,12 @@
-"""Text dumps: multi-line review records, each ended by an empty line."""
+"""Text dumps: multi-line review records, each ended by an empty line.
 
-from collections.abc import Iterator, Sequence
+Hadoop's reader can deliver a record twice if it is told that two line feeds end one and a split begins
+in a longer run of them. Dumps are therefore read line by line. Each task joins its own lines, and the
+records at the edges of a file's splits are stitched together afterwards.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.plans.scratch import materialize
+
 RECORD_END = "\n\n"
 SHIPPED_ENCODING = "ISO-8859-1"
 
@@ -18,68 +26,125 @@ _READ_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 
+# The names that end in .gz, and all others.
+_COMPRESSED, _PLAIN = "*.gz", "{?,??,*[!z],*[!g]z,*[!.]gz}"
+
+_EDGE = "STRUCT<file: BIGINT, split: BIGINT, opens: BOOLEAN>"
+
 
-def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """One ``record`` per row from the dump at ``path``, or from all dumps under it.
+class DumpFormat(NamedTuple):
+    """How dumps are written. The defaults read any mix of line ends, of UTF-8 and of ISO-8859-1.
 
-    Files ending in ``.gz`` go through :func:`read_compressed_records`. The others are UTF-8 with
-    lines that end in ``line_end``, and are split over many tasks. Their records should be separated
-    by exactly one empty line: Hadoop's reader can deliver a record twice if a split happens to begin
-    inside a longer run of them.
+    Attributes:
+        line_end: the only thing that ends a line of a plain dump, if not all of CRLF, CR and LF do.
+        encoding: the encoding of all dumps. By default a line of a plain dump is UTF-8 if it is valid
+            as that. Other lines, and ``.gz`` dumps, are ISO-8859-1, so different ids stay different.
+        is_tidy: a promise that plain dumps are UTF-8, end their lines with LF, and have exactly one
+            empty line between records. They are then split at the records, which is faster.
     """
-    plain = spark.read.options(**_READ_OPTIONS).text(path, lineSep=2 * line_end)
-    if not any(file.endswith(".gz") for file in plain.inputFiles()):
-        return plain.toDF("record")
-    compressed = read_compressed_records(spark, [path]).select("record")
-    return compressed.union(plain.where("NOT endswith(_metadata.file_name, '.gz')"))
 
+    line_end: str | None = None
+    encoding: str | None = None
+    is_tidy: bool = False
 
-def stream_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of ``dump_name, record`` from the dumps that land in ``folder``.
 
-    A dump is a single file, or a folder ``dump_name=<name>`` of parts if it is large.
-    """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
-    records = reader.text(folder, lineSep=RECORD_END)
-    parent = "nullif(regexp_extract(_metadata.file_path, '/dump_name=([^/]+)/[^/]+$'), '')"
-    # Paths come as URIs, in which a plus sign stands for itself and not for a space.
-    name = f"url_decode(replace(coalesce({parent}, _metadata.file_name), '+', '%2B'))"
-    return records.selectExpr(f"{name} AS dump_name", "value AS record")
+def read_records(spark: SparkSession, path: str, dump_format: DumpFormat = DumpFormat()) -> DataFrame:
+    """One ``record`` per row from the plain or ``.gz`` dump at ``path``, or from all dumps under it."""
 
+    def scan(**options: str) -> DataFrame:
+        return spark.read.options(**_READ_OPTIONS, **options).text(path)
 
-def read_compressed_records(
-    spark: SparkSession, paths: Sequence[str], encoding: str = SHIPPED_ENCODING
-) -> DataFrame:
+    are_compressed = [file.endswith(".gz") for file in scan().inputFiles()]
+    plain = _plain_pieces(scan, "''", dump_format)
+    if not dump_format.is_tidy and not all(are_compressed):
+        plain = stitch_records(materialize(plain))
+    if not any(are_compressed):
+        return plain.select("record")
+    return plain.select("record").union(read_compressed_records(spark, [path], dump_format.encoding).select("record"))
+
+
+def read_compressed_records(spark: SparkSession, paths: Sequence[str], encoding: str | None = None) -> DataFrame:
     """``source_file, record`` from ``.gz`` dumps whose lines end in any mix of CRLF, CR and LF.
 
     Gzip cannot be split, so one task unpacks each file. It does so line by line in constant
     memory, and deals the records out to all partitions before the costlier parsing.
     """
-    lines = spark.read.options(pathGlobFilter="*.gz", **_READ_OPTIONS).text(list(paths))
-    lines = lines.selectExpr(
-        "xxhash64(_metadata.file_path) AS file", "_metadata.file_name AS name", "binary(value) AS line"
+    lines = spark.read.options(pathGlobFilter=_COMPRESSED, **_READ_OPTIONS).text(list(paths))
+    records = _pieces(lines, "_metadata.file_name", encoding or SHIPPED_ENCODING)
+    return records.selectExpr("dump_name AS source_file", "record").hint("rebalance")
+
+
+def stream_records(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000, dump_format: DumpFormat = DumpFormat()
+) -> DataFrame:
+    """A stream of ``dump_name, record, edge`` from the plain and ``.gz`` dumps that land in ``folder``.
+
+    A dump is a single file, or a folder ``dump_name=<name>`` of parts if it is large. A row with an
+    ``edge`` may be only a part of its record, whose rest is in the same batch: see :func:`stitch_records`.
+    """
+
+    def scan(**options: str) -> DataFrame:
+        return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS, **options).text(folder)
+
+    parent = "nullif(regexp_extract(_metadata.file_path, '/dump_name=([^/]+)/[^/]+$'), '')"
+    # Paths come as URIs, in which a plus sign stands for itself and not for a space.
+    name = f"url_decode(replace(coalesce({parent}, _metadata.file_name), '+', '%2B'))"
+    compressed = _pieces(scan(pathGlobFilter=_COMPRESSED), name, dump_format.encoding or SHIPPED_ENCODING)
+    return _plain_pieces(scan, name, dump_format).union(compressed)
+
+
+def stitch_records(pieces: DataFrame) -> DataFrame:
+    """``dump_name, record`` of the whole records. Only two rows per split of a file are shuffled."""
+    in_file_order = "OVER (PARTITION BY edge.file ORDER BY edge.split, edge.opens)"
+    stitched = (
+        pieces.where("edge IS NOT NULL")
+        .selectExpr("*", f"count_if(edge.opens) {in_file_order} AS number")
+        .groupBy("dump_name", "edge.file", "number")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(edge, record))).record, '\n') AS record"))
+    )
+    return pieces.where("edge IS NULL").select("dump_name", "record").union(stitched.select("dump_name", "record"))
+
+
+def _plain_pieces(scan: Callable[..., DataFrame], name: str, dump_format: DumpFormat) -> DataFrame:
+    if dump_format.is_tidy:
+        records = scan(pathGlobFilter=_PLAIN, lineSep=RECORD_END)
+        return records.selectExpr(f"{name} AS dump_name", "value AS record", f"CAST(NULL AS {_EDGE}) AS edge")
+    line_end = {"lineSep": dump_format.line_end} if dump_format.line_end else {}
+    return _pieces(scan(pathGlobFilter=_PLAIN, **line_end), name, dump_format.encoding)
+
+
+def _pieces(lines: DataFrame, name: str, encoding: str | None) -> DataFrame:
+    """Decode the lines of a text scan and join them into ``dump_name, record, edge``."""
+    decoded = F.decode(F.col("value").cast("binary"), encoding or SHIPPED_ENCODING)
+    located = lines.select(
+        F.expr(f"{name} AS dump_name"),
+        F.expr("xxhash64(_metadata.file_path) AS file"),
+        F.expr("if(_metadata.file_block_length < _metadata.file_size, _metadata.file_block_start, -1) AS split"),
+        (decoded if encoding else F.coalesce(F.try_validate_utf8("value"), decoded)).alias("line"),
     )
-    records = lines.mapInArrow(_join_lines, "source_file STRING, record BINARY").hint("rebalance")
-    return records.withColumn("record", F.decode("record", encoding))
+    return located.mapInArrow(_join_lines, f"dump_name STRING, record STRING, edge {_EDGE}")
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join lines in scan order into records, which begin at an empty line or with a new file."""
+    """Join lines in scan order into records, which begin at an empty line or with a new split."""
 
-    def records(lines: pa.RecordBatch, bounds: Sequence[int]) -> pa.RecordBatch:
+    def records(lines: pa.RecordBatch, bounds: Sequence[int], ends_split: np.ndarray) -> pa.RecordBatch:
         offsets = pa.array(bounds, pa.int32())
-        groups = pa.ListArray.from_arrays(offsets, lines["line"])
-        texts = pc.binary_join(groups, pa.scalar(b"\n", lines["line"].type))
-        return pa.record_batch({"source_file": lines["name"].take(offsets[:-1]), "record": texts})
+        firsts = lines.take(offsets[:-1])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, lines["line"]), pa.scalar("\n", lines["line"].type))
+        opens = pc.binary_length(firsts["line"]).to_numpy() == 0
+        is_whole = pa.array((firsts["split"].to_numpy() < 0) | opens & ~ends_split)
+        fields = {"file": firsts["file"], "split": firsts["split"], "opens": opens}
+        edges = pa.StructArray.from_arrays(fields.values(), list(fields), mask=is_whole)
+        return pa.record_batch({"dump_name": firsts["dump_name"], "record": texts, "edge": edges})
 
     unfinished = None
     for batch in batches:
         if unfinished is not None:
             batch = pa.concat_batches([unfinished, batch])
-        files = batch["file"].to_numpy()
-        is_empty = pc.binary_length(batch["line"]).to_numpy() == 0
-        starts = np.flatnonzero(np.r_[True, is_empty[1:] | (files[1:] != files[:-1])])
-        yield records(batch, starts)
+        new_split = np.r_[True, np.any([np.diff(batch[name].to_numpy()) for name in ("file", "split")], axis=0)]
+        starts = np.flatnonzero(new_split | (pc.binary_length(batch["line"]).to_numpy() == 0))
+        yield records(batch, starts, new_split[starts[1:]])
         unfinished = batch.slice(starts[-1])
     if unfinished is not None:
-        yield records(unfinished, [0, len(unfinished)])
+        yield records(unfinished, [0, len(unfinished)], np.array([True]))

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import has_content
-from starsift.sources.dumps import RECORD_END
+from starsift.sources.dumps import RECORD_END, DumpFormat
 from starsift.sources.filesystem import arrow_uri, make_folder
 
+# The format of the text dumps that are written here.
+STAGED = DumpFormat(is_tidy=True)
+
 
 def dump_text(blocks: DataFrame) -> DataFrame:
     """``dump_name, value`` for the text writer, with exactly one empty line between records."""

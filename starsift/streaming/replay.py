@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.plans.scratch import materialize, scratch_folder
 from starsift.sources.dumps import RECORD_END, stream_records
 from starsift.sources.filesystem import list_names, locate, make_folder
-from starsift.sources.staging import dump_text
+from starsift.sources.staging import STAGED, dump_text
 from starsift.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -45,11 +45,11 @@ def replay_dumps(job: StreamJob, blocks: DataFrame, deliveries: int = DELIVERIES
     writer.text(f"{folder}/pending", lineSep=RECORD_END)
 
     make_folder(job.spark, f"{folder}/landed")
-    stream = stream_records(job.spark, f"{folder}/landed")
+    stream = stream_records(job.spark, f"{folder}/landed", dump_format=STAGED)
     hashed = names.select("dump_name", file_name).toDF("original", "dump_name").where("original != dump_name")
     if not hashed.isEmpty():
         restored = "coalesce(original, dump_name) AS dump_name"
-        stream = stream.join(hashed, "dump_name", "left").selectExpr(restored, "record")
+        stream = stream.join(hashed, "dump_name", "left").selectExpr(restored, "record", "edge")
     _deliver(job, stream, folder)
 
 

@@ -8,7 +8,9 @@ from py4j.protocol import Py4JJavaError
 
 from starsift.jobs import ingest
 from starsift.queries import loading
-from starsift.sources.staging import write_text_dumps
+from starsift.sources.dumps import DumpFormat
+from starsift.sources.filesystem import with_arrow_scheme
+from starsift.sources.staging import STAGED, write_text_dumps
 from starsift.sources.tables import read_table
 from tests import naive
 from tests.compare import assert_same_rows, rows_of
@@ -28,7 +30,36 @@ def test_staged_dumps_survive_being_split_anywhere(spark, tmp_path):
         frame(spark, [("d", text) for text in texts], "dump_name STRING, block_text STRING"), f"{tmp_path}/d"
     )
     expected = [review for text in texts for review in naive.parse_dump(text)]
-    assert_same_rows(ingest.read_dump(session, f"{tmp_path}/d"), expected)
+    assert_same_rows(ingest.read_dump(session, f"{tmp_path}/d", dump_format=STAGED), expected)
+    assert_same_rows(ingest.read_dump(session, f"{tmp_path}/d", dump_format=DumpFormat("\n")), expected)
+
+
+@pytest.mark.parametrize(
+    ("split_bytes", "line_end"), [(61, "\n"), (211, "\n"), (997, "\n"), (173, "\r\n"), (173, "\r")]
+)
+def test_untidy_dumps_survive_being_split_anywhere(spark, tmp_path, split_bytes, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.files.maxPartitionNum", "3")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    reviews = random_reviews(0, 120, 50, 20)
+    text = "".join(dump([review]) + "\n" * (number % 6) for number, review in enumerate(reviews))
+    (tmp_path / "dump.txt").write_text(text.rstrip(), encoding="utf-8", newline=line_end)
+    assert_same_rows(ingest.read_dump(session, str(tmp_path)), reviews)
+
+
+def test_plain_dumps_in_other_encodings_keep_their_ids_apart(spark, tmp_path):
+    reviews = [Review("zoé1", "p", 1.0), Review("zoè1", "p", 2.0), Review("Ã©", "p", 3.0)]
+    (tmp_path / "dump.txt").write_text(dump(reviews), encoding="latin-1", newline="\r\n")
+    assert_same_rows(ingest.read_dump(spark, str(tmp_path), dump_format=DumpFormat(encoding="ISO-8859-1")), reviews)
+    assert_same_rows(ingest.read_dump(spark, str(tmp_path)), [*reviews[:2], Review("é", "p", 3.0)])
+
+
+def test_hadoop_schemes_are_translated_for_tasks_or_refused():
+    assert with_arrow_scheme("s3a://bucket/folder") == "s3://bucket/folder"
+    with pytest.raises(ValueError, match="wasb://"):
+        with_arrow_scheme("wasb://container/folder")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
@@ -46,7 +77,7 @@ def test_a_folder_may_mix_text_and_compressed_dumps(spark, tmp_path):
     reviews = [*HANDFUL, Review("zoé", "ÿ", 1.0)]
     ship(tmp_path / "a.gz", dump(reviews))
     (tmp_path / "b.txt").write_text(dump(reviews), encoding="utf-8", newline="\r\n")
-    assert_same_rows(ingest.read_dump(spark, str(tmp_path), line_end="\r\n"), reviews * 2)
+    assert_same_rows(ingest.read_dump(spark, str(tmp_path), dump_format=DumpFormat("\r\n")), reviews * 2)
 
 
 def test_a_finished_table_is_reused_and_an_unfinished_one_is_not(spark, tmp_path):
@@ -72,7 +103,8 @@ def test_a_file_that_cannot_be_unpacked_fails_the_job(spark, tmp_path, kept):
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
-def test_deliveries_load_like_their_unpacked_text(spark, request, data):
+def test_deliveries_load_like_their_unpacked_text(spark, request, data, monkeypatch):
+    monkeypatch.setattr(ingest, "DELIVERIES_PER_WRITE", 2)
     data_dir = request.getfixturevalue(data)
     deliveries = sorted(rows_of(read_table(spark, data_dir, "dump_files")), key=lambda row: (row[2], row[0]))
     everything = [review for *_, content in deliveries for review in naive.parse_delivery(content)]

@@ -1,11 +1,13 @@
 import csv
 import logging
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from starsift import cli
 from starsift.errors import InvalidRequest, UnknownId
+from starsift.jobs import reports as report_jobs
 from starsift.jobs.archive import export_reviews
 from starsift.jobs.reports import Reports
 from starsift.jobs.scripts import run_scripts
@@ -103,6 +105,29 @@ def test_a_script_goes_on_after_refusals_and_a_rerun_overwrites(spark, tmp_path,
     assert "has 26 reviews" in caplog.text
 
 
+def test_a_second_run_parses_nothing_and_commands_share_their_work(spark, tmp_path, monkeypatch):
+    (tmp_path / "dump.txt").write_text(dump(HANDFUL), newline="\r\n")
+    lines = ["helpfulness", "helpfulness 50", "helpfulness 0 1"]
+    lines += ["recommend ann", "recommend dan", "evolutionY - 2009 P1"]
+    (tmp_path / "script.txt").write_text("\n".join(lines))
+    paths, table = [f"{tmp_path}/script.txt", f"{tmp_path}/reports"], f"{tmp_path}/table"
+    assert cli.main(["script", f"{tmp_path}/dump.txt", *paths, "--table", table, "--line-end", "crlf"]) == 0
+
+    passes = {name: Mock(wraps=getattr(report_jobs, name)) for name in ("user_helpfulness", "predict_ratings")}
+    for name, counted in passes.items():
+        monkeypatch.setattr(report_jobs, name, counted)
+    outcomes = run_scripts(spark, f"{tmp_path}/no such dump", *paths, table_path=table)
+    assert [counted.call_count for counted in passes.values()] == [1, 1]
+    assert [len(saved(outcome.report)[1]) for outcome in outcomes] == [5, 2, 1, 2, 2, 2]
+    assert saved(outcomes[4].report)[1] == [("P4", 3.168507), ("P2", 2.994218)]
+
+
+def test_reports_of_ready_made_jobs_can_outlast_the_run(spark, small_data, tmp_path):
+    assert cli.main(["query", "rank_products", small_data, "--keep", str(tmp_path)]) == 0
+    [rows] = csv_files(tmp_path / "reports" / "rank.csv")
+    assert len(rows) == 21
+
+
 def test_command_line(spark, small_data, tmp_path, capsys):
     (tmp_path / "dump.txt").write_text(dump(HANDFUL))
     (tmp_path / "script.txt").write_text("helpfulness 70\nrecommend nobody\n")
