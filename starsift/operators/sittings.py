@@ -7,8 +7,11 @@ from starsift.functions.periods import floor_div
 from starsift.plans.scratch import materialize_sized
 from starsift.plans.skew import lookup_join
 
+# The longest pause within a sitting, in seconds.
+MAX_GAP = 1800
 
-def review_sprees(reviews: DataFrame, min_products: int = 3, max_gap: int = 1800) -> DataFrame:
+
+def review_sprees(reviews: DataFrame, min_products: int = 3, max_gap: int = MAX_GAP) -> DataFrame:
     """The sittings with ``min_products`` or more; a gap of over ``max_gap`` seconds starts a new one.
 
     Time is cut into slots of ``max_gap``, inside which no sitting can end. Only a user's occupied

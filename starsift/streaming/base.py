@@ -46,8 +46,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, key: Sequence[str] = (), cluster_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by=cluster_by)
 
     def _sink(self, name: str, schema: str) -> VersionedTable:
         """A table that the job only appends to and never reads, so rewriting it would gain nothing."""

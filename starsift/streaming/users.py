@@ -1,75 +1,145 @@
 """User figures that follow a stream of reviews.
 
-A late review can change anything in its author's past, so nothing may be forgotten. The history
-lives in a stored table instead of per-user state, which one prolific account could outgrow, and
-each batch recomputes only the users that it affects.
+A late review can change anything in its author's past, so nothing may be forgotten. The past lives in
+stored tables instead of per-user state, which one prolific account could outgrow, and each batch
+recomputes only what it can change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.periods import DAY, floor_div
 from starsift.operators.cleaning import usable_reviews
-from starsift.operators.helpfulness import PEER_GROUP, user_helpfulness, users_above_threshold
-from starsift.operators.sittings import review_sprees
-from starsift.plans.scratch import materialize_sized
+from starsift.operators.helpfulness import PEER_GROUP, users_above_threshold
+from starsift.operators.sittings import MAX_GAP, review_sprees
+from starsift.plans.scratch import SizedTable, materialize, materialize_sized, release
 from starsift.plans.skew import lookup_join
-from starsift.schemas import REVIEW
 from starsift.streaming.base import StreamJob
 
+# Reviews are filed by periods of a day and a bit, so that the many at midnight do not all lie at an edge.
+PERIOD = DAY + 7919
+
+# So many periods can be named in a filter, which lets the reader skip the row groups of the others.
+MAX_NAMED_PERIODS = 4096
+
+_SUMS = "n BIGINT, total BIGINT"
+
 
 class HelpfulUsers(StreamJob):
     """Keeps the users whose peer-adjusted helpfulness is above ``threshold`` in ``users``.
 
-    A batch affects everybody who has a review in one of the peer groups that it adds to.
+    Instead of reviews it stores sums per user and per peer group, and who is in which group. A batch
+    recomputes its authors. Of their peers it takes only those whom a group's old or new mean lifts, and
+    whom the highest mean of any group could lift above the threshold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.history = self._table("history", REVIEW)
-        self.peer_sums = self._table("peer_sums", "product_id STRING, score DOUBLE, n BIGINT, total BIGINT")
-        self.users = self._table(
-            "users", "user_id STRING, review_count BIGINT, user_helpfulness DOUBLE", ["user_id"]
-        )
+        self.members = self._table("members", "user_id STRING, product_id STRING, score DOUBLE, n BIGINT")
+        self.user_sums = self._table("user_sums", f"user_id STRING, {_SUMS}")
+        self.peer_sums = self._table("peer_sums", f"product_id STRING, score DOUBLE, {_SUMS}")
+        self.users = self._table("users", "user_id STRING, review_count BIGINT, user_helpfulness DOUBLE", ["user_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return usable_reviews(stream)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        added = materialize_sized(
-            batch.groupBy(*PEER_GROUP).agg(F.expr("count(*) AS n"), F.expr("sum(helpfulness) AS total"))
+        sums = F.expr("count(*) AS n"), F.expr("sum(helpfulness) AS total")
+        added = batch.groupBy(*PEER_GROUP).agg(*sums)
+        self.members.append(batch.groupBy("user_id", *PEER_GROUP).agg(*sums), version)
+        self.user_sums.append(batch.groupBy("user_id").agg(*sums), version)
+        self.peer_sums.append(added, version)
+
+        peers = materialize_sized(
+            self.peer_sums.read()
+            .selectExpr("*", "false AS is_undone")
+            .union(added.selectExpr(*PEER_GROUP, "-n", "-total", "true"))
+            .groupBy(*PEER_GROUP)
+            .agg(
+                F.expr("sum(if(is_undone, 0, total)) / sum(if(is_undone, 0, n)) AS peer_mean"),
+                F.expr("try_divide(sum(total), sum(n)) AS old_mean"),
+            )
+        )
+        affected = self.affected_users(batch, peers)
+        theirs = lookup_join(lookup_join(self.members.read(), affected, "user_id"), peers, PEER_GROUP)
+        scores = theirs.groupBy("user_id").agg(
+            F.expr("sum(n) AS review_count"),
+            F.expr("max(user_mean) + sum(n * greatest(peer_mean - user_mean, 0)) / sum(2 * n) AS user_helpfulness"),
         )
-        self.history.append(batch, version)
-        self.peer_sums.append(added.rows, version)
-
-        history = self.history.read()
-        in_touched_groups = lookup_join(history.select("user_id", *PEER_GROUP), added, PEER_GROUP, "semi")
-        affected = materialize_sized(in_touched_groups.select("user_id").distinct())
-        peer_groups = self.peer_sums.read().groupBy(*PEER_GROUP)
-        peer_means = peer_groups.agg(F.expr("sum(total) / sum(n) AS peer_mean"))
-        scores = user_helpfulness(lookup_join(history, affected, "user_id", "semi"), peer_means=peer_means)
         self.users.upsert(users_above_threshold(scores, self.threshold), affected.rows, version)
 
+    def affected_users(self, batch: DataFrame, peers: SizedTable) -> SizedTable:
+        """``user_id, user_mean`` of those whose entry the stored ``batch`` can have changed."""
+        moved = peers.rows.where("old_mean != peer_mean").withColumn("level", F.greatest("old_mean", "peer_mean"))
+        levels = lookup_join(self.members.read(), peers.view(moved), PEER_GROUP).select("user_id", "level")
+        levels = levels.union(batch.selectExpr("user_id", "double('Infinity')"))
+        levels = materialize_sized(levels.groupBy("user_id").agg(F.max("level").alias("level")))
+        means = (
+            lookup_join(self.user_sums.read(), levels, "user_id")
+            .groupBy("user_id", "level")
+            .agg(F.expr("sum(total) / sum(n) AS user_mean"))
+            .where("user_mean < level")
+        )
+        best_case = (F.col("user_mean") + peers.rows.agg(F.max("peer_mean")).scalar()) / 2
+        can_qualify = F.greatest(best_case, (F.col("user_mean") + F.col("level")) / 2) >= self.threshold
+        return materialize_sized(means.where(can_qualify).drop("level"))
+
 
 class ReviewSprees(StreamJob):
-    """Keeps in ``sprees`` the sittings in which a user reviewed ``min_products`` or more products."""
+    """Keeps in ``sprees`` the sittings in which a user reviewed ``min_products`` or more products.
+
+    The history is filed by period. A batch reads only the periods that it adds to, and further ones
+    where a sitting may run on into them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_products: int = 3) -> None:
         super().__init__(spark, folder)
         self.min_products = min_products
-        self.history = self._table("history", REVIEW)
+        self.history = self._table(
+            "history",
+            "user_id STRING, product_id STRING, score DOUBLE, review_time BIGINT, period BIGINT",
+            cluster_by="period",
+        )
         schema = (
             "user_id STRING, first_time BIGINT, last_time BIGINT, "
             "review_count BIGINT, product_count BIGINT, avg_score DOUBLE"
         )
-        self.sprees = self._table("sprees", schema, ["user_id"])
+        self.sprees = self._table("sprees", schema, ["user_id", "first_time"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return usable_reviews(stream)
+        return usable_reviews(stream).withColumn("period", floor_div("review_time", PERIOD))
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.history.append(batch, version)
-        authors = materialize_sized(batch.select("user_id").distinct())
-        theirs = lookup_join(self.history.read(), authors, "user_id", "semi")
-        # Sittings only grow, so a user with a stored spree always has one to replace it with.
-        self.sprees.upsert(review_sprees(theirs, self.min_products), version=version)
+        periods, reviews = self.surroundings(batch)
+        stored = self.sprees.read().withColumn("period", floor_div("first_time", PERIOD))
+        superseded = lookup_join(stored, periods, ["user_id", "period"], "semi")
+        self.sprees.upsert(review_sprees(reviews, self.min_products), superseded, version)
+
+    def surroundings(self, batch: DataFrame) -> tuple[SizedTable, DataFrame]:
+        """The ``user_id, period`` that hold all sittings of the stored ``batch`` whole, and their reviews.
+
+        While a review lies near a period that was not read, more are read, twice as far each time.
+        """
+        periods, reach = materialize_sized(batch.select("user_id", _nearby_periods()).distinct()), 1
+        while True:
+            history = self.history.read()
+            named = periods.rows.select("period").distinct().take(MAX_NAMED_PERIODS + 1)
+            if len(named) <= MAX_NAMED_PERIODS:
+                history = history.where(f"period IN ({', '.join(f'{row.period}L' for row in named)})")
+            reviews = materialize(lookup_join(history, periods, ["user_id", "period"], "semi"))
+            beside = reviews.select("user_id", _nearby_periods()).distinct()
+            unread = materialize_sized(lookup_join(beside, periods, ["user_id", "period"], "anti"))
+            if not unread.size:
+                return periods, reviews
+            more = unread.rows.withColumn("period", F.expr(f"explode(sequence(period - {reach}, period + {reach}))"))
+            narrower, periods, reach = periods, materialize_sized(periods.rows.union(more).distinct()), 2 * reach
+            release(narrower.rows, reviews, unread.rows)
+
+
+def _nearby_periods() -> Column:
+    """A review's own period, and the one beyond an edge that its sitting could cross."""
+    before = f"int(pmod(review_time, {PERIOD}) < {MAX_GAP})"
+    after = f"int(pmod(review_time, {PERIOD}) >= {PERIOD - MAX_GAP})"
+    return F.expr(f"explode(sequence(period - {before}, period + {after})) AS period")

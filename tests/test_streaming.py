@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the arrival order, and survive stops at any write."""
 
+import gzip
 import os
 
 import pytest
@@ -167,3 +168,38 @@ def test_a_running_stream_names_plain_dump_files(spark, tmp_path):
     assert_same_rows(
         job.reviews.read().groupBy("dump_name").count(), [("first dump+1.txt", 2), ("second.txt", 2)]
     )
+
+
+def test_a_stream_reads_shipped_and_untidy_dumps_as_a_batch_does(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "499")
+    reviews = [*HANDFUL, Review("zoé", "ÿ", 1.0)]
+    os.mkdir(tmp_path / "landing")
+    (tmp_path / "landing" / "a.gz").write_bytes(gzip.compress(dump(reviews).replace("\n", "\r\n").encode("latin-1")))
+    (tmp_path / "landing" / "b").write_text(dump(reviews).replace("\n\n", "\n\n\n"), encoding="utf-8")
+    job = DumpIngest(session, f"{tmp_path}/job")
+    job.catch_up(stream_records(session, f"{tmp_path}/landing"))
+    assert_same_rows(job.reviews.read(), [(name, *review) for name in ("a.gz", "b") for review in reviews])
+    assert job.quarantine.read().isEmpty()
+
+
+def test_a_review_of_a_bestseller_recomputes_only_the_peers_it_can_affect(spark, tmp_path):
+    """The peer mean is about 55: it lifts nobody at 100, and cannot lift anybody at 10 above 50."""
+    crowd = [Review(f"u{i}", "bestseller", 5.0, helpfulness=10 + 90 * (i % 2)) for i in range(200)]
+    job = HelpfulUsers(spark, str(tmp_path), threshold=50)
+    job.store(frame(spark, [*crowd, Review("borderline", "bestseller", 5.0, helpfulness=48)]), 1)
+    job.store(frame(spark, [Review("new", "bestseller", 5.0, helpfulness=62)]), 2)
+    rewritten = spark.read.parquet(str(max((tmp_path / "users").iterdir())))
+    assert {row.user_id for row in rewritten.collect()} == {"borderline", "new"}
+    assert_same_rows(job.users.read().where("user_helpfulness < 100"), [("borderline", 1, 51.5), ("new", 1, 62.0)])
+
+
+def test_a_batch_reads_only_the_periods_around_its_sittings(spark, tmp_path):
+    marathon = [Review("bot", f"p{i % 3}", 4.0, 1800 * i) for i in range(500)]
+    monthly = [Review(user, "p", 4.0, 10**8 + 30 * 86400 * month) for user in ("bot", "ann") for month in range(100)]
+    job = ReviewSprees(spark, str(tmp_path))
+    job.store(job.updates(frame(spark, marathon + monthly)), 1)
+    late = job.updates(frame(spark, [Review("bot", "q", 4.0, 1800 * 500), monthly[-1]]))
+    job.store(late, 2)
+    assert job.surroundings(late)[1].count() == 503
+    assert rows_of(job.sprees.read()) == [("bot", 0, 1800 * 500, 501, 4, 4.0)]
