@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.scores import sql_double
 from starsift.models.factors import Factors, factorize
 from starsift.operators.graph.consensus import fit_biases
+from starsift.operators.holdout import split_by_time
 from starsift.operators.recommend.items import mean_ratings
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import HotKeys
@@ -13,34 +14,65 @@ from starsift.plans.skew import HotKeys
 # Predictions gain nothing from biases that are exact to more digits.
 BIAS_TOLERANCE = 1e-2
 
+# The range of a bias penalty, in reviews. The upper end stands where the reviews show no bias at all.
+BIAS_PENALTIES = (0.5, 1000.0)
+
+_AFFINITY = "aggregate(zip_with(tastes, factors, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+
 
 def train_rating_model(
     training: DataFrame,
     folder: str,
-    rank: int = 8,
-    bias_penalty: float = 5.0,
-    factor_penalty: float = 0.4,
-    iterations: int = 5,
+    tune_from: int,
+    rank: int = 4,
+    factor_penalty: float = 0.1,
+    iterations: int = 3,
     seed: int = 0,
 ) -> None:
-    """Fit the biases, factorise what they leave unexplained, and save the model in ``folder``."""
-    biases = fit_biases(training, bias_penalty, bias_penalty, BIAS_TOLERANCE)
-    users = materialize(biases.users.selectExpr("user_id", "offset AS leniency"))
-    products = biases.products.selectExpr("product_id", f"{sql_double(biases.mean)} + offset AS quality")
+    """Fit the biases, factorise what they leave unexplained, and save the model in ``folder``.
+
+    How far to trust the factors is learned within ``training``: a model of the reviews before the epoch
+    second ``tune_from`` predicts the rest, and the weight from 0 to 1 with the least error is kept.
+    """
+    penalties = [_bias_penalty(training, key) for key in ("user_id", "product_id")]
 
-    hot = HotKeys.of(training, "user_id", "product_id")
-    explained = hot.join(hot.join(mean_ratings(training), users, "user_id"), products, "product_id")
-    residuals = explained.selectExpr("user_id", "product_id", "rating - quality - leniency AS rating")
-    factors = factorize(materialize(residuals), rank, regParam=factor_penalty, maxIter=iterations, seed=seed)
-    Factors(factors.users.join(users, "user_id"), factors.products.join(products, "product_id")).save(folder)
+    def fit(reviews: DataFrame) -> Factors:
+        biases = fit_biases(reviews, *penalties, BIAS_TOLERANCE)
+        users = materialize(biases.users.selectExpr("user_id", "offset AS leniency"))
+        products = biases.products.selectExpr("product_id", f"{sql_double(biases.mean)} + offset AS quality")
+        hot = HotKeys.of(reviews, "user_id", "product_id")
+        explained = hot.join(hot.join(mean_ratings(reviews), users, "user_id"), products, "product_id")
+        residuals = explained.selectExpr("user_id", "product_id", "rating - quality - leniency AS rating")
+        factors = factorize(residuals, rank, factor_penalty, iterations, seed=seed)
+        return Factors(factors.users.join(users, "user_id"), factors.products.join(products, "product_id"))
+
+    earlier, later = split_by_time(training, tune_from)
+    trial = _with_model(materialize(mean_ratings(later)), fit(earlier))
+    slope = "try_divide(sum(affinity * (rating - quality - leniency)), sum(affinity * affinity))"
+    [weight] = trial.selectExpr(f"least(greatest({slope}, 0), 1)").first()
+    users, products = fit(training)
+    Factors(users.withColumn("factors", F.transform("factors", lambda x: x * weight)), products).save(folder)
+
+
+def _bias_penalty(reviews: DataFrame, key: str) -> float:
+    """The variance of scores around their id's mean over that of the true means, as in empirical Bayes."""
+    ids = reviews.groupBy(key).agg(
+        F.expr("count(*) AS n"), F.expr("avg(score) AS mean"), F.expr("var_pop(score) AS variance")
+    )
+    within = "try_divide(sum(n * variance), sum(n - 1))"
+    ratio = f"try_divide({within}, greatest(var_pop(mean) - {within} * avg(1 / n), 0))"
+    lowest, highest = BIAS_PENALTIES
+    return ids.selectExpr(f"round(greatest(least({ratio}, {highest}D), {lowest}D), 3)").first()[0]
+
+
+def _with_model(pairs: DataFrame, model: Factors) -> DataFrame:
+    hot = HotKeys.of(pairs, "user_id", "product_id")
+    with_users = hot.join(pairs, model.users.withColumnRenamed("factors", "tastes"), "user_id")
+    return hot.join(with_users, model.products, "product_id").withColumn("affinity", F.expr(_AFFINITY))
 
 
 def predict_scores(pairs: DataFrame, folder: str) -> DataFrame:
     """Add a ``predicted_score`` from 1 to 5 to the pairs whose user and product the model knows."""
-    users, products = Factors.load(pairs.sparkSession, folder)
-    hot = HotKeys.of(pairs, "user_id", "product_id")
-    with_users = hot.join(pairs, users.withColumnRenamed("factors", "tastes"), "user_id")
-    score = "aggregate(zip_with(tastes, factors, (a, b) -> a * b), quality + leniency, (sum, x) -> sum + x)"
-    return hot.join(with_users, products, "product_id").select(
-        *pairs.columns, F.expr(f"least(greatest({score}, 1), 5) AS predicted_score")
+    return _with_model(pairs, Factors.load(pairs.sparkSession, folder)).selectExpr(
+        *pairs.columns, "least(greatest(quality + leniency + affinity, 1), 5) AS predicted_score"
     )

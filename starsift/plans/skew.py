@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.scratch import SizedTable, broadcasts_enabled
@@ -114,7 +114,7 @@ class HotKeys:
 
     def salted(self, on: Keys, piece: str = "_piece") -> list[str]:
         """The columns on which split and replicated rows meet."""
-        return [*key_list(on), piece] if self._applies_to(on) else key_list(on)
+        return [*key_list(on), piece] if self.applies_to(on) else key_list(on)
 
     def split(self, df: DataFrame, on: Keys, piece: str = "_piece") -> DataFrame:
         """Assign each row to one piece of its key.
@@ -123,7 +123,7 @@ class HotKeys:
         from its strings and integers. A retried task thus sends each row where it went before;
         doubles are left out because a recomputed sum may differ in its last bits.
         """
-        if not self._applies_to(on):
+        if not self.applies_to(on):
             return df
         exact = [name for name, kind in df.dtypes if kind in ("string", "int", "bigint")]
         row_hash = f"xxhash64({', '.join(['spark_partition_id()', *exact])})"
@@ -131,13 +131,18 @@ class HotKeys:
 
     def replicate(self, df: DataFrame, on: Keys, piece: str = "_piece") -> DataFrame:
         """Repeat each row for every piece of its key."""
-        if not self._applies_to(on):
+        if not self.applies_to(on):
             return df
         return df.selectExpr("*", f"explode(sequence(0, {self._piece_count(on)} - 1)) AS {piece}")
 
-    def _applies_to(self, on: Keys) -> bool:
+    def applies_to(self, on: Keys) -> bool:
+        """Whether any value of ``on`` may be hot."""
         return bool(self.pieces) and key_list(on) not in self.even
 
+    def is_hot(self, on: Keys) -> Column:
+        """Whether a row's key is cut into pieces, for keys to which that applies."""
+        return F.expr(f"{self._piece_count(on)} > 1")
+
     def _piece_count(self, on: Keys) -> str:
         hashes_by_count = defaultdict(list)
         for key, count in self.pieces.items():

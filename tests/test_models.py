@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from starsift.models import segments, tastes
+from starsift.models import ratings, segments, tastes
 from starsift.models.factors import Factors, factorize
 from starsift.queries import models
 from starsift.queries.inputs import HOLDOUT_START, training_and_held_out
@@ -158,16 +158,44 @@ def test_shelves_give_the_same_lists_as_scoring_everything(spark, tmp_path, firs
     assert_same_rows(tastes.recommend_by_taste(reviews, str(tmp_path), 5, first_shelf), expected, 1e-5)
 
 
-def test_stand_ins_learn_what_the_whole_product_would(spark):
-    ratings = spark.range(1200).selectExpr(
-        "string(id div 4) AS user_id",
-        "string(id % 4) AS product_id",
-        "double((1 + id div 4 % 3) * (1 + id % 4)) AS rating",
-    )
-    users, products = factorize(ratings, rank=1, max_ratings=100, regParam=0.001, nonnegative=True, maxIter=4)
-    assert products.count() == 4
-    fitted = ratings.join(users.toDF("user_id", "tastes"), "user_id").join(products, "product_id")
-    assert fitted.where("abs(tastes[0] * factors[0] / rating - 1) > 0.05").isEmpty()
+@pytest.mark.parametrize("confidence", [None, 10.0], ids=["explicit", "implicit"])
+def test_a_bestseller_gets_the_same_factors_whether_or_not_it_is_split(
+    confidence, request, side_by_side, spark, spread_spark
+):
+    def check(confidence):
+        rng = np.random.default_rng(0)
+        rated = rng.random((300, 40)) < np.r_[0.7, np.full(39, 0.05)]
+        rated[np.arange(300), np.arange(300) % 40] = True
+        scores = rated * (1.0 if confidence else rng.integers(1, 6, rated.shape))
+        rows = [(str(user), str(product), float(scores[user, product])) for user, product in np.argwhere(rated)]
+
+        def learned(session):
+            table = frame(session, rows, "user_id STRING, product_id STRING, rating DOUBLE")
+            model = factorize(table, rank=3, penalty=0.1, iterations=2, confidence=confidence)
+            sides = (sorted(rows_of(side), key=lambda row: int(row[0])) for side in model)
+            return [np.array([factors for _, factors in side]) for side in sides]
+
+        (users, products), (split_users, split_products) = learned(spark), learned(spread_spark)
+        assert split_users @ split_products.T == pytest.approx(users @ products.T, abs=1e-9)
+
+        weights = 1 + confidence * scores[:, 0] if confidence else rated[:, 0]
+        matrix = (users.T * weights) @ users + 0.1 * rated[:, 0].sum() * np.eye(3)
+        assert split_products[0] == pytest.approx(np.linalg.solve(matrix, (users.T * weights) @ scores[:, 0]))
+
+    side_by_side(request, check)
+
+
+def test_factors_are_trusted_where_tastes_differ(spark, tmp_path):
+    """Half of the users love what the others hate, which no bias can express."""
+    rng = np.random.default_rng(0)
+    reviews = [
+        Review(f"u{user}", f"p{product}", 5.0 if (user + product) % 2 else 1.0, int(rng.integers(10)))
+        for user, product in np.argwhere(rng.random((80, 30)) < 0.7)
+    ]
+    table = frame(spark, reviews)
+    ratings.train_rating_model(table.where("review_time < 9"), str(tmp_path), tune_from=7)
+    predicted = ratings.predict_scores(table.where("review_time = 9"), str(tmp_path)).toPandas()
+    assert rmse(predicted.predicted_score, predicted.score) < 0.5
 
 
 @pytest.mark.parametrize("users", ["a", "abc"])
