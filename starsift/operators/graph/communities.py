@@ -6,29 +6,33 @@ everybody into one community. A community's volume is the number of links of its
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.links import as_nodes, distinct_links, laid_out
 from starsift.plans.ordering import top_per_group
-from starsift.plans.scratch import SizedTable, materialize, materialize_measured, materialize_sized
+from starsift.plans.scratch import SizedTable, materialize, materialize_measured, materialize_sized, release
 from starsift.plans.skew import HotKeys, skew_join
 
 log = logging.getLogger(__name__)
 
 
-def taste_communities(reviews: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20) -> DataFrame:
+def taste_communities(reviews: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """The community of every user and product. Their number follows from the data.
 
     Every product starts alone. In each sweep users move to the community that gains most from
     them, small communities join a larger one where that gains, and products move likewise (after
-    Liu and Murata, 2010). Sweeps end when one adds less than ``min_gain`` to the modularity.
+    Liu and Murata, 2010). Sweeps end when one adds less than ``min_gain`` to the modularity, which
+    must happen because it cannot exceed 1.
 
     Returns:
         ``node_kind, node_id``; the ``community_id``, which is the community's most reviewed product;
         the node's ``loyalty``, or share of links inside it; and its ``user_count, product_count``.
     """
+    if not min_gain > 0:
+        raise ValueError("min_gain must be positive")
     links = _links_with_degrees(reviews)
     alone = links.rows.selectExpr(
         "product_id", "product_degree AS degree", "xxhash64(product_id) AS community"
@@ -42,18 +46,18 @@ def taste_communities(reviews: DataFrame, min_gain: float = 0.01, max_sweeps: in
         def product_ties(users: DataFrame) -> DataFrame:
             return _ties(layout.with_users(users.select("user_id", "community")), "product")
 
-        for sweep in range(max_sweeps + 1):
+        for sweep in count():
             user_ties = _ties(layout.with_products(products.select("product_id", "community")), "user")
             users, reached = _move(user_ties, "user_id", products, links)
             log.info("Modularity after %d sweeps: %.3f", sweep, reached)
-            if sweep == max_sweeps or reached < modularity + min_gain:
+            if reached < modularity + min_gain:
                 break
             modularity = reached
             homes = products.selectExpr("product_id", "community AS other")
-            users = _merge(
-                hot_products.join(product_ties(users), homes, "product_id"), users, products, links
-            )
-            products, _ = _move(product_ties(users), "product_id", users, links)
+            merged = _merge(hot_products.join(product_ties(users), homes, "product_id"), users, products, links)
+            release(users, products)
+            products, _ = _move(product_ties(merged), "product_id", merged, links)
+            release(merged)
         inside = product_ties(users).drop("degree")
         products = materialize(products.drop("links").join(inside, ["product_id", "community"], "left"))
     return _describe(as_nodes(users, products, "community", "degree", "nvl(links, 0) / degree AS loyalty"))
@@ -117,7 +121,9 @@ def _merge(ties: DataFrame, users: DataFrame, products: DataFrame, links: SizedT
     # Joining a community that itself moves on would not give the computed gain.
     merges = hot.join(joining, joining.selectExpr("community AS other"), "other", "anti")
     merged = hot.join(users, merges, "community", "left")
-    return materialize(merged.selectExpr("user_id", "degree", "coalesce(other, community) AS community"))
+    merged = materialize(merged.selectExpr("user_id", "degree", "coalesce(other, community) AS community"))
+    release(joining)
+    return merged
 
 
 def _describe(nodes: DataFrame) -> DataFrame:

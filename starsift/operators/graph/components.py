@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.recommend.items import mean_ratings
-from starsift.plans.scratch import SizedTable, materialize, materialize_sized, release
+from starsift.plans.scratch import SizedTable, materialize, materialize_measured, materialize_sized, release
 from starsift.plans.skew import lookup_join, skew_join
 
 # Contracting a graph of this many edges any further takes longer than finishing it in one task.
@@ -90,22 +90,26 @@ def review_graph_components(reviews: DataFrame) -> DataFrame:
 def dense_rating_core(reviews: DataFrame, min_products: int = 5, min_users: int = 5) -> DataFrame:
     """The largest set of ratings in which every user and every product has enough of them.
 
-    Users and products that fall short are dropped in turn until none does. The ratings stay where
-    they are meanwhile; only the ids of the survivors move.
+    Every node keeps a count of its links. Each step removes the nodes that fall short, and follows only
+    their links to lower the counts of their neighbours. The ratings stay where they are meanwhile.
     """
 
-    def with_enough(links: DataFrame, side: str, minimum: int) -> DataFrame:
-        return links.groupBy(side).count().where(f"count >= {minimum:d}").select(side)
-
-    ratings = materialize_sized(mean_ratings(reviews))
-    products = materialize_sized(with_enough(ratings.rows, "product_id", min_users))
-    with laid_out(ratings, products) as layout:
-        while True:
-            before = products.size
-            users = with_enough(layout.with_products(products.rows), "user_id", min_products)
-            products = materialize_sized(with_enough(layout.with_users(users), "product_id", min_users))
-            if products.size == before:
-                break
-        users = materialize_sized(users)
+    def ids(nodes: DataFrame, kind: str) -> DataFrame:
+        return nodes.where(f"node_kind = '{kind}'").selectExpr(f"node_id AS {kind}_id")
+
+    ratings, node = materialize_sized(mean_ratings(reviews)), ["node_kind", "node_id"]
+    falls_short = f"degree < if(node_kind = 'user', {min_products:d}, {min_users:d})"
+    short = F.expr(f"count_if({falls_short})")
+    degrees = as_nodes(ratings.rows, ratings.rows).groupBy(*node).agg(F.expr("count(*) AS degree"))
+    nodes, measured = materialize_measured(degrees, short=short)
+    with laid_out(ratings, materialize_sized(ids(nodes, "product"))) as layout:
+        while measured["short"]:
+            before, gone = nodes, nodes.where(falls_short)
+            losses = as_nodes(layout.with_products(ids(gone, "product")), layout.with_users(ids(gone, "user")))
+            left = nodes.where(f"NOT {falls_short}").join(losses.groupBy(*node).count(), node, "left")
+            degrees = left.selectExpr(*node, "degree - nvl(count, 0) AS degree")
+            nodes, measured = materialize_measured(degrees, short=short)
+            release(before)
+    users, products = (materialize_sized(ids(nodes, kind)) for kind in ("user", "product"))
     core = lookup_join(lookup_join(ratings.rows, products, "product_id"), users, "user_id")
     return core.select(*ratings.rows.columns)

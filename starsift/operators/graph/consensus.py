@@ -9,7 +9,7 @@ from starsift.functions.scores import sql_double
 from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.graph.solver import TOLERANCE, solve_over_links
 from starsift.operators.recommend.cosine import rating_cells
-from starsift.plans.scratch import materialize, materialize_measured, materialize_sized
+from starsift.plans.scratch import materialize, materialize_measured, materialize_sized, release
 from starsift.plans.skew import HotKeys
 
 
@@ -83,7 +83,9 @@ def reputation(reviews: DataFrame, iterations: int = 10) -> DataFrame:
     products = plain_means.rows
     with laid_out(votes, plain_means) as layout:
         for _ in range(iterations - 1):
-            products = materialize(qualities(layout.with_users(trusts(layout.with_products(products)))))
+            earlier = products
+            products = materialize(qualities(layout.with_users(trusts(layout.with_products(earlier)))))
+            release(earlier)
         users = materialize(trusts(layout.with_products(products)))
     value = "node_value"
     return as_nodes(users.toDF("user_id", value), products.toDF("product_id", value), value)

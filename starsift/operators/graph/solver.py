@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import sql_double
 from starsift.operators.graph.links import laid_out
-from starsift.plans.scratch import materialize_measured, materialize_sized
+from starsift.plans.scratch import materialize_measured, materialize_sized, release
 
 # The share of its starting size to which the residual must shrink.
 TOLERANCE = 1e-10
@@ -32,6 +32,7 @@ def solve_over_links(
     )
     with laid_out(links.view(links.rows.select("user_id", "product_id", "weight")), products) as layout:
         first_error = last_error = step = None
+        written = products.rows
         for _ in range(max_steps):
             state = state.selectExpr("*", "residual / diagonal AS guess")
             users = layout.with_products(state.select("product_id", "guess")).groupBy("user_id")
@@ -42,7 +43,8 @@ def solve_over_links(
                 error=F.expr("coalesce(sum(residual * guess), 0)"),
                 curvature=F.expr("sum(effect * guess)"),
             )
-            error = sums["error"]
+            release(written)
+            written, error = state, sums["error"]
             first_error = error if first_error is None else first_error
             if not error > first_error * tolerance**2:
                 return state.select(*kept, "solution")

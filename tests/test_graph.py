@@ -1,10 +1,14 @@
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pytest
 
 from starsift.operators.graph import communities, components, consensus, walks
 from starsift.queries.inputs import archived_reviews
+from starsift.plans.scratch import scratch_scope
 from tests import naive
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import Review, frame, odd_reviews
@@ -114,3 +118,32 @@ def test_against_the_exact_answer(check, broadcasts, request, side_by_side, spar
 def test_walks_stay_accurate_when_links_outnumber_walkers(spark, small_data):
     reviews = [Review(*row) for row in rows_of(archived_reviews(spark, small_data))]
     check_walk_recommendations(spark, reviews, sorted({review.user for review in reviews})[::20])
+
+
+def test_walks_keep_their_tolerance_where_walkers_keep_returning(spark):
+    """Most users of each of the 50 products have no other, so a walker who gets there bounces back and forth."""
+    reviews = spark.range(66_010).selectExpr(
+        "string(id) AS user_id",
+        "explode(filter(array(if(id < 6010, 'bestseller', NULL), if(id >= 10, string(id % 50), NULL)), p -> p != ''))"
+        " AS product_id",
+    )
+    # Expected visits to the bestseller and to all the others, from the chances of passing between them.
+    passing = 0.85**2 * np.array([[3010 / 6010, 3000 / 6010], [1 / 22, 21 / 22]])
+    true = 0.15 * np.linalg.solve(np.eye(2) - passing.T, [0.85, 0])[1] / 50
+    rows = walks.walk_recommendations(reviews, spark.range(10).selectExpr("string(id) AS user_id")).collect()
+    assert len(rows) == 200
+    assert max(abs(row.proximity - true) for row in rows) <= 0.8 * (0.0003 + 0.1 * true)
+
+
+def test_components_are_the_same_without_a_finishing_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "FINISHING_EDGES", 0)
+    check_long_chains(spark)
+
+
+def test_a_loop_holds_a_fixed_number_of_scratch_tables(spark):
+    def tables_left(iterations):
+        with scratch_scope(spark):
+            file = consensus.reputation(frame(spark, chain(3)), iterations).inputFiles()[0]
+            return len(list(Path(unquote(urlparse(file).path)).parents[1].iterdir()))
+
+    assert tables_left(1) == tables_left(4)
