@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans.overlaps import overlapping_pairs
-from starsift.plans.scratch import SizedTable, materialize, materialize_sized
+from starsift.plans.overlaps import HUGE_CROWD, overlapping_pairs
+from starsift.plans.scratch import SizedTable, materialize, materialize_sized, release
 from starsift.plans.skew import expanding_join, lookup_join
 
 # A set is its ``last`` product and the ``head`` before it, which is a comma-separated list of ids in
@@ -18,9 +18,9 @@ _SET = ["head", "head_users", "last", "last_users"]
 def frequent_product_sets(reviews: DataFrame, min_users: int = 10) -> DataFrame:
     """Every set of two or more products that at least ``min_users`` users all reviewed.
 
-    Sets grow one product at a time, as in Eclat (Zaki, TKDE 2000): two frequent sets that differ
-    only in their last product are united for each user who has both. No basket is ever collected,
-    and the largest baskets are only looked into, never paired up.
+    Sets grow one product at a time, as in Apriori (Agrawal and Srikant, VLDB 1994): a set is a
+    candidate if all its subsets are frequent, and its last product is then looked up for each user who
+    has the rest. No basket is ever collected, and the largest are only looked into, never paired up.
 
     Returns:
         Sorted ``product_ids``, ``set_size``, ``user_count`` and the ``lift`` over independence.
@@ -30,15 +30,15 @@ def frequent_product_sets(reviews: DataFrame, min_users: int = 10) -> DataFrame:
     expected_users = f"(head_users * last_users / {all_users})"
 
     found = []
-    occurrences = _frequent_pair_occurrences(baskets, min_users)
+    occurrences = materialize(_frequent_pair_occurrences(baskets, min_users))
     while True:
-        occurrences = materialize(occurrences)
         counts = occurrences.groupBy(*_SET).agg(F.expr("count(*) AS user_count"))
         frequent = materialize_sized(counts.where(f"user_count >= {min_users:d}"))
         found.append(frequent.rows)
         if frequent.size < 2:
             break
-        occurrences = _extend(lookup_join(occurrences, frequent, ["head", "last"], "semi"), expected_users)
+        smaller, occurrences = occurrences, materialize(_extend(occurrences, frequent, baskets, expected_users))
+        release(smaller)
 
     members = "array_append(transform(split(head, ','), id -> string(unhex(id))), last)"
     return reduce(DataFrame.union, found).selectExpr(
@@ -54,8 +54,12 @@ def _frequent_pair_occurrences(baskets: SizedTable, min_users: int) -> DataFrame
 
     Products are ordered rarest first, which keeps the families of sets with one head small.
     """
+    popular = baskets.rows.groupBy("owner").count().where(f"count >= {min_users:d}")
+    members = materialize(lookup_join(baskets.rows, baskets.view(popular), "owner", "semi"))
+    prolific = members.groupBy("item").count().where(f"count > {HUGE_CROWD}").count()
     # Setting fewer users aside than allowed lets the search itself rule out most pairs.
-    pairs = materialize(overlapping_pairs(baskets.rows, min_users, set_aside=(min_users - 1) // 2))
+    set_aside = min(max((min_users - 1) // 2, prolific), min_users - 1)
+    pairs = materialize(overlapping_pairs(members, min_users, set_aside))
     of_a, of_b = (baskets.view(baskets.rows.toDF(owner, "user_id")) for owner in ("owner_a", "owner_b"))
     users_of_a = expanding_join(pairs, of_a, "owner_a", then_by="owner_a")
     return users_of_a.join(of_b.hinted(), ["owner_b", "user_id"], "semi").selectExpr(
@@ -67,11 +71,26 @@ def _frequent_pair_occurrences(baskets: SizedTable, min_users: int) -> DataFrame
     )
 
 
-def _extend(occurrences: DataFrame, expected_users: str) -> DataFrame:
-    """The occurrences of sets that have one product more."""
-    siblings = occurrences.withColumnsRenamed({"last": "next", "last_users": "next_users"})
-    united = occurrences.join(siblings.hint("merge"), ["head", "head_users", "user_id"])
-    return united.where("last_users < next_users OR last_users = next_users AND last < next").selectExpr(
+def _candidates(frequent: SizedTable) -> SizedTable:
+    """``head, last`` of each frequent set with every ``next`` product that leaves all subsets frequent."""
+    siblings = frequent.view(frequent.rows.selectExpr("head", "last AS next", "last_users AS next_users"))
+    members = "split(head, ',')"
+    subsets = (
+        expanding_join(frequent.rows, siblings, "head", then_by="last")
+        .where("last_users < next_users OR last_users = next_users AND last < next")
+        .selectExpr("*", f"explode({members}) AS gone")
+        .selectExpr("*", f"concat_ws(',', array_remove({members}, gone), hex(last)) AS rest")
+    )
+    known = frequent.view(frequent.rows.selectExpr("head AS rest", "last AS next"))
+    confirmed = lookup_join(subsets, known, ["rest", "next"], "semi").groupBy("head", "last", "next", "next_users")
+    return materialize_sized(confirmed.count().where(f"count = size({members})").drop("count"))
+
+
+def _extend(occurrences: DataFrame, frequent: SizedTable, baskets: SizedTable, expected_users: str) -> DataFrame:
+    """The occurrences of the candidates that have one product more."""
+    trials = expanding_join(occurrences, _candidates(frequent), ["head", "last"], then_by="head")
+    owned = baskets.view(baskets.rows.toDF("next", "user_id"))
+    return lookup_join(trials, owned, ["next", "user_id"], "semi").selectExpr(
         "concat(head, ',', hex(last)) AS head",
         f"{expected_users} AS head_users",
         "next AS last",

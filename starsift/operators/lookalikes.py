@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.periods import DAY, floor_div
-from starsift.operators.graph.components import connected_components
+from starsift.operators.graph.overlap_groups import overlap_groups
 from starsift.plans.overlaps import overlapping_pairs
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import skew_join
@@ -13,17 +13,18 @@ from starsift.schemas import REVIEW_FIELDS
 # A review without its product, as one flat key. Adding zero turns a score of -0.0 into 0.0.
 _ENTRY = "concat_ws(' ', string(review_time), string(score + 0D), string(helpfulness), user_id)"
 
+_SAME_ACT = ["score", "day"]
 _USERS_IN_ORDER = ["least(owner_a, owner_b) AS user_a", "greatest(owner_a, owner_b) AS user_b"]
 
 
+def _acts(reviews: DataFrame) -> DataFrame:
+    dated = reviews.withColumn("day", floor_div("review_time", DAY))
+    return materialize(dated.selectExpr("user_id AS owner", "product_id AS item", *_SAME_ACT).distinct())
+
+
 def lockstep_users(reviews: DataFrame, min_products: int = 3) -> DataFrame:
     """Pairs of users who gave ``min_products`` or more products the same score on the same day."""
-    acts = reviews.withColumn("day", floor_div("review_time", DAY)).selectExpr(
-        "user_id AS owner", "product_id AS item", "score", "day"
-    )
-    pairs = overlapping_pairs(
-        materialize(acts.distinct()), min_products, set_aside=min_products - 1, match_on=["score", "day"]
-    )
+    pairs = overlapping_pairs(_acts(reviews), min_products, set_aside=min_products - 1, match_on=_SAME_ACT)
     return pairs.selectExpr(
         *_USERS_IN_ORDER,
         "shared AS matched_products",
@@ -37,8 +38,8 @@ def lockstep_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
 
     ``ring_id`` is the ring's lowest user id and ``ring_size`` its number of accounts.
     """
-    pairs = lockstep_users(reviews, min_products).select("user_a", "user_b")
-    members = materialize(connected_components(pairs).toDF("user_id", "ring_id"))
+    rings = overlap_groups(_acts(reviews), min_products, set_aside=min_products - 1, match_on=_SAME_ACT)
+    members = materialize(rings.toDF("user_id", "ring_id"))
     sizes = members.groupBy("ring_id").agg(F.expr("count(*) AS ring_size"))
     return skew_join(members, sizes, "ring_id").select("user_id", "ring_id", "ring_size")
 
@@ -72,14 +73,13 @@ def variant_group_ids(reviews: DataFrame, min_entries: int = 3, min_share: float
     entries and these are ``min_share`` of the smaller one; groups are the chains of such links.
     """
     entries = materialize(reviews.selectExpr("product_id AS owner", f"{_ENTRY} AS item").distinct())
-    links = overlapping_pairs(
+    chains = overlap_groups(
         entries,
         min_shared=f"greatest({min_entries:d}, size_a * {min_share}D)",
         set_aside=f"greatest({min_entries:d}, ceil(size * {min_share}D)) - 1",
     )
-    chains = connected_components(links.select("owner_a", "owner_b")).toDF("owner", "group_id")
     products = entries.select("owner").distinct().join(chains, "owner", "left")
-    return materialize(products.selectExpr("owner AS product_id", "coalesce(group_id, owner) AS group_id"))
+    return materialize(products.selectExpr("owner AS product_id", "coalesce(group, owner) AS group_id"))
 
 
 def article_reviews(reviews: DataFrame, group_ids: DataFrame) -> DataFrame:

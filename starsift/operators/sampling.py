@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InvalidRequest
 from starsift.functions.draws import uniform
-from starsift.schemas import REVIEW_IDENTITY
+from starsift.schemas import REVIEW_FIELDS, REVIEW_IDENTITY
 
 
 def replicate_reviews(reviews: DataFrame, factor: float) -> DataFrame:
@@ -48,13 +48,16 @@ def pick_random_user(reviews: DataFrame, seed: int = 0) -> DataFrame:
 def sampled_product_means(
     reviews: DataFrame, fraction: float = 0.25, min_sample: int = 30, seed: int = 0
 ) -> DataFrame:
-    """Preview the mean scores of well-reviewed products from a sample drawn during the scan.
+    """Preview the mean scores of well-reviewed products from a sample that the seed alone decides.
 
-    Each row has a draw of its own, exact copies too. The same seed and files repeat the result.
+    Exact copies share one draw, which rounds their share up or down. Each is thus sampled with
+    probability ``fraction``, however the table is ordered or split and however many copies there are.
     """
+    distinct = reviews.groupBy(*REVIEW_FIELDS).agg(F.count("*").alias("copies"))
     return (
-        reviews.sample(float(fraction), seed)
+        distinct.withColumn("drawn", F.floor(F.col("copies") * fraction + uniform(seed, *REVIEW_FIELDS)))
+        .where("drawn > 0")
         .groupBy("product_id")
-        .agg(F.count("*").alias("sample_count"), F.avg("score").alias("sample_mean"))
+        .agg(F.expr("sum(drawn) AS sample_count"), F.expr("sum(drawn * score) / sum(drawn) AS sample_mean"))
         .where(f"sample_count >= {min_sample:d}")
     )
