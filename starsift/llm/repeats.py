@@ -129,10 +129,10 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, flank: int) -> DataFrame
     fields = StructType.fromDDL("start INT, length INT, lead INT, anchor BIGINT, digest BIGINT")
     cut = partial(_cut, min_bytes=min_bytes, flank=flank)
     stretches = settle(texts.mapInArrow(cut, StructType([texts.schema["key"], *fields])))
-    shared = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = settle(stretches.groupBy("anchor").count().where("count > 1").select("anchor"))
     hot = HotKeys.of(stretches, "anchor", variant)
     suspects = settle(hot.join(stretches, shared, "anchor", "semi"))
-    release(stretches)
+    release(stretches, shared)
 
     example = F.min(F.struct("key", "start", "length", "lead")).alias("example")
     variants = suspects.groupBy(*variant).agg(F.expr("int(least(count(*), 2)) AS copies"), example)
