@@ -1,9 +1,9 @@
 """Parquet tables that can be changed safely by a job that may stop at any moment."""
 
-import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import islice
 from typing import NamedTuple, Self
 
@@ -12,79 +12,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.plans.skew import skew_join
-from starsift.sources.filesystem import is_finished, list_names
+from starsift.sources.filesystem import MARK_WHEN_FINISHED, is_finished, list_names
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
-
 _FOLDER_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{APPEND}|{UPSERT})-(?:(\d+)-since-(\d+)-)?\w+")
 
-# Writer options under which a folder gets its completion marker, whatever the cluster's default.
-_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-# The rows of a clustered table are stored in groups of this many, each of which a reader can skip.
-_CLUSTERED = {"parquet.block.row.count.limit": "16384"}
-
 
 class _Commit(NamedTuple):
-    """A folder that stands for so many ``writes``, with the versions from ``since`` to ``version``."""
-
     version: int
     kind: str
     writes: int
-    since: int
+    since_version: int
     folder: str
 
 
 def _all_commits(spark: SparkSession, path: str) -> list[_Commit]:
-    names = map(_FOLDER_NAME.fullmatch, list_names(spark, path))
-    return [
-        _Commit(int(name[1]), name[2], int(name[3] or 1), int(name[4] or name[1]), f"{path}/{name[0]}")
-        for name in names
-        if name
-    ]
+    names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(spark, path)))
+    return [_Commit(int(n[1]), n[2], int(n[3] or 1), int(n[4] or n[1]), f"{path}/{n[0]}") for n in names]
 
 
 def _live_commits(spark: SparkSession, path: str) -> Iterator[_Commit]:
     """The finished writes, from the newest back to the newest snapshot, without those merged since."""
-    covered_from = math.inf
+    covered_from = float("inf")
     for commit in reversed(_all_commits(spark, path)):
         if commit.version < covered_from and is_finished(spark, commit.folder):
             yield commit
-            covered_from = commit.since
-            if commit.kind == SNAPSHOT:
-                return
+            covered_from = 0 if commit.kind == SNAPSHOT else commit.since_version
 
 
+@dataclass
 class VersionedTable:
-    """A table whose every change is one Spark write into a numbered folder of its own.
+    """A table whose every change is one Spark write, with Parquet ``options``, into a numbered folder.
 
     Readers ignore folders without a completion marker, so a stopped write leaves the earlier table
-    readable. A write to a ``version`` that already exists is skipped, so a stream may replay its
-    last batch. Appends and upserts store only what they change. Nothing is ever deleted. There must be
-    one writer at a time.
-
-    A change that follows ``compact_after`` others is stored merged with them, and such merges are merged
-    in turn, like the digits of a counter. The folders to read and the times that a row is rewritten thus
-    grow with the logarithm of the writes. Rows are stored in the order of ``cluster_by``, so that a
-    filter on that column reads little else.
+    readable. A write to a ``version`` that already exists is skipped, so a stream may replay its last
+    batch. Appends and upserts store only what they change. One that follows ``compact_after`` others is
+    merged with them, and so are such merges in turn, so a row is rewritten a logarithmic number of times.
+    Nothing is ever deleted. There must be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str] = (),
-        compact_after: int | None = 16,
-        cluster_by: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = list(key)
-        self.compact_after = compact_after
-        self.cluster_by = cluster_by
-        self.columns = StructType.fromDDL(schema).names
+    spark: SparkSession = field(repr=False)
+    path: str
+    schema: str
+    key: Sequence[str] = ()
+    compact_after: int | None = 16
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.columns = StructType.fromDDL(self.schema).names
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -103,25 +78,25 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self._current(list(_live_commits(self.spark, self.path))).where("NOT _removed").select(*self.columns)
+        commits = list(_live_commits(self.spark, self.path))
+        rows = self._scan(commits)
+        if upserts := [commit for commit in commits if commit.kind == UPSERT]:
+            rows = self._without_replaced(rows, self._scan(upserts)).where("NOT _removed")
+        return rows.select(*self.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(SNAPSHOT, self._kept(rows), version)
+        self._write(SNAPSHOT, rows, None, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(APPEND, self._kept(rows), version)
+        self._write(APPEND, rows, None, version)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None) -> None:
         """Drop all stored rows of the keys in ``rows`` or ``cleared``, and add ``rows``."""
         if not self.key:
             raise ValueError(f"table {self.path} has no key to upsert by")
-        change = self._kept(rows)
-        if cleared is not None:
-            tombstones = cleared.selectExpr(*self.key, "true AS _removed")
-            change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._write(UPSERT, change, version)
+        self._write(UPSERT, rows, cleared, version)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once nobody reads them."""
@@ -129,43 +104,30 @@ class VersionedTable:
         commits = _all_commits(self.spark, self.path)
         return [commit.folder for commit in commits if commit not in live and commit.version <= newest]
 
-    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
-        upserts = [commit for commit in commits if commit.kind == UPSERT]
-        return self._without_replaced(self._scan(commits), self._scan(upserts)) if upserts else self._scan(commits)
-
     def _without_replaced(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
-        newest = upserts.where("_replaces").groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        return skew_join(rows, newest, self.key, "left").where("_version >= coalesce(_newest, 0)").drop("_newest")
-
-    def _due_for_merging(self) -> list[_Commit]:
-        """The newest changes, for as long as each ``compact_after`` of them are as large as all newer ones."""
-        changes = (commit for commit in _live_commits(self.spark, self.path) if commit.kind != SNAPSHOT)
-        due, writes = [], 1
-        while self.compact_after:
-            tier = list(islice(changes, self.compact_after))
-            if [commit.writes for commit in tier] != [writes] * self.compact_after:
-                break
-            due, writes = due + tier, writes * (self.compact_after + 1)
-        return due
-
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns, "false AS _removed")
-
-    def _write(self, kind: str, rows: DataFrame, version: int | None) -> None:
-        newest = self.version
-        version = newest + 1 if version is None else version
-        if version <= newest:
+        newest = upserts.where("_replaces IS NOT FALSE").groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        return skew_join(rows, newest, self.key, "left").where("_version >= nvl(_newest, 0)").select(*rows.columns)
+
+    def _due_for_merging(self) -> Iterator[_Commit]:
+        changes, writes = (commit for commit in _live_commits(self.spark, self.path) if commit.kind != SNAPSHOT), 1
+        while len(tier := [c for c in islice(changes, self.compact_after) if c.writes == writes]) == self.compact_after:
+            yield from tier
+            writes *= len(tier) + 1
+
+    def _write(self, kind: str, rows: DataFrame, cleared: DataFrame | None, version: int | None) -> None:
+        newest, name = self.version, kind
+        if (version := newest + 1 if version is None else version) <= newest:
             return
-        rows, name = rows.selectExpr("*", f"{kind == UPSERT} AS _replaces", f"{version}L AS _version"), kind
-        if kind != SNAPSHOT and (merged := self._due_for_merging()):
+        rows = rows.selectExpr(*self.columns, "false AS _removed")
+        if cleared is not None:
+            rows = rows.unionByName(cleared.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
+        rows = rows.selectExpr("*", f"{kind == UPSERT} AS _replaces", f"{version}L AS _version")
+        if kind != SNAPSHOT and self.compact_after and (merged := list(self._due_for_merging())):
             rows = rows.unionByName(self._scan(merged))
             if UPSERT in (kind, *(commit.kind for commit in merged)):
-                rows, kind = self._without_replaced(rows, rows).select(*rows.columns), UPSERT
-            name = f"{kind}-{1 + sum(commit.writes for commit in merged)}-since-{merged[-1].since}"
-        options = _MARK_WHEN_FINISHED
-        if self.cluster_by:
-            rows, options = rows.sortWithinPartitions(self.cluster_by), options | _CLUSTERED
-        writer = rows.withMetadata("_version", {"key": self.key}).write.options(**options)
+                rows, kind = self._without_replaced(rows, rows), UPSERT
+            name = f"{kind}-{1 + sum(commit.writes for commit in merged)}-since-{merged[-1].since_version}"
+        writer = rows.withMetadata("_version", {"key": self.key}).write.options(**self.options, **MARK_WHEN_FINISHED)
         writer.parquet(f"{self.path}/{version:010d}-{name}-{uuid.uuid4().hex}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -46,8 +47,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = (), cluster_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by=cluster_by)
+    def _table(self, name: str, schema: str, key: Sequence[str] = (), **settings: Any) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, **settings)
 
     def _sink(self, name: str, schema: str) -> VersionedTable:
         """A table that the job only appends to and never reads, so rewriting it would gain nothing."""

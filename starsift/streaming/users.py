@@ -21,6 +21,7 @@ PERIOD = DAY + 7919
 
 # So many periods can be named in a filter, which lets the reader skip the row groups of the others.
 MAX_NAMED_PERIODS = 4096
+ROW_GROUP_ROWS = 16_384
 
 _SUMS = "n BIGINT, total BIGINT"
 
@@ -99,7 +100,7 @@ class ReviewSprees(StreamJob):
         self.history = self._table(
             "history",
             "user_id STRING, product_id STRING, score DOUBLE, review_time BIGINT, period BIGINT",
-            cluster_by="period",
+            options={"parquet.block.row.count.limit": str(ROW_GROUP_ROWS)},
         )
         schema = (
             "user_id STRING, first_time BIGINT, last_time BIGINT, "
@@ -111,7 +112,7 @@ class ReviewSprees(StreamJob):
         return usable_reviews(stream).withColumn("period", floor_div("review_time", PERIOD))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.history.append(batch, version)
+        self.history.append(batch.sortWithinPartitions("period"), version)
         periods, reviews = self.surroundings(batch)
         stored = self.sprees.read().withColumn("period", floor_div("first_time", PERIOD))
         superseded = lookup_join(stored, periods, ["user_id", "period"], "semi")
