@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -31,8 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_for_local_sessions().name}"
+
+
+@cache
+def _folder_for_local_sessions() -> tempfile.TemporaryDirectory:
+    """One for the process, which removes it when it ends."""
+    return tempfile.TemporaryDirectory(prefix="starsift-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
