@@ -8,7 +8,7 @@ from starsift.operators.recommend import single
 from starsift.operators.recommend.lists import recommend_with_fallback
 from starsift.operators.recommend.matrix import RatingMatrix
 from starsift.operators.recommend.neighbors import nearest_neighbors
-from starsift.operators.recommend.predictions import shipped_histories, top_predictions
+from starsift.operators.recommend.predictions import neighbor_contributions, shipped_histories, top_predictions
 from starsift.plans.scratch import scratch_scope
 from starsift.sources.reports import read_report
 from tests import naive
@@ -128,11 +128,16 @@ def test_overlapping_long_histories_change_nothing(spark):
     reviews = random_reviews(6, 300, 150, 120)
     for user, first in [("z", 0), ("y", 300), ("x", 420)]:
         reviews += [Review(user, f"p{(first + n) % 700}", 1.0 + n * n % 5) for n in range(450)]
-    matrix = RatingMatrix(frame(spark, reviews), cells_per_task=50_000)
+    table = frame(spark, reviews)
+    matrix = RatingMatrix(table, cells_per_task=50_000)
     lists = top_predictions(matrix, nearest_neighbors(matrix, matrix.users, 4), 5)
     assert matrix.has_long_histories
     assert_same_rows(lists, naive.recommendations(reviews, 4, limit=5))
 
+    neighbors, targets = nearest_neighbors(matrix, matrix.users, 4).flat(), lists.select("requester_id", "product_id")
+    by_key, by_scan = (neighbor_contributions(m, neighbors, targets) for m in (matrix, RatingMatrix(table)))
+    assert_same_rows(by_key, by_scan)
+
 
 def test_what_is_shipped_of_a_prolific_neighbour_follows_the_requesters_and_not_the_history(spark):
     reviews = spark.range(200_400).selectExpr(
