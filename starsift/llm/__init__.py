@@ -3,5 +3,5 @@
 The operators take a table of documents with an integer ``doc_id`` and a ``text``. Unless one says
 otherwise, a null text counts as empty, a null ``doc_id`` is passed on, every row is a document of its
 own even if it repeats another, other columns are ignored whatever their names, and an empty table
-gives an empty result. Texts are always read whole.
+gives an empty result. Texts are always read whole, in memory proportional to the longest one.
 """

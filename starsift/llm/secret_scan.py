@@ -148,7 +148,7 @@ def bootstrap_samples(documents: DataFrame, max_documents: int = 500, generated:
         "repeat(substr(alphabet, id % length(alphabet) + 1, 1), 16)",
         "concat_ws('/', id % 2100, id % 13, replace(name, ' ', '-'))",
     ]
-    texts = bounded_sample(documents.select(whole_text().alias("text")), max_documents)
+    texts = bounded_sample(documents.select("doc_id", whole_text().alias("text")), max_documents)
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Z]?[a-z]{4,}\b"), 0)).alias("word"))
     cased = words.distinct().selectExpr("if(pmod(xxhash64(word), 4) = 0, upper(word), word)", "false")
     return (
