@@ -4,16 +4,17 @@ Each task encodes its own documents and packs them as they stream by, so nothing
 costs about one underfull sequence per task.
 """
 
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken
+from tokenizers import Tokenizer
 
 from starsift.llm.corpus import PerWorker, read_vocabulary, text_slices, whole_text
 from starsift.llm.token_counts import PretokenEncoder, load_tokenizer, spliced_ids
@@ -37,9 +38,12 @@ PIECES = pa.schema(
 SEQUENCE_BITS = 32
 
 # What a worker may spend on the ids of words that it has seen, and what an entry costs besides its data.
-WORD_CACHE_BYTES = 192 * 2**20
-ENTRY_BYTES = 120
-WORDS_PER_CALL = 256
+WORD_CACHE_BYTES = 96 * 2**20
+ENTRY_BYTES = 130
+
+# Latin letters and the sentence marks after them, and words that show whether a tokenizer reads them apart.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PROBE_WORDS = ("One", "unfathomable", "word's", "12", "ENDS.", "Éclair?!", "so,", "to;:", "(é)")
 
 
 class OpenBins:
@@ -84,43 +88,62 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
+class _WordIds(dict):
+    """The stored ids of UTF-8 words, as Latin-1 strings because those are joined fastest.
+
+    A plain word is reduced to its lower-case stem and its marks, and an ASCII stem goes straight to
+    the tokenizer's model. Any other word passes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model, self._spent = tokenizer, tokenizer.model, 0
+
+    def __missing__(self, word: bytes) -> str:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text)
+        if plain and plain[1].lower() != text:
+            stored = self[plain[1].lower().encode()] + self[plain[2].encode()]
+        else:
+            if plain and text.isascii():
+                ids = [token.id for token in self._model.tokenize(text)]
+            else:
+                ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            stored = struct.pack(f"<{len(ids)}I", *ids).decode("latin-1")
+        self[word] = stored
+        self._spent += len(word) + len(stored) + ENTRY_BYTES
+        if self._spent > WORD_CACHE_BYTES:
+            self._forget_the_newest()
+        return stored
+
+    def _forget_the_newest(self) -> None:
+        """The words that took longest to turn up are the rarest."""
+        while self._spent > 0.75 * WORD_CACHE_BYTES:
+            self._spent -= sum(map(len, self.popitem())) + ENTRY_BYTES
+
+    def encode(self, text: bytes) -> bytes:
+        return "".join(map(self.__getitem__, text.split())).encode("latin-1")
+
+
 class DocumentEncoder:
     """Turns UTF-8 texts into stored ids.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. It is then asked only
-    about words that are new to this worker, which is several times faster than encoding every text.
+    A tokenizer that drops white space and case encodes a word alike wherever it stands. It is then asked
+    only about words that are new to this worker, which is several times faster than encoding every text.
     """
 
     def __init__(self, vocabulary: bytes) -> None:
-        self._texts = texts = PretokenEncoder(vocabulary)
-        self._words = load_tokenizer(vocabulary)
-        self._words.add_special_tokens([AddedToken("\n", normalized=False)])
-        probe = ["One", "word's", "12", "ends.", "(é)", "", "x"]
-        apart = [number for word in probe for number in texts.ids(word)]
-        self._by_word = all(texts.ids(space.join(["", *probe, ""])) == apart for space in " \t\n\v\f\r")
-        self._known: dict[bytes, bytes] = {}
-        self._spent = 0
+        tokenizer = load_tokenizer(vocabulary)
+        self._texts, self._words = PretokenEncoder(vocabulary), _WordIds(tokenizer)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probes = (space.join(["", *PROBE_WORDS, *added, "", ""]) for space in " \t\n\v\f\r")
+        self._by_word = all(self._words.encode(probe.encode()) == self._whole(probe) for probe in probes)
 
     def encode(self, text: bytes) -> bytes:
-        if not self._by_word:
-            return b"".join(np.array(run, ID).tobytes() for run in spliced_ids(self._texts, text.decode()))
-        if self._spent > WORD_CACHE_BYTES:
-            self._known, self._spent = {}, 0
-        words = text.split()
-        new = list(set(filterfalse(self._known.__contains__, words)))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[first : first + WORDS_PER_CALL])
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode ``words`` in one call, each ended by a line feed that is a token of its own."""
-        lines = b"\n".join([*words, b""])
-        ids = np.array(self._words.encode_batch_fast([lines.decode()], add_special_tokens=False)[0].ids, ID)
-        ends = (np.flatnonzero(ids == ids[-1]) + 1) * ID.itemsize
-        stored = ids.tobytes()
-        for word, (start, end) in zip(words, pairwise([0, *ends.tolist()]), strict=True):
-            self._known[word] = stored[start : end - ID.itemsize]
-        self._spent += len(lines) + len(stored) + ENTRY_BYTES * len(words)
+        return self._words.encode(text) if self._by_word else self._whole(text.decode())
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(np.array(run, ID).tobytes() for run in spliced_ids(self._texts, text))
 
 
 def pack_documents(
