@@ -132,7 +132,8 @@ def format_conversations(
     """Render, encode and mask the conversations in ``conv_id, turn, role, text`` rows.
 
     Every row is a turn, a repeated one too. Turns are ordered by number, nulls last, ties by role and
-    text. A null role or text is empty, and the rows without a ``conv_id`` form one conversation.
+    text. A null role or text is empty, and the rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         tokenizer: a ``.json`` file for the ``tokenizers`` library. Markers that it lacks get new ids.

@@ -166,7 +166,8 @@ def find_contamination(
 
     Null and empty texts match nothing on either side, a repeated item counts once, and items with a
     null id count as one. Only about ``block_chars`` of the benchmark are collected and broadcast at a
-    time.
+    time. Repeated documents and null ids are passed on, and other columns are ignored. An empty benchmark
+    contaminates nothing, and an empty table gives no rows.
 
     Returns:
         ``doc_id``, ``contaminated``, and the ``matches`` by ``item_id``, each with the fewest ``edits``

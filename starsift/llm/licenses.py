@@ -121,6 +121,7 @@ def scan_licenses(
     A notice may stand anywhere and span lines; case, punctuation and comment marks do not matter. It
     is a ``start, end, license, dice``, in code points and in the order of the text. Where matches
     overlap, the template with the most shared bigrams times coefficient wins, ties to the earlier one.
+    Repeated rows and null ids are passed on, other columns are ignored, and an empty table gives no rows.
 
     Args:
         templates: ``license, text`` pairs, by default :func:`common_templates`. One of under two words

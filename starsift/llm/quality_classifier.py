@@ -166,6 +166,8 @@ def grade_documents(
 ) -> DataFrame:
     """Grade every row, without a shuffle. A null or empty text has no features and scores 0.
 
+    Repeated rows and null ids are passed on, other columns are ignored, and an empty table gives no rows.
+
     Returns:
         ``doc_id``, the ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and
         ``kept`` if that is ``min_probability`` or more. A model fitted without any rating gives nulls

@@ -181,7 +181,8 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 
     A span is a ``kind, start, end`` in code points, end excluded. Spans of one kind are leftmost and
     do not overlap, but different kinds may report the same secret. They are ordered by start, ties
-    as in ``KINDS``.
+    as in ``KINDS``. Repeated rows and null ids are passed on, other columns are ignored, and an empty
+    table gives no rows.
     """
     spans = per_text(lambda texts: [found for _, found in _find_spans(texts, model)], SPANS)
     return documents.select("doc_id", spans.alias("spans"))

@@ -157,7 +157,8 @@ def count_tokens(
 
     ``tokenizer`` is a ``.json`` file for ``tokenizers`` or a SentencePiece model. No begin or end
     tokens are added, and special strings in a text are treated as the library treats them by default.
-    The sizes of chunks and overlaps bound the memory and never change a count.
+    The sizes of chunks and overlaps bound the memory and never change a count. Other columns are
+    ignored, a null id is passed on, and an empty table gives no rows.
     """
     splice = _splicer(documents.sparkSession, tokenizer, chunk_chars, overlap_chars)
     counts = per_text(lambda texts: [sum(map(len, splice(text))) for text in texts.to_pylist()], pa.int64())

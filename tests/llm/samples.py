@@ -15,6 +15,12 @@ CLASHING = ["key", "row", "kept", "score", "spans", "size", "found", "set_id", "
 
 ODD_TEXTS = [None, "", " ", "\n\t\x0b\x0c\r", "one", "\x00", "a b\u0085c d", "🍪 İß ǅ é é", "x" * 5000]
 
+# Pieces of text that tokenizers join or split in unusual ways.
+FRAGMENTS = [
+    *("the", " the", "ing", "'ll", "'", " ", "   ", " " * 40, "\n", "\n\n ", "2024", "7" * 30, "a" * 70, "=" * 33),
+    *("<|endoftext|>", "<s>", "▁", "🍪", "漢字かな", "é", "́" * 9, "İ", "ﬁ", "\x00", ". ", "한가"),
+]
+
 
 def prose(seed: object, count: int) -> str:
     """``count`` invented words, with a sentence end now and then."""

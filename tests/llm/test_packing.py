@@ -9,8 +9,7 @@ from starsift.llm import packing
 from starsift.llm.corpus import read_vocabulary
 from starsift.llm.packing import DocumentEncoder, OpenBins, assemble_sequences, pack_documents
 from tests.compare import assert_same_rows
-from tests.llm.samples import documents, numbered, prose
-from tests.llm.test_token_counts import FRAGMENTS
+from tests.llm.samples import FRAGMENTS, documents, numbered, prose
 
 BY_WORD, BY_TEXT = "word_bpe_49k.json", "byte_bpe_50k.json"
 

@@ -7,15 +7,10 @@ from tokenizers import Tokenizer
 from starsift.llm.corpus import read_vocabulary
 from starsift.llm.token_counts import PieceEncoder, PretokenEncoder, count_tokens, encode_documents, spliced_ids
 from tests.compare import assert_same_rows
-from tests.llm.samples import documents, numbered, prose
+from tests.llm.samples import FRAGMENTS, documents, numbered, prose
 
 TOKENIZERS = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 
-FRAGMENTS = [
-    *("the", " the", "ing", "'ll", "'", " ", "   ", " " * 40, "\n", "\n\n ", "2024", "7" * 30, "a" * 70, "=" * 33),
-    *("<|endoftext|>", "<s>", "▁", "🍪", "漢字かな", "é", "́" * 9, "İ", "ﬁ", "\x00", ". ", "한가"),
-]
-
 
 def whole(name):
     """The library's own encoding of a whole text."""
