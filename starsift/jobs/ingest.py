@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.changes import current_deliveries, new_reviews
-from starsift.operators.parsing import check_records, parse_reviews, rejected_records, split_blocks
-from starsift.plans.scratch import materialize_sized
+from starsift.operators.parsing import (
+    accepted_reviews,
+    check_pieces,
+    check_records,
+    parse_reviews,
+    rejected_records,
+    split_blocks,
+    with_edges_stitched,
+)
+from starsift.plans.scratch import materialize, materialize_sized
 from starsift.plans.skew import lookup_join
 from starsift.schemas import REVIEW, REVIEW_IDENTITY
-from starsift.sources.dumps import DumpFormat, read_compressed_records, read_records
+from starsift.sources.dumps import DumpFormat, read_compressed_records, read_pieces
 from starsift.sources.staging import delivery_path
 from starsift.sources.versioned import VersionedTable, replace_table
 
@@ -29,7 +37,10 @@ def read_dump(
     spark: SparkSession, path: str, strict: bool = False, dump_format: DumpFormat = DumpFormat()
 ) -> DataFrame:
     """The reviews in the dump at ``path``, or in all dumps under it."""
-    return parse_reviews(read_records(spark, path, dump_format), strict=strict)
+    pieces = read_pieces(spark, path, dump_format)
+    if "edge" in pieces.columns:
+        return accepted_reviews(with_edges_stitched(materialize(check_pieces(pieces))), strict=strict)
+    return parse_reviews(pieces.select("record"), strict=strict)
 
 
 def load_dump(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import helpfulness_percent, is_finite
 from starsift.functions.text import has_content, strip_blanks, to_decimal, to_integer
+from starsift.plans.scratch import materialize
 from starsift.schemas import REVIEW_FIELDS
-from starsift.sources.dumps import RECORD_END
+from starsift.sources.dumps import RECORD_END, stitch_records
 
 # The key under which a dump holds each review field.
 DUMP_KEYS = {
@@ -115,24 +116,35 @@ def check_records(records: DataFrame) -> DataFrame:
     return _with_columns_once(parse_review_fields(records), typed).withColumn("reason", reason)
 
 
-def accepted_reviews(checked: DataFrame, *keep: str) -> DataFrame:
-    """The reviews among checked records, after the columns to ``keep``."""
-    return checked.where("reason IS NULL").select(*keep, *REVIEW_FIELDS)
+def check_pieces(pieces: DataFrame) -> DataFrame:
+    """:func:`check_records` for rows with an ``edge``. Sound whole records lose their text, which leaves little."""
+    still_needed = "reason IS NOT NULL OR edge IS NOT NULL"
+    return check_records(pieces).withColumn("record", F.expr(f"if({still_needed}, record, NULL)"))
 
 
-def rejected_records(checked: DataFrame, *keep: str) -> DataFrame:
-    """The other non-blank records, with what is needed to repair them."""
-    rejected = checked.where("reason IS NOT NULL").where(has_content(F.col("record")))
-    return rejected.select(*keep, "reason", "missing_keys", strip_blanks("record").alias("record_text"))
+def with_edges_stitched(checked: DataFrame) -> DataFrame:
+    """The checked whole records of a written result of :func:`check_pieces`."""
+    whole, edges = checked.where("edge IS NULL").drop("edge"), checked.where("edge IS NOT NULL")
+    return whole if edges.isEmpty() else whole.unionByName(materialize(check_records(stitch_records(edges))))
 
 
-def parse_reviews(records: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
-    """The typed reviews in ``records``. Incomplete records are dropped.
+def accepted_reviews(checked: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+    """The reviews among checked records, after the columns to ``keep``. Incomplete records are dropped.
 
     So are records with an unreadable score or time, unless ``strict`` makes them fail the job.
     """
-    checked = check_records(records)
     if strict:
         failure = r"raise_error(concat(reason, ' in dump record:\n', record))"
         checked = checked.withColumn("reason", F.expr(f"if(reason != '{MISSING_KEY}', {failure}, reason)"))
-    return accepted_reviews(checked, *keep)
+    return checked.where("reason IS NULL").select(*keep, *REVIEW_FIELDS)
+
+
+def rejected_records(checked: DataFrame, *keep: str) -> DataFrame:
+    """The other non-blank records, with what is needed to repair them."""
+    rejected = checked.where("reason IS NOT NULL").where(has_content(F.col("record")))
+    return rejected.select(*keep, "reason", "missing_keys", strip_blanks("record").alias("record_text"))
+
+
+def parse_reviews(records: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+    """The :func:`accepted_reviews` in ``records``."""
+    return accepted_reviews(check_records(records), *keep, strict=strict)

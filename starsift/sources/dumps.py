@@ -50,17 +50,22 @@ class DumpFormat(NamedTuple):
 
 def read_records(spark: SparkSession, path: str, dump_format: DumpFormat = DumpFormat()) -> DataFrame:
     """One ``record`` per row from the plain or ``.gz`` dump at ``path``, or from all dumps under it."""
+    pieces = read_pieces(spark, path, dump_format)
+    return (stitch_records(materialize(pieces)) if "edge" in pieces.columns else pieces).select("record")
+
+
+def read_pieces(spark: SparkSession, path: str, dump_format: DumpFormat = DumpFormat()) -> DataFrame:
+    """``dump_name, record`` from the same dumps, and an ``edge`` for :func:`stitch_records` if any may be cut."""
 
     def scan(**options: str) -> DataFrame:
         return spark.read.options(**_READ_OPTIONS, **options).text(path)
 
     are_compressed = [file.endswith(".gz") for file in scan().inputFiles()]
-    plain = _plain_pieces(scan, "''", dump_format)
-    if not dump_format.is_tidy and not all(are_compressed):
-        plain = stitch_records(materialize(plain))
-    if not any(are_compressed):
-        return plain.select("record")
-    return plain.select("record").union(read_compressed_records(spark, [path], dump_format.encoding).select("record"))
+    pieces = _plain_pieces(scan, "_metadata.file_name", dump_format)
+    if any(are_compressed):
+        unpacked = read_compressed_records(spark, [path], dump_format.encoding).toDF("dump_name", "record")
+        pieces = unpacked if all(are_compressed) else pieces.unionByName(unpacked, allowMissingColumns=True)
+    return pieces.drop("edge") if dump_format.is_tidy else pieces
 
 
 def read_compressed_records(spark: SparkSession, paths: Sequence[str], encoding: str | None = None) -> DataFrame:

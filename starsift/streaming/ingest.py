@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from starsift.jobs.revisions import apply_changes
 from starsift.operators.changes import invalid_changes, latest_changes
 from starsift.operators.cleaning import usable_reviews
-from starsift.operators.parsing import accepted_reviews, check_records, rejected_records
-from starsift.plans.scratch import materialize
+from starsift.operators.parsing import accepted_reviews, check_pieces, rejected_records, with_edges_stitched
 from starsift.schemas import INPUT_TABLES, REVIEW, REVIEW_FIELDS, REVIEW_IDENTITY
-from starsift.sources.dumps import stitch_records
 from starsift.streaming.base import START_VERSION, SiftingStreamJob, StreamJob
 
 
@@ -24,13 +22,10 @@ class DumpIngest(StreamJob):
         )
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        still_needed = "reason IS NOT NULL OR edge IS NOT NULL"
-        return check_records(stream).withColumn("record", F.expr(f"if({still_needed}, record, NULL)"))
+        return check_pieces(stream)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        checked, edges = batch.where("edge IS NULL").drop("edge"), batch.where("edge IS NOT NULL")
-        if not edges.isEmpty():
-            checked = checked.unionByName(materialize(check_records(stitch_records(edges))))
+        checked = with_edges_stitched(batch)
         self.reviews.append(accepted_reviews(checked, "dump_name"), version)
         self.quarantine.append(rejected_records(checked, "dump_name"), version)
 
