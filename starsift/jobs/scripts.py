@@ -73,6 +73,8 @@ def run_scripts(
     users = {line.user_id for line in sound if line.command == "recommend"}
     drawn = pick_random_user(reviews, seed).first() if None in users else None
     random_user = drawn.user_id if drawn else None
+    if drawn:
+        log.info("Recommending for the randomly drawn user %r", random_user)
     products = {product for line in sound for product in line.product_ids or ()}
     reports = SharedReports(reviews, report_folder, (users | {random_user}) - {None}, products)
 

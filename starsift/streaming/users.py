@@ -52,6 +52,7 @@ class HelpfulUsers(StreamJob):
         self.user_sums.append(batch.groupBy("user_id").agg(*sums), version)
         self.peer_sums.append(added, version)
 
+        # The sums already hold the batch, also on a replay, so the old means come from undoing it.
         peers = materialize_sized(
             self.peer_sums.read()
             .selectExpr("*", "false AS is_undone")
