@@ -38,7 +38,7 @@ ANCHOR_MARK = 0xFE
 ANCHOR_SYMBOLS = 3
 
 # A bucket of more distinct stretches than this is dealt again by longer anchors.
-MAX_BUCKET = 4096
+MAX_BUCKET = 512
 
 # Whole buckets are gathered into collections of about so many strings, and so many of those share a file.
 COLLECTION_STRINGS = 1024
@@ -137,26 +137,30 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, flank: int) -> DataFrame
     example = F.min(F.struct("key", "start", "length", "lead")).alias("example")
     variants = suspects.groupBy(*variant).agg(F.expr("int(least(count(*), 2)) AS copies"), example)
     variants = settle(variants.select(*variant, "copies", "example.*"))
-    crowded = materialize_sized(variants.groupBy("anchor").count().where(f"count > {MAX_BUCKET}").drop("count"))
-    runs = (
-        _with_bytes(lookup_join(variants, crowded, "anchor", "anti"), texts)
-        .selectExpr(*variant, "copies", "substr(data, 1, lead)", f"substr(data, lead + {min_bytes - flank + 1})")
-        .repartition(tasks_for(spark, variants.count() * flank), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            partial(_search, flank=flank, folder_uri=arrow_uri(spark, scratch_folder(spark, "transforms"))),
-            "anchor BIGINT, digest BIGINT, low BIGINT, high BIGINT",
+    crowded = materialize_sized(variants.groupBy("anchor").count().where(f"count > {MAX_BUCKET}"))
+    fetched = settle(
+        _with_bytes(lookup_join(variants, crowded, "anchor", "left"), texts).selectExpr(
+            *variant,
+            "copies",
+            "substr(data, 1, lead) AS before",
+            f"substr(data, lead + {min_bytes - flank + 1}) AS after",
+            "if(count IS NULL, NULL, data) AS crowded",
         )
     )
-    runs = settle(runs)
+    search = partial(_search, flank=flank, folder_uri=arrow_uri(spark, scratch_folder(spark, "transforms")))
+    runs = settle(
+        fetched.where("crowded IS NULL")
+        .drop("crowded")
+        .repartition(tasks_for(spark, fetched.count() * (flank + ANCHOR_SYMBOLS)), "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(search, "anchor BIGINT, digest BIGINT, low BIGINT, high BIGINT")
+    )
     if crowded.size:
-        again = _with_bytes(lookup_join(variants, crowded, "anchor", "semi"), texts)
-        again = settle(
-            again.selectExpr("struct(anchor, digest) AS key", "explode(array_repeat(data, copies)) AS data")
+        again = fetched.where("crowded IS NOT NULL").selectExpr(
+            "struct(anchor, digest) AS key", "explode(array_repeat(crowded, copies)) AS data"
         )
         runs = runs.union(_repeated_windows(again, min_bytes, flank // 4).select("key.*", "low", "high"))
-        release(again)
-    release(variants, crowded.rows)
+    release(variants, crowded.rows, fetched)
     return hot.join(suspects, runs, variant).selectExpr("key", "start + low AS low", "start + high AS high")
 
 
