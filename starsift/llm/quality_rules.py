@@ -9,15 +9,18 @@ import math
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate, pairwise
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import bounded_sample, whole_row, whole_text
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+# What separates words, and the characters that count as symbols.
+WHITE_SPACE = " \t\n\v\f\r"
+SYMBOLS = "#*$%&|<>"
 
 # The base rules: enough words, and few of them in windows of words that the text repeats.
 MIN_WORDS = 10
@@ -39,11 +42,15 @@ HELD_OUT_ONE_IN = 4
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """The weight of each bucket, and the lowest score with which a document is kept."""
+    """The weight of each bucket, a power of two of them, and the lowest score of a document that is kept."""
 
     weights: tuple[int, ...]
     threshold: float = -math.inf
 
+    @property
+    def bits(self) -> int:
+        return len(self.weights).bit_length() - 1
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
@@ -54,25 +61,41 @@ def _total(values: Column, term: Callable[[Column], Column] = lambda value: valu
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + term(value))
 
 
+def _replaced(text: Column, characters: str, by: str) -> Column:
+    """Plain replacements work on the bytes, and together are several times faster than one pattern."""
+    return reduce(lambda result, character: F.replace(result, F.lit(character), F.lit(by)), characters, text)
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(_replaced(text, WHITE_SPACE[1:], " "), " "), "")
+
 
+def _pair_hash(word: Column, following: Column, bits: int) -> Column:
+    """From the hashes of two words: the first one's bucket in the low ``bits``, and the pair's in the next."""
+    return word.bitwiseXOR(F.shiftleft(following, bits))
 
-def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
 
+def _buckets(pair: Column, bits: int) -> list[Column]:
+    return [part.bitwiseAND(2**bits - 1) for part in (pair, F.shiftright(pair, bits))]
 
-def _ngrams(hashes: Column) -> Column:
-    """The hash of each word, and of each word with the next one or the end of the text."""
-    following = F.slice(hashes, 2, F.size(hashes))
-    return F.concat(hashes, F.zip_with(hashes, following, lambda word, after: F.xxhash64(word, after)))
 
+def _pair_hashes(words: Column, bits: int) -> Column:
+    """One for each word. The last word is followed by a null, which has a hash too."""
+    hashes = F.transform(F.array_append(words, F.lit(None).cast("string")), lambda word: F.xxhash64(word))
 
-def _repeated_words(hashes: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    def paired(all_hashes: Column) -> Column:
+        own, following = (F.slice(all_hashes, first, F.size(words)) for first in (1, 2))
+        return F.zip_with(own, following, lambda word, after: _pair_hash(word, after, bits))
 
-    def window_at(start: Column) -> Column:
-        return F.xxhash64(F.slice(hashes, start, WINDOW_WORDS))
+    return _let(hashes, paired)
+
+
+def _repeated_words(pairs: Column) -> Column:
+    """How many words lie in a window that occurs more than once. Windows are compared by 64-bit hashes."""
+
+    def window_at(pair: Column, start: Column) -> Column:
+        later = (F.shiftleft(F.get(pairs, start + step), step) for step in range(2, WINDOW_WORDS - 1))
+        return reduce(lambda left, right: left.bitwiseXOR(right), later, pair)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -89,37 +112,40 @@ def _repeated_words(hashes: Column) -> Column:
         in_repeats = _let(_let(F.sort_array(entries), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(hashes) - (WINDOW_WORDS - 1)), window_at)
-    return F.when(F.size(hashes) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    windows = F.transform(F.slice(pairs, 1, F.size(pairs) - (WINDOW_WORDS - 1)), window_at)
+    return F.when(F.size(pairs) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     return _let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _score(hashes: Column, model: LikelihoodRatio) -> Column:
-    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<int>")
-    log_ratio = _total(_ngrams(hashes), lambda ngram: weights[F.pmod(ngram, len(model.weights))])
-    return log_ratio / (WEIGHT_SCALE * (2.0 * F.size(hashes) + NEUTRAL_NGRAMS))
+def _score(pairs: Column, model: LikelihoodRatio) -> Column:
+    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<bigint>")
+    log_ratio = _total(pairs, lambda pair: add(*(F.get(weights, at.cast("int")) for at in _buckets(pair, model.bits))))
+    return log_ratio / (WEIGHT_SCALE * (2.0 * F.size(pairs) + NEUTRAL_NGRAMS))
 
 
 def _judged(documents: DataFrame, model: LikelihoodRatio, carried: Column | str) -> DataFrame:
     """``carried`` with the measures and verdicts. A generator computes the measures once for each row."""
 
-    def measures(text: Column, words: Column, hashes: Column) -> Column:
+    def measures(text: Column, words: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.octet_length(text) - F.octet_length(_replaced(text, SYMBOLS, "")),
             "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(hashes),
+            "n_repeat_words": _repeated_words(pairs),
         }
         named = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*named, _score(hashes, model).alias("log_ratio"))
+        return F.struct(*named, _score(pairs, model).alias("log_ratio"))
 
     def of_text(text: Column) -> Column:
-        return _let(_words(text), lambda words: _let(_hashed(words), lambda h: measures(text, words, h)))
+        def of_words(words: Column) -> Column:
+            return _let(_pair_hashes(words, model.bits), lambda pairs: measures(text, words, pairs))
+
+        return _let(_words(text), of_words)
 
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
@@ -132,7 +158,7 @@ def _judged(documents: DataFrame, model: LikelihoodRatio, carried: Column | str)
 def fit_likelihood_ratio(
     documents: DataFrame,
     labels: DataFrame,
-    buckets: int = 2**15,
+    bucket_bits: int = 15,
     max_labels: int = 200_000,
     loss_cost: float = 4.0,
     threshold: float | None = None,
@@ -141,6 +167,7 @@ def fit_likelihood_ratio(
 
     Args:
         labels: ``doc_id, trusted``. Nulls are ignored, and a document labelled both ways is not trusted.
+        bucket_bits: the n-grams are hashed into two to the power of this many buckets.
         max_labels: how many labelled documents are used at most. Their ids are broadcast.
         loss_cost: how many bad documents may be kept to save one trusted document.
         threshold: a fixed threshold. By default it is the one with the cheapest mistakes on held-out
@@ -151,15 +178,18 @@ def fit_likelihood_ratio(
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
     in_target = F.col("trusted") & (F.pmod(F.xxhash64("doc_id"), HELD_OUT_ONE_IN) > 0)
 
-    ngrams = _let(_hashed(_words(whole_text())), _ngrams)
+    pair = _pair_hash(F.xxhash64("word"), F.xxhash64(F.get("words", F.col("place") + 1)), bucket_bits)
     counts = (
-        labelled.select(in_target.alias("in_target"), F.explode(ngrams).alias("ngram"))
-        .groupBy(F.pmod("ngram", buckets).alias("bucket"))
+        labelled.select(in_target.alias("in_target"), F.explode(F.array(_words(whole_text()))).alias("words"))
+        .selectExpr("*", "posexplode(words) AS (place, word)")
+        .select("in_target", pair.alias("pair"))
+        .select("in_target", F.explode(F.array(*_buckets(F.col("pair"), bucket_bits))).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count_if("in_target").alias("target"), F.count("*").alias("raw"))
         .collect()
     )
     target_size, raw_size = sum(row.target for row in counts), sum(row.raw for row in counts)
-    prior, weights = PRIOR_PER_BUCKET * buckets, [0] * buckets
+    prior, weights = PRIOR_PER_BUCKET * 2**bucket_bits, [0] * 2**bucket_bits
     for bucket, target, raw in counts:
         ratio = (target * raw_size / raw + prior) / (target_size + prior)
         weights[bucket] = round(WEIGHT_SCALE * math.log(ratio))
