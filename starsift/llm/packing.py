@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from starsift.llm.corpus import PerWorker, read_vocabulary, text_slices, whole_text
 from starsift.llm.token_counts import PretokenEncoder, load_tokenizer, spliced_ids
@@ -41,9 +42,9 @@ SEQUENCE_BITS = 32
 WORD_CACHE_BYTES = 96 * 2**20
 ENTRY_BYTES = 130
 
-# Latin letters and the sentence marks after them, and words that show whether a tokenizer reads them apart.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-PROBE_WORDS = ("One", "unfathomable", "word's", "12", "ENDS.", "Éclair?!", "so,", "to;:", "(é)")
+# Latin letters and the marks after them, and words that show whether a tokenizer reads them apart.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+PROBE_WORDS = ("One", "unfathomable", "word's", "12", "ENDS.", "Éclair?!", "so,", "to;:%)-", "(é)")
 
 
 class OpenBins:
@@ -91,13 +92,15 @@ def _lowest_bit(bits: int) -> int:
 class _WordIds(dict):
     """The stored ids of UTF-8 words, as Latin-1 strings because those are joined fastest.
 
-    A plain word is reduced to its lower-case stem and its marks, and an ASCII stem goes straight to
-    the tokenizer's model. Any other word passes through the whole tokenizer.
+    A plain word is reduced to its lower-case stem and its marks, and the stem goes straight to the
+    tokenizer's model, in the model's alphabet. Any other word passes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer, self._model, self._spent = tokenizer, tokenizer.model, 0
+        splitter = tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._alphabet = ["".join(part for part, _ in splitter.pre_tokenize_str(chr(code))) for code in range(256)]
 
     def __missing__(self, word: bytes) -> str:
         text = word.decode()
@@ -105,8 +108,8 @@ class _WordIds(dict):
         if plain and plain[1].lower() != text:
             stored = self[plain[1].lower().encode()] + self[plain[2].encode()]
         else:
-            if plain and text.isascii():
-                ids = [token.id for token in self._model.tokenize(text)]
+            if plain:
+                ids = [token.id for token in self._model.tokenize(text.translate(self._alphabet))]
             else:
                 ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             stored = struct.pack(f"<{len(ids)}I", *ids).decode("latin-1")
