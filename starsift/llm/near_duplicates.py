@@ -274,7 +274,8 @@ def duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> D
 
     A null or wordless text has no shingles and is a group of its own. A row with a null id links
     like any other, and its group is named null only if it has no other id. Rows that repeat an id with
-    another text are separate documents.
+    another text are separate documents, and a repeated row is reported as often as it comes. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _grouped(documents, rule).selectExpr("key.doc_id", "size AS n_shingles", "first.doc_id AS component_id")
 
