@@ -16,7 +16,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
@@ -30,7 +30,7 @@ from starsift.plans.skew import lookup_join
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 
-PART = {"conv_id": pa.int64(), "part": pa.int64()}
+PART = {"conv_id": pa.int64(), "part": pa.int64(), "is_cut": pa.bool_()}
 FORMATTED = pa.schema(PART | {"text": pa.string(), "ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 READ_BACK = pa.schema(
     PART
@@ -106,7 +106,7 @@ def _map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]
 
 
 def _gathered(turns: DataFrame, max_chars: int) -> DataFrame:
-    """``conv_id, part, turns``. An overlong conversation is cut between turns, after a range sort."""
+    """``conv_id, part, is_cut, turns``. An overlong conversation is cut between turns, after a range sort."""
     role, text = (whole_text(name).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn").alias("is_last"), "turn", role, text)
     rows = turns.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"), entry.alias("entry"))
@@ -114,12 +114,12 @@ def _gathered(turns: DataFrame, max_chars: int) -> DataFrame:
     sizes = rows.groupBy("chat").agg(F.sum("chars").alias("chars"))
     overlong = materialize_sized(sizes.where(f"chars > {max_chars:d}"))
 
-    parts = rows.selectExpr("chat", "entry", "0L AS part")
+    parts = rows.selectExpr("chat", "entry", "0L AS part", "false AS is_cut")
     if overlong.size:
         placed = with_earlier_totals(lookup_join(rows, overlong, "chat", "semi"), "chat", "entry", ["chars"])
-        cut = placed.selectExpr("chat", "entry", f"earlier_chars div {max_chars:d} AS part")
+        cut = placed.selectExpr("chat", "entry", f"earlier_chars div {max_chars:d} AS part", "true AS is_cut")
         parts = lookup_join(parts, overlong, "chat", "anti").unionByName(cut)
-    return parts.groupBy("chat.conv_id", "part").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    return parts.groupBy("chat.conv_id", "part", "is_cut").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
 
 
 def format_conversations(
@@ -143,7 +143,8 @@ def format_conversations(
             end they give the same text, ids and mask as one row would.
 
     Returns:
-        ``conv_id``, a rising ``part`` from 0, the formatted ``text``, its ``ids`` and their ``loss_mask``.
+        ``conv_id``, a rising ``part`` from 0, ``is_cut`` if the conversation is over ``max_chars``, the
+        formatted ``text``, its ``ids`` and their ``loss_mask``.
     """
     encoder = PerWorker(turns.sparkSession, _chat_tokenizer, read_vocabulary(tokenizer))
 
@@ -151,7 +152,7 @@ def format_conversations(
         for row in rows:
             text, spans = render(row["turns"], loss_roles, learn_end)
             encoded = encoder.get().encode(text, add_special_tokens=False)
-            yield row["conv_id"], row["part"], text, encoded.ids, loss_mask(encoded.offsets, spans)
+            yield *map(row.get, PART), text, encoded.ids, loss_mask(encoded.offsets, spans)
 
     return _map_rows(_gathered(turns, max_chars), encode, FORMATTED)
 
@@ -159,8 +160,8 @@ def format_conversations(
 def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """Decode the ids of formatted conversations again, which needs a lossless ``tokenizer``.
 
-    Returns ``conv_id, part``, the ``turns`` as ``role, text``, all unescaped text under the mask as
-    ``loss_text``, and the length of the decoded text as ``formatted_chars``.
+    Returns ``conv_id, part, is_cut``, the ``turns`` as ``role, text``, all unescaped text under the mask
+    as ``loss_text``, and the length of the decoded text as ``formatted_chars``.
     """
     decoder = PerWorker(formatted.sparkSession, _chat_tokenizer, read_vocabulary(tokenizer))
 
@@ -170,28 +171,47 @@ def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
             turns = [(unescape(role), unescape(content)) for role, content in TURN.findall(text)]
             runs = groupby(zip(row["loss_mask"], row["ids"], strict=True), itemgetter(0))
             learned = (decoder.get().decode([number for _, number in run]) for masked, run in runs if masked)
-            yield row["conv_id"], row["part"], turns, "".join(map(unescape, learned)), len(text)
+            yield *map(row.get, PART), turns, "".join(map(unescape, learned)), len(text)
 
-    return _map_rows(formatted.select("conv_id", "part", "ids", "loss_mask"), decode, READ_BACK)
+    return _map_rows(formatted.select(*PART, "ids", "loss_mask"), decode, READ_BACK)
 
 
 def conversation_digests(decoded: DataFrame) -> DataFrame:
     """One row for each conversation of :func:`read_back`, to audit it against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256`` the
-    learned text. A hash must see its input in order, so a conversation's parts stream through one task.
+    learned text. A conversation in one part is hashed where it lies, so only its digests are shuffled.
+    A hash must see its input in order, so the parts of a cut one stream through one task.
     """
 
     def digest(rows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
-                turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-                loss.update(part["loss_text"].encode())
-                n_turns += len(part["turns"])
-                loss_chars += len(part["loss_text"])
-                formatted_chars += part["formatted_chars"]
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    return _map_rows(decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest, DIGESTS)
+        for (conv_id, is_cut), parts in groupby(rows, itemgetter("conv_id", "is_cut")):
+            yield (conv_id, *_joint_digests(parts)) if is_cut else tuple(next(parts).values())[: len(DIGESTS)]
+
+    def hashed_unless_cut(text: Column) -> Column:
+        return F.when(F.col("is_cut"), text).otherwise(F.sha2(text, 256))
+
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = decoded.select(
+        "conv_id",
+        F.size("turns").alias("n_turns"),
+        hashed_unless_cut(F.array_join(lines, "")).alias("turns"),
+        F.length("loss_text").alias("loss_chars"),
+        hashed_unless_cut(F.col("loss_text")).alias("loss"),
+        "formatted_chars",
+        "part",
+        "is_cut",
+    )
+    return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest, DIGESTS)
+
+
+def _joint_digests(parts: Iterator[dict]) -> tuple[int, str, int, str, int]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns.update(part["turns"].encode())
+        loss.update(part["loss"].encode())
+        n_turns += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
