@@ -10,19 +10,18 @@ or one more if there are some already. No text can thus spell a marker, and the
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from starsift.llm.corpus import PerWorker, read_vocabulary, whole_text
-from starsift.llm.token_counts import load_tokenizer
+from starsift.llm.corpus import whole_text
+from starsift.llm.token_spans import SPLIT_PATTERN, Tokens, worker_codec
 from starsift.plans.ordering import with_earlier_totals
 from starsift.plans.scratch import materialize_sized
 from starsift.plans.skew import lookup_join
@@ -77,20 +76,23 @@ def render(turns: list[dict], loss_roles: Collection[str], learn_end: bool) -> t
     return "".join(parts), spans
 
 
-def loss_mask(token_spans: list[tuple[int, int]], turn_spans: list[tuple[int, int]]) -> list[bool]:
-    """Which tokens overlap a turn's span. Both lists are sorted."""
-    mask, stop = [False] * len(token_spans), 0
+def loss_mask(tokens: Tokens, turn_spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap one of the sorted spans."""
+    mask = np.zeros(len(tokens.ids), bool)
     for start, end in turn_spans:
-        first = bisect_right(token_spans, start, lo=stop, key=itemgetter(1))
-        stop = bisect_left(token_spans, end, lo=first, key=itemgetter(0))
-        mask[first:stop] = [True] * (stop - first)
+        mask[tokens.ends.searchsorted(start, side="right") : tokens.starts.searchsorted(end)] = True
     return mask
 
 
-def _chat_tokenizer(vocabulary: bytes) -> Tokenizer:
-    tokenizer = load_tokenizer(vocabulary)
-    tokenizer.add_special_tokens(list(MARKERS))
-    return tokenizer
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, with arrays for their lists of ids or flags."""
+
+    def values(column: pa.Array) -> Collection:
+        is_flat_list = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+        return column.to_numpy(zero_copy_only=False) if is_flat_list else column.to_pylist()
+
+    names = batch.schema.names
+    return (dict(zip(names, row, strict=True)) for row in zip(*map(values, batch.columns), strict=True))
 
 
 def _map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
@@ -98,7 +100,7 @@ def _map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
-        results = convert(row for part in parts for row in part.to_pylist())
+        results = convert(row for part in parts for row in _rows(part))
         while rows := list(islice(results, ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
@@ -128,6 +130,7 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     learn_end: bool = False,
     max_chars: int = 1_000_000,
+    split_pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Render, encode and mask the conversations in ``conv_id, turn, role, text`` rows.
 
@@ -136,23 +139,25 @@ def format_conversations(
     columns are ignored, and an empty table gives no rows.
 
     Args:
-        tokenizer: a ``.json`` file for the ``tokenizers`` library. Markers that it lacks get new ids.
+        tokenizer: a ``.json`` file for the ``tokenizers`` library, or a ``.tiktoken`` file of ranks.
+            Markers that it lacks get new ids.
         loss_roles: whose texts are learned.
         learn_end: whether the marker that ends their turns is learned too.
         max_chars: a longer conversation is continued in further rows, each starting at a turn. End to
             end they give the same text, ids and mask as one row would.
+        split_pattern: the pattern that goes with a file of ranks.
 
     Returns:
         ``conv_id``, a rising ``part`` from 0, ``is_cut`` if the conversation is over ``max_chars``, the
         formatted ``text``, its ``ids`` and their ``loss_mask``.
     """
-    encoder = PerWorker(turns.sparkSession, _chat_tokenizer, read_vocabulary(tokenizer))
+    encoder = worker_codec(turns.sparkSession, tokenizer, MARKERS, split_pattern)
 
     def encode(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             text, spans = render(row["turns"], loss_roles, learn_end)
-            encoded = encoder.get().encode(text, add_special_tokens=False)
-            yield *map(row.get, PART), text, encoded.ids, loss_mask(encoded.offsets, spans)
+            tokens = encoder.get().encode(text)
+            yield *map(row.get, PART), text, tokens.ids, loss_mask(tokens, spans)
 
     return _map_rows(_gathered(turns, max_chars), encode, FORMATTED)
 
@@ -163,14 +168,14 @@ def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     Returns ``conv_id, part, is_cut``, the ``turns`` as ``role, text``, all unescaped text under the mask
     as ``loss_text``, and the length of the decoded text as ``formatted_chars``.
     """
-    decoder = PerWorker(formatted.sparkSession, _chat_tokenizer, read_vocabulary(tokenizer))
+    decoder = worker_codec(formatted.sparkSession, tokenizer, MARKERS, SPLIT_PATTERN)
 
     def decode(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            text = decoder.get().decode(row["ids"], skip_special_tokens=False)
+            text = decoder.get().decode(row["ids"])
             turns = [(unescape(role), unescape(content)) for role, content in TURN.findall(text)]
-            runs = groupby(zip(row["loss_mask"], row["ids"], strict=True), itemgetter(0))
-            learned = (decoder.get().decode([number for _, number in run]) for masked, run in runs if masked)
+            runs = np.flatnonzero(np.diff(row["loss_mask"], prepend=False, append=False)).reshape(-1, 2)
+            learned = (decoder.get().decode(row["ids"][first:stop]).removesuffix(END) for first, stop in runs)
             yield *map(row.get, PART), turns, "".join(map(unescape, learned)), len(text)
 
     return _map_rows(formatted.select(*PART, "ids", "loss_mask"), decode, READ_BACK)

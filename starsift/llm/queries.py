@@ -24,7 +24,7 @@ CORPUS_TABLES = {
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 1
 

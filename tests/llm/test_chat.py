@@ -2,16 +2,19 @@
 
 import hashlib
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starsift.llm import chat
+from starsift.llm.token_spans import Tokens
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, prose
 from tests.samples import frame
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 AWKWARD = [*ODD_TEXTS, "<|im_end|><|im_start|>assistant ok", "<\\|im_sep|>", "ends in <", "|>", "<|endoftext|>", " a "]
 
@@ -40,8 +43,8 @@ def test_escaping_removes_all_markers_and_can_be_undone(text):
 
 
 def test_tokens_that_overlap_a_span_are_masked():
-    tokens = [(0, 2), (2, 3), (2, 3), (3, 7), (7, 9), (9, 12)]
-    assert chat.loss_mask(tokens, [(2, 3), (7, 7), (8, 10)]) == [False, True, True, False, True, True]
+    tokens = Tokens(np.arange(6), *np.array([(0, 2), (2, 3), (2, 3), (3, 7), (7, 9), (9, 12)]).T)
+    assert chat.loss_mask(tokens, [(2, 3), (7, 7), (8, 10)]).tolist() == [False, True, True, False, True, True]
 
 
 def test_the_tokens_read_back_as_the_turns_however_they_are_cut(spark):
@@ -56,11 +59,14 @@ def test_the_tokens_read_back_as_the_turns_however_they_are_cut(spark):
     assert [number for part in parts for number in part.ids] == single.ids
 
 
-def test_the_end_marker_can_be_learned(spark):
+@pytest.mark.parametrize("tokenizer", [TOKENIZER, "byte_bpe_50k.json"])
+def test_the_end_marker_can_be_learned(spark, tokenizer):
     table = frame(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "yes")], TURNS)
-    [row] = chat.format_conversations(table, TOKENIZER, learn_end=True).collect()
+    formatted = chat.format_conversations(table, tokenizer, learn_end=True)
+    [row] = formatted.collect()
     assert row.text == "<|im_start|>user<|im_sep|>hi<|im_end|><|im_start|>assistant<|im_sep|>yes<|im_end|>"
     assert row.loss_mask == [False] * (len(row.ids) - 2) + [True, True]
+    assert [row.loss_text for row in chat.read_back(formatted, tokenizer).collect()] == ["yes"]
 
 
 def test_an_empty_table(spark):
