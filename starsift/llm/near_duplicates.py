@@ -185,9 +185,8 @@ def _side(df: DataFrame, suffix: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, index: DataFrame, rule: Similarity) -> DataFrame:
-    """The ``set_id_a, set_id_b`` that pass the further orders and are linked, with their ``jaccard``."""
+    """Those of the written ``pairs`` that pass the further orders and are linked, with their ``jaccard``."""
     contents = index.select("set_id", "size", "filters", "shingles")
-    pairs = settle(pairs)
     hot = HotKeys.of(pairs, "set_id_a", "set_id_b")
     return (
         hot.join(hot.join(pairs, _side(contents, "a"), "set_id_a"), _side(contents, "b"), "set_id_b")
@@ -240,19 +239,22 @@ def _components(index: DataFrame, rule: Similarity) -> DataFrame:
     """
     postings, open_pairs = _postings(index), math.inf
     links = empty_table(index.sparkSession, "set_id_a BIGINT, set_id_b BIGINT")
+    earlier_tables = []
     for attempt in count():
-        pairs = _pivot_pairs(postings, f"xxhash64({attempt}, set_id)" if attempt else "unshared", rule)
+        pairs = settle(_pivot_pairs(postings, f"xxhash64({attempt}, set_id)" if attempt else "unshared", rule))
         groups = connected_components(links.union(_verified(pairs, index, rule).drop("jaccard")))
         known = materialize_sized(groups.toDF("set_id", "component"))
         labelled = lookup_join(postings, known, "set_id", "left").withColumn("label", F.nvl("component", "label"))
         contested = _contested(labelled.select(*postings.columns))
+        release(pairs, *earlier_tables)
+        earlier_tables = [known.rows, contested]
         links, postings, before = known.rows, contested.select(*postings.columns), open_pairs
         size, open_pairs = contested.selectExpr("count(*)", "nvl(sum(double(strangers)), 0)").first()
         if open_pairs <= PAIRS_PER_POSTING * size or open_pairs > (1 - MIN_PROGRESS) * before:
             break
 
     across = "label_b = home_b OR label_a < label_b"
-    pairs = _candidates(contested.where("label != home"), contested, across, rule)
+    pairs = settle(_candidates(contested.where("label != home"), contested, across, rule))
     links = links.union(_verified(pairs, index, rule).drop("jaccard"))
     return connected_components(links).toDF("set_id", "component")
 
@@ -299,7 +301,9 @@ def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> Data
     _, sets = _distinct_sets(documents, rule)
     index = _prefix_index(documents, sets, rule)
     postings = _postings(index)
-    links = settle(_verified(_candidates(postings, postings, "set_id_a < set_id_b", rule), index, rule))
+    pairs = settle(_candidates(postings, postings, "set_id_a < set_id_b", rule))
+    links = settle(_verified(pairs, index, rule))
+    release(pairs, index)
     for side in "ab":
         links = skew_join(links, _side(sets.select("set_id", "key"), side), f"set_id_{side}")
     return links.selectExpr(
