@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InvalidRequest
 from starsift.functions.draws import uniform
+from starsift.plans.skew import shuffle_partitions
 from starsift.schemas import REVIEW_FIELDS, REVIEW_IDENTITY
 
+# The copies of a review are numbered in blocks of this many, and blocks after the first go to other tasks.
+COPIES_PER_BLOCK = 4096
+
 
 def replicate_reviews(reviews: DataFrame, factor: float) -> DataFrame:
     """``floor(factor)`` exact copies of every review, made in a single scan."""
@@ -50,14 +54,25 @@ def sampled_product_means(
 ) -> DataFrame:
     """Preview the mean scores of well-reviewed products from a sample that the seed alone decides.
 
-    Exact copies share one draw, which rounds their share up or down. Each is thus sampled with
-    probability ``fraction``, however the table is ordered or split and however many copies there are.
+    Exact copies are numbered, and a draw follows from a review's fields and its number. Each copy is thus
+    sampled on its own with probability ``fraction``, however the table is ordered or split.
     """
-    distinct = reviews.groupBy(*REVIEW_FIELDS).agg(F.count("*").alias("copies"))
     return (
-        distinct.withColumn("drawn", F.floor(F.col("copies") * fraction + uniform(seed, *REVIEW_FIELDS)))
-        .where("drawn > 0")
+        _numbered_copies(reviews)
+        .where(uniform(seed, *REVIEW_FIELDS, "copy") < fraction)
         .groupBy("product_id")
-        .agg(F.expr("sum(drawn) AS sample_count"), F.expr("sum(drawn * score) / sum(drawn) AS sample_mean"))
+        .agg(F.expr("count(*) AS sample_count"), F.expr("avg(score) AS sample_mean"))
         .where(f"sample_count >= {min_sample:d}")
     )
+
+
+def _numbered_copies(reviews: DataFrame) -> DataFrame:
+    """The reviews, each with a ``copy`` number from 0 among those equal to it."""
+    distinct = reviews.groupBy(*REVIEW_FIELDS).agg(F.count("*").alias("copies"))
+    later_blocks = (
+        distinct.where(f"copies > {COPIES_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence({COPIES_PER_BLOCK}, copies - 1, {COPIES_PER_BLOCK})) AS first")
+        .repartition(shuffle_partitions(reviews.sparkSession), *REVIEW_FIELDS, "first")
+    )
+    numbers = f"explode(sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1)) AS copy"
+    return distinct.selectExpr("*", "0L AS first").union(later_blocks).selectExpr(*REVIEW_FIELDS, numbers)
