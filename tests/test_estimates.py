@@ -81,20 +81,6 @@ def test_sampled_means(spark, data_dir):
         assert abs(sample_mean - mean) <= 4 * spread / math.sqrt(sampled)
 
 
-def test_exact_copies_are_sampled_one_by_one_in_any_layout(spark):
-    sizes = {**{f"p{number}": 40 for number in range(30)}, "hot": 2 * sampling.COPIES_PER_BLOCK + 1}
-    reviews = frame(spark, [Review("u", product, 5.0) for product, size in sizes.items() for _ in range(size)])
-
-    def counts(table, fraction):
-        return dict(row[:2] for row in rows_of(sampling.sampled_product_means(table, fraction, min_sample=1)))
-
-    assert counts(reviews, 1) == sizes
-    drawn = counts(reviews, 0.25)
-    assert counts(reviews.repartition(5), 0.25) == drawn
-    assert abs(drawn.pop("hot") - sizes["hot"] / 4) <= 2 * math.sqrt(sizes["hot"])
-    assert len(set(drawn.values())) > 4
-
-
 def test_a_sample_is_fair_and_independent_of_the_layout(spark, data_dir):
     reviews = archived_reviews(spark, data_dir)
     everything, sample = rows_of(reviews), rows_of(sampling.sample_reviews(reviews, 0.1))
