@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters and a text within ``k`` edits of it share at least
 ``m + 1 - q * (k + 1)`` q-grams, all on ``k + 1`` neighbouring diagonals of their alignment matrix
-(Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). Only bands with so many are aligned,
-which loses no match. Both sides are normalised first, so case, punctuation and spacing are free.
+(Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, 2006). A passage may start anywhere in an item,
+so a window slides along each band. Only windows with so many q-grams are aligned, which loses no
+match. Both sides are normalised first, so case, punctuation and spacing are free.
 """
 
 import math
@@ -36,94 +37,139 @@ BANDS_AT_ONCE = 2**14
 class MatchRule(NamedTuple):
     """When a document counts as holding an item. Lengths are in normalised characters.
 
-    A longer item is cut into passages of ``passage_chars`` that overlap by half, and one of them is
-    enough. A passage may differ in ``edit_percent`` of its length. An item under ``min_chars`` would
+    A passage is any ``passage_chars`` or ``long_passage_chars`` in a row of an item, or all of a shorter
+    item, and one passage is enough. It may differ in ``edit_percent`` of its length: the short ones
+    catch brief quotes, and the long ones bridge more edits in one spot. An item under ``min_chars`` would
     turn up by chance, so it is no evidence and is not looked for.
     """
 
-    passage_chars: int = 96
+    passage_chars: int = 60
     edit_percent: int = 10
     min_chars: int = 20
+    long_passage_chars: int = 96
 
+    def lengths(self, item_chars: int) -> tuple[int, int]:
+        """How long the short and the long passages of an item are."""
+        return min(item_chars, self.passage_chars), min(item_chars, max(self.passage_chars, self.long_passage_chars))
 
-class PassageIndex:
-    """The q-grams of some passages, in a hash table whose collisions can only add candidates."""
 
-    def __init__(self, passages: list[tuple[int, np.ndarray]], q: int, rule: MatchRule) -> None:
-        self.q = q
-        self.items = [item for item, _ in passages]
-        self.lengths = np.array([len(codes) for _, codes in passages])
-        self.budgets = self.lengths * rule.edit_percent // 100
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
-        self.codes = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for row, (_, codes) in zip(self.codes, passages, strict=True):
-            row[: len(codes)] = codes
+def _batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of ``sizes`` that add up to about ``limit``."""
+    cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), limit), side="right")
+    return (slice(first, stop) for first, stop in pairwise([*np.unique(cuts), len(sizes)]))
 
-        grams = self.lengths - q + 1
-        owners, places = np.repeat(np.arange(len(passages)), grams), ranges(0, grams)
+
+class ItemIndex:
+    """The q-grams of some items, once each, in a hash table whose collisions can only add candidates."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], q: int, rule: MatchRule) -> None:
+        self.q, self.edit_percent = q, rule.edit_percent
+        self.items = np.array([item for item, _ in items])
+        self.codes = np.concatenate([codes for _, codes in items])
+        self.chars = np.array([len(codes) for _, codes in items])
+        self.starts = np.cumsum(self.chars) - self.chars
+        self.lengths = np.array([rule.lengths(chars) for chars in self.chars.tolist()]).T
+        self.main_diagonal = self.chars.max()
+
+        grams = self.chars - q + 1
+        owners, places = np.repeat(np.arange(len(items)), grams), ranges(0, grams)
         self.shift = 32 - (16 * len(owners)).bit_length()
-        slots = window_hashes(self.codes.ravel(), q)[owners * rule.passage_chars + places] >> self.shift
+        slots = window_hashes(self.codes, q)[self.starts[owners] + places] >> self.shift
         self.sizes = np.bincount(slots, minlength=2 ** (32 - self.shift)).astype(np.int32)
         self.firsts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
         self.occupied = self.sizes > 0
-        # Adding a text position to an entry gives the passage above bit 32 and the diagonal below it.
-        self.entries = (owners << 32 | rule.passage_chars - places)[np.argsort(slots)]
-
-    def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``passage, edits, end`` for the places in ``text`` where a passage is within its budget."""
-        for bands in self._dense_bands(text):
-            for first in range(0, len(bands), BANDS_AT_ONCE):
-                passages, diagonals = np.divmod(bands[first : first + BANDS_AT_ONCE], 2**32)
-                edits, ends = self._align(text, passages, diagonals - self.codes.shape[1])
-                yield from np.column_stack([passages, edits, ends])[edits <= self.budgets[passages]].tolist()
-
-    def _dense_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage and lowest diagonal of each band with enough q-grams. One starts on every diagonal."""
+        # Adding a text position to an entry gives the item above bit 32 and the diagonal below it.
+        self.entries = (owners << 32 | self.main_diagonal - places)[np.argsort(slots)]
+
+    def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of ``item, offset, length, edits, end`` for the places where a passage is within its budget."""
+        for hits, positions in self._hits(text):
+            for lengths in self.lengths:
+                for bands, offsets in self._dense_windows(hits, positions, lengths):
+                    owners, diagonals = np.divmod(bands, 2**32)
+                    starts, chars = diagonals - self.main_diagonal + offsets, lengths[owners]
+                    edits, ends = self._align(text, starts, self.starts[owners] + offsets, chars)
+                    found = np.column_stack([self.items[owners], offsets, chars, edits, ends])
+                    yield found[edits <= self._budgets(chars)]
+
+    def _budgets(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths * self.edit_percent // 100
+
+    def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sorted item and diagonal of the shared q-grams, and their positions. Parts overlap by a match."""
         slots = window_hashes(text, self.q) >> self.shift
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
         sizes = self.sizes.take(slots)
-        cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), HITS_AT_ONCE), side="right")
-        for first, stop in pairwise([*np.unique(cuts), len(positions)]):
-            part = slice(first, np.searchsorted(positions, positions[stop - 1] + 2 * self.codes.shape[1]))
-            entries = self.entries.take(ranges(self.firsts.take(slots[part]), sizes[part]))
-            hits = np.sort(entries + np.repeat(positions[part], sizes[part]))
-            passages = hits >> 32
-            last = np.arange(len(hits)) + self.needed.take(passages) - 1
-            is_dense = hits.take(last, mode="clip") - hits <= self.budgets.take(passages)
-            yield np.unique(hits[is_dense & (last < len(hits))])
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The edit distance of each passage to the text around its start, and where the match ends."""
-        reach, lengths = self.budgets.max(), self.lengths[passages]
-        band = np.arange(2 * reach + 1)[:, None]
+        for batch in _batches(sizes, HITS_AT_ONCE):
+            part = slice(batch.start, np.searchsorted(positions, positions[batch.stop - 1] + 2 * self.lengths.max()))
+            repeated = np.repeat(positions[part], sizes[part])
+            hits = self.entries.take(ranges(self.firsts.take(slots[part]), sizes[part])) + repeated
+            order = np.argsort(hits)
+            yield hits.take(order), repeated.take(order)
+
+    def _dense_windows(
+        self, hits: np.ndarray, positions: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each band, by item and lowest diagonal, with the offset of each passage that has enough q-grams in it."""
+        budgets = self._budgets(lengths)
+        needed = lengths + 1 - self.q * (budgets + 1)
+        last = np.arange(len(hits)) + needed.take(hits >> 32) - 1
+        is_dense = hits.take(last, mode="clip") - hits <= budgets.take(hits >> 32)
+        bands = np.unique(hits[is_dense & (last < len(hits))])
+        firsts = np.searchsorted(hits, bands)
+        sizes = np.searchsorted(hits, bands + budgets[bands >> 32], side="right") - firsts
+
+        for batch in _batches(sizes, BANDS_AT_ONCE):
+            members = ranges(firsts[batch], sizes[batch])
+            numbers = np.repeat(np.arange(batch.start, batch.stop), sizes[batch])
+            owners, diagonals = np.divmod(hits[members], 2**32)
+            # The places of the q-grams in their item, in order, with each band far from the next.
+            origins = numbers << 32
+            places = np.sort(origins + positions[members] + self.main_diagonal - diagonals)
+            # A q-gram is the first of the passages that start after the one before it and reach enough others.
+            last = np.arange(len(places)) + needed[owners] - 1
+            lows = np.maximum(places.take(last, mode="clip") + self.q - lengths[owners], origins)
+            lows[1:] = np.maximum(lows[1:], places[:-1] + 1)
+            highs = np.minimum(places, origins + self.chars[owners] - lengths[owners])
+            counts = np.maximum(highs + 1 - lows, 0) * (last < len(places))
+            for part in _batches(counts, BANDS_AT_ONCE):
+                chosen, offsets = np.divmod(ranges(lows[part], counts[part]), 2**32)
+                yield bands[chosen], offsets
+
+    def _align(
+        self, text: np.ndarray, starts: np.ndarray, passages: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The edit distance of each passage of ``codes`` to the text around its start, and where the match ends."""
+        reach = self._budgets(lengths).max()
         window = text.take(starts - reach + np.arange(lengths.max() + 2 * reach)[:, None], mode="clip")
-        costs = np.zeros((len(band), len(passages)), np.int64)
-        for row, wanted in enumerate(self.codes[passages, : lengths.max()].T):
-            following = costs + (window[row : row + len(band)] != wanted)
+        costs = np.zeros((2 * reach + 1, len(passages)), np.int32)
+        for row in range(lengths.max()):
+            following = costs + (window[row : row + len(costs)] != self.codes.take(passages + row, mode="clip"))
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(following - band) + band, costs)
+            for left, right in pairwise(following):
+                np.minimum(right, left + 1, out=right)
+            np.copyto(costs, following, where=row < lengths)
         return costs.min(0), starts + lengths + costs.argmin(0) - reach
 
 
 class BenchmarkBlock:
-    """Some benchmark items, indexed by the longest q-grams for which the lemma still demands a match."""
+    """Some benchmark items, indexed by the longest q-grams of which the lemma still demands ``q`` or more."""
 
     def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule) -> None:
         self.item_ids, self.passage_counts = [item_id for item_id, _ in items], {}
-        self.padding = rule.passage_chars * rule.edit_percent // 100 + 1
+        self.padding = max(rule.passage_chars, rule.long_passage_chars) * rule.edit_percent // 100 + 1
         texts, by_q = normalise([text for _, text in items]), defaultdict(list)
         for item, (start, end) in enumerate(pairwise(texts.offsets.tolist())):
             if end > start and texts.codes[end - 1] == SPACE:
                 end -= 1
             if end - start < max(rule.min_chars, 1):
                 continue
-            length = min(end - start, rule.passage_chars)
-            firsts = [*range(start, end - length, (length + 1) // 2), end - length]
-            q = min(MAX_Q, length // (length * rule.edit_percent // 100 + 1))
-            by_q[q] += [(item, texts.codes[first : first + length]) for first in firsts]
-            self.passage_counts[item] = len(firsts)
-        self.indexes = [PassageIndex(passages, q, rule) for q, passages in by_q.items()]
+            lengths = set(rule.lengths(end - start))
+            q = min(MAX_Q, *((length + 1) // (length * rule.edit_percent // 100 + 2) for length in lengths))
+            by_q[q].append((item, texts.codes[start:end]))
+            self.passage_counts[item] = sum(end - start - length + 1 for length in lengths)
+        self.indexes = [ItemIndex(chosen, q, rule) for q, chosen in by_q.items()]
 
     def matches(self, texts: list[str]) -> list[list[tuple[int | None, int, float]]]:
         """``item_id, edits, coverage`` for each text. More padding parts the texts than a match can cross."""
@@ -132,9 +178,11 @@ class BenchmarkBlock:
         starts = offsets + self.padding * np.arange(1, len(offsets) + 1)
         fewest_edits = defaultdict(dict)
         for index in self.indexes:
-            for passage, edits, end in index.search(padded):
-                found = fewest_edits[np.searchsorted(starts, end) - 1, index.items[passage]]
-                found[passage] = min(edits, found.get(passage, edits))
+            for rows in index.search(padded):
+                rows[:, -1] = np.searchsorted(starts, rows[:, -1]) - 1
+                for item, offset, length, edits, text in rows.tolist():
+                    found = fewest_edits[text, item]
+                    found[offset, length] = min(edits, found.get((offset, length), edits))
         results = [[] for _ in texts]
         for (text, item), found in fewest_edits.items():
             results[text].append((self.item_ids[item], min(found.values()), len(found) / self.passage_counts[item]))

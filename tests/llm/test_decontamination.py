@@ -21,7 +21,25 @@ def edited(text, edits, rng):
     return text
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(96, 25, 5), MatchRule(96, 0, 5)])
+def fully_aligned(items, text, rule):
+    """The matches of ``text`` from aligning every passage of every item with all of it."""
+    text, matches = naive.normalised(text), []
+    for number, item in enumerate(items):
+        close, count = [], 0
+        for length in {min(len(item), chars) for chars in (rule.passage_chars, rule.long_passage_chars)}:
+            budget, first = length * rule.edit_percent // 100, 0
+            count += len(item) - length + 1
+            while first + length <= len(item):
+                edits = naive.edits_to_substring(item[first : first + length], text)
+                close += [edits] * (edits <= budget)
+                # Moving on by one character saves one edit at most.
+                first += max(edits - budget, 1)
+        if close:
+            matches.append((number, min(close), len(close) / count))
+    return matches
+
+
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(96), MatchRule(96, 25, 5), MatchRule(96, 0, 5)])
 def test_the_filter_loses_no_match_of_a_full_alignment(rule, monkeypatch):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 500)
     rng = random.Random(0)
@@ -31,15 +49,39 @@ def test_the_filter_loses_no_match_of_a_full_alignment(rule, monkeypatch):
         for i in range(70)
     ]
     found = BenchmarkBlock(list(enumerate(items)), rule).matches(texts)
-    distances = [[naive.edits_to_substring(item, naive.normalised(text)) for item in items] for text in texts]
-    expected = [
-        [(i, edits, 1.0) for i, edits in enumerate(row) if edits <= len(items[i]) * rule.edit_percent // 100]
-        for row in distances
-    ]
+    expected = [fully_aligned(items, text, rule) for text in texts]
     assert [sorted(matches) for matches in found] == expected
     assert 0 < sum(map(bool, expected)) < len(texts)
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(30, 20, 5, 50)])
+def test_edited_excerpts_of_long_items_match_as_in_a_full_alignment(rule, monkeypatch):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 500)
+    monkeypatch.setattr(decontamination, "BANDS_AT_ONCE", 300)
+    rng = random.Random(1)
+    items = [naive.normalised(prose(i, 35)).strip() for i in range(3)] + ["abc" * 45]
+    excerpts = [rng.choice(items)[rng.randrange(70) :][: rng.randint(45, 130)] for _ in range(40)]
+    texts = [f"{prose(i + 0.1, i % 3)} {edited(text, rng.randrange(16), rng)}" for i, text in enumerate(excerpts)]
+    found = BenchmarkBlock(list(enumerate(items)), rule).matches(texts)
+    assert [sorted(matches) for matches in found] == [fully_aligned(items, text, rule) for text in texts]
+    assert any(found)
+
+
+@pytest.mark.parametrize("length", [60, 96, 110])
+def test_an_excerpt_is_found_at_every_offset(length):
+    item = naive.normalised(prose("quoted", 70)).strip()
+    texts = [f"{prose(at, 8)} {item[at : at + length]} {prose(-at, 8)}" for at in range(len(item) - length + 1)]
+    found = BenchmarkBlock([(7, item)], MatchRule()).matches(texts)
+    assert [[match[:2] for match in matches] for matches in found] == [[(7, 0)]] * len(texts)
+
+
+def test_a_long_passage_bridges_edits_that_no_short_one_allows():
+    item = naive.normalised(prose("bridged", 40)).replace(" ", "")[:96]
+    texts = [item[:43] + "9" * edits + item[43 + edits :] for edits in (9, 10)]
+    found = BenchmarkBlock([(7, item)], MatchRule()).matches(texts)
+    assert [[match[:2] for match in matches] for matches in found] == [[(7, 9)], []]
+
+
 def test_a_match_does_not_run_from_one_text_into_the_next():
     item = prose(0, 16)
     assert BenchmarkBlock([(0, item)], MatchRule()).matches([item[:40], item[40:]]) == [[], []]
