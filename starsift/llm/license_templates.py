@@ -39,35 +39,105 @@ GNU_VARIANTS = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
-# The openings of other standard notices.
-STANDARD_NOTICES = {
-    "MIT": (
+# Other terms may follow these openings, so on their own they name a family and not a licence.
+OPENINGS = {
+    "MIT-like": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction'
     ),
-    "ISC": (
+    "ISC-like": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear"
     ),
-    "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
-        "in compliance with the License."
-    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met"
     ),
+    "Unlicense-like": "This is free and unencumbered software released into the public domain.",
+}
+
+NO_WARRANTY = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+    TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+    THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+# The BSD licences differ in the clauses that fill the gap.
+BSD_TEXT = OPENINGS["BSD"] + """:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.
+    {}
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+    DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+BSD_ADVERTISING = """
+    All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the organization.
+"""
+BSD_ENDORSEMENT = """
+    Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.
+"""
+
+# The short licences, from the end of their copyright line on.
+WHOLE_TEXTS = {
+    "MIT": f"""{OPENINGS["MIT-like"]},
+        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+        and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software.
+        {NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")}
+    """,
+    "ISC": f"""{OPENINGS["ISC-like"]} in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE
+        FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
+        OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
+        OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+    """,
+    "BSD-2-Clause": BSD_TEXT.format(""),
+    "BSD-3-Clause": BSD_TEXT.format(f"3. {BSD_ENDORSEMENT}"),
+    "BSD-4-Clause": BSD_TEXT.format(f"3. {BSD_ADVERTISING} 4. {BSD_ENDORSEMENT}"),
+    "Unlicense": f"""{OPENINGS["Unlicense-like"]}
+        Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+        In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and
+        all copyright interest in the software to the public domain. We make this dedication for the benefit of
+        the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+        overt act of relinquishment in perpetuity of all present and future rights to this software under
+        copyright law.
+        {NO_WARRANTY.format("AUTHORS")}
+        For more information, please refer to <https://unlicense.org/>
+    """,
+}
+
+# The openings of other standard notices.
+STANDARD_NOTICES = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+        "in compliance with the License."
+    ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "All-Rights-Reserved": "All rights reserved.",
 }
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """``license, text`` for one-line notices, SPDX tags and standard headers."""
+    """``license, text`` for one-line notices, SPDX tags, standard headers and the short licences."""
     return [
         *((key, f"{lead} {name}") for key, names in LICENSE_NAMES.items() for name in names for lead in LEAD_INS),
         *((key, f"SPDX-License-Identifier: {key}") for key in LICENSE_NAMES),
         *((key, GNU_NOTICE.format(*gaps)) for key, gaps in GNU_VARIANTS.items()),
         *STANDARD_NOTICES.items(),
+        *OPENINGS.items(),
+        *WHOLE_TEXTS.items(),
     ]

@@ -24,6 +24,37 @@ def test_every_template_is_told_from_its_near_relatives():
     assert [[notice[2:] for notice in notices] for notices in found] == [[(name, 1.0)] for name, _ in templates]
 
 
+def names_in(texts):
+    return [[notice[2] for notice in notices] for notices in TemplateIndex(common_templates(), 80).notices(texts)]
+
+
+def test_bsd_licences_are_told_apart_by_their_clauses():
+    text = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: * Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. * Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution. {} This software is provided by Made-Up Ltd "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+    particular purpose are disclaimed. In no event shall Made-Up Ltd be liable for any direct, indirect, incidental,
+    special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any theory of
+    liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way
+    out of the use of this software, even if advised of the possibility of such damage."""
+    endorsement = """* Neither the name of Made-Up Ltd nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+    advertising = """* All advertising materials mentioning features or use of this software must display the
+    following acknowledgement: This product includes software developed by Made-Up Ltd."""
+    texts = [text.format(clauses) for clauses in ("", endorsement, advertising + endorsement)]
+    assert names_in(texts) == [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-4-Clause"]]
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "Unlicense"])
+def test_an_opening_with_other_terms_is_flagged_but_not_taken_for_the_licence(name):
+    whole = max((text for key, text in common_templates() if key == name), key=len)
+    restricted = f"{' '.join(whole.split()[:35])} except that nobody may sell, change or pass on any copy."
+    assert names_in([whole, restricted]) == [[name], [f"{name}-like"]]
+
+
 @pytest.mark.parametrize("percent", [60, 80])
 def test_the_size_bounds_lose_no_passage(percent):
     rng = random.Random(0)
