@@ -5,9 +5,11 @@ together. Every window of ``min_bytes`` picks an *anchor* by its content alone:
 quarters of its length with the lowest hash. Equal windows thus have equal anchors. Consecutive windows
 with the same anchor form a *stretch*, and Spark deals the stretches into buckets by anchor.
 
-Each task then builds the collection BWT and LCP array of its buckets (:mod:`collection_bwt`). A window
-is repeated if its suffix has that much in common with a neighbour there. Hashes only route stretches,
-set aside those whose anchor is unique, and let two of any number of equal stretches stand for all.
+Each task compares the anchors of its buckets byte by byte, and spells equal ones as one short number.
+It builds the collection BWT and LCP array (:mod:`collection_bwt`) of the flanks around those numbers.
+A window is repeated if its suffix has all of it in common with a neighbour there. Hashes route stretches
+and set aside those whose anchor is unique. They also let two of any number of equal stretches stand for
+all: stretches count as equal if the 64-bit hashes of both their anchors and their whole bytes are.
 """
 
 from collections.abc import Iterator
@@ -90,9 +92,9 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Collection
     """Whole buckets as collections, each with the ``string, anchor, digest`` of its distinct stretches."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     strings, names = [], []
-    for _, bucket in groupby(rows, itemgetter(0)):
+    for _, bucket in groupby(rows, itemgetter(4)):
         number = bytes([ANCHOR_MARK, *divmod(len(strings), NONE)])
-        for anchor, digest, copies, before, after in bucket:
+        for anchor, digest, copies, before, _, after in bucket:
             names.append((len(strings), anchor, digest))
             strings += [before + number + after] * copies
         if len(strings) >= COLLECTION_STRINGS:
@@ -143,6 +145,7 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, flank: int) -> DataFrame
             *variant,
             "copies",
             "substr(data, 1, lead) AS before",
+            f"substr(data, lead + 1, {min_bytes - flank}) AS anchor_bytes",
             f"substr(data, lead + {min_bytes - flank + 1}) AS after",
             "if(count IS NULL, NULL, data) AS crowded",
         )
@@ -152,7 +155,7 @@ def _repeated_windows(texts: DataFrame, min_bytes: int, flank: int) -> DataFrame
         fetched.where("crowded IS NULL")
         .drop("crowded")
         .repartition(tasks_for(spark, fetched.count() * (flank + ANCHOR_SYMBOLS)), "anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "anchor_bytes")
         .mapInArrow(search, "anchor BIGINT, digest BIGINT, low BIGINT, high BIGINT")
     )
     if crowded.size:

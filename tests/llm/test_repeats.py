@@ -74,3 +74,15 @@ def test_against_every_window(count, min_bytes, request, side_by_side, spark):
 def test_crowded_buckets_are_dealt_again(spread_spark, monkeypatch):
     monkeypatch.setattr(repeats, "MAX_BUCKET", 20)
     check(spread_spark, corpus(), 400)
+
+
+def test_different_anchors_with_the_same_hash_are_no_repeat(spark, monkeypatch):
+    cut = repeats._cut
+
+    def colliding(batches, min_bytes, flank):
+        for batch in cut(batches, min_bytes, flank):
+            yield batch.set_column(batch.schema.get_field_index("anchor"), "anchor", np.zeros(len(batch), np.int64))
+
+    monkeypatch.setattr(repeats, "_cut", colliding)
+    text = prose("collision", 200).encode("ascii", "ignore").decode()[:400]
+    check(spark, list(enumerate(text[:200] + middle + text[201:] for middle in "1233")), 400)
