@@ -136,6 +136,19 @@ def test_held_out_reviews_change_no_prediction(
     side_by_side(request, run)
 
 
+def test_every_returning_user_counts_for_the_popularity_weight(spark):
+    users = spark.range(4001).selectExpr("string(id) AS user_id", "array(1D) AS factors")
+    products = spark.range(41).selectExpr(
+        "string(id) AS product_id", "array(double(id < 20), double(id > 20)) AS factors"
+    )
+    earlier = frame(spark, [(str(user), "20") for user in range(4001)], "user_id STRING, product_id STRING")
+    # The 2000 users who hash lowest follow their taste, and one more than that follow the crowd.
+    later = users.selectExpr(
+        "user_id", "if(row_number() OVER (ORDER BY xxhash64(user_id)) <= 2000, '0', '40') AS product_id"
+    )
+    assert tastes._best_popularity(Factors(users, products), earlier, later, (0.0, 4.0)) == 4.0
+
+
 @pytest.mark.parametrize("first_shelf", [8, 4096])
 def test_shelves_give_the_same_lists_as_scoring_everything(spark, tmp_path, first_shelf):
     rng = np.random.default_rng(0)
