@@ -51,3 +51,13 @@ def test_products_that_meet_once_are_not_shuffled_as_pairs(session):
     )
     with shuffling_at_most(session, 4):
         assert_same_rows(items.similar_products(reviews), [("x", "y", 10, 1.0, 1), ("y", "x", 10, 1.0, 1)])
+
+
+def test_item_candidates_are_not_shuffled_one_by_one(session):
+    """Two users make 101 products alike, so each of 6000 others has 100 candidates."""
+    reviews = session.range(6202).selectExpr(
+        "if(id < 202, string(id % 2), hex(xxhash64(id))) AS user_id", "hex(hash(id % 101)) AS product_id", "4D AS score"
+    )
+    with shuffling_at_most(session, 6):
+        best = rows_of(items.item_based_recommendations(reviews, neighbors=100, limit=1))
+    assert len({row[0] for row in best}) == len(best) == 6000
