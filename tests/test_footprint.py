@@ -53,6 +53,20 @@ def test_products_that_meet_once_are_not_shuffled_as_pairs(session):
         assert_same_rows(items.similar_products(reviews), [("x", "y", 10, 1.0, 1), ("y", "x", 10, 1.0, 1)])
 
 
+def test_a_later_shelf_yields_exactly_the_entries_that_improve_a_list():
+    rng = np.random.default_rng(0)
+    likes, goods = rng.normal(size=(300, 5)), rng.normal(size=(3000, 5)) * np.linspace(1, 0.1, 3000)[:, None]
+    scores = (likes @ goods.T).astype(np.float32)
+    ranked = np.argsort(-scores, axis=1)
+    bars = [scores[user, ranked[user, user % 6]] if user % 7 else -np.inf for user in range(300)]
+    best = [[{"affinity": bar, "shelf_place": -1}] * 3 if bar > -np.inf else [] for bar in bars]
+    block = pa.table({"factors": list(likes), "best": best, "seen": list(ranked[:, :1]), "block": [0] * 300})
+    shelf = pa.table({"shelf_place": np.arange(3000), "factors": list(goods)})
+    for user, found in enumerate(tastes._better_on_shelf(3, block, shelf)["found"].to_pylist()):
+        expected = [place for place in ranked[user, 1:4] if scores[user, place] >= bars[user]]
+        assert sorted(entry["shelf_place"] for entry in found) == sorted(expected)
+
+
 def test_item_candidates_are_not_shuffled_one_by_one(session):
     """Two users make 101 products alike, so each of 6000 others has 100 candidates."""
     reviews = session.range(6202).selectExpr(
