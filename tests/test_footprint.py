@@ -75,3 +75,19 @@ def test_item_candidates_are_not_shuffled_one_by_one(session):
     with shuffling_at_most(session, 6):
         best = rows_of(items.item_based_recommendations(reviews, neighbors=100, limit=1))
     assert len({row[0] for row in best}) == len(best) == 6000
+
+
+def test_many_requesters_are_served_in_turns_that_leave_no_neighbours_behind(spark, monkeypatch):
+    reviews, files = random_reviews(3, 200, 60, 40), []
+
+    def search(*arguments):
+        found = neighbors.nearest_neighbors(*arguments)
+        files.append(Path(spark._jvm.java.net.URI(found.rows.inputFiles()[0]).getPath()))
+        assert [file.exists() for file in files] == [False] * (len(files) - 1) + [True]
+        return found
+
+    monkeypatch.setattr(lists, "NEIGHBORS_PER_TURN", 3 * len(naive.histories(reviews)))
+    monkeypatch.setattr(lists, "nearest_neighbors", search)
+    matrix = RatingMatrix(frame(spark, reviews))
+    assert_same_rows(lists.recommend_for_users(matrix, matrix.users, 4), naive.recommendations(reviews, 4))
+    assert len(files) == 2
