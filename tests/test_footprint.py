@@ -91,3 +91,20 @@ def test_many_requesters_are_served_in_turns_that_leave_no_neighbours_behind(spa
     matrix = RatingMatrix(frame(spark, reviews))
     assert_same_rows(lists.recommend_for_users(matrix, matrix.users, 4), naive.recommendations(reviews, 4))
     assert len(files) == 2
+
+
+def test_users_below_the_minimum_overlap_are_not_grouped_around_anchors(spark, monkeypatch):
+    reviews = [Review(f"u{user}", "hit", 1.0 + user % 5) for user in range(400)]
+    reviews += [Review(f"u{user}", "hit", 2.5) for user in range(30)]
+    top_per_group, grouped = neighbors.top_per_group, []
+
+    def counted(rows, group, *arguments):
+        grouped.extend([rows.count()] if "profile" in group else [])
+        return top_per_group(rows, group, *arguments)
+
+    monkeypatch.setattr(neighbors, "top_per_group", counted)
+    monkeypatch.setattr("starsift.plans.scratch.MAX_BROADCAST_BYTES", 20_000)
+    matrix = RatingMatrix(frame(spark, reviews), cells_per_task=1000)
+    found = neighbors.nearest_neighbors(matrix, matrix.users, 3, min_common=2)
+    assert_same_rows(found.flat(), naive.neighbors(reviews, 3, 2), tolerance=0)
+    assert grouped == [30]
