@@ -5,95 +5,96 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.plans.ordering import join_numbered, numbered
 from starsift.plans.overlaps import HUGE_CROWD, overlapping_pairs
 from starsift.plans.scratch import SizedTable, materialize, materialize_sized, release
-from starsift.plans.skew import expanding_join, lookup_join
-
-# A set is its ``last`` product and the ``head`` before it, which is a comma-separated list of ids in
-# hex because flat keys join much faster than arrays. ``last_users`` counts the users of the last
-# product, and ``head_users`` is how many would have the whole head if its products were unrelated.
-_SET = ["head", "head_users", "last", "last_users"]
+from starsift.plans.skew import expanding_join, lookup_join, skew_join
 
 
 def frequent_product_sets(reviews: DataFrame, min_users: int = 10) -> DataFrame:
     """Every set of two or more products that at least ``min_users`` users all reviewed.
 
-    Sets grow one product at a time, as in Apriori (Agrawal and Srikant, VLDB 1994): a set is a
-    candidate if all its subsets are frequent, and its last product is then looked up for each user who
-    has the rest. No basket is ever collected, and the largest are only looked into, never paired up.
+    Products are numbered rarest first, and sets grow one product at a time by projection (Agarwal,
+    Aggarwal and Prasad, 2001). A set is its ``last`` product and the ``head`` before it, which is a
+    comma-separated list because flat keys join much faster than arrays. Of a user who has a head, only
+    the ``tail`` of products that extend it is kept, and ``users`` with equal tails share one row.
+    The largest baskets are never collected or paired up, only looked into.
 
     Returns:
         Sorted ``product_ids``, ``set_size``, ``user_count`` and the ``lift`` over independence.
     """
-    baskets = materialize_sized(reviews.selectExpr("product_id AS owner", "user_id AS item").distinct())
-    all_users = baskets.rows.select("item").distinct().count()
-    expected_users = f"(head_users * last_users / {all_users})"
-
-    found = []
-    occurrences = materialize(_frequent_pair_occurrences(baskets, min_users))
+    baskets = materialize(reviews.selectExpr("product_id", "user_id AS item").distinct())
+    all_users = baskets.select("item").distinct().count()
+    popular = baskets.groupBy("product_id").count().where(f"count >= {min_users:d}")
+    products = numbered(popular, ["count", "product_id"])
+    members = materialize(lookup_join(baskets, products, "product_id").selectExpr("number AS owner", "item"))
+    release(baskets)
+    pairs = materialize(overlapping_pairs(members, min_users, min_users - 1, small_crowd=HUGE_CROWD))
+
+    found = [pairs.selectExpr("string(owner_a) AS head", "owner_b AS last", "shared AS user_count")]
+    tails, longer = _first_tails(members, pairs), members
     while True:
-        counts = occurrences.groupBy(*_SET).agg(F.expr("count(*) AS user_count"))
+        shorter, longer = longer, materialize(_extend(tails))
+        release(shorter)
+        counts = longer.selectExpr("head", "explode(tail) AS last", "users").groupBy("head", "last")
+        counts = counts.agg(F.expr("sum(users) AS user_count"))
         frequent = materialize_sized(counts.where(f"user_count >= {min_users:d}"))
         found.append(frequent.rows)
         if frequent.size < 2:
             break
-        smaller, occurrences = occurrences, materialize(_extend(occurrences, frequent, baskets, expected_users))
-        release(smaller)
-
-    members = "array_append(transform(split(head, ','), id -> string(unhex(id))), last)"
-    return reduce(DataFrame.union, found).selectExpr(
-        f"sort_array({members}) AS product_ids",
-        f"array_size({members}) AS set_size",
-        "user_count",
-        f"user_count / {expected_users} AS lift",
-    )
-
-
-def _frequent_pair_occurrences(baskets: SizedTable, min_users: int) -> DataFrame:
-    """One row per frequent pair and user who has it.
-
-    Products are ordered rarest first, which keeps the families of sets with one head small.
-    """
-    popular = baskets.rows.groupBy("owner").count().where(f"count >= {min_users:d}")
-    members = materialize(lookup_join(baskets.rows, baskets.view(popular), "owner", "semi"))
-    prolific = members.groupBy("item").count().where(f"count > {HUGE_CROWD}").count()
-    # Setting fewer users aside than allowed lets the search itself rule out most pairs.
-    set_aside = min(max((min_users - 1) // 2, prolific), min_users - 1)
-    pairs = materialize(overlapping_pairs(members, min_users, set_aside))
-    of_a, of_b = (baskets.view(baskets.rows.toDF(owner, "user_id")) for owner in ("owner_a", "owner_b"))
-    users_of_a = expanding_join(pairs, of_a, "owner_a", then_by="owner_a")
-    return users_of_a.join(of_b.hinted(), ["owner_b", "user_id"], "semi").selectExpr(
-        "hex(owner_a) AS head",
-        "double(size_a) AS head_users",
-        "owner_b AS last",
-        "size_b AS last_users",
-        "user_id",
+        extensions = frequent.rows.groupBy("head").agg(F.expr("collect_list(last) AS extensions"))
+        tails = skew_join(longer.where("size(tail) > 1"), extensions, "head")
+        tails = tails.selectExpr("head", "array_intersect(tail, extensions) AS tail", "users")
+    return _describe(reduce(DataFrame.union, found), products, all_users)
+
+
+def _first_tails(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each product and user, the user's later products that form one of the frequent ``pairs`` with it."""
+    prolific = materialize_sized(members.groupBy("item").count().where(f"count > {HUGE_CROWD}"))
+    extensions = pairs.groupBy("owner_a").agg(F.expr("collect_list(owner_b) AS extensions"))
+    tails = (
+        lookup_join(members, prolific, "item", "anti")
+        .repartition("item")
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(owner)) AS basket"))
+        .selectExpr("basket", "posexplode(basket) AS (pos, owner_a)")
+        .where("pos + 2 < size(basket)")
+        .selectExpr("owner_a", "slice(basket, pos + 2, size(basket)) AS tail")
+        .join(extensions.where("size(extensions) > 1"), "owner_a")
+        .selectExpr("owner_a", "array_intersect(tail, extensions) AS tail")
     )
-
-
-def _candidates(frequent: SizedTable) -> SizedTable:
-    """``head, last`` of each frequent set with every ``next`` product that leaves all subsets frequent."""
-    siblings = frequent.view(frequent.rows.selectExpr("head", "last AS next", "last_users AS next_users"))
-    members = "split(head, ',')"
-    subsets = (
-        expanding_join(frequent.rows, siblings, "head", then_by="last")
-        .where("last_users < next_users OR last_users = next_users AND last < next")
-        .selectExpr("*", f"explode({members}) AS gone")
-        .selectExpr("*", f"concat_ws(',', array_remove({members}, gone), hex(last)) AS rest")
+    if prolific.size:
+        theirs = materialize_sized(lookup_join(members, prolific, "item", "semi").select("owner", "item"))
+        of_a, of_b = (theirs.view(theirs.rows.toDF(owner, "item")) for owner in ("owner_a", "owner_b"))
+        held = expanding_join(pairs, of_a, "owner_a", then_by="owner_a")
+        held = held.join(of_b.hinted(), ["owner_b", "item"], "semi").groupBy("owner_a", "item")
+        tails = tails.union(held.agg(F.sort_array(F.collect_list("owner_b"))).drop("item"))
+    return tails.selectExpr("string(owner_a) AS head", "tail", "1L AS users")
+
+
+def _extend(tails: DataFrame) -> DataFrame:
+    """Move each product of a tail to the head, and keep those behind it."""
+    return (
+        tails.selectExpr("*", "posexplode(tail) AS (pos, last)")
+        .where("pos + 1 < size(tail)")
+        .selectExpr("concat(head, ',', string(last)) AS head", "slice(tail, pos + 2, size(tail)) AS tail", "users")
+        .groupBy("head", "tail")
+        .agg(F.expr("sum(users) AS users"))
     )
-    known = frequent.view(frequent.rows.selectExpr("head AS rest", "last AS next"))
-    confirmed = lookup_join(subsets, known, ["rest", "next"], "semi").groupBy("head", "last", "next", "next_users")
-    return materialize_sized(confirmed.count().where(f"count = size({members})").drop("count"))
 
 
-def _extend(occurrences: DataFrame, frequent: SizedTable, baskets: SizedTable, expected_users: str) -> DataFrame:
-    """The occurrences of the candidates that have one product more."""
-    trials = expanding_join(occurrences, _candidates(frequent), ["head", "last"], then_by="head")
-    owned = baskets.view(baskets.rows.toDF("next", "user_id"))
-    return lookup_join(trials, owned, ["next", "user_id"], "semi").selectExpr(
-        "concat(head, ',', hex(last)) AS head",
-        f"{expected_users} AS head_users",
-        "next AS last",
-        "next_users AS last_users",
-        "user_id",
+def _describe(sets: DataFrame, products: SizedTable, all_users: int) -> DataFrame:
+    numbers = "explode(array_append(cast(split(head, ',') AS ARRAY<BIGINT>), bigint(last))) AS number"
+    if_unrelated = f"(users, member) -> users * member.count / {all_users}"
+    expected_users = f"aggregate(slice(members, 2, size(members)), double(members[0].count), {if_unrelated})"
+    return (
+        join_numbered(sets.selectExpr("*", numbers), products)
+        .groupBy(*sets.columns)
+        .agg(F.expr("sort_array(collect_list(struct(number, product_id, count))) AS members"))
+        .selectExpr(
+            "sort_array(members.product_id) AS product_ids",
+            "array_size(members) AS set_size",
+            "user_count",
+            f"user_count / {expected_users} AS lift",
+        )
     )

@@ -108,3 +108,11 @@ def test_users_below_the_minimum_overlap_are_not_grouped_around_anchors(spark, m
     found = neighbors.nearest_neighbors(matrix, matrix.users, 3, min_common=2)
     assert_same_rows(found.flat(), naive.neighbors(reviews, 3, 2), tolerance=0)
     assert grouped == [30]
+
+
+def test_frequent_sets_are_not_shuffled_once_per_user(session):
+    reviews = session.range(21_000).selectExpr("string(id div 7) AS user_id", "string(id % 7) AS product_id")
+    with shuffling_at_most(session, 3):
+        sets = rows_of(baskets.frequent_product_sets(reviews))
+    assert len({tuple(row[0]) for row in sets}) == len(sets) == 2**7 - 7 - 1
+    assert {row[2:] for row in sets} == {(3000, 1.0)}
