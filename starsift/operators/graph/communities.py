@@ -6,12 +6,13 @@ everybody into one community. A community's volume is the number of links of its
 """
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.graph.links import as_nodes, distinct_links, laid_out
+from starsift.operators.graph.links import LinkLayout, as_nodes, distinct_links, laid_out
 from starsift.plans.ordering import top_per_group
 from starsift.plans.scratch import SizedTable, materialize, materialize_measured, materialize_sized, release
 from starsift.plans.skew import HotKeys, skew_join
@@ -39,26 +40,21 @@ def taste_communities(reviews: DataFrame, min_gain: float = 0.01) -> DataFrame:
     )
     alone = materialize_sized(alone.distinct())
     products, modularity = alone.rows, -1.0
-    hot_products = HotKeys.of(links.rows, "product_id")
+    hot = HotKeys.of(links.rows, "user_id", "product_id")
 
     with laid_out(links, alone) as layout:
-
-        def product_ties(users: DataFrame) -> DataFrame:
-            return _ties(layout.with_users(users.select("user_id", "community")), "product")
-
         for sweep in count():
-            user_ties = _ties(layout.with_products(products.select("product_id", "community")), "user")
-            users, reached = _move(user_ties, "user_id", products, links)
+            users, reached = _move(layout.with_products, "user", products, links, hot)
             log.info("Modularity after %d sweeps: %.3f", sweep, reached)
             if reached < modularity + min_gain:
                 break
             modularity = reached
-            homes = products.selectExpr("product_id", "community AS other")
-            merged = _merge(hot_products.join(product_ties(users), homes, "product_id"), users, products, links)
+            merged = _merge(layout, users, products, links, hot)
             release(users, products)
-            products, _ = _move(product_ties(merged), "product_id", merged, links)
+            products, _ = _move(layout.with_users, "product", merged, links, hot)
             release(merged)
-        inside = product_ties(users).drop("degree")
+        inside = layout.with_both(users.selectExpr("user_id", "community AS other"), products.drop("links"), hot)
+        inside = inside.where("community = other").groupBy("product_id", "community").agg(F.expr("count(*) AS links"))
         products = materialize(products.drop("links").join(inside, ["product_id", "community"], "left"))
     return _describe(as_nodes(users, products, "community", "degree", "nvl(links, 0) / degree AS loyalty"))
 
@@ -72,49 +68,68 @@ def _links_with_degrees(reviews: DataFrame) -> SizedTable:
     return materialize_sized(labelled)
 
 
-def _ties(labelled_links: DataFrame, kind: str) -> DataFrame:
-    """How many ``links`` each user or product has into each community."""
-    ties = labelled_links.groupBy(f"{kind}_id", F.col(f"{kind}_degree").alias("degree"), "community")
-    return ties.agg(F.expr("count(*) AS links"))
-
-
 def _hot_communities(members: DataFrame, links: SizedTable) -> HotKeys:
     return HotKeys({}) if links.fits_broadcast else HotKeys.of(members, "community", weight="degree")
 
 
-def _move(ties: DataFrame, key: str, others: DataFrame, links: SizedTable) -> tuple[DataFrame, float]:
-    """Put each node of one kind where it gains most; also return the modularity then.
+def _move(
+    with_others: Callable[[DataFrame], DataFrame], kind: str, others: DataFrame, links: SizedTable, hot: HotKeys
+) -> tuple[DataFrame, float]:
+    """Put each node of one ``kind`` where it gains most; also return the modularity then.
 
-    Nodes of one kind do not affect each other's gain, so all can move at once.
+    Nodes of one kind do not affect each other's gain, so all can move at once. The ``others`` bring the
+    volume of their community along, so the links are shuffled only once. A hot node's ties are spread out.
     """
-    volumes = others.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    options = _hot_communities(others, links).join(ties, volumes, "community")
-    gains = options.selectExpr("* EXCEPT (volume)", f"links - degree * volume / {links.size} AS gain")
-    best = top_per_group(gains, key, [F.desc("gain"), "community"], 1).drop("place")
+    key, volumes = f"{kind}_id", others.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    weighed = materialize(_hot_communities(others, links).join(others.drop("degree", "links"), volumes, "community"))
+    linked = with_others(weighed).selectExpr(key, f"{kind}_degree AS degree", "community", "volume")
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        ties = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS links"))
+        gains = ties.selectExpr("* EXCEPT (volume)", f"links - degree * volume / {links.size} AS gain")
+        return top_per_group(gains, key, [F.desc("gain"), "community"], 1).drop("place")
+
+    if hot.applies_to(key):
+        best = best_of(linked.where(~hot.is_hot(key)).repartition(key)).union(best_of(linked.where(hot.is_hot(key))))
+    else:
+        best = best_of(linked.repartition(key))
     moved, measured = materialize_measured(best, modularity=F.expr(f"nvl(sum(gain / {links.size}), 0)"))
+    release(weighed)
     return moved.drop("gain"), measured["modularity"]
 
 
-def _merge(ties: DataFrame, users: DataFrame, products: DataFrame, links: SizedTable) -> DataFrame:
+def _merge(
+    layout: LinkLayout, users: DataFrame, products: DataFrame, links: SizedTable, hot_nodes: HotKeys
+) -> DataFrame:
     """Relabel the users of each community that gains most by joining a larger one.
 
-    ``ties`` counts the ``links`` from the users of a ``community`` to the products of an ``other``.
+    Volumes are joined to the nodes, which are far fewer than the pairs of linked communities.
     """
-    between = (
-        ties.where("community != other")
-        .selectExpr("stack(2, community, other, other, community) AS (community, other)", "links")
-        .groupBy("community", "other")
-        .agg(F.expr("sum(links) AS links"))
-    )
     members = as_nodes(users, products, "community", "degree")
     hot = _hot_communities(members, links)
-    volumes = members.groupBy("community").pivot("node_kind", ["user", "product"]).sum("degree").fillna(0)
-    options = hot.join(between, volumes.toDF("community", "users", "products"), "community")
-    options = hot.join(options, volumes.toDF("other", "other_users", "other_products"), "other").selectExpr(
-        "community",
-        "other",
-        f"links - (users * other_products + other_users * products) / {links.size} AS gain",
-        "other_users + other_products - users - products AS step_up",
+    volumes = members.groupBy("community").agg(
+        *[F.expr(f"sum(if(node_kind = '{kind}', degree, 0)) AS {kind}s") for kind in ("user", "product")]
+    )
+    members = materialize(hot.join(members.drop("degree"), volumes, "community"))
+    of_users, of_products = (
+        members.where(f"node_kind = '{kind}'").selectExpr(f"node_id AS {kind}_id", "community", "users", "products")
+        for kind in ("user", "product")
+    )
+    options = (
+        layout.with_both(of_users, of_products.toDF("product_id", "other", "other_users", "other_products"), hot_nodes)
+        .where("community != other")
+        .selectExpr(
+            "least(community, other) AS low",
+            "greatest(community, other) AS high",
+            "users * other_products + other_users * products AS chance",
+            "(other_users + other_products - users - products) * if(community < other, 1, -1) AS step_up",
+        )
+        .groupBy("low", "high", "chance", "step_up")
+        .count()
+        .selectExpr(
+            "stack(2, low, high, step_up, high, low, -step_up) AS (community, other, step_up)",
+            f"count - chance / {links.size} AS gain",
+        )
     )
     best = top_per_group(options.where("gain > 0"), "community", [F.desc("gain"), "other"], 1)
     joining = materialize(best.where("step_up > 0 OR step_up = 0 AND community < other"))
@@ -122,7 +137,7 @@ def _merge(ties: DataFrame, users: DataFrame, products: DataFrame, links: SizedT
     merges = hot.join(joining, joining.selectExpr("community AS other"), "other", "anti")
     merged = hot.join(users, merges, "community", "left")
     merged = materialize(merged.selectExpr("user_id", "degree", "coalesce(other, community) AS community"))
-    release(joining)
+    release(joining, members)
     return merged
 
 

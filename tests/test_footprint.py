@@ -116,3 +116,10 @@ def test_frequent_sets_are_not_shuffled_once_per_user(session):
         sets = rows_of(baskets.frequent_product_sets(reviews))
     assert len({tuple(row[0]) for row in sets}) == len(sets) == 2**7 - 7 - 1
     assert {row[2:] for row in sets} == {(3000, 1.0)}
+
+
+def test_a_sweep_of_communities_shuffles_the_links_only_a_few_times(session):
+    reviews = session.range(20_000).selectExpr("string(id % 500) AS user_id", "string(hash(id) % 500) AS product_id")
+    with shuffling_at_most(session, 2):
+        nodes = rows_of(communities.taste_communities(reviews, min_gain=1))
+    assert len(nodes) == 500 + 999
