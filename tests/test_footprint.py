@@ -123,3 +123,11 @@ def test_a_sweep_of_communities_shuffles_the_links_only_a_few_times(session):
     with shuffling_at_most(session, 2):
         nodes = rows_of(communities.taste_communities(reviews, min_gain=1))
     assert len(nodes) == 500 + 999
+
+
+def test_the_matrix_takes_one_shuffle_by_user_and_one_by_product(session):
+    reviews = session.range(30_000).selectExpr(
+        "md5(string(id % 997)) AS user_id", "md5(string(id % 1009)) AS product_id", "4D AS score"
+    )
+    with shuffling_at_most(session, 3):
+        assert RatingMatrix(reviews).placed_cells.size == 30_000
