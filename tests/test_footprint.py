@@ -131,3 +131,10 @@ def test_the_matrix_takes_one_shuffle_by_user_and_one_by_product(session):
     )
     with shuffling_at_most(session, 3):
         assert RatingMatrix(reviews).placed_cells.size == 30_000
+
+
+def test_histories_of_a_large_matrix_travel_as_arrays(session, monkeypatch):
+    monkeypatch.delattr(predictions, "shipped_histories")
+    reviews = random_reviews(4, 400, 100, 80)
+    matrix = RatingMatrix(frame(session, reviews))
+    assert_same_rows(lists.recommend_for_users(matrix, matrix.users, 5), naive.recommendations(reviews, 5))
