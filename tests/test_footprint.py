@@ -138,3 +138,12 @@ def test_histories_of_a_large_matrix_travel_as_arrays(session, monkeypatch):
     reviews = random_reviews(4, 400, 100, 80)
     matrix = RatingMatrix(frame(session, reviews))
     assert_same_rows(lists.recommend_for_users(matrix, matrix.users, 5), naive.recommendations(reviews, 5))
+
+
+def test_a_bulk_batch_redraws_the_helpful_users_without_tracing_peers(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(users.HelpfulUsers, "affected_users")
+    job = users.HelpfulUsers(spark, str(tmp_path), threshold=65)
+    job.store(frame(spark, [Review("ann", "p", 5.0, helpfulness=60), Review("bob", "p", 5.0, helpfulness=100)]), 1)
+    assert_same_rows(job.users.read(), [("ann", 1, 70.0), ("bob", 1, 100.0)])
+    job.store(frame(spark, [Review("cy", "p", 5.0, helpfulness=0)]), 2)
+    assert_same_rows(job.users.read(), [("bob", 1, 100.0)])
