@@ -5,6 +5,8 @@ stored tables instead of per-user state, which one prolific account could outgro
 recomputes only what it can change.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ ROW_GROUP_ROWS = 16_384
 BULK_SHARE = 0.25
 
 _SUMS = "n BIGINT, total BIGINT"
+_FILED_BY = ["user_id", "period"]
 
 
 class HelpfulUsers(StreamJob):
@@ -127,28 +130,40 @@ class ReviewSprees(StreamJob):
         self.history.append(batch.sortWithinPartitions("period"), version)
         periods, reviews = self.surroundings(batch)
         stored = self.sprees.read().withColumn("period", floor_div("first_time", PERIOD))
-        superseded = lookup_join(stored, periods, ["user_id", "period"], "semi")
+        superseded = lookup_join(stored, periods, _FILED_BY, "semi")
         self.sprees.upsert(review_sprees(reviews, self.min_products), superseded, version)
 
     def surroundings(self, batch: DataFrame) -> tuple[SizedTable, DataFrame]:
         """The ``user_id, period`` that hold all sittings of the stored ``batch`` whole, and their reviews.
 
-        While a review lies near a period that was not read, more are read, twice as far each time.
+        While a review lies near a period that was not read, more are read, twice as far each time. No period
+        is read twice.
         """
-        periods, reach = materialize_sized(batch.select("user_id", _nearby_periods()).distinct()), 1
+        periods = fresh = materialize_sized(batch.select("user_id", _nearby_periods()).distinct())
+        found, reach = [], 1
         while True:
             history = self.history.read()
-            named = periods.rows.select("period").distinct().take(MAX_NAMED_PERIODS + 1)
+            named = fresh.rows.select("period").distinct().take(MAX_NAMED_PERIODS + 1)
             if len(named) <= MAX_NAMED_PERIODS:
                 history = history.where(f"period IN ({', '.join(f'{row.period}L' for row in named)})")
-            reviews = materialize(lookup_join(history, periods, ["user_id", "period"], "semi"))
-            beside = reviews.select("user_id", _nearby_periods()).distinct()
-            unread = materialize_sized(lookup_join(beside, periods, ["user_id", "period"], "anti"))
+            found.append(materialize(lookup_join(history, fresh, _FILED_BY, "semi")))
+            beside = found[-1].select("user_id", F.col("period").alias("own"), _nearby_periods())
+            unread = _outside(beside.where("period != own"), periods)
             if not unread.size:
-                return periods, reviews
+                return periods, reduce(DataFrame.unionByName, found)
             more = unread.rows.withColumn("period", F.expr(f"explode(sequence(period - {reach}, period + {reach}))"))
-            narrower, periods, reach = periods, materialize_sized(periods.rows.union(more).distinct()), 2 * reach
-            release(narrower.rows, reviews, unread.rows)
+            fresh, reach = _outside(more, periods), 2 * reach
+            wider = periods.rows.unionByName(fresh.rows)
+            size = periods.size + fresh.size
+            periods = materialize_sized(wider) if periods.fits_broadcast else SizedTable(wider, size, False)
+
+
+def _outside(rows: DataFrame, periods: SizedTable) -> SizedTable:
+    """The ``user_id, period`` of ``rows`` that are not among ``periods``. Few rows spare those a shuffle."""
+    sought, known = materialize_sized(rows.select(*_FILED_BY).distinct()), periods.rows
+    if sought.fits_broadcast:
+        known = known.join(sought.hinted(), _FILED_BY, "semi")
+    return materialize_sized(sought.rows.join(known, _FILED_BY, "anti")) if sought.size else sought
 
 
 def _nearby_periods() -> Column:

@@ -147,3 +147,12 @@ def test_a_bulk_batch_redraws_the_helpful_users_without_tracing_peers(spark, tmp
     assert_same_rows(job.users.read(), [("ann", 1, 70.0), ("bob", 1, 100.0)])
     job.store(frame(spark, [Review("cy", "p", 5.0, helpfulness=0)]), 2)
     assert_same_rows(job.users.read(), [("bob", 1, 100.0)])
+
+
+def test_following_a_long_sitting_fetches_no_review_twice(spark, tmp_path, monkeypatch):
+    marathon = [Review("bot", "p", 4.0, 1800 * i) for i in range(200)]
+    job, materialize, fetched = users.ReviewSprees(spark, str(tmp_path)), users.materialize, []
+    job.history.append(job.updates(frame(spark, marathon)))
+    monkeypatch.setattr(users, "materialize", lambda rows: fetched.append(materialize(rows)) or fetched[-1])
+    assert job.surroundings(job.updates(frame(spark, marathon[-1:])))[1].count() == 200
+    assert sum(rows.count() for rows in fetched) == 200
