@@ -156,3 +156,14 @@ def test_following_a_long_sitting_fetches_no_review_twice(spark, tmp_path, monke
     monkeypatch.setattr(users, "materialize", lambda rows: fetched.append(materialize(rows)) or fetched[-1])
     assert job.surroundings(job.updates(frame(spark, marathon[-1:])))[1].count() == 200
     assert sum(rows.count() for rows in fetched) == 200
+
+
+def test_a_block_needs_little_memory_per_cell():
+    count, ones = 200_000, np.ones(200_000)
+    ids = {"product_id": (np.arange(count) % 999).astype(str), "user_id": np.arange(count).astype(str)}
+    cells = pa.table(ids | {"n": ones, "total": ones, "squares": ones})
+    tracemalloc.start()
+    kernels._SparseRows(cells, "product_id", "user_id", "descending", ["n", "total", "squares"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * count
