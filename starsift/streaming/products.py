@@ -8,6 +8,7 @@ from starsift.operators.cleaning import usable_reviews
 from starsift.operators.ranking import product_totals, with_bayesian_score
 from starsift.operators.trends import MONTH, period_mean_scores, with_review_period
 from starsift.plans.ordering import placed_top_n
+from starsift.plans.skew import tasks_for
 from starsift.schemas import INPUT_TABLES, PRODUCT_TOTALS
 from starsift.streaming.base import SiftingStreamJob, StreamJob
 
@@ -63,7 +64,10 @@ class TrendingProducts(SiftingStreamJob):
 
     Reviews loaded before they were written, or more than ``max_delay`` seconds after, go to
     ``set_aside``. The feed must come in ``loaded_at`` order. No timely review is then ever behind
-    the watermark, which only serves to release the state of closed windows.
+    the watermark, which only serves to release the state of closed weeks.
+
+    The stream counts single weeks, so each review is in one group and not in four. Their totals are logged
+    in ``weeks``, from which a batch adds up the windows that it can have changed.
     """
 
     def __init__(
@@ -74,6 +78,7 @@ class TrendingProducts(SiftingStreamJob):
         self.max_delay = max_delay
         schema = f"window_start BIGINT, product_id STRING, {_MEANS}"
         self.windows = self._table("windows", schema, ["window_start", "product_id"])
+        self.weeks = self._table("weeks", "week BIGINT, product_id STRING, n BIGINT, total DOUBLE")
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return (
@@ -81,10 +86,9 @@ class TrendingProducts(SiftingStreamJob):
             .where(self._untimeliness().isNull())
             .selectExpr("*", f"timestamp_seconds(review_time + {_EVENT_TIME_SHIFT}) AS written_at")
             .withWatermark("written_at", f"{self.max_delay} seconds")
-            .groupBy(F.window("written_at", "4 weeks", "1 week"), "product_id")
-            .agg(F.expr("count(*) AS review_count"), F.expr("avg(score) AS avg_score"))
-            .where(f"review_count >= {self.min_reviews:d}")
-            .selectExpr("*", f"unix_seconds(window.start) - {_EVENT_TIME_SHIFT} AS window_start")
+            .groupBy(F.window("written_at", "1 week"), "product_id")
+            .agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total"))
+            .selectExpr("*", f"unix_seconds(window.start) - {_EVENT_TIME_SHIFT} AS week")
             .drop("window")
         )
 
@@ -93,7 +97,19 @@ class TrendingProducts(SiftingStreamJob):
         return reviews.withColumn("reason", self._untimeliness()).where("reason IS NOT NULL")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.windows.upsert(batch, version=version)
+        self.weeks.append(batch, version)
+        (first, last), reach = batch.agg(F.min("week"), F.max("week")).first(), 3 * WEEK
+        nearby = self.weeks.read().where(f"week BETWEEN {first - reach} AND {last + reach}")
+        windows = (
+            nearby.repartition(tasks_for(self.spark, 4 * nearby.count()), "product_id")
+            .groupBy("product_id", "week")
+            .agg(F.expr("max(n) AS n"), F.expr("max_by(total, n) AS total"))
+            .selectExpr("*", f"explode(sequence(week - {reach}, week, {WEEK})) AS window_start")
+            .where(f"window_start BETWEEN {first - reach} AND {last}")
+            .groupBy("product_id", "window_start")
+            .agg(F.expr("sum(n) AS review_count"), F.expr("sum(total) / sum(n) AS avg_score"))
+        )
+        self.windows.upsert(windows.where(f"review_count >= {self.min_reviews:d}"), version=version)
 
     def _untimeliness(self) -> Column:
         written, loaded = F.col("review_time"), epoch_seconds("loaded_at")

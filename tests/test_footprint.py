@@ -167,3 +167,12 @@ def test_a_block_needs_little_memory_per_cell():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 80 * count
+
+
+def test_a_trending_review_is_held_in_one_group_of_the_stream(spark, tmp_path):
+    reviews = frame(spark, [Review("ann", "p", 4.0, 10 * products.WEEK)])
+    job = products.TrendingProducts(spark, str(tmp_path), min_reviews=1)
+    batch = job.updates(reviews.selectExpr("*", "timestamp_ntz'1970-03-13 00:00:00' AS loaded_at"))
+    assert batch.count() == 1
+    job.store(batch, 1)
+    assert_same_rows(job.windows.read(), [(week * products.WEEK, "p", 1, 4.0) for week in range(7, 11)])
