@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import defect, usable_reviews
 from starsift.operators.trends import with_review_period
+from starsift.plans.runs import sorted_partitions
 from starsift.schemas import REVIEW, REVIEW_FIELDS
 from starsift.sources.reports import read_report, write_report
 
@@ -56,5 +57,6 @@ class YearlyArchive:
 
 def export_reviews(reviews: DataFrame, path: str, files: int = 1) -> DataFrame:
     """Write the reviews as ``files`` CSV files, each in time order, and return what reads back."""
-    write_report(reviews.select(*REVIEW_FIELDS), path, files=files, order=["review_time", "product_id"])
+    in_files = sorted_partitions(reviews.select(*REVIEW_FIELDS), files, ["review_time", "product_id"])
+    write_report(in_files, path, files=None)
     return read_report(reviews.sparkSession, path, REVIEW)

@@ -176,3 +176,19 @@ def test_a_trending_review_is_held_in_one_group_of_the_stream(spark, tmp_path):
     assert batch.count() == 1
     job.store(batch, 1)
     assert_same_rows(job.windows.read(), [(week * products.WEEK, "p", 1, 4.0) for week in range(7, 11)])
+
+
+def test_the_files_of_an_export_share_their_sort_between_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "11")
+    reviews = [Review(f"u{i}", f"p{i * 7 % 10}", 4.0, i * 37 % 101) for i in range(1000)]
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "export")
+    exported = export_reviews(frame(session, reviews), str(tmp_path / "csv"), files=2)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(exported, reviews)
+    files = [[line.split(",") for line in file.read_text().split()[1:]] for file in tmp_path.glob("csv/part*")]
+    assert len(files) == 2 and all(rows == sorted(rows, key=lambda row: (int(row[3]), row[1])) for rows in files)
+    stages = [stage for job in tracker.getJobIdsForGroup("export") for stage in tracker.getJobInfo(job).stageIds]
+    assert 11 in [tracker.getStageInfo(stage).numTasks for stage in stages]
