@@ -192,3 +192,12 @@ def test_the_files_of_an_export_share_their_sort_between_many_tasks(spark, tmp_p
     assert len(files) == 2 and all(rows == sorted(rows, key=lambda row: (int(row[3]), row[1])) for rows in files)
     stages = [stage for job in tracker.getJobIdsForGroup("export") for stage in tracker.getJobInfo(job).stageIds]
     assert 11 in [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
+def test_users_that_meet_once_are_not_shuffled_as_pairs(session):
+    """Any two of 961 users share at most one of their 30 products, and one of them has a double."""
+    reviews = session.range(962).selectExpr("id", "explode(sequence(0, 29)) AS shelf").selectExpr(
+        "md5(string(id)) AS user_id", "string(shelf * 31 + (id + shelf * (id div 31)) % 31) AS product_id"
+    )
+    with shuffling_at_most(session, 3.5):
+        assert [row[2:] for row in rows_of(lookalikes.similar_user_pairs(reviews))] == [(30, 1.0)]
