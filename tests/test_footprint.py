@@ -44,6 +44,20 @@ def shuffling_at_most(session, megabytes):
     assert size / 1e6 <= megabytes
 
 
+def test_requesters_walk_in_parties_and_keep_their_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(walks, "PARTY_WALKERS", 300_000)
+    reviews = random_reviews(2, 120, 30, 15)
+    graph, requesters = naive.DenseGraph(reviews), sorted({review.user for review in reviews})[:3]
+    with shuffling_at_most(spark, 1):
+        requests = frame(spark, zip(requesters), "user_id STRING")
+        rows = rows_of(walks.walk_recommendations(frame(spark, reviews), requests, stop=0.6))
+    assert {row[0] for row in rows} == set(requesters)
+    proximities = graph.proximities(0.6)
+    for user, product, proximity, _ in rows:
+        true = proximities[graph.index["user", user], graph.index["product", product]]
+        assert abs(proximity - true) <= 0.0003 + 0.1 * true
+
+
 def test_products_that_meet_once_are_not_shuffled_as_pairs(session):
     """Each of ten users connects 45,000 pairs, but only x and y have a second user."""
     reviews = session.range(3000).selectExpr(
