@@ -215,3 +215,15 @@ def test_users_that_meet_once_are_not_shuffled_as_pairs(session):
     )
     with shuffling_at_most(session, 3.5):
         assert [row[2:] for row in rows_of(lookalikes.similar_user_pairs(reviews))] == [(30, 1.0)]
+
+
+def test_the_walk_rank_is_solved_on_numbers_instead_of_ids(spark, monkeypatch):
+    solve = walks.solve_over_links
+
+    def on_numbers(links, **system):
+        assert "string" not in dict(links.dtypes).values()
+        return solve(links, **system)
+
+    monkeypatch.setattr(walks, "solve_over_links", on_numbers)
+    ranks = walks.product_walk_rank(frame(spark, [Review("ann", "p", 5.0), Review("ann", "q", 4.0)]))
+    assert_same_rows(ranks, [("p", 1, 0.5), ("q", 1, 0.5)])
