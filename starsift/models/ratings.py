@@ -40,9 +40,8 @@ def train_rating_model(
         biases = fit_biases(reviews, *penalties, BIAS_TOLERANCE)
         users = materialize(biases.users.selectExpr("user_id", "offset AS leniency"))
         products = biases.products.selectExpr("product_id", f"{sql_double(biases.mean)} + offset AS quality")
-        hot = HotKeys.of(reviews, "user_id", "product_id")
-        explained = hot.join(hot.join(mean_ratings(reviews), users, "user_id"), products, "product_id")
-        residuals = explained.selectExpr("user_id", "product_id", "rating - quality - leniency AS rating")
+        explained = HotKeys.of(reviews, "user_id").join(biases.links, users, "user_id")
+        residuals = explained.selectExpr("user_id", "product_id", "rest - leniency AS rating")
         factors = factorize(residuals, rank, factor_penalty, iterations, seed=seed)
         return Factors(factors.users.join(users, "user_id"), factors.products.join(products, "product_id"))
 

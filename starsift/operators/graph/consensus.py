@@ -10,15 +10,19 @@ from starsift.operators.graph.links import as_nodes, laid_out
 from starsift.operators.graph.solver import TOLERANCE, solve_over_links
 from starsift.operators.recommend.cosine import rating_cells
 from starsift.plans.scratch import materialize, materialize_measured, materialize_sized, release
-from starsift.plans.skew import HotKeys
+from starsift.plans.skew import HotKeys, lookup_join
 
 
 class Biases(NamedTuple):
-    """The mean score, and a ``review_count`` and an ``offset`` from it per user and per product."""
+    """The mean score, and a ``review_count`` and an ``offset`` from it per user and per product.
+
+    ``links`` has the ``rest`` of each user's mean score for a product beyond the mean and the product's offset.
+    """
 
     mean: float
     users: DataFrame
     products: DataFrame
+    links: DataFrame
 
 
 def fit_biases(
@@ -32,34 +36,35 @@ def fit_biases(
     A user's best offset follows from the products' offsets. Substituting it leaves a linear system
     over the products alone.
     """
+    hot = HotKeys.of(reviews, "user_id")
+    cells = rating_cells(hot.gathered(reviews, "user_id")).drop("squares")
     cells, measured = materialize_measured(
-        rating_cells(reviews).drop("squares"), mean=F.expr("coalesce(sum(total) / sum(n), 0)")
+        hot.with_sums(cells, "user_id", review_count="n", user_total="total"),
+        mean=F.expr("coalesce(sum(total) / sum(n), 0)"),
     )
     mean = measured["mean"]
-    cells = cells.selectExpr("user_id", "product_id", "n", f"total - n * {sql_double(mean)} AS excess")
-    hot = HotKeys.of(cells, "user_id", "product_id")
+    cells = cells.selectExpr("* EXCEPT (total)", f"total - n * {sql_double(mean)} AS excess")
 
-    def user_offsets(explained: DataFrame, rest: str) -> DataFrame:
-        return explained.groupBy("user_id").agg(
-            F.expr("sum(n) AS review_count"), F.expr(f"sum({rest}) / (sum(n) + {user_penalty}D) AS offset")
-        )
-
-    coupled = hot.join(cells, user_offsets(cells, "excess"), "user_id")
+    offset = f"(user_total - review_count * {sql_double(mean)}) / (review_count + {user_penalty}D) AS offset"
+    weight = f"n / sqrt(review_count + {user_penalty}D) AS weight"
     solved = solve_over_links(
-        coupled.selectExpr("*", f"n / sqrt(review_count + {user_penalty}D) AS weight"),
+        cells.selectExpr("user_id", "product_id", "n", "excess", offset, weight),
         diagonal=f"sum(n) + {product_penalty}D",
         target="sum(excess - n * offset)",
         tolerance=tolerance,
     )
-    explained = hot.join(cells, solved.select("product_id", "solution"), "product_id")
+    explained = lookup_join(cells, materialize_sized(solved.select("product_id", "solution")), "product_id")
+    users = explained.groupBy("user_id").agg(
+        F.expr("sum(n) AS review_count"), F.expr(f"sum(excess - n * solution) / (sum(n) + {user_penalty}D) AS offset")
+    )
     review_count = f"bigint(rint(diagonal - {product_penalty}D)) AS review_count"
     products = solved.selectExpr("product_id", review_count, "solution AS offset")
-    return Biases(mean, user_offsets(explained, "excess - n * solution"), products)
+    return Biases(mean, users, products, explained.selectExpr("user_id", "product_id", "excess / n - solution AS rest"))
 
 
 def rating_biases(reviews: DataFrame, user_penalty: float = 10, product_penalty: float = 150) -> DataFrame:
     """The ``adjusted_mean`` of every user and product, free of whom or what they happened to meet."""
-    mean, users, products = fit_biases(reviews, user_penalty, product_penalty)
+    mean, users, products, _ = fit_biases(reviews, user_penalty, product_penalty)
     return as_nodes(users, products, "review_count", f"{sql_double(mean)} + offset AS adjusted_mean")
 
 

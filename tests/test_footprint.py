@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.jobs.archive import export_reviews
-from starsift.models import tastes
+from starsift.models import factors, tastes
 from starsift.operators import baskets, lookalikes
 from starsift.operators.graph import communities, walks
 from starsift.operators.recommend import items, kernels, lists, neighbors, predictions
@@ -227,3 +227,13 @@ def test_the_walk_rank_is_solved_on_numbers_instead_of_ids(spark, monkeypatch):
     monkeypatch.setattr(walks, "solve_over_links", on_numbers)
     ranks = walks.product_walk_rank(frame(spark, [Review("ann", "p", 5.0), Review("ann", "q", 4.0)]))
     assert_same_rows(ranks, [("p", 1, 0.5), ("q", 1, 0.5)])
+
+
+def test_factors_are_not_shuffled_once_per_rating(session):
+    ratings = session.range(60_000).selectExpr(
+        "string(id % 300) AS user_id", "string(id div 300) AS product_id", "sin(id % 300) * cos(id div 300) AS rating"
+    )
+    with shuffling_at_most(session, 4):
+        model = factors.factorize(ratings, rank=4, penalty=1e-6, iterations=3)
+    likes, goods = (np.array([row[1] for row in sorted(rows_of(side), key=lambda row: int(row[0]))]) for side in model)
+    assert np.abs(likes @ goods.T - np.outer(np.sin(range(300)), np.cos(range(200)))).max() < 0.01
