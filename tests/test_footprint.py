@@ -237,3 +237,15 @@ def test_factors_are_not_shuffled_once_per_rating(session):
         model = factors.factorize(ratings, rank=4, penalty=1e-6, iterations=3)
     likes, goods = (np.array([row[1] for row in sorted(rows_of(side), key=lambda row: int(row[0]))]) for side in model)
     assert np.abs(likes @ goods.T - np.outer(np.sin(range(300)), np.cos(range(200)))).max() < 0.01
+
+
+def test_explanations_probe_a_large_matrix_without_a_placed_copy(spark, monkeypatch):
+    reviews = random_reviews(7, 300, 400, 80) + [Review(f"u{user}", "hit", 4.0) for user in range(400)]
+    small = RatingMatrix(frame(spark, reviews))
+    monkeypatch.setattr(lists, "nearest_neighbors", lambda *arguments: neighbors.nearest_neighbors(*arguments, 5))
+    expected = rows_of(lists.explain_recommendations(small, small.users))
+    monkeypatch.delattr(RatingMatrix, "placed_cells")
+    monkeypatch.setattr("starsift.plans.scratch.MAX_BROADCAST_BYTES", 50_000)
+    large = RatingMatrix(frame(spark, reviews), cells_per_task=4000)
+    assert expected and not large.cells.fits_broadcast
+    assert_same_rows(lists.explain_recommendations(large, large.users), expected)
