@@ -249,3 +249,14 @@ def test_explanations_probe_a_large_matrix_without_a_placed_copy(spark, monkeypa
     large = RatingMatrix(frame(spark, reviews), cells_per_task=4000)
     assert expected and not large.cells.fits_broadcast
     assert_same_rows(lists.explain_recommendations(large, large.users), expected)
+
+
+def test_filling_up_a_few_lists_does_not_shuffle_the_matrix(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("starsift.plans.scratch.MAX_BROADCAST_BYTES", 20_000)
+    reviews = session.range(30_000).selectExpr("md5(string(id)) AS user_id", "string(id) AS product_id", "4D AS score")
+    matrix, ranking = RatingMatrix(reviews), reviews.selectExpr("product_id", "bigint(product_id) + 1 AS place")
+    with shuffling_at_most(session, 0.1):
+        unseen = lists.best_unseen(matrix, ranking, reviews.where("product_id = '1'"), limit=2)
+        assert_same_rows(unseen.select("product_id", "place"), [("0", 1), ("2", 2)])
