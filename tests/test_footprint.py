@@ -260,3 +260,23 @@ def test_filling_up_a_few_lists_does_not_shuffle_the_matrix(spark, monkeypatch):
     with shuffling_at_most(session, 0.1):
         unseen = lists.best_unseen(matrix, ranking, reviews.where("product_id = '1'"), limit=2)
         assert_same_rows(unseen.select("product_id", "place"), [("0", 1), ("2", 2)])
+
+
+def test_a_block_of_histories_is_not_unpacked_at_once():
+    """Each of 1000 requesters has 1000 neighbours of their own, who all like the same three products."""
+    ids, count = pa.array(np.arange(1_000_000)).cast("string"), 1000
+
+    def arrays(values, length):
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)
+
+    members = {"user_ids": arrays(ids, count), "similarities": arrays(np.ones(len(ids)), count)}
+    requesters = pa.table({"requester_id": ids[:count], "mean_score": np.full(count, 3.0)} | members)
+    numbers = (np.arange(len(ids))[:, None] // count + np.arange(3)).ravel()
+    deviations = np.tile([0.5, 1.0, 0.25], len(ids))
+    histories = pa.table({"user_id": ids, "numbers": arrays(numbers, 3), "deviations": arrays(deviations, 3)})
+    tracemalloc.start()
+    best = kernels.best_of_histories(requesters, histories, limit=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [tuple(row.values()) for row in best.to_pylist()] == [(str(i), i + 1, 4.0) for i in range(count)]
+    assert peak < 30 * len(ids)
