@@ -280,3 +280,22 @@ def test_a_block_of_histories_is_not_unpacked_at_once():
     tracemalloc.stop()
     assert [tuple(row.values()) for row in best.to_pylist()] == [(str(i), i + 1, 4.0) for i in range(count)]
     assert peak < 30 * len(ids)
+
+
+def test_neighbour_lists_are_shuffled_only_once_for_their_predictions(spark, monkeypatch):
+    """The same 200 users, each with a product of their own, are the neighbours of 1000 requesters."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("starsift.plans.scratch.MAX_BROADCAST_BYTES", 200_000)
+    reviews = session.range(1200).selectExpr(
+        "sha2(string(id), 512) AS user_id", "string(id) AS product_id", "4D AS score"
+    )
+    entry = "struct(1D AS similarity, sha2(string(i), 512) AS user_id, 1L AS common_reviews)"
+    rows = session.range(200, 1200, numPartitions=1).selectExpr(
+        "sha2(string(id), 512) AS requester_id", f"transform(sequence(0, 199), i -> {entry}) AS neighbors"
+    )
+    matrix = RatingMatrix(reviews)
+    with shuffling_at_most(session, 35):
+        best = predictions.top_predictions(matrix, neighbors.NeighborLists(rows, 200_000), limit=2)
+        listed = lists.recommendation_exposure(reviews, best).where("list_count > 0")
+        assert_same_rows(listed, [("0", 1, 1000, 1000, 1.0), ("1", 1, 1000, 0, 2.0)])
