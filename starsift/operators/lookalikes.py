@@ -7,7 +7,7 @@ from starsift.functions.periods import DAY, floor_div
 from starsift.operators.graph.overlap_groups import overlap_groups
 from starsift.plans.overlaps import overlapping_pairs
 from starsift.plans.scratch import materialize
-from starsift.plans.skew import skew_join
+from starsift.plans.skew import HotKeys, skew_join
 from starsift.schemas import REVIEW_FIELDS
 
 # A review without its product, as one flat key. Adding zero turns a score of -0.0 into 0.0.
@@ -50,14 +50,15 @@ def similar_user_pairs(reviews: DataFrame, min_jaccard: float = 0.5, min_product
     The search is exact. MinHash would miss some pairs and still put a bestseller's whole crowd
     into one bucket whenever that product hashes low.
     """
-    baskets = materialize(reviews.selectExpr("user_id AS owner", "product_id AS item").distinct())
-    regulars = baskets.groupBy("owner").count().where(f"count >= {min_products:d}")
+    members = reviews.selectExpr("user_id AS owner", "product_id AS item").where("owner IS NOT NULL")
+    hot = HotKeys.of(members, "owner")
+    baskets = hot.with_sums(hot.gathered(members, "owner").distinct(), "owner", size="1")
 
     def needed(sizes: str) -> str:
         return f"ceil(({sizes}) * {min_jaccard / (1 + min_jaccard)}D - 1e-6)"
 
     pairs = overlapping_pairs(
-        materialize(skew_join(baskets, regulars, "owner", "semi")),
+        materialize(baskets.where(f"size >= {min_products:d}").drop("size")),
         min_shared=needed("size_a + size_b"),
         set_aside=f"{needed('2 * size')} - 1",
     )

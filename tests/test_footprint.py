@@ -299,3 +299,14 @@ def test_neighbour_lists_are_shuffled_only_once_for_their_predictions(spark, mon
         best = predictions.top_predictions(matrix, neighbors.NeighborLists(rows, 200_000), limit=2)
         listed = lists.recommendation_exposure(reviews, best).where("list_count > 0")
         assert_same_rows(listed, [("0", 1, 1000, 1000, 1.0), ("1", 1, 1000, 0, 2.0)])
+
+
+def test_occasional_users_are_not_stored_in_the_search_for_similar_ones(spark, monkeypatch):
+    """Two users share five products, and 500 others have one each."""
+    reviews = spark.range(510).selectExpr(
+        "if(id < 10, string(id % 2), md5(string(id))) AS user_id", "md5(string(id div 2)) AS product_id"
+    )
+    materialize, stored = lookalikes.materialize, []
+    monkeypatch.setattr(lookalikes, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert_same_rows(lookalikes.similar_user_pairs(reviews), [("0", "1", 5, 1.0)])
+    assert sum(rows.count() for rows in stored) == 10
